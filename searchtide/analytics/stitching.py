@@ -152,11 +152,15 @@ def _balance(
         weight = exposure * level[day]
         share = weight / np.bincount(pool, weight)[pool]
         fitted = share * pool_total
-        step = _newton_step(pool, day, share, fitted, np.bincount(day, value - fitted))
+        # A pool's misses add up to nothing. What rounding leaves of them must not reach other pools.
+        miss = value - fitted
+        miss -= share * np.bincount(pool, miss)[pool]
+        step = _newton_step(pool, day, share, fitted, np.bincount(day, miss))
         reach = 2 * np.abs(_off_pool_mean(pool, share, step[day])).max()
         # Shortened like this, a step is certain to raise the likelihood.
         level = level * np.exp(step * (np.log1p(reach) / reach if reach else 1.0))
-        if reach < _SETTLED:
+        # A Newton step leaves an error of about its own square.
+        if reach**2 < _SETTLED / 100:
             return level
     raise ArithmeticError("the stitched levels did not settle")
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.ingest import tracked_lists
 from searchtide.operators.ordered import top_per_group
 from searchtide.operators.reshape import PER_SCOPE
 
@@ -48,7 +47,7 @@ def list_members(related: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 def listed_queries(responses: DataFrame, tracked: Sequence[str], *keep: str) -> DataFrame:
     """One row per query that a response lists for a tracked keyword, with its ``source_pos``."""
-    entries = tracked_lists(responses, tracked).select(
+    entries = responses.where(F.col("keyword").isin(*tracked)).select(
         *keep, "keyword", F.posexplode("top.query").alias("_index", "query")
     )
     return entries.where(F.col("query").isNotNull()).select(

@@ -15,15 +15,15 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Regroup a partition into tables of about ``rows`` rows, which bounds a task's memory."""
-    held, count = [], 0
+    """Regroup a partition into tables of at most ``rows`` rows, which bounds a task's memory."""
+    held, room = [], rows
     for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            batch, held, room = batch[room:], [], rows
         held.append(batch)
-        count += batch.num_rows
-        if count >= rows:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if count:
+        room -= batch.num_rows
+    if room < rows:
         yield pa.Table.from_batches(held)
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from time import sleep
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -74,7 +74,7 @@ def refresh(
             attempt(name, stage)
         except Exception as error:
             log.warning("%s: failed, retrying in %g seconds: %s", name, retry_wait, error)
-            time.sleep(retry_wait)
+            sleep(retry_wait)
             attempt(name, stage)
 
     with_retry("trends", ingest_trends)

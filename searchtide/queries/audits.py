@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.operators import checks
 from searchtide.plans import audit, stages
 from searchtide.plans.lake import Lake
-from searchtide.queries.sql_parts import SILVER, TRACKED
+from searchtide.queries.sql_parts import SILVER, TRACKED, scorecard_of
 from searchtide.scratch import materialize, scratch_folder
 from searchtide.sources.landed import read_table, tracked_keywords
 
@@ -60,15 +60,7 @@ def audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_score(results).drop("failed_names")
 
 
-AUDIT_SCORECARD_SQL = f"""
-SELECT scope_id, count(*)::INT AS total_checks,
-    count(*) FILTER (passed)::INT AS passed_checks,
-    count(*) FILTER (NOT passed)::INT AS failed_checks,
-    passed_checks || '/' || total_checks AS score,
-    bool_and(passed) AS all_passed,
-    coalesce(string_agg(check_id, ',' ORDER BY check_id) FILTER (NOT passed), '') AS failed_ids
-FROM ({AUDIT_LAYERS_SQL}) GROUP BY scope_id
-"""
+AUDIT_SCORECARD_SQL = scorecard_of(AUDIT_LAYERS_SQL)
 
 
 def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,19 @@ def silver_of(raw: str, keys: str = "scope_id") -> str:
 )"""
 
 
+def scorecard_of(results: str) -> str:
+    """The results of a statement of checks, summed up per scope."""
+    return f"""
+SELECT scope_id, count(*)::INT AS total_checks,
+    count(*) FILTER (passed)::INT AS passed_checks,
+    count(*) FILTER (NOT passed)::INT AS failed_checks,
+    passed_checks || '/' || total_checks AS score,
+    bool_and(passed) AS all_passed,
+    coalesce(string_agg(check_id, ',' ORDER BY check_id) FILTER (NOT passed), '') AS failed_ids
+FROM ({results}) GROUP BY scope_id
+"""
+
+
 SCORES = each_keyword("{column}")
 SCORED = each_keyword("{column} IS NOT NULL", " AND ")
 TOTAL = f"({each_keyword('{column}::BIGINT', ' + ')})"

@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_with(
-    rows: DataFrame, label: str, **figures: Column
+    rows: DataFrame, label: str, /, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning whole-table aggregates taken during the write."""
     seen = Observation()

@@ -75,9 +75,9 @@ def write_related_csv(related: DataFrame, path: str) -> int:
     return _write_csv(related, path)
 
 
-def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read CSV under whatever header it has, with every column as text."""
-    return _csv_reader(spark).csv(path)
+    return _csv_reader(spark).csv(path, lineSep=line_end)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
