@@ -1,4 +1,4 @@
-"""Makes ``python -m searchtide`` and ``spark-submit searchtide/__main__.py`` run the command line."""
+"""Runs the command line, through ``python -m searchtide`` or ``spark-submit``."""
 
 import sys
 

@@ -63,7 +63,8 @@ def related_query_centrality(
     for momentum in _chebyshev_weights(damping**2):
         passed = hop(hop(state, "scope_id", "query_id"), "query_id", "scope_id")
         extrapolated = before + momentum * (rank + moved * 2 / (2 - damping**2) - before)
-        state = state.drop("passed").join(passed.select("scope_id", rank.alias("passed")), "scope_id")
+        passed = passed.select("scope_id", rank.alias("passed"))
+        state = state.drop("passed").join(passed, "scope_id")
         state = state.withColumns({"rank": extrapolated, "before": rank})
         state, seen = materialize_with(state, "ranks", unsettled=F.count_if(~settled))
         if not seen["unsettled"]:

@@ -17,6 +17,7 @@ from searchtide.operators.clean import usable_rows
 from searchtide.operators.ingest import (
     FETCH,
     FETCH_ORDER,
+    fetch_sizes,
     name_time_column,
     newest_fetch_rows,
     newest_fetches,
@@ -29,6 +30,10 @@ from searchtide.scratch import materialize
 # A response is late if it lands more than this long after its request.
 LANDING_DEADLINE = dt.timedelta(hours=1)
 
+# A strip holds the totals of this many consecutive days of a fetch in one row. A fetch's rows land
+# together, so strips form before the shuffle and move far fewer rows than single days would.
+_STRIP_DAYS = 16
+
 
 def finished_days(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
     """The complete response rows that are not flagged as partial, with their ``total``."""
@@ -61,6 +66,51 @@ def fetch_health_daily(log: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(log: DataFrame) -> DataFrame:
+    """Per status of a failed first attempt, how often it was retried and how often that helped.
+
+    A retry belongs to its scope's last failed first attempt before it. A null status is a timeout.
+    """
+    answered = F.col("interest_status").eqNullSafe(HTTPStatus.OK.value)
+    is_retry = F.col("attempt") > 1
+    own = F.when(~is_retry, F.struct("interest_status"))
+    attempts = with_neighbour(
+        log.where(is_retry | ~answered).select(*FETCH, "attempt", "interest_status"),
+        "failure",
+        own,
+        by=["scope_id"],
+        order=["fetched_at", "attempt", "request_id"],
+        block=minute_block("fetched_at"),
+    ).withColumn("failure", F.coalesce(own, "failure"))
+    return (
+        attempts.where(F.col("failure").isNotNull())
+        .groupBy(F.col("failure.interest_status").alias("failed_status"))
+        .agg(
+            F.count_if(~is_retry).alias("failures"),
+            F.count_if(is_retry).alias("retries"),
+            F.count_if(answered).alias("rescued"),
+        )
+        .withColumn("rescue_rate", F.try_divide("rescued", "retries"))
+    )
+
+
+def redundant_scopes(scopes: DataFrame, log: DataFrame) -> DataFrame:
+    """Scopes that ask the same as one with a smaller id, and the requests spent on them.
+
+    Retiring them eases the rate limit. A scope with an unknown setting is like no other.
+    """
+    settings = [column for column in scopes.columns if column != "scope_id"]
+    known = scopes.dropna()
+    firsts = known.groupBy(settings).agg(F.min("scope_id").alias("same_as_scope_id"))
+    spent = log.groupBy("scope_id").count()
+    return (
+        skew_join(known, firsts, settings)
+        .where(F.col("scope_id") != F.col("same_as_scope_id"))
+        .join(spent, "scope_id", "left")
+        .select("scope_id", "same_as_scope_id", F.coalesce("count", F.lit(0)).alias("requests"))
+    )
+
+
 def scope_freshness(
     scopes: DataFrame, log: DataFrame, responses: DataFrame, raw: DataFrame
 ) -> DataFrame:
@@ -98,8 +148,8 @@ def published_fetch_by_run(log: DataFrame, responses: DataFrame, raw: DataFrame)
 
     A run whose own fetch brought nothing republishes that older fetch, or the stored raw rows.
     """
-    fetches = responses.groupBy(*FETCH).agg(F.count("*").alias("rows"))
-    timeline = fetches.withColumn("is_run", F.lit(False)).unionByName(
+    fetches = fetch_sizes(responses).withColumn("is_run", F.lit(False))
+    timeline = fetches.unionByName(
         log.select(*FETCH, F.lit(True).alias("is_run")), allowMissingColumns=True
     )
     # A fetch sorts just before its own log row, which therefore finds it.
@@ -127,7 +177,7 @@ def gold_change_feed(
     raw: DataFrame, responses: DataFrame, keywords: Keywords = MARKETING
 ) -> DataFrame:
     """The dates that publishing each scope's newest fetch inserts, deletes or updates."""
-    fetches = newest_fetches(responses)
+    fetches = materialize(newest_fetches(responses), "fetches")
     old = skew_join(usable_rows(raw, keywords), fetches, "scope_id", "left_semi")
     new = usable_rows(name_time_column(newest_fetch_rows(responses, fetches)), keywords)
     versions = (
@@ -154,35 +204,29 @@ def gold_change_feed(
 
 def fetch_rescale_factors(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
     """The factor that puts each fetch on the scale of the one before, from the days they share."""
-    days = finished_days(responses, keywords)
+    days = _on_strips(finished_days(responses, keywords))
+    strips = days.groupBy(*FETCH, "strip").agg(_strip("total", range(_STRIP_DAYS)).alias("own"))
+    strips = materialize(strips, "strips")
     links = with_neighbour(
-        days.select(*FETCH).distinct(),
+        strips.select(*FETCH).distinct(),
         "previous",
         F.struct(*FETCH),
         by=["scope_id"],
         order=FETCH_ORDER,
         block=minute_block("fetched_at"),
     )
-    # One entry per calendar day, so the joins below move a single compact row per fetch.
-    totals = (
-        days.groupBy(*FETCH, "date")
-        .agg(F.max("total").alias("total"))
-        .groupBy(*FETCH)
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "total"))).alias("totals"))
+    earlier = strips.select(F.struct(*FETCH), "strip", "own").toDF("previous", "strip", "earlier")
+    paired_days = (
+        links.join(strips, list(FETCH))
+        .join(earlier, ["previous", "strip"], "left")
+        .select(*FETCH, "previous", F.inline_outer(F.arrays_zip("own", "earlier")))
     )
-    earlier = totals.select(F.struct(*FETCH).alias("previous"), F.col("totals").alias("earlier"))
-    pairs = links.join(totals, list(FETCH)).join(earlier, "previous", "left")
-    shared = F.array_intersect(F.map_keys("totals"), F.map_keys("earlier"))
-
-    def over_shared(day_totals: str) -> Column:
-        start = F.lit(0).cast("bigint")
-        return F.aggregate("shared", start, lambda so_far, date: so_far + F.col(day_totals)[date])
-
-    return pairs.withColumn("shared", shared).select(
-        *FETCH,
-        F.col("previous.request_id").alias("previous_request_id"),
-        F.coalesce(F.array_size("shared"), F.lit(0)).alias("shared_days"),
-        F.try_divide(over_shared("earlier"), over_shared("totals")).alias("factor"),
+    shared = all_present("own", "earlier")
+    earlier_sum, own_sum = (F.sum(F.when(shared, F.col(side))) for side in ("earlier", "own"))
+    previous_id = F.col("previous.request_id").alias("previous_request_id")
+    return paired_days.groupBy(*FETCH, previous_id).agg(
+        F.count_if(shared).cast("int").alias("shared_days"),
+        F.try_divide(earlier_sum, own_sum).alias("factor"),
     )
 
 
@@ -191,43 +235,10 @@ def partial_day_revisions(responses: DataFrame, keywords: Keywords = MARKETING)
 
     Fetches differ in scale, so both readings are taken relative to their own day before.
     """
-    total, partial = total_interest(keywords), F.col("is_partial")
-    flagged = responses.where(all_present("date", "is_partial") & (total > 0))
-    final_total, nothing = F.when(~partial, total), F.lit(None).cast("bigint")
-    # A final total is filed under its own date and, as the day before, under the next one.
-    readings = flagged.select(
-        *FETCH,
-        fan_out(
-            [
-                {
-                    "week": F.col("date"),
-                    "partial": F.when(partial, total),
-                    "final": final_total,
-                    "day_before": nothing,
-                },
-                {
-                    "week": F.date_add("date", 1),
-                    "partial": nothing,
-                    "final": nothing,
-                    "day_before": final_total,
-                },
-            ]
-        ),
-    )
-    open_days = flagged.where(partial).select("scope_id", F.col("date").alias("week")).distinct()
-    ratios = (
-        skew_join(readings, open_days, ["scope_id", "week"])
-        .groupBy(*FETCH, "week")
-        .agg(*((F.max(kind) / F.max("day_before")).alias(kind) for kind in ("partial", "final")))
-    )
-    kinds = fan_out(
-        {"is_partial": F.lit(kind == "partial"), "ratio": F.col(kind)}
-        for kind in ("partial", "final")
-    )
-    timeline = ratios.select(*FETCH, "week", kinds).where(F.col("ratio").isNotNull())
-    # Partial readings sort after the final ones of their instant, so only later fetches settle them.
+    partial = F.col("is_partial")
+    # A partial reading sorts after the final ones of its instant, so only later fetches settle it.
     revised = with_neighbour(
-        timeline,
+        _readings_of_open_days(responses, keywords),
         "settled",
         F.when(~partial, F.struct("request_id", "ratio")),
         by=["scope_id", "week"],
@@ -262,3 +273,57 @@ def consensus_daily_share(
         F.col("count").alias("readings"),
         *(F.col(figure).alias(f"{figure}_share") for figure in ("median", "min", "max")),
     )
+
+
+def _readings_of_open_days(responses: DataFrame, keywords: Keywords) -> DataFrame:
+    """Each fetch's ``ratio`` to the day before, on dates that are partial in some fetch."""
+    total, partial = total_interest(keywords), F.col("is_partial")
+    days = _on_strips(responses.where(all_present("date", "is_partial") & (total > 0)))
+    open_days = days.where(partial).groupBy("scope_id", "strip")
+    open_days = open_days.agg(F.collect_set("place").alias("open_places"))
+
+    # A strip's last day also stands at place -1 of the next strip, as the day before its first.
+    spill = F.when(F.col("place") == _STRIP_DAYS - 1, F.lit([0, 1])).otherwise(F.lit([0]))
+    strips = (
+        days.withColumn("spill", F.explode(spill))
+        .withColumns(
+            {
+                "strip": F.col("strip") + F.col("spill"),
+                "place": F.col("place") - F.col("spill") * _STRIP_DAYS,
+                "partial": F.when(partial, total),
+                "final": F.when(~partial, total),
+            }
+        )
+        .groupBy(*FETCH, "strip")
+        .agg(
+            _strip("partial", range(_STRIP_DAYS)).alias("partial"),
+            _strip("final", range(_STRIP_DAYS)).alias("final"),
+            _strip("final", range(-1, _STRIP_DAYS - 1)).alias("day_before"),
+        )
+    )
+    week = F.date_from_unix_date((F.col("strip") * _STRIP_DAYS + F.col("place")).cast("int"))
+    readings = fan_out(
+        {
+            "is_partial": F.lit(kind == "partial"),
+            "ratio": F.get(kind, "place") / F.get("day_before", "place"),
+        }
+        for kind in ("partial", "final")
+    )
+    return (
+        skew_join(strips, open_days, ["scope_id", "strip"])
+        .withColumn("place", F.explode("open_places"))
+        .select(*FETCH, week.alias("week"), readings)
+        .where(F.col("ratio").isNotNull())
+    )
+
+
+def _on_strips(days: DataFrame) -> DataFrame:
+    """Add the ``strip`` that each row's date belongs to and its ``place`` there."""
+    day = F.unix_date("date")
+    strip, place = F.floor(day / _STRIP_DAYS), F.pmod(day, _STRIP_DAYS)
+    return days.withColumns({"strip": strip, "place": place})
+
+
+def _strip(column: str, places: range) -> Column:
+    """An aggregate: the array of the column's highest value at each of the places."""
+    return F.array(*(F.expr(f"max({column}) FILTER (WHERE place = {place})") for place in places))

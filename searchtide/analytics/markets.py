@@ -55,7 +55,9 @@ def top_scopes_per_keyword(
 ) -> DataFrame:
     """For each keyword and kind of search, the ``n`` known scopes where its share is largest."""
     described = scope_shares(raw, keywords).join(scopes, "scope_id")
-    shares = per_keyword(described, scopes.columns, keywords, lambda column: {"share": F.col(column)})
+    shares = per_keyword(
+        described, scopes.columns, keywords, lambda column: {"share": F.col(column)}
+    )
     group = ["keyword", "search_property"]
     best = top_per_group(shares, group, [F.desc("share"), "scope_id"], n, "scope_rank")
     return best.select(*group, "scope_rank", "scope_id", "geo", "category", "share")

@@ -150,3 +150,36 @@ def related_term_weights(related: DataFrame, tracked: Sequence[str]) -> DataFram
     )
     everywhere = F.sum("mentions").over(Window.partitionBy("term"))
     return terms.withColumn("specificity", F.col("mentions") / everywhere)
+
+
+def rising_query_outcomes(responses: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """For every query reported as rising, whether and how soon it reached the keyword's top list.
+
+    It is ``established`` if it was there no later than it was first seen rising, it has
+    ``broken_through`` if it got there afterwards, and otherwise it is ``still_outside``.
+    """
+    lists = fan_out(
+        {"is_rising": F.lit(kind == "rising"), "entries": F.col(kind)} for kind in ("rising", "top")
+    )
+    is_rising, fetched_at = F.col("is_rising"), F.col("fetched_at")
+    sightings = (
+        responses.where(F.col("keyword").isin(*tracked))
+        .select("*", lists)
+        .select("*", F.inline("entries"))
+        .where(F.col("query").isNotNull())
+        .groupBy("scope_id", "keyword", "query")
+        .agg(
+            F.min(F.when(is_rising, fetched_at)).alias("first_rising_at"),
+            F.max(F.when(is_rising, F.col("value"))).alias("peak_growth"),
+            F.min(F.when(~is_rising, fetched_at)).alias("first_top_at"),
+        )
+    )
+    rising_at, top_at = F.col("first_rising_at"), F.col("first_top_at")
+    outcome = F.when(top_at <= rising_at, "established").when(top_at > rising_at, "broken_through")
+    days = F.datediff(top_at.cast("date"), rising_at.cast("date"))
+    return sightings.where(rising_at.isNotNull()).withColumns(
+        {
+            "outcome": outcome.otherwise("still_outside"),
+            "days_to_top": F.when(top_at > rising_at, days),
+        }
+    )

@@ -149,32 +149,31 @@ def interest_spikes(
     min_lift: float = 2.0,
 ) -> DataFrame:
     """Days scoring at least ``min_lift`` times the median of the ``lookback`` days before."""
-    recent = F.collect_list(F.struct(*keywords.columns)).over(
-        _calendar().rangeBetween(-lookback, -1)
-    )
-    # The median is at least the minimum, which rules out most days without sorting anything.
-    may_spike = any_of(
-        F.col(column) >= min_lift * F.array_min(f"recent.{column}") for column in keywords.columns
+    place = F.row_number().over(_calendar())
+    too_old = F.count("*").over(_calendar().rangeBetween(Window.unboundedPreceding, -lookback - 1))
+    days = _series(raw, keywords).withColumn("baseline_days", (place - 1 - too_old).cast("int"))
+    # With a series in one array, a day's baseline is a slice of it instead of a window of its own.
+    in_order = F.sort_array(F.collect_list(F.struct("week", "baseline_days", *keywords.columns)))
+    packed = per_keyword(
+        days.groupBy("scope_id").agg(in_order.alias("days")),
+        ["scope_id", "days"],
+        keywords,
+        lambda column: {"scores": F.col("days")[column]},
     )
-    days = F.size("recent")
-    candidates = (
-        _series(raw, keywords).withColumn("recent", recent).where((days >= min_days) & may_spike)
+    count = F.col("day.baseline_days")
+    recent = F.sort_array(F.slice("scores", F.col("index") + 1 - count, count))
+    lower, upper = (F.get("recent", F.shiftright(n, 1)).cast("double") for n in (count - 1, count))
+    # Going through a generator keeps the filter below from sorting every slice again.
+    scored = (
+        packed.select("*", F.posexplode("days").alias("index", "day"))
+        .where(count >= min_days)
+        .select("*", fan_out([{"recent": recent, "interest": F.get("scores", "index")}]))
+        .withColumn("baseline", (lower + upper) / 2)
     )
-
-    def against_median(column: str) -> dict[str, Column]:
-        ordered = F.sort_array(f"recent.{column}")
-        lower, upper = (F.get(ordered, F.shiftright(n, 1)).cast("double") for n in (days - 1, days))
-        return {
-            "week": F.col("week"),
-            "interest": F.col(column),
-            "baseline": (lower + upper) / 2,
-            "baseline_days": days,
-        }
-
     interest, baseline = F.col("interest"), F.col("baseline")
     return (
-        per_keyword(candidates, ["scope_id"], keywords, against_median)
-        .where((baseline > 0) & (interest >= min_lift * baseline))
+        scored.where((baseline > 0) & (interest >= min_lift * baseline))
+        .select("scope_id", "keyword", "day.week", "interest", "baseline", "day.baseline_days")
         .withColumn("lift", interest / baseline)
     )
 
@@ -252,8 +251,8 @@ def interest_level_shift(
     days_before, days_after = F.col("days_before"), F.col("days_after")
 
     def contrast(column: str, number_type: str) -> Column:
-        before, after = (F.col(f"{column}_{side}").cast(number_type) for side in ("before", "after"))
-        return days_after * before - days_before * after
+        before, after = F.col(f"{column}_before"), F.col(f"{column}_after")
+        return days_after * before.cast(number_type) - days_before * after.cast(number_type)
 
     gains = {
         f"{column}_gain": contrast(column, "double") ** 2 / (days_before * days_after)

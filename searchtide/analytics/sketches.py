@@ -12,13 +12,13 @@ from searchtide.functions.scores import total_interest
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.joins import skew_join
 from searchtide.operators.related import listed_queries
-from searchtide.operators.reshape import fan_out, per_keyword, spread
+from searchtide.operators.reshape import fan_out, per_keyword
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 _LOG_REGISTERS = 15
 
-# Quantiles are off by at most one part in this many of a group's rows.
-_RANK_ACCURACY = 500
+# A KLL quantile sketch of this size is off by about 0.1% of a group's rows.
+_QUANTILE_SKETCH_SIZE = 3000
 
 
 def approx_distinct_queries(responses: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -67,24 +67,24 @@ def approx_share_quantiles(
 ) -> DataFrame:
     """Percentiles of each keyword's share of a day's interest, per kind of search."""
     total = total_interest(keywords)
-    fractions = [percentile / 100 for percentile in percentiles]
-    readings = spread(responses.where(total > 0).select("scope_id", *keywords.columns))
+    sketches = (
+        F.kll_sketch_agg_double(F.col(column) / total, _QUANTILE_SKETCH_SIZE).alias(column)
+        for column in keywords.columns
+    )
     groups = (
-        skew_join(readings, scopes.select("scope_id", "search_property"), "scope_id", "left")
+        skew_join(responses.where(total > 0), scopes, "scope_id", "left")
         .groupBy("search_property")
-        .agg(
-            F.count("*").alias("readings"),
-            *(
-                F.percentile_approx(F.col(column) / total, fractions, _RANK_ACCURACY).alias(column)
-                for column in keywords.columns
-            ),
-        )
+        .agg(F.count("*").alias("readings"), *sketches)
     )
     shares = per_keyword(
-        groups, ["search_property", "readings"], keywords, lambda column: {"shares": F.col(column)}
+        groups, ["search_property", "readings"], keywords, lambda column: {"sketch": F.col(column)}
     )
     per_percentile = fan_out(
-        {"percentile": F.lit(percentile), "readings": F.col("readings"), "share": F.get("shares", n)}
-        for n, percentile in enumerate(percentiles)
+        {
+            "percentile": F.lit(percentile),
+            "readings": F.col("readings"),
+            "share": F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100)),
+        }
+        for percentile in percentiles
     )
     return shares.select("search_property", "keyword", per_percentile)

@@ -39,18 +39,13 @@ def stitch_long_history(
     scale relative to those and are left out.
     """
     days = finished_days(responses, keywords).where(F.col("total") > 0)
-    cells = days.groupBy("scope_id", "request_id", F.unix_date("date").alias("day")).agg(
-        F.max("total").alias("value")
-    )
-    sizes = days.groupBy("scope_id").count()
-    large, seen = materialize_with(sizes.where(F.col("count") > pool_above), "large", n=F.count("*"))
-    if seen["n"]:
-        small_cells, large_cells = (
-            skew_join(cells, large, "scope_id", how) for how in ("left_anti", "left_semi")
-        )
-        levels = _fit_directly(small_cells).unionByName(_fit_pooled(large_cells))
+    oversized = days.groupBy("scope_id").count().where(F.col("count") > pool_above)
+    oversized, seen = materialize_with(oversized, "oversized", scopes=F.count("*"))
+    if seen["scopes"]:
+        small, large = (skew_join(days, oversized, "scope_id", how) for how in ("anti", "semi"))
+        levels = _fit_directly(small).unionByName(_fit_pooled(large))
     else:
-        levels = _fit_directly(cells)
+        levels = _fit_directly(days)
     return levels.select(
         "scope_id",
         F.date_from_unix_date("day").alias("week"),
@@ -59,15 +54,22 @@ def stitch_long_history(
     )
 
 
-def _fit_directly(cells: DataFrame) -> DataFrame:
+def _cells(days: DataFrame) -> DataFrame:
+    """One ``value`` per request and ``day``: its highest total."""
+    cell = ["scope_id", "request_id", F.unix_date("date").alias("day")]
+    return days.groupBy(cell).agg(F.max("total").alias("value"))
+
+
+def _fit_directly(days: DataFrame) -> DataFrame:
     """Fit each scope in one step, every request being a pool of its own."""
+    cells = _cells(days.repartition("scope_id"))
     pools = cells.withColumnRenamed("request_id", "pool").withColumns(
         {"exposure": F.lit(1.0), "fetches": F.lit(1)}
     )
     return pools.groupBy("scope_id").applyInArrow(_fit_scope, _LEVELS)
 
 
-def _fit_pooled(cells: DataFrame) -> DataFrame:
+def _fit_pooled(days: DataFrame) -> DataFrame:
     """Fit scopes of any size by taking turns between the factors and the levels.
 
     Spark computes every request's factor from the current levels and adds up the requests that
@@ -75,7 +77,7 @@ def _fit_pooled(cells: DataFrame) -> DataFrame:
     requests, so a task can fit new levels to them. Both steps raise the same likelihood, and
     pooling joins only requests that share a date, so this ends at the levels of a direct fit.
     """
-    cells = materialize(cells, "cells")
+    cells = materialize(_cells(days), "cells")
     request = Window.partitionBy("scope_id", "request_id")
     span = F.shiftleft(F.min("day").over(request).cast("bigint"), 32) + F.max("day").over(request)
     factor = F.sum("value").over(request) / F.sum("level").over(request)
@@ -152,7 +154,7 @@ def _balance(
         weight = exposure * level[day]
         share = weight / np.bincount(pool, weight)[pool]
         fitted = share * pool_total
-        # A pool's misses add up to nothing. What rounding leaves of them must not reach other pools.
+        # A pool's misses cancel out. What rounding leaves of them must not reach other pools.
         miss = value - fitted
         miss -= share * np.bincount(pool, miss)[pool]
         step = _newton_step(pool, day, share, fitted, np.bincount(day, miss))

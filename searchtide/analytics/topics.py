@@ -30,7 +30,8 @@ def related_topic_groups(
     # Generated ids differ between attempts of a task, so they are stored before anything uses them.
     queries = materialize(counted.withColumn("node", F.monotonically_increasing_id()), "queries")
 
-    sets = skew_join(members, queries.where(F.col("list_count") >= link.min_shared), "query").select(
+    linkable = queries.where(F.col("list_count") >= link.min_shared)
+    sets = skew_join(members, linkable, "query").select(
         F.col("node").alias("set_id"),
         F.col("list_count").alias("size"),
         F.concat_ws("/", *LIST).alias("token"),

@@ -25,7 +25,7 @@ from searchtide.scratch import materialize
 from searchtide.session import start_session
 from searchtide.sources import bodies
 from searchtide.sources.landed import read_table
-from searchtide.sources.layers import overwrite
+from searchtide.sources.layers import write_new
 from searchtide.sources.related_files import scan_related_files
 from searchtide.sources.text_files import read_body_folder, read_file_folder
 from searchtide.sources.trend_files import scan_trend_files
@@ -69,8 +69,8 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
     """Run the standard quality checks on a lake."""
     results = materialize(audit_lake(_lake(spark, args)), "audit")
     if args.out:
-        overwrite(results, f"{args.out}/checks")
-        overwrite(quality_score(results), f"{args.out}/scorecard")
+        write_new(results, f"{args.out}/checks")
+        write_new(quality_score(results), f"{args.out}/scorecard")
     failures = report_failures(results)
     print("\n".join(failures) or "all checks passed")
     return 1 if failures and args.strict else 0
@@ -114,7 +114,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         files = read_body_folder(spark, args.folder, subject, args.scope_id)
     else:
         files = read_file_folder(spark, args.folder, args.scope_id)
-    overwrite(quarantine_rejected(parse(files), f"{args.out}/rejected"), f"{args.out}/rows")
+    write_new(quarantine_rejected(parse(files), f"{args.out}/rejected"), f"{args.out}/rows")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +146,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
-        result.write.parquet(out)
+        write_new(result, out)
     else:
         result.show(truncate=40)
 
@@ -177,11 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--no-related", dest="related", action="store_false", help="skip related queries")
 
     option = command(_audit, keywords, lake)
-    option("--out", help="folder for the tables checks and scorecard")
+    option("--out", help="new folder for the tables checks and scorecard")
     option("--strict", action="store_true", help="exit with 1 if a check fails")
 
     option = command(_report, keywords, lake)
-    option("--out", required=True, help="folder for the datasets")
+    option("--out", required=True, help="new folder for the datasets")
     option("--start", help="first date, as yyyy-MM-dd")
     option("--end", help="last date, as yyyy-MM-dd")
     option("--chart", nargs="*", help="keywords of the series; all by default")
@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     option("kind", choices=["trends-csv", "related-csv", "interest-json", "related-json"])
     option("--folder", required=True, help="the files, flat or in folders like scope_id=7")
     option("--scope-id", type=int, default=0, help="scope of the files in a flat folder")
-    option("--out", required=True, help="folder for the tables rows and rejected")
+    option("--out", required=True, help="new folder for the tables rows and rejected")
 
     option = command(_stream, keywords, landing, result)
     option("job", choices=STREAMS)

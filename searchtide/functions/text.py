@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 _MARK = "\N{BYTE ORDER MARK}"
 _SPACING = r"[ \t\r\n]+"
-_NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+_TERM = r"[^ \t\r\n]+"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -27,12 +28,12 @@ def fold_query(query: Column) -> Column:
 
 def query_terms(query: Column) -> Column:
     """The distinct lower-cased pieces between white space, punctuation included."""
-    return _distinct_pieces(query, _SPACING)
+    return _distinct_pieces(query, _TERM)
 
 
 def query_words(query: Column) -> Column:
     """The distinct lower-cased runs of letters and digits, in any script."""
-    return _distinct_pieces(query, _NOT_A_WORD)
+    return _distinct_pieces(query, _WORD)
 
 
 def country_of(geo: Column) -> Column:
@@ -40,5 +41,6 @@ def country_of(geo: Column) -> Column:
     return F.substring_index(geo, "-", 1)
 
 
-def _distinct_pieces(text: Column, separator: str) -> Column:
-    return F.array_distinct(F.array_remove(F.split(F.lower(text), separator), ""))
+def _distinct_pieces(text: Column, piece: str) -> Column:
+    # Extracting compiles its pattern once, where splitting would compile it for every row.
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(piece), 0))

@@ -24,7 +24,7 @@ _CUSHION = 5
 
 
 def backtest(days: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
-    """Forecast each scope's last two weeks of day scores from the days before, beside the actual."""
+    """Each scope's last two weeks of day scores, beside their forecast from the days before."""
     forecasts = _forecasts(days, keywords, held_out=HORIZON_DAYS)
     return per_keyword(
         forecasts.join(days, ["scope_id", "week"], "left"),

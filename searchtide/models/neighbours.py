@@ -1,9 +1,10 @@
 """Approximate nearest neighbours among the scopes' weekly keyword profiles.
 
-Profiles are sorted along randomly rotated Z-order curves, which tend to keep near points together,
-and each is compared with the others in its stretch of the curve. Stretches have a fixed length, so
-work grows linearly and evenly, even where very many scopes have the same profile. Curves are added
-until an exact search for a fixed number of probe scopes shows that the wanted recall is reached.
+Profiles are sorted along a randomly rotated Z-order curve, which deals near points to the same
+task. Tasks halve their points again and again into small cells and compare only within a cell.
+Cells have a fixed size, so work grows linearly and evenly, even where very many scopes have the
+same profile. More curves are tried until an exact search for a fixed number of probe scopes shows
+that the wanted recall is reached.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import day_of_week
-from searchtide.functions.scores import add_up
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.clean import clean_rows
 from searchtide.operators.ordered import top_per_group
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
-STRETCH = 512
+CELL_SIZE = 512
 PROBES = 500
 
 _CURVES_PER_PASS = 3
@@ -50,17 +50,20 @@ def weekly_profiles(raw: DataFrame, keywords: Keywords = MARKETING) -> DataFrame
         .groupBy("scope_id", day_of_week(F.col("week")).alias("weekday"))
         .agg(*(F.avg(column).alias(column) for column in keywords.columns))
     )
-    week = F.sort_array(F.collect_list(F.struct("weekday", F.array(*keywords.columns).alias("means"))))
-    scopes = weekdays.groupBy("scope_id").agg(
-        week.alias("week"), F.sum(add_up(map(F.col, keywords.columns))).alias("total")
+    day_means = F.struct("weekday", F.array(*keywords.columns).alias("means"))
+    means = F.flatten(F.sort_array(F.collect_list(day_means))["means"])
+    total = F.col("total")
+    return (
+        weekdays.groupBy("scope_id")
+        .agg(means.alias("means"), F.count("*").alias("weekdays"))
+        .withColumn("total", F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean))
+        .where((F.col("weekdays") == 7) & (total > 0))
+        .select("scope_id", F.transform("means", lambda mean: mean / total).alias("profile"))
     )
-    profile = F.transform(F.flatten("week.means"), lambda mean: mean / F.col("total"))
-    complete = scopes.where((F.size("week") == 7) & (F.col("total") > 0))
-    return complete.select("scope_id", profile.alias("profile"))
 
 
 def nearest_scopes(
-    profiles: DataFrame, k: int = 5, recall: float = 0.95, stretch: int = STRETCH
+    profiles: DataFrame, k: int = 5, recall: float = 0.95, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each scope ``k`` others, about ``recall`` of which are among its ``k`` nearest."""
     profiles, seen = materialize_with(profiles, "profiles", scopes=F.count("*"))
@@ -73,7 +76,7 @@ def nearest_scopes(
     radii = _probe_radii(profiles, k)
     for curve in range(0, _MAX_PASSES * _CURVES_PER_PASS, _CURVES_PER_PASS):
         curves = range(curve, curve + _CURVES_PER_PASS)
-        pairs = _pairs_along(profiles, curves, scopes, k, stretch)
+        pairs = _pairs_along(profiles, curves, scopes, k, cell_size)
         if curve:
             pairs = pairs.unionByName(found.select(pairs.columns))
         found, seen = materialize_with(_closest(pairs, k), "neighbours", rows=F.count("*"))
@@ -82,7 +85,7 @@ def nearest_scopes(
         log.info("neighbours: recall %.3f after %d curves", measured, curves.stop)
         if measured >= recall and seen["rows"] == k * scopes:
             return found
-    raise ArithmeticError(f"recall stays at {measured:.3f}; use a longer stretch")
+    raise ArithmeticError(f"recall stays at {measured:.3f}; use a larger cell_size")
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -103,20 +106,22 @@ def _probe_radii(profiles: DataFrame, k: int) -> DataFrame:
     return materialize(nearest.groupBy("scope_id").agg(F.max("distance").alias("radius")), "radii")
 
 
-def _pairs_along(profiles: DataFrame, curves: range, scopes: int, k: int, stretch: int) -> DataFrame:
-    """Each scope's ``k`` nearest within its stretch of each curve."""
+def _pairs_along(
+    profiles: DataFrame, curves: range, scopes: int, k: int, cell_size: int
+) -> DataFrame:
+    """Each scope's ``k`` nearest within its cell on each curve."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 100 * stretch):
+        for chunk in chunks(batches, 100 * cell_size):
             ids, points = _points(chunk)
             curve = chunk["curve"].to_numpy()
             for run in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(curve)) + 1):
-                for part in np.array_split(run, -(-len(run) // stretch)):
-                    yield _nearest(ids[part], points[part], ids[part], points[part], k)
+                for cell in _cells(points, run, cell_size, np.random.default_rng(curve[run[0]])):
+                    yield _nearest(ids[cell], points[cell], ids[cell], points[cell], k)
 
     rows = scopes * len(curves)
     cores = profiles.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, rows // _ROWS_PER_TASK, min(cores, rows // (8 * stretch)))
+    tasks = max(1, rows // _ROWS_PER_TASK, min(cores, rows // (8 * cell_size)))
     schema = "scope_id bigint, profile array<double>, curve bigint, place binary"
     return (
         profiles.mapInArrow(partial(_place_on_curves, curves), schema)
@@ -141,6 +146,20 @@ def _place_on_curves(curves: range, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield from placed.append_column("place", pa.array(map(bytes, codes))).to_batches()
 
 
+def _cells(
+    points: np.ndarray, rows: np.ndarray, cell_size: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Cut ``rows`` about in half, across a random direction in which they spread, until small."""
+    if len(rows) <= cell_size:
+        yield rows
+        return
+    some = points[random.choice(rows, 64)]
+    direction = random.normal(size=len(some)) @ (some - some.mean(axis=0))
+    ordered = rows[np.argsort(points[rows] @ direction)]
+    for half in np.split(ordered, [int(len(rows) * random.uniform(0.4, 0.6))]):
+        yield from _cells(points, half, cell_size, random)
+
+
 def _points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     coordinates = rows["profile"].combine_chunks().flatten().to_numpy()
     return rows["scope_id"].to_numpy(), coordinates.reshape(rows.num_rows, -1)

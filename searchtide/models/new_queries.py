@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searchtide.models.wording import WordModel
 from searchtide.operators.related import listed_queries, tracked_queries
+from searchtide.scratch import materialize_with
 
 
 def classify_new_queries(
@@ -21,22 +22,22 @@ def classify_new_queries(
     """
     labels = F.lit(list(tracked)).cast("array<string>")
     label = F.array_position(labels, F.col("source_keyword")) - 1
-    stored = tracked_queries(related, tracked)
-    model = WordModel.fit(
-        stored.select("query", label.alias("label")).distinct(), max(len(tracked), 1)
-    )
+    examples = tracked_queries(related, tracked).select("query", label.alias("label")).distinct()
+    examples, seen = materialize_with(examples, "examples", count=F.count("*"))
+    model = WordModel.fit(examples, max(len(tracked), 1))
+
     # With nothing to learn from there is nothing to predict.
-    landed = responses.limit(0) if stored.isEmpty() else responses
+    landed = responses if seen["count"] else responses.limit(0)
+    listed_under = F.array(*(F.max(F.col("keyword") == keyword) for keyword in tracked))
     new = (
         listed_queries(landed, tracked)
         .groupBy("query")
-        .agg(F.collect_set("keyword").alias("listed_under"))
-        .join(stored.select("query").distinct(), "query", "left_anti")
+        .agg(listed_under.cast("array<boolean>").alias("listed_under"))
+        .join(examples, "query", "left_anti")
     )
-    keyword = F.get(labels, "label")
-    return new.join(model.predict(new), "query").select(
+    return model.predict(new).select(
         "query",
-        keyword.alias("predicted_keyword"),
+        F.get(labels, "label").alias("predicted_keyword"),
         "confidence",
-        F.array_contains("listed_under", keyword).alias("listed_under_prediction"),
+        F.get("listed_under", "label").alias("listed_under_prediction"),
     )

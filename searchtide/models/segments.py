@@ -81,15 +81,11 @@ def _describe(
     points: DataFrame, columns: Sequence[str], assignment: Column, before: Column
 ) -> list[_Segment]:
     """The segments of an assignment. Sums are decimal, so the order of rows cannot change them."""
-
-    def exact_sum(value: Column) -> Column:
-        return F.sum(value.cast("decimal(38,15)"))
-
     assigned = points.withColumns({"number": assignment, "before": before})
     rows = assigned.groupBy("number").agg(
         F.count("*"),
-        F.array(*(exact_sum(F.col(c)) for c in columns)),
-        F.array(*(exact_sum(F.col(c) ** 2) for c in columns)),
+        F.array(*(F.sum(F.col(c).cast("decimal(38,17)")) for c in columns)),
+        F.array(*(F.sum(F.pow(c, 2).cast("decimal(38,8)")) for c in columns)),
         F.array(*(F.max(c) - F.min(c) for c in columns)),
         F.count_if(F.col("number") != F.col("before")),
     )

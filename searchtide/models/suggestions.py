@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchtide.operators.joins import skew_join
 from searchtide.operators.ordered import top_per_group
 from searchtide.operators.related import LIST, list_members, listed_queries
-from searchtide.scratch import materialize, materialize_with
+from searchtide.scratch import materialize
 
 CUES_PER_LIST = 5
 
@@ -33,28 +33,31 @@ _COHORT = ("source_keyword", "cue")
 
 def suggest_queries(related: DataFrame, tracked: Sequence[str], n: int = 5) -> DataFrame:
     """For every list, the ``n`` best queries that only other lists of its keyword hold."""
-    members = list_members(related, tracked)
+    members = materialize(list_members(related, tracked), "members")
     sizes = members.groupBy(*LIST).agg(F.count("*").alias("size"))
-    sizes, seen = materialize_with(sizes, "lists", longest=F.max("size"))
-    per_keyword = sizes.groupBy("source_keyword").agg(F.count("*").alias("all_lists"))
-    popularity = skew_join(
-        members.groupBy(*_CANDIDATE).agg(F.count("*").alias("lists")), per_keyword, "source_keyword"
-    ).select(*_CANDIDATE, "lists", (F.col("lists") / F.col("all_lists")).alias("base_rate"))
+    # One row per tracked keyword.
+    totals = sizes.groupBy("source_keyword").agg(F.count("*"), F.max("size")).collect()
+    keyword = F.col("source_keyword")
+    all_lists = F.coalesce(*(F.when(keyword == row[0], row[1]) for row in totals), F.lit(1))
+    popularity = members.groupBy(*_CANDIDATE).agg(F.count("*").alias("lists"))
+    popularity = popularity.withColumn("base_rate", F.col("lists") / all_lists)
     popularity = materialize(popularity, "popularity")
-    held = materialize(skew_join(members, popularity, _CANDIDATE), "members")
 
     # However many of the most popular a list holds itself, its size plus n of them leave n over.
-    ranked = _most_popular(popularity, (seen["longest"] or 0) + n)
+    ranked = _most_popular(popularity, n + max((longest for *_, longest in totals), default=0))
     pages = sizes.withColumn("page", F.explode(F.sequence(F.lit(1), _page(F.col("size") + n))))
     popular = skew_join(pages, ranked, ["source_keyword", "page"]).where(
         F.col("rank") <= F.col("size") + n
     )
+    shared = skew_join(members, popularity.where(F.col("lists") > 1), _CANDIDATE)
+    # A list's own queries come along without a score, which marks them to be left out.
     scored = (
         popular.select(*LIST, "query", F.col("base_rate").alias("score"))
-        .unionByName(_favoured_by_cohorts(held))
-        .join(held, [*LIST, "query"], "left_anti")
+        .unionByName(_favoured_by_cohorts(shared))
+        .unionByName(members, allowMissingColumns=True)
         .groupBy(*LIST, "query")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("own"))
+        .where(~F.col("own"))
     )
     best = top_per_group(scored, LIST, [F.desc("score"), "query"], n, "suggestion_rank")
     return best.select(*LIST, "suggestion_rank", "query")
@@ -74,14 +77,14 @@ def with_seen_later(
     return joined.select(*suggestions.columns, "seen_later").fillna({"seen_later": False})
 
 
-def _favoured_by_cohorts(held: DataFrame) -> DataFrame:
+def _favoured_by_cohorts(shared: DataFrame) -> DataFrame:
     """For each list, the queries that its cohorts hold clearly more often than chance would."""
-    shared = held.where(F.col("lists") >= _MIN_CUE_LISTS)
-    cues = top_per_group(shared, LIST, ["lists", "query"], CUES_PER_LIST, "place")
-    cues = cues.select(*LIST, F.col("query").alias("cue"))
+    eligible = shared.where(F.col("lists") >= _MIN_CUE_LISTS)
+    cues = top_per_group(eligible, LIST, ["lists", "query"], CUES_PER_LIST, "place")
+    cues = materialize(cues.select(*LIST, F.col("query").alias("cue")), "cues")
     cohorts = cues.groupBy(*_COHORT).agg(F.count("*").alias("cohort"))
     tallies = (
-        skew_join(held.where(F.col("lists") > 1), cues, LIST)
+        skew_join(shared, cues, LIST)
         .groupBy(*_COHORT, "query", "base_rate")
         .count()
         .where((F.col("count") > 1) & (F.col("query") != F.col("cue")))

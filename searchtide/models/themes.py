@@ -36,9 +36,9 @@ def learn_themes(
     queries = materialize(related.select("query").dropna().distinct(), "queries")
     seeds = _seed_words(queries, count)
     # Seeds run from common to rare, and the rarer of two says more about a query.
-    holds_seed = (F.array_contains("words", seed) for seed in seeds)
-    rarest_seed = F.array_max(F.array(*map(F.when, holds_seed, range(count))).cast("array<int>"))
-    placed = queries.withColumn("words", query_words(F.col("query"))).withColumn("label", rarest_seed)
+    in_order = F.lit(seeds).cast("array<string>")
+    places = F.transform(query_words(F.col("query")), lambda word: F.array_position(in_order, word))
+    placed = queries.withColumn("label", F.nullifzero(F.array_max(places)) - 1)
     for _ in range(passes if seeds else 0):
         model = WordModel.fit(placed.where(F.col("label").isNotNull()), len(seeds))
         placed = model.predict(queries).withColumn(
@@ -57,7 +57,8 @@ def theme_mix(related: DataFrame, themes: Themes) -> DataFrame:
         .groupBy("scope_id", "theme_id")
         .agg(F.count("*").alias("queries"))
     )
-    return skew_join(counts, themes.names, "theme_id", "left").select(
+    # There is one name per theme, and the caller has set how many themes there are.
+    return counts.join(F.broadcast(themes.names), "theme_id", "left").select(
         "scope_id",
         "theme_id",
         F.coalesce("theme", F.lit(OTHER_THEME)).alias("theme"),
@@ -73,7 +74,7 @@ def _seed_words(queries: DataFrame, count: int) -> list[str]:
     """
     uses = _word_uses(queries)
     votes = (
-        skew_join(uses, uses.groupBy("word").count(), "word")
+        skew_join(uses, uses.groupBy("word").count(), "word", "left")
         .groupBy("query")
         .agg(F.max(F.struct("count", "word"))["word"].alias("word"))
         .groupBy("word")
@@ -83,7 +84,7 @@ def _seed_words(queries: DataFrame, count: int) -> list[str]:
 
 
 def _names(placed: DataFrame, words: int) -> DataFrame:
-    """Name each theme by the words that it uses most, weighted by how much it has them to itself."""
+    """Name each theme by the words that it uses most and has most to itself."""
     uses = _word_uses(placed.where(F.col("theme_id") != OTHER_THEME_ID))
     telling = F.expr("pow(count, 2) / sum(count) OVER (PARTITION BY word)")
     scored = uses.groupBy("theme_id", "word").count().withColumn("telling", telling)

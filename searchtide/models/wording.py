@@ -32,7 +32,8 @@ class WordModel:
     @classmethod
     def fit(cls, examples: DataFrame, classes: int) -> WordModel:
         """Learn from rows of ``query`` and ``label``, labels counting from 0."""
-        uses = examples.select("label", F.posexplode(query_words(F.col("query"))).alias("n", "word"))
+        words = query_words(F.col("query"))
+        uses = examples.select("label", F.posexplode(words).alias("n", "word"))
         in_class = [F.col("label") == label for label in range(classes)]
         counts = uses.groupBy("word").agg(
             F.array(*map(F.count_if, in_class)).alias("uses"),
@@ -56,21 +57,21 @@ class WordModel:
         return cls(counts.select("word", evidence.alias("evidence")), priors)
 
     def predict(self, queries: DataFrame) -> DataFrame:
-        """For distinct queries, the likeliest ``label``, its ``confidence`` and ``known_words``."""
-        uses = queries.select("query", F.explode_outer(query_words(F.col("query"))).alias("word"))
+        """Add to distinct queries their likeliest ``label``, ``confidence`` and ``known_words``."""
+        uses = queries.withColumn("word", F.explode_outer(query_words(F.col("query"))))
         scores = (
             F.coalesce(F.sum(F.col("evidence")[label]), F.lit(0)) / _TICKS + prior
             for label, prior in enumerate(self.priors)
         )
         scored = (
             skew_join(uses, self.words, "word", "left")
-            .groupBy("query")
+            .groupBy(queries.columns)
             .agg(F.array(*scores).alias("scores"), F.count("evidence").alias("known_words"))
         )
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         return scored.select(
-            "query",
+            *queries.columns,
             (F.array_position("scores", best) - 1).cast("int").alias("label"),
             (1 / odds).alias("confidence"),
             "known_words",

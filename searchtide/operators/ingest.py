@@ -20,14 +20,23 @@ FETCH_ORDER = ("fetched_at", "request_id")
 FETCH = ("scope_id", *FETCH_ORDER)
 
 
+def fetch_sizes(responses: DataFrame) -> DataFrame:
+    """One row per fetch, with the number of its ``rows``."""
+    return responses.groupBy(*FETCH).agg(F.count("*").alias("rows"))
+
+
 def newest_fetches(responses: DataFrame) -> DataFrame:
-    """One row per scope, naming its newest fetch."""
-    newest = F.max(F.struct(*FETCH_ORDER)).alias("newest")
-    return responses.groupBy("scope_id").agg(newest).select("scope_id", "newest.*")
+    """The ``fetch_sizes`` row of each scope's newest fetch."""
+    newest = F.max(F.struct(*FETCH_ORDER, "rows")).alias("newest")
+    return fetch_sizes(responses).groupBy("scope_id").agg(newest).select("scope_id", "newest.*")
 
 
 def newest_fetch_rows(responses: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
-    """All rows of each scope's newest fetch. Pass ``fetches`` if they are known already."""
+    """All rows of each scope's newest fetch.
+
+    Given ``fetches`` as a stored table, Spark knows their size beforehand. While that is small
+    enough to broadcast, the responses are filtered where they are read and never shuffled.
+    """
     fetches = newest_fetches(responses) if fetches is None else fetches
     return skew_join(responses, fetches, FETCH, "left_semi")
 

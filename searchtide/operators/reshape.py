@@ -44,7 +44,8 @@ def filter_dates(
     trends: DataFrame, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
     """The rows ``within_dates``, with ``week`` as a date. A reversed range holds none."""
-    return trends.where(within_dates(trends, start, end)).withColumn("week", week_date(trends))
+    dated = trends.where(within_dates(trends, start, end))
+    return dated.withColumn("week", F.col("week").try_cast("date"))
 
 
 def select_keywords(
@@ -87,7 +88,8 @@ def per_keyword(
 def fan_out(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator of one row per record, for use in a ``select``."""
     structs = [
-        F.struct(*(value.alias(name) for name, value in record.items())) for record in records
+        F.named_struct(*(part for name, value in record.items() for part in (F.lit(name), value)))
+        for record in records
     ]
     return F.inline(F.array(*structs))
 

@@ -109,8 +109,9 @@ def _links_within_crowds(crowded: DataFrame, similarity: Similarity) -> DataFram
     For that purpose, sets of equal size with the same crowded tokens are interchangeable. They
     form a class, known by a 128-bit fingerprint, and one delegate is searched for all of them.
     """
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "token")).alias(f"hash_{seed}") for seed in "ab")
-    kind = ["size", "held", "hash_a", "hash_b"]
+    halves = ["hash_a", "hash_b"]
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "token")).alias(half) for half in halves)
+    kind = ["size", "held", *halves]
     members = crowded.groupBy("set_id", "size").agg(F.count("*").alias("held"), *fingerprint)
     classes = members.groupBy(kind).agg(F.min("set_id").alias("delegate"))
     members = materialize(skew_join(members, classes, kind), "classes")

@@ -25,7 +25,10 @@ def row_count(rows: DataFrame, by: Sequence[str] = PER_SCOPE) -> DataFrame:
 
 
 class RowCounter:
-    """Counts ``rows`` while another action consumes them, which saves a pass of its own."""
+    """Counts ``rows`` while another action consumes them, which saves a pass of its own.
+
+    For reports only: rows that Spark recomputes after losing an executor can count twice.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
         self._uncounted = rows
@@ -90,7 +93,7 @@ class RangeSummary:
     ) -> RangeSummary:
         """Summarize the rows with a readable date from ``start`` to ``end``, both included."""
         dated = trends.withColumn(
-            "week", F.when(within_dates(trends, start, end), week_date(trends))
+            "week", F.when(within_dates(trends, start, end), F.col("week").try_cast("date"))
         )
         figures = [
             F.count("week").alias("days_tracked"),

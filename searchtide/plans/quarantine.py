@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from searchtide.analytics.hygiene import flag_bad_rows
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.sources.layers import overwrite
+from searchtide.sources.layers import overwrite, write_new
 from searchtide.sources.text_files import Parsed
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def quarantine_bad_rows(raw: DataFrame, path: str, keywords: Keywords = MARKETIN
 
 def quarantine_rejected(parsed: Parsed, path: str) -> DataFrame:
     """List the files or bodies that a parser rejected at ``path``, and go on with its rows."""
-    rejected = overwrite(parsed.rejected, path)
+    rejected = write_new(parsed.rejected, path)
     if rejected:
         log.warning("quarantine: %d unreadable inputs are listed in %s", rejected, path)
     return parsed.rows

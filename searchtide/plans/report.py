@@ -13,7 +13,7 @@ from searchtide.operators.related import top_related
 from searchtide.operators.reshape import PER_SCOPE, filter_dates, select_keywords, to_long
 from searchtide.operators.summaries import RangeSummary
 from searchtide.scratch import materialize
-from searchtide.sources.layers import overwrite
+from searchtide.sources.layers import write_new
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def write_trend_report(
     keywords: Keywords = MARKETING,
     by: Sequence[str] = PER_SCOPE,
 ) -> DataFrame:
-    """Write the six datasets as Parquet folders in ``out_dir`` and return the keyword summary.
+    """Write the six datasets as new Parquet folders in ``out_dir``; return the keyword summary.
 
     The date range applies to everything but the related queries, which have no dates. The
     keyword selection applies only to the series, so shares are always of all keywords.
@@ -47,5 +47,5 @@ def write_trend_report(
         "rows_in_range": in_range,
     }
     for name, dataset in datasets.items():
-        log.info("report: wrote %d rows of %s", overwrite(dataset, f"{out_dir}/{name}"), name)
+        log.info("report: wrote %d rows of %s", write_new(dataset, f"{out_dir}/{name}"), name)
     return summary.keyword_summary()

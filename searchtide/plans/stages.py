@@ -7,15 +7,16 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.functions.scores import TopKeywordMode
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators import ingest
 from searchtide.operators.clean import to_silver
-from searchtide.operators.summaries import RowCounter, preview
+from searchtide.operators.summaries import RowCounter
 from searchtide.plans.lake import Lake
+from searchtide.scratch import materialize
 from searchtide.sources import layers
 from searchtide.sources.filesystem import Location
 
@@ -42,7 +43,7 @@ class Published(NamedTuple):
 
     gold: DataFrame
     silver_rows: int
-    preview: DataFrame
+    preview: list[Row]
 
 
 def ingest_trends(lake: Lake, responses: DataFrame) -> Ingested:
@@ -97,9 +98,10 @@ def publish_gold(
     if Location(spark, gold_path).overlaps(Location(spark, silver_path)):
         raise ValueError(f"gold at {gold_path} must be kept apart from silver at {silver_path}")
     silver_rows = layers.write_gold(layers.scan_silver(spark, silver_path), gold_path, fmt)
-    log.info("gold: published %d silver rows as %s", silver_rows, fmt)
     gold = layers.scan_gold(spark, gold_path, fmt)
-    return Published(gold, silver_rows, preview(gold))
+    preview = gold.take(5)
+    log.info("gold: published %d silver rows as %s, such as %s", silver_rows, fmt, preview)
+    return Published(gold, silver_rows, preview)
 
 
 def build_gold(lake: Lake) -> Published:
@@ -114,10 +116,10 @@ def _ingest(
     read: Callable[[], DataFrame],
     store: Callable[[DataFrame], int],
 ) -> Ingested:
-    fetches = ingest.newest_fetches(responses)
+    fetches = materialize(ingest.newest_fetches(responses), "fetches")
     fresh = RowCounter(flatten(ingest.newest_fetch_rows(responses, fetches)))
     layer = ingest.replace_scopes(read(), fresh.rows, fetches)
-    if not layers.write_if_nonempty(responses, lambda _: store(layer)):
+    if not layers.write_if_nonempty(fetches, lambda _: store(layer)):
         log.warning("%s: nothing was fetched, so the write was skipped", table)
         return Ingested(read().withColumn("replaced", F.lit(False)), 0, skipped=True)
     fetched_rows = fresh.count()

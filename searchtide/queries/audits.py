@@ -29,7 +29,8 @@ seen AS (
         (SELECT count(*) FROM raw_trends WHERE scope_id = s.scope_id AND seo IS NULL) AS nulls,
         (SELECT count(*) FROM silver WHERE scope_id = s.scope_id) AS kept,
         (SELECT count(*) FROM (SELECT DISTINCT * FROM silver) WHERE scope_id = s.scope_id) AS once,
-        (SELECT count(*) FROM silver WHERE scope_id = s.scope_id AND (seo < 0 OR seo > 100)) AS wild,
+        (SELECT count(*) FROM silver WHERE scope_id = s.scope_id AND seo NOT BETWEEN 0 AND 100)
+            AS wild,
         (SELECT count(*) FROM silver WHERE scope_id = s.scope_id AND total_interest <= 0) AS idle
     FROM scopes s
 )

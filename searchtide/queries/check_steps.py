@@ -88,8 +88,9 @@ CHECK_SAME_COUNT_SQL = _outcome(
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five standard checks of the raw layer."""
-    return _on_raw(spark, data_dir, *raw_checks("seo"))
+    """The five standard checks of the raw layer, also for scopes that have no rows there."""
+    raw, scopes = (read_table(spark, data_dir, table) for table in ("raw_trends", "request_scopes"))
+    return checks.run_checks({"raw": raw}, {"raw": raw_checks("seo")}, expected=scopes)
 
 
 RUN_CHECKS_SQL = f"SELECT * FROM ({AUDIT_LAYERS_SQL}) WHERE layer = 'raw'"

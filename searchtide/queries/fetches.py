@@ -43,6 +43,48 @@ GROUP BY fetch_date
 """
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of failure, how often a retry brought the response after all."""
+    return fetches.retry_outcomes(read_table(spark, data_dir, "fetch_log"))
+
+
+RETRY_OUTCOMES_SQL = """
+WITH failed AS (
+    SELECT * FROM fetch_log WHERE attempt <= 1 AND interest_status IS DISTINCT FROM 200
+),
+retried AS (
+    SELECT failed.request_id, retry.interest_status IS NOT DISTINCT FROM 200 AS answered
+    FROM fetch_log retry
+    JOIN failed ON failed.scope_id = retry.scope_id AND failed.fetched_at <= retry.fetched_at
+    WHERE retry.attempt > 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY retry.request_id
+        ORDER BY failed.fetched_at DESC, failed.attempt DESC, failed.request_id DESC
+    )
+)
+SELECT interest_status AS failed_status, count(DISTINCT request_id) AS failures,
+    count(answered) AS retries, count(*) FILTER (answered) AS rescued,
+    rescued / nullif(retries, 0) AS rescue_rate
+FROM failed LEFT JOIN retried USING (request_id) GROUP BY interest_status
+"""
+
+
+def redundant_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scopes that repeat another one's settings, and the requests spent on them."""
+    return fetches.redundant_scopes(
+        read_table(spark, data_dir, "request_scopes"), read_table(spark, data_dir, "fetch_log")
+    )
+
+
+REDUNDANT_SCOPES_SQL = """
+SELECT this.scope_id, min(other.scope_id) AS same_as_scope_id,
+    (SELECT count(*) FROM fetch_log WHERE scope_id = this.scope_id) AS requests
+FROM request_scopes this
+JOIN request_scopes other USING (geo, category, search_property, locale, tz_minutes)
+WHERE other.scope_id < this.scope_id GROUP BY this.scope_id
+"""
+
+
 def scope_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale each scope is, and how many requests have brought nothing since its last data."""
     tables = ("request_scopes", "fetch_log", "interest_responses", "raw_trends")
@@ -56,7 +98,8 @@ WITH dates AS (
 latest AS (
     SELECT scope_id,
         (SELECT max(fetched_at) FROM fetch_log WHERE scope_id = s.scope_id) AS last_attempt_at,
-        (SELECT max(fetched_at) FROM interest_responses WHERE scope_id = s.scope_id) AS last_data_at,
+        (SELECT max(fetched_at) FROM interest_responses WHERE scope_id = s.scope_id)
+            AS last_data_at,
         (SELECT max(date) FROM dates WHERE scope_id = s.scope_id) AS newest_date
     FROM request_scopes s
 )
@@ -139,7 +182,8 @@ FROM days this
 LEFT JOIN (SELECT DISTINCT scope_id, turn, request_id FROM days) turns
     ON turns.scope_id = this.scope_id AND turns.turn = this.turn - 1
 LEFT JOIN days earlier
-    ON earlier.scope_id = this.scope_id AND earlier.turn = this.turn - 1 AND earlier.date = this.date
+    ON earlier.scope_id = this.scope_id AND earlier.turn = this.turn - 1
+    AND earlier.date = this.date
 GROUP BY 1, 2, 3, 4
 """
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import contextlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.operators.summaries import preview
 from searchtide.plans import stages
+from searchtide.plans.drill import rehearse_restart
 from searchtide.plans.history import History
 from searchtide.plans.lake import Lake
 from searchtide.plans.refresh import layer_counts, refresh
@@ -26,10 +26,6 @@ from searchtide.scratch import scratch_folder
 from searchtide.sources.landed import read_table, tracked_keywords
 
 
-class PlannedStop(Exception):
-    """The failure that the restart drill puts in the gold stage's way."""
-
-
 def _lake(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose raw layer starts as the raw tables of the data folder."""
     return Lake(spark, scratch_folder(spark, "lake"), seed_dir=data_dir)
@@ -111,10 +107,8 @@ PUBLISH_GOLD_SQL = BUILD_SILVER_SQL
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold and show the five-row preview of it."""
-    lake = _lake(spark, data_dir)
-    stages.build_silver(lake)
-    return stages.build_gold(lake).preview.drop("loaded_at")
+    """Publish gold and show the five of its rows that sort first."""
+    return preview(publish_gold(spark, data_dir).drop("loaded_at"))
 
 
 BUILD_GOLD_SQL = f"SELECT * FROM {SILVER} ORDER BY ALL NULLS LAST LIMIT 5"
@@ -152,14 +146,7 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     stages.build_silver(lake)
     stages.build_gold(lake)
-
-    def stop_at_gold(stage: str) -> None:
-        if stage == "gold":
-            raise PlannedStop("restart drill")
-
-    with contextlib.suppress(PlannedStop):
-        refresh(lake, data_dir, run_id="drill", related=False, retry_wait=0, before_stage=stop_at_gold)
-    refresh(lake, data_dir, run_id="drill", related=False, retry_wait=0)
+    rehearse_restart(lake, data_dir)
     return lake.gold()
 
 

@@ -9,20 +9,20 @@ from searchtide.models import forecast, neighbours, new_queries, segments, sugge
 from searchtide.operators.clean import day_scores
 from searchtide.scratch import materialize, scratch_folder
 from searchtide.sources.landed import read_table, tracked_keywords
-from searchtide.sources.layers import overwrite
+from searchtide.sources.layers import write_new
 
 
 def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write two-week forecasts, and return the same method's test on the latest two weeks."""
     days = materialize(day_scores(read_table(spark, data_dir, "raw_trends")), "days")
-    overwrite(forecast.forecast_ahead(days), f"{scratch_folder(spark, 'forecast')}/ahead")
+    write_new(forecast.forecast_ahead(days), f"{scratch_folder(spark, 'forecast')}/ahead")
     return forecast.backtest(days)
 
 
 def scope_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scope's market segment, out of six. Their sizes and mean shares are written too."""
     found = segments.scope_segments(scope_shares(read_table(spark, data_dir, "raw_trends")))
-    overwrite(found.segments, f"{scratch_folder(spark, 'segments')}/segments")
+    write_new(found.segments, f"{scratch_folder(spark, 'segments')}/segments")
     return found.scopes
 
 

@@ -131,6 +131,34 @@ GROUP BY source_keyword, term
 """
 
 
+def rising_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how soon each query reported as rising went on to reach the top list."""
+    return related.rising_query_outcomes(
+        read_table(spark, data_dir, "related_responses"), tracked_keywords(spark, data_dir)
+    )
+
+
+RISING_QUERY_OUTCOMES_SQL = f"""
+WITH risen AS (
+    SELECT scope_id, keyword, entry.query AS query, min(fetched_at) AS first_rising_at,
+        max(entry.value) AS peak_growth
+    FROM (SELECT *, unnest(rising) AS entry FROM related_responses)
+    WHERE keyword IN {TRACKED} AND entry.query IS NOT NULL GROUP BY ALL
+),
+topped AS (
+    SELECT scope_id, keyword, query, min(fetched_at) AS first_top_at
+    FROM {LIST_ENTRIES} GROUP BY ALL
+)
+SELECT *,
+    CASE WHEN first_top_at IS NULL THEN 'still_outside'
+        WHEN first_top_at > first_rising_at THEN 'broken_through' ELSE 'established'
+    END AS outcome,
+    CASE WHEN outcome = 'broken_through' THEN first_top_at::DATE - first_rising_at::DATE END::INT
+        AS days_to_top
+FROM risen LEFT JOIN topped USING (scope_id, keyword, query)
+"""
+
+
 def related_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related queries grouped into topics by the lists that they share."""
     return topics.related_topic_groups(

@@ -82,7 +82,8 @@ FROM {stacked(f"({REPORT_ROWS_IN_RANGE_SQL})")} WHERE keyword IN {CHARTED}
 
 def report_top_related(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten related queries of every scope and tracked keyword, in file order."""
-    return top_related(read_table(spark, data_dir, "raw_related"), tracked_keywords(spark, data_dir))
+    related = read_table(spark, data_dir, "raw_related")
+    return top_related(related, tracked_keywords(spark, data_dir))
 
 
 REPORT_TOP_RELATED_SQL = f"""

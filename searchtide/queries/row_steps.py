@@ -213,7 +213,9 @@ def select_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.select_keywords(read_table(spark, data_dir, "raw_trends"), CHARTED)
 
 
-SELECT_KEYWORDS_SQL = "SELECT scope_id, week, seo, content_marketing, email_marketing FROM raw_trends"
+SELECT_KEYWORDS_SQL = """
+SELECT scope_id, week, seo, content_marketing, email_marketing FROM raw_trends
+"""
 
 
 def to_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def whole_number(text: str) -> str:
 
 def stacked(table: str) -> str:
     """A wide table with ``keyword``, its ``place`` and its ``score`` added, once per keyword."""
-    select = f"SELECT *, '{{name}}' AS keyword, {{place}} AS place, {{column}} AS score FROM {table}"
+    select = "SELECT *, '{name}' AS keyword, {place} AS place, {column} AS score FROM " + table
     return f"({each_keyword(select, ' UNION ALL ')})"
 
 
@@ -80,7 +80,8 @@ PARSED_TRENDS = f"(SELECT scope_id, {real_date('week')} AS week, {SCORES} FROM r
 DATED_ROWS = f"(SELECT * FROM {PARSED_TRENDS} WHERE week IS NOT NULL)"
 CLEAN_ROWS = f"(SELECT DISTINCT * FROM {DATED_ROWS} WHERE {SCORED})"
 DAY_SCORES = f"""(
-    SELECT scope_id, keyword, place, week, max(score) AS score FROM {stacked(CLEAN_ROWS)} GROUP BY ALL
+    SELECT scope_id, keyword, place, week, max(score) AS score
+    FROM {stacked(CLEAN_ROWS)} GROUP BY ALL
 )"""
 SILVER = silver_of("raw_trends")
 

@@ -96,8 +96,9 @@ SCAN_TRENDS_CSV_SQL = f"SELECT * FROM {PARSED_TRENDS}"
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trends read from CSV as stored, the labels in its header turned into column names."""
+    path = _trends_csv(spark, data_dir)
     labelled = layers.scan_trends_csv(
-        spark, _trends_csv(spark, data_dir), leading=_SCOPE, parse_dates=False, line_end=layers.LINE_END
+        spark, path, leading=_SCOPE, parse_dates=False, line_end=layers.LINE_END
     )
     return clean.normalize_names(labelled)
 
@@ -118,9 +119,8 @@ SCAN_CSV_INFERRED_SQL = f"SELECT * FROM {DATED_ROWS}"
 
 def scan_related_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw related queries read from CSV under the declared schema, with their order."""
-    return layers.scan_related_csv(
-        spark, _related_csv(spark, data_dir), leading=[*_SCOPE, "line_no int"], line_end=layers.LINE_END
-    )
+    path, leading = _related_csv(spark, data_dir), [*_SCOPE, "line_no int"]
+    return layers.scan_related_csv(spark, path, leading=leading, line_end=layers.LINE_END)
 
 
 SCAN_RELATED_CSV_SQL = """

@@ -66,7 +66,9 @@ def round_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_score(spark, data_dir).withColumn("mean_score", rounded)
 
 
-ROUND_SCORE_SQL = f"SELECT scope_id, {_ROUNDED_MEAN} AS mean_score FROM raw_trends GROUP BY scope_id"
+ROUND_SCORE_SQL = f"""
+SELECT scope_id, {_ROUNDED_MEAN} AS mean_score FROM raw_trends GROUP BY scope_id
+"""
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def rank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, data_dir).rank_keywords()
 
 
-RANK_KEYWORDS_SQL = f"SELECT scope_id, keyword, avg_interest, keyword_rank FROM ({TREND_REPORT_SQL})"
+RANK_KEYWORDS_SQL = f"""
+SELECT scope_id, keyword, avg_interest, keyword_rank FROM ({TREND_REPORT_SQL})
+"""
 
 
 def keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:

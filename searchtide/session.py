@@ -6,11 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Stored times mean UTC, and hot join keys are split by adaptive execution.
 SETTINGS = {
+    # Stored times mean UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

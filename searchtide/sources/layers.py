@@ -1,12 +1,12 @@
 """Reading and writing the layers: raw as CSV, silver as Parquet, gold in a chosen format.
 
-Every writer replaces what was stored before and returns the number of rows written, counted
-during the write.
+A layer's writer replaces what the layer held before. Writers return the number of rows written.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
@@ -35,22 +35,28 @@ CSV_ROWS_PER_FILE = 2_000_000
 # Formats whose connector makes an overwrite atomic by itself.
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg", "hudi"})
 
+# What Spark puts in a table's folder: data files, partitions, and hidden markers and checksums.
+_TABLE_ENTRY = re.compile(r"part-|[^=]+=|_|\.(part-|_|spark-staging)")
+
+
+def write_new(rows: DataFrame, path: str) -> int:
+    """Write Parquet to a folder that does not exist yet."""
+    return _save(rows, path, format="parquet", mode="errorifexists")
+
 
 def overwrite(
     rows: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options
 ) -> int:
-    """Replace the table at ``path``, refusing if that would destroy the input of ``rows``."""
+    """Replace the table at ``path``, unless ``rows`` read it or it holds anything but a table."""
     target = Location(rows.sparkSession, path)
-    if target.exists():
+    if entries := target.names():
         inside = f"{target.uri()}/"
         if any(f"{file}/".startswith(inside) for file in rows.inputFiles()):
             raise ValueError(f"cannot overwrite {path}: the rows to write are read from it")
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.save(
-        path, fmt, "overwrite", list(partition_by), partitionOverwriteMode="static", **options
-    )
-    return written.get["rows"]
+        if foreign := [name for name in entries if not _TABLE_ENTRY.match(name)]:
+            raise ValueError(f"cannot overwrite {path}: {foreign[0]} is not part of a table")
+    whole_table = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+    return _save(rows, path, format=fmt, partitionBy=list(partition_by), **whole_table, **options)
 
 
 def write_if_nonempty(rows: DataFrame, sink: Callable[[DataFrame], object]) -> bool:
@@ -138,7 +144,9 @@ def write_gold(
 ) -> int:
     """Replace gold so that readers see all of the old or all of the new, even after a failure."""
     if fmt.lower() in TRANSACTIONAL_FORMATS:
-        return overwrite(gold, path, fmt, partition_by)
+        # Not every connector reports metrics of its writes.
+        gold.write.save(path, fmt, "overwrite", list(partition_by) or None)
+        return scan_gold(gold.sparkSession, path, fmt).count()
     with VersionedFolder(gold.sparkSession, path).new_version() as folder:
         rows = overwrite(gold, folder, fmt, partition_by, **_text_options(fmt))
         (Location(gold.sparkSession, folder) / "_schema").write_text(gold.schema.toDDL())
@@ -154,6 +162,12 @@ def scan_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.load(folder, fmt, schema, **_text_options(fmt))
 
 
+def _save(rows: DataFrame, path: str, **options) -> int:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.save(path, **options)
+    return written.get["rows"]
+
+
 def _text_options(fmt: str) -> dict[str, object]:
     """Text formats cut times to milliseconds unless told otherwise."""
     if fmt.lower() not in ("csv", "json"):

@@ -24,8 +24,8 @@ class _BatchTable:
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
 
-    def _write(self, rows: DataFrame, full: bool, batch_id: int | None) -> None:
-        with self.folder.new_version(full, batch_id) as path:
+    def _write(self, rows: DataFrame, full: bool, batch_id: int | None, note: str = "") -> None:
+        with self.folder.new_version(full, batch_id, note) as path:
             rows.write.parquet(path)
 
     def is_new(self) -> bool:
@@ -43,7 +43,15 @@ class _BatchTable:
 
 
 class AppendTable(_BatchTable):
-    """A table whose rows never change."""
+    """A table that takes each row once and never changes it.
+
+    A batch's folder is named with the days that it covers in ``time_column``. Looking for rows of
+    certain days opens only the batches that overlap them, however long the table has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
+        super().__init__(spark, path, schema)
+        self.time_column = time_column
 
     def read(self) -> DataFrame:
         return self._scan(self.folder.live())
@@ -52,24 +60,38 @@ class AppendTable(_BatchTable):
         """The rows that one batch added. A replay finds the same ones as the first attempt."""
         return self._scan([v for v in self.folder.live() if v.number == batch_id])
 
-    def read_span(self, times: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that ``times`` covers in a date or time column.
+    def read_around(self, times: DataFrame) -> DataFrame:
+        """The batches that could hold a row with one of the values in the time column."""
+        return self._scan(self._overlapping(self._days(times)))
 
-        Batches arrive roughly in time order, so Parquet statistics skip most of the table.
+    def append_new(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add the distinct ``rows`` that the table lacks, which must be free of nulls.
+
+        ``derive`` adds the table's remaining columns, if any, after the comparison.
         """
-        ends = times.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        first, last = (F.lit(end).cast(times.schema[column].dataType) for end in ends)
-        return self.read().where(F.col(column).between(first, last))
-
-    def unseen(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The distinct ``rows`` that the table lacks. They must be free of nulls."""
-        if self.is_new():
-            return rows.distinct()
-        return rows.distinct().join(self.read_span(rows, time_column), rows.columns, "left_anti")
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if not self.holds(batch_id):
-            self._write(rows, False, batch_id)
+        if self.holds(batch_id) or not (days := self._days(rows)):
+            return
+        new = rows.distinct()
+        if stored := self._overlapping(days):
+            new = new.join(self._scan(stored), rows.columns, "left_anti")
+        self._write(derive(new), False, batch_id, f"{days.start}to{days.stop}")
+
+    def _days(self, rows: DataFrame) -> range:
+        day = F.unix_date(F.col(self.time_column).cast("date"))
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        return range(0) if first is None else range(first, last + 1)
+
+    def _overlapping(self, days: range) -> list[Version]:
+        def overlaps(version: Version) -> bool:
+            start, stop = map(int, version.note.split("to"))
+            return max(start, days.start) < min(stop, days.stop)
+
+        return list(filter(overlaps, self.folder.live()))
 
 
 class MergeTable(_BatchTable):

@@ -34,7 +34,7 @@ def split_files(files: DataFrame) -> DataFrame:
     header = F.coalesce(F.split(first_line, ","), F.array().cast("array<string>"))
     unix_text = F.replace(strip_byte_order_mark(content), F.lit("\r\n"), F.lit("\n"))
     lines = F.array_remove(F.split(unix_text, "\n"), "")
-    split = spread(files).select("file_id", "scope_id", header.alias("header"), lines.alias("lines"))
+    split = spread(files).withColumns({"header": header, "lines": lines}).drop("content")
     return split.withColumn("lines", F.slice("lines", 2, F.size("lines")))
 
 
@@ -67,7 +67,7 @@ def raw_from_trend_files(files: DataFrame, keywords: Keywords = MARKETING) -> Pa
     headings = F.transform("header", F.lower)
     lacking = F.array_except(wanted, headings)
     split = split_files(files)
-    places = F.transform(wanted, lambda heading: (F.array_position(headings, heading) - 1).cast("int"))
+    places = F.transform(wanted, lambda name: (F.array_position(headings, name) - 1).cast("int"))
     usable = split.where(F.size(lacking) == 0).withColumn("places", places)
     week, *scores = (F.get("fields", F.get("places", index)) for index in range(len(keywords) + 1))
     rows = _line_fields(usable).select(

@@ -24,6 +24,7 @@ class Version(NamedTuple):
     number: int
     full: bool
     path: str
+    note: str
 
 
 class VersionedFolder:
@@ -37,8 +38,8 @@ class VersionedFolder:
         """Every committed write, oldest first."""
         found = []
         for name in self._markers.names():
-            number, kind, _ = name.split("-")
-            found.append(Version(int(number), kind == "full", f"{self.path}/{name}"))
+            number, kind, _, *note = name.split("_", 3)
+            found.append(Version(int(number), kind == "full", f"{self.path}/{name}", "".join(note)))
         return sorted(found)
 
     def live(self) -> list[Version]:
@@ -60,10 +61,13 @@ class VersionedFolder:
         return versions[-1].path
 
     @contextmanager
-    def new_version(self, full: bool = True, number: int | None = None) -> Iterator[str]:
-        """Yield a folder to write, and commit it unless the block raises."""
+    def new_version(
+        self, full: bool = True, number: int | None = None, note: str = ""
+    ) -> Iterator[str]:
+        """Yield a folder to write, named with the ``note``; commit it unless the block raises."""
         if number is None:
             number = max((version.number + 1 for version in self.versions()), default=0)
-        name = f"{number:010d}-{'full' if full else 'added'}-{uuid.uuid4().hex[:12]}"
+        parts = [f"{number:010d}", "full" if full else "added", uuid.uuid4().hex[:12], note]
+        name = "_".join(filter(None, parts))
         yield f"{self.path}/{name}"
         (self._markers / name).write_text("")

@@ -34,7 +34,7 @@ class SilverHistory(StreamJob):
             "request_id bigint, scope_id bigint, week date, "
             f"{score_schema(self.keywords)}, {ENRICHED_SCHEMA}"
         )
-        return AppendTable(self.spark, f"{self.root}/history", schema)
+        return AppendTable(self.spark, f"{self.root}/history", schema, "week")
 
     def stream(self) -> DataFrame:
         landed = name_time_column(self.follow("interest_responses"))
@@ -43,7 +43,7 @@ class SilverHistory(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.append(enrich(self.history.unseen(batch, "week"), self.keywords), batch_id)
+        self.history.append_new(batch, batch_id, lambda new: enrich(new, self.keywords))
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -127,7 +127,7 @@ class TopKeywordCounts(StreamJob):
     @cached_property
     def counted(self) -> AppendTable:
         schema = f"{_FETCH_SCHEMA}, date date, {score_schema(self.keywords)}"
-        return AppendTable(self.spark, f"{self.root}/counted", schema)
+        return AppendTable(self.spark, f"{self.root}/counted", schema, "fetched_at")
 
     @cached_property
     def counts(self) -> MergeTable:
@@ -143,7 +143,7 @@ class TopKeywordCounts(StreamJob):
         return drop_incomplete(landed.select(*FETCH, "date", *self.keywords.columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counted.append(self.counted.unseen(batch, "fetched_at"), batch_id)
+        self.counted.append_new(batch, batch_id)
         per_scope = (
             self.counted.read_batch(batch_id)
             .groupBy(

@@ -27,7 +27,7 @@ class NewRelatedQueries(StreamJob):
     @cached_property
     def counted(self) -> AppendTable:
         schema = "request_id bigint, keyword string, fetched_at timestamp_ntz"
-        return AppendTable(self.spark, f"{self.root}/counted", schema)
+        return AppendTable(self.spark, f"{self.root}/counted", schema, "fetched_at")
 
     @cached_property
     def sightings(self) -> MergeTable:
@@ -43,7 +43,7 @@ class NewRelatedQueries(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("request_id", "keyword", "fetched_at")
-        self.counted.append(self.counted.unseen(keys, "fetched_at"), batch_id)
+        self.counted.append_new(keys, batch_id)
         lists = skew_join(batch, self.counted.read_batch(batch_id), keys.columns, "left_semi")
         per_fetch = (
             listed_queries(lists, self.tracked, "scope_id", "request_id", "fetched_at")

@@ -32,7 +32,7 @@ class UnansweredFetches(StreamJob):
     @cached_property
     def landings(self) -> AppendTable:
         schema = "request_id bigint, landed_at timestamp_ntz"
-        return AppendTable(self.spark, f"{self.root}/landings", schema)
+        return AppendTable(self.spark, f"{self.root}/landings", schema, "landed_at")
 
     @cached_property
     def alerts(self) -> MergeTable:
@@ -50,13 +50,13 @@ class UnansweredFetches(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_landing = F.col("landed_at").isNotNull()
         landed = batch.where(is_landing).select("request_id", "landed_at")
-        self.landings.append(landed.distinct(), batch_id)
+        self.landings.append_new(landed, batch_id)
 
         logged = batch.where(~is_landing).select(*_REQUEST)
         window = F.array("fetched_at", F.col("fetched_at") + F.lit(LANDING_DEADLINE))
         windows = logged.select(F.explode(window).alias("landed_at"))
         standing = self.read()
-        answered = _answered(logged, self.landings.read_span(windows, "landed_at")).unionByName(
+        answered = _answered(logged, self.landings.read_around(windows)).unionByName(
             _answered(standing, self.landings.read_batch(batch_id))
         )
         changes = logged.withColumn("raised", F.lit(1)).unionByName(

@@ -29,7 +29,14 @@ _ENTRIES = pa.list_(pa.struct({"query": _TEXT, "value": _INT}))
 _FILES = {"file_id": _ID, "scope_id": _ID, "content": _TEXT}
 SCHEMAS = {
     "tracked_keywords": {"keyword": _TEXT, "list_pos": _INT},
-    "request_scopes": {"scope_id": _ID, "geo": _TEXT, "category": _INT, "search_property": _TEXT},
+    "request_scopes": {
+        "scope_id": _ID,
+        "geo": _TEXT,
+        "category": _INT,
+        "search_property": _TEXT,
+        "locale": _TEXT,
+        "tz_minutes": _INT,
+    },
     "fetch_log": {**_FETCH, "attempt": _INT, "interest_status": _INT, "related_status": _INT},
     "interest_responses": {
         **_FETCH,
@@ -38,7 +45,13 @@ SCHEMAS = {
         **_SCORES,
         "is_partial": pa.bool_(),
     },
-    "related_responses": {**_FETCH, "landed_at": _TIME, "keyword": _TEXT, "top": _ENTRIES},
+    "related_responses": {
+        **_FETCH,
+        "landed_at": _TIME,
+        "keyword": _TEXT,
+        "top": _ENTRIES,
+        "rising": _ENTRIES,
+    },
     "raw_trends": {"scope_id": _ID, "week": _TEXT, **_SCORES},
     "raw_related": {
         "scope_id": _ID,
@@ -86,8 +99,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     made = {
         "tracked_keywords": TRACKED,
         "request_scopes": [
-            (scope, rng.choice(places), rng.choice([None, 0, 3]), rng.choice([None, "", "news"]))
-            for scope in [*range(2, 26), 99]
+            (scope, *map(rng.choice, [places, [None, 0, 3], [None, "", "news"]]), "en-US", 360)
+            for scope in [*range(2, 26), *range(90, 110)]
         ],
         "fetch_log": log[2:],
         "interest_responses": _interest_responses(rng, log),
@@ -138,8 +151,8 @@ def _raw_trends(rng: random.Random) -> Iterator[tuple]:
 
 def _fetch_log(rng: random.Random) -> Iterator[tuple]:
     ids = iter(rng.sample(range(-50, 5000), 400))
-    tick, gap = dt.timedelta(microseconds=1), dt.timedelta(hours=36)
-    waits = [0 * tick, tick, dt.timedelta(minutes=5), dt.timedelta(days=1), gap, gap + tick, 9 * gap]
+    tick, day, gap = dt.timedelta(microseconds=1), dt.timedelta(days=1), dt.timedelta(hours=36)
+    waits = [0 * tick, tick, dt.timedelta(minutes=5), day, gap, gap + tick, 9 * gap]
     for scope in (1, 1, 1, 2, 3, 4, 5, 6, 30, 31):
         at = dt.datetime(2026, 3, 18, 23, 59, 59, 999_999)
         for _ in range(rng.choice([1, 8, 14, 14])):
@@ -159,7 +172,8 @@ def _interest_responses(rng: random.Random, log: Sequence[tuple]) -> Iterator[tu
         for back in range(rng.choice([0, 1, 12, 12, 15])):
             date = at.date() - dt.timedelta(days=back) if rng.random() < 0.95 else None
             for _ in range(rng.choice([0, *[1] * 10, 2])):
-                values = (date, *_scores(rng), (back == 0 or rng.random() < 0.1) if flagged else None)
+                partial = back == 0 or rng.random() < 0.1
+                values = (date, *_scores(rng), partial if flagged else None)
                 owner = scope if rng.random() < 0.99 else 7
                 for _ in range(rng.choice([1, 1, 1, 2])):
                     yield request, owner, at, rng.choice(landings), *values
@@ -183,7 +197,9 @@ def _related_responses(rng: random.Random, log: Sequence[tuple]) -> Iterator[tup
         for keyword in rng.sample(LABELS + ODD_KEYWORDS[:2], 3):
             fresh = (f"topic{rng.randrange(20)} fresh", 1)
             top = rng.choice([None, [], [None], _entries(rng), [None, *_entries(rng), fresh]])
-            yield from [(request, scope, at, _landing(rng, at), keyword, top)] * rng.choice([1, 1, 3])
+            rising = rng.choice([None, [], [*_entries(rng), None]])
+            row = (request, scope, at, _landing(rng, at), keyword, top, rising)
+            yield from [row] * rng.choice([1, 1, 3])
 
 
 def _raw_related(rng: random.Random) -> Iterator[tuple]:
@@ -229,7 +245,8 @@ def related_files() -> list[str | None]:
     keywords = itertools.cycle(["SEO", "digital marketing", None, "seo", "a,\nb"])
     rows = [[text, next(values), next(keywords)] for text in [*ODD_TEXTS, 'say "hi" ' * 4000]]
     return [
-        *(None, "", MARK, "\n\n", "query,value,source_keyword", "Query,value,source_keyword\na,1,b"),
+        *(None, "", MARK, "\n\n", "query,value,source_keyword"),
+        "Query,value,source_keyword\na,1,b",
         "query,value\na,1\n",
         written([header, *rows]),
         written([header, *rows], lineterminator="\n", quoting=csv.QUOTE_ALL),
@@ -240,7 +257,8 @@ def related_files() -> list[str | None]:
 
 def bodies() -> list[tuple[str, str | None]]:
     day = {"date": "2026-05-01", **dict(zip(LABELS, range(61, 66))), "isPartial": False}
-    odd_values = [None, "7", 7.0, 1e2, True, [7], {"n": 7}, INT_MAX, INT_MAX + 1, -INT_MAX - 1, 10**30]
+    odd_values = [None, "7", 7.0, 1e2, True, [7], {"n": 7}]
+    odd_values += [INT_MAX, INT_MAX + 1, -INT_MAX - 1, 10**30]
     days = [
         *(day, day, {}, dict(reversed(day.items())), {"seo": 1, "Date": "2026-05-01", "note": "]"}),
         *({**day, "SEO": value, "isPartial": value} for value in [*odd_values, "true"]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -47,11 +48,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         return exact, [value for value in row if isinstance(value, float)]
 
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
-    got, wanted = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
+    got, wanted = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    got, wanted = (sorted(rest.elements(), key=order) for rest in (got - wanted, wanted - got))
     for row, other in zip(got, wanted):
         same = row == other or (len(row) == len(other) and all(map(_close, row, other)))
         assert same, f"got {row}, expected {other}"
-    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+    assert len(got) == len(wanted), f"surplus {got[-3:]}, missing {wanted[-3:]}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -32,7 +32,8 @@ def test_fifty_one_sound_rows_pass_and_fifty_do_not(raw):
 def test_a_missing_column_fails_the_checks_that_need_it(raw):
     silver = to_silver(raw)
     renamed = raw.withColumnRenamed("week", "Week").drop("seo")
-    results = audit_layers(renamed, silver.drop("seo", "top_keyword"), silver.drop("total_interest"))
+    gold = silver.drop("total_interest")
+    results = audit_layers(renamed, silver.drop("seo", "top_keyword"), gold)
     assert failures(results) == {3: 0, 4: 0, 5: None, 8: 0, 10: None, 11: None, 15: None}
 
 

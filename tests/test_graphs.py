@@ -57,7 +57,8 @@ def test_components_need_no_help_from_shortcuts_within_tasks(spark):
 def test_links_connect_what_all_similar_pairs_connect(spark, similarity, crowd_limit):
     rng = random.Random(3)
     weights = [1 / (token + 4) for token in range(500)]
-    sets = [set(rng.choices(range(500), weights, k=rng.choice([1, 2, 3, 5, 14]))) for _ in range(260)]
+    sizes = [1, 2, 3, 5, 14]
+    sets = [set(rng.choices(range(500), weights, k=rng.choice(sizes))) for _ in range(260)]
     sets += [set(rng.sample(sorted(tokens), len(tokens) // 3 + 1)) for tokens in sets[:60]]
     similar = [
         (a, b)
@@ -78,7 +79,8 @@ def test_sets_sharing_huge_tokens_are_not_paired_up(spark):
 
 
 def test_topic_groups_are_the_same_when_lists_count_as_crowded(spark, awkward_dir):
-    groups = related_topic_groups(read_table(spark, awkward_dir, "raw_related"), LABELS, crowd_limit=4)
+    stored = read_table(spark, awkward_dir, "raw_related")
+    groups = related_topic_groups(stored, LABELS, crowd_limit=4)
     assert_matches_sql(groups, awkward_dir, related.RELATED_TOPIC_GROUPS_SQL)
 
 

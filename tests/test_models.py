@@ -158,16 +158,17 @@ def test_neighbours_among_few_scopes_or_many_with_a_third_alike(spark, scopes):
     rng = np.random.default_rng(0)
     points = np.tile(rng.dirichlet(np.ones(5), scopes), 7) / 7 + rng.normal(0, 0.002, (scopes, 35))
     points[::3] = points[0]
-    table = spark.createDataFrame(enumerate(points.tolist()), "scope_id bigint, profile array<double>")
+    table = spark.createDataFrame(enumerate(points.tolist()), ["scope_id", "profile"])
     assert_near_neighbours(
-        rows_of(neighbours.nearest_scopes(table, stretch=128)), dict(enumerate(points))
+        rows_of(neighbours.nearest_scopes(table, cell_size=128)), dict(enumerate(points))
     )
 
 
 def keyword_model_margin(spark, data_dir):
     """Check the rows of the keyword model, and return its lead over the best single keyword."""
     known = {query for *_, query in sql_rows(data_dir, STORED)}
-    listed = {(query, label) for _, label, query in sql_rows(data_dir, LANDED) if query not in known}
+    landed = sql_rows(data_dir, LANDED)
+    listed = {(query, label) for _, label, query in landed if query not in known}
     rows = rows_of(models.new_query_keyword_model(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted({query for query, _ in listed if known})
     for query, keyword, confidence, agreed in rows:
@@ -202,7 +203,8 @@ def assert_five_candidates_each(rows, lists):
     assert set(suggested) <= set(lists)
     for key, own in lists.items():
         candidates = popularity[key[1]].keys() - own
-        assert len(candidates & set(suggested[key])) == len(suggested[key]) == min(5, len(candidates))
+        assert len(suggested[key]) == min(5, len(candidates))
+        assert len(suggested[key]) == len(candidates & set(suggested[key]))
 
 
 def test_suggestions_are_candidates_and_know_whether_they_turned_up(spark, data_dir):
@@ -229,16 +231,21 @@ def test_suggestions_beat_the_most_popular_queries(spark, sample_dir):
 def test_a_list_that_holds_nearly_everything_gets_what_is_left(spark):
     sizes = {1: 1500, 2: 1503, 3: 1400, 4: 2}
     lists = {(scope, "SEO"): {f"query {n}" for n in range(size)} for scope, size in sizes.items()}
-    rows = [(s, n, query, 1, k) for (s, k), queries in lists.items() for n, query in enumerate(queries)]
+    rows = [
+        (scope, line_no, query, 1, keyword)
+        for (scope, keyword), queries in lists.items()
+        for line_no, query in enumerate(queries)
+    ]
     related = spark.createDataFrame(rows, table_schema("raw_related"))
     assert_five_candidates_each(rows_of(suggestions.suggest_queries(related, LABELS)), lists)
 
 
 def test_theme_mix_accounts_for_every_query_of_a_scope(spark, data_dir):
-    statement = "SELECT scope_id, count(DISTINCT query) AS n FROM raw_related GROUP BY 1 HAVING n > 0"
+    statement = "SELECT scope_id, count(DISTINCT query) n FROM raw_related GROUP BY 1 HAVING n > 0"
     expected = dict(sql_rows(data_dir, statement))
     counted, names = Counter(), {}
-    for scope, theme_id, name, queries, share in rows_of(models.related_query_themes(spark, data_dir)):
+    mix = models.related_query_themes(spark, data_dir)
+    for scope, theme_id, name, queries, share in rows_of(mix):
         counted[scope] += queries
         assert name and names.setdefault(theme_id, name) == name
         assert share == pytest.approx(queries / expected[scope])

@@ -61,8 +61,9 @@ def test_related_bodies_match_json_module(spark, data_dir):
         for label in LABELS:
             member = only(dict, (only(dict, document) or {}).get(label)) or {}
             for place, entry in enumerate(only(list, member.get("top")) or [], start=1):
-                query, value = (entry or {}).get("query"), (entry or {}).get("value")
-                expected.append((body_id, label, place, scope_id, only(str, query), only(int, value)))
+                fields = entry or {}
+                query, value = only(str, fields.get("query")), only(int, fields.get("value"))
+                expected.append((body_id, label, place, scope_id, query, value))
     assert_same_rows(files.load_related_bodies(spark, data_dir), expected)
 
 
@@ -72,7 +73,7 @@ def test_exactly_the_unreadable_bodies_are_rejected(spark, awkward_dir):
         ("interest", bodies.load_interest_bodies(landed), is_array_of_objects),
         ("related", bodies.load_related_bodies(landed, LABELS), lambda doc: isinstance(doc, dict)),
     ]:
-        expected = [(body_id,) for body_id, _, doc in decoded(awkward_dir, kind) if not readable(doc)]
+        expected = [body[:1] for body in decoded(awkward_dir, kind) if not readable(body[2])]
         assert_same_rows(parsed.rejected.select("body_id"), expected)
 
 
@@ -129,6 +130,7 @@ def test_bodies_are_read_from_a_flat_folder(spark, tmp_path):
     document = {"SEO": {"top": [{"query": "seo tools", "value": 100}]}}
     (tmp_path / "whole.json").write_text(json.dumps(document, indent=2))
     (tmp_path / "cut.json").write_text(json.dumps(document)[:-2])
-    parsed = bodies.load_related_bodies(read_body_folder(spark, str(tmp_path), "related", 4), LABELS)
+    folder = read_body_folder(spark, str(tmp_path), "related", scope_id=4)
+    parsed = bodies.load_related_bodies(folder, LABELS)
     assert rows_of(parsed.rows.drop("body_id")) == [("SEO", 1, 4, "seo tools", 100)]
     assert parsed.rejected.first().body_id.endswith("cut.json")

@@ -75,7 +75,7 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = spark.range(150_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(150_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
     joined = skew_join(rows, rows.groupBy("key").count().where("count > 20"), "key", how)
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(joined.groupBy("key").max())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from searchtide.queries import catalog, sql_of
@@ -11,6 +13,12 @@ STATED = {name: query for name, query in catalog().items() if sql_of(query)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+    # Jobs this small leave most cores idle, so the three folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, awkward_dir, empty_dir]))

@@ -24,7 +24,7 @@ def fetch(request, seo):
     at = MORNING + dt.timedelta(days=request)
     return {
         "interest_responses": [(request, 1, at, at, at.date(), seo, 0, 0, 0, 0, True)] * 2,
-        "related_responses": [(request, 1, at, at, "SEO", [("first", 9), ("second", 3)])],
+        "related_responses": [(request, 1, at, at, "SEO", [("first", 9), ("second", 3)], None)],
     }
 
 

@@ -165,7 +165,8 @@ def test_other_keywords_need_only_their_labels(spark):
     keywords = Keywords(["Node.js", "deno land"])
     table = spark.createDataFrame([("2026-01-01", 1, 3)], ["week", *keywords.labels])
     silver = to_silver(table, keywords)
-    assert rows_of(silver.select("node_js", "top_keyword", "total_interest")) == [(1, "deno_land", 4)]
+    derived = silver.select("node_js", "top_keyword", "total_interest")
+    assert rows_of(derived) == [(1, "deno_land", 4)]
     shares = RangeSummary.of(silver, keywords=keywords, by=()).keyword_shares()
     assert rows_of(shares) == [("deno_land", 3, 0.75), ("Node.js", 1, 0.25)]
 

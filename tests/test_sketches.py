@@ -60,7 +60,8 @@ def test_frequent_queries_survive_a_tail_far_longer_than_the_sketch(spark):
         )) AS top""",
     )
     counts = Counter(rows_of(responses.selectExpr("keyword", "top[0].query")))
-    assert_frequent_within_bounds(rows_of(sketches.approx_frequent_queries(responses, ["SEO"])), counts)
+    frequent = sketches.approx_frequent_queries(responses, ["SEO"])
+    assert_frequent_within_bounds(rows_of(frequent), counts)
 
 
 def test_share_quantiles(spark, data_dir):

@@ -48,7 +48,9 @@ def assert_fits(result, data_dir):
     for scope, *cell in sql_rows(data_dir, statement):
         cells[scope].append(cell)
     expected = {
-        (scope, date): fit for scope in cells for date, fit in proportional_fit(cells[scope]).items()
+        (scope, date): fit
+        for scope in cells
+        for date, fit in proportional_fit(cells[scope]).items()
     }
     rows = rows_of(result)
     assert Counter(row[:2] for row in rows) == Counter(expected.keys())
@@ -83,7 +85,8 @@ def test_a_long_chain_linked_by_single_days_recovers_the_true_levels(spark, tmp_
         rows += [response_row(request, day, factor * truth[day]) for day in days]
     data_dir = write_tables(tmp_path, {"interest_responses": rows})
     responses = read_table(spark, data_dir, "interest_responses")
-    levels = [row[2] for row in sorted(rows_of(stitch_long_history(responses, pool_above=pool_above)))]
+    stitched = stitch_long_history(responses, pool_above=pool_above)
+    levels = [row[2] for row in sorted(rows_of(stitched))]
     assert levels == pytest.approx([100 * level / max(truth) for level in truth], rel=1e-5)
 
 

@@ -34,8 +34,8 @@ def test_any_text_survives_the_related_csv(spark, tmp_path):
     texts = ["".join(chars) for n in (1, 2, 3, 4) for chars in itertools.product(special, repeat=n)]
     rows = [(1, n, text, n, text[::-1]) for n, text in enumerate(texts)]
     path = str(tmp_path / "related")
-    written = layers.write_related_csv(spark.createDataFrame(rows, table_schema("raw_related")), path)
-    assert written == len(rows)
+    related = spark.createDataFrame(rows, table_schema("raw_related"))
+    assert layers.write_related_csv(related, path) == len(rows)
     leading = ["scope_id bigint", "line_no int"]
     assert_same_rows(layers.scan_related_csv(spark, path, leading=leading, line_end="\n"), rows)
 
@@ -71,6 +71,14 @@ def test_a_write_may_not_replace_its_own_input(spark, silver, tmp_path):
     assert stored.count() == silver.count()
 
 
+def test_a_write_may_not_replace_other_peoples_files(silver, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="notes.txt is not part of a table"):
+            layers.write_silver(silver, str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("gold", ["silver", "silver/", "other/../silver", "silver/gold", ""])
 def test_gold_may_not_overlap_silver(spark, silver, tmp_path, gold):
     layers.write_silver(silver, f"{tmp_path}/silver")
@@ -87,7 +95,7 @@ def test_gold_equals_silver_in_any_format(spark, silver, tmp_path, fmt):
     published = publish_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", fmt)
     assert published.gold.dtypes == silver.dtypes
     assert_same_rows(published.gold, rows_of(silver))
-    assert (published.silver_rows, published.preview.count()) == (silver.count(), 5)
+    assert (published.silver_rows, len(published.preview)) == (silver.count(), 5)
 
 
 def test_a_missing_connector_is_an_error_instead_of_another_format(silver, tmp_path):
