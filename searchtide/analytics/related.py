@@ -12,7 +12,7 @@ from searchtide.functions.text import country_of, fold_query, query_terms
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.ingest import FETCH, FETCH_ORDER, tracked_lists
 from searchtide.operators.joins import skew_join
-from searchtide.operators.ordered import minute_block, top_per_group, with_neighbour
+from searchtide.operators.ordered import top_per_group, with_neighbour
 from searchtide.operators.related import PANEL_SIZE, listed_queries, top_related, tracked_queries
 from searchtide.operators.reshape import fan_out
 from searchtide.operators.summaries import RangeSummary
@@ -50,7 +50,6 @@ def related_rank_changes(responses: DataFrame, tracked: Sequence[str]) -> DataFr
         F.col("request_id"),
         by=["scope_id", "keyword"],
         order=FETCH_ORDER,
-        block=minute_block("fetched_at"),
     )
     lists = landed.groupBy("request_id", "keyword").agg(F.first("top.query").alias("new"))
     pairs = links.join(lists, ["request_id", "keyword"]).join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.scores import total_interest
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.related import listed_queries
 from searchtide.operators.reshape import fan_out, per_keyword
 
@@ -71,8 +71,9 @@ def approx_share_quantiles(
         F.kll_sketch_agg_double(F.col(column) / total, _QUANTILE_SKETCH_SIZE).alias(column)
         for column in keywords.columns
     )
+    hot = hot_keys(responses.groupBy("scope_id").agg(F.count("*").alias("rows")), "scope_id")
     groups = (
-        skew_join(responses.where(total > 0), scopes, "scope_id", "left")
+        skew_join(responses.where(total > 0), scopes, "scope_id", "left", hot)
         .groupBy("search_property")
         .agg(F.count("*").alias("readings"), *sketches)
     )

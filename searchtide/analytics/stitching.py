@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchtide.analytics.fetches import finished_days
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.tasks import ship_with_tasks
 from searchtide.scratch import materialize, materialize_with
 
@@ -39,10 +39,13 @@ def stitch_long_history(
     scale relative to those and are left out.
     """
     days = finished_days(responses, keywords).where(F.col("total") > 0)
-    oversized = days.groupBy("scope_id").count().where(F.col("count") > pool_above)
+    sizes = days.groupBy("scope_id").agg(F.count("*").alias("rows"))
+    oversized = sizes.where(F.col("rows") > pool_above)
     oversized, seen = materialize_with(oversized, "oversized", scopes=F.count("*"))
     if seen["scopes"]:
-        small, large = (skew_join(days, oversized, "scope_id", how) for how in ("anti", "semi"))
+        hot = hot_keys(oversized, "scope_id")
+        small = skew_join(days, oversized, "scope_id", "left_anti", hot)
+        large = skew_join(days, oversized, "scope_id", "left_semi", hot)
         levels = _fit_directly(small).unionByName(_fit_pooled(large))
     else:
         levels = _fit_directly(days)

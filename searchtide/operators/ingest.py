@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import hot_keys, skew_join
 
 # Fetches of a scope are ordered by time, then by id. When their rows landed plays no part.
 FETCH_ORDER = ("fetched_at", "request_id")
@@ -38,7 +38,7 @@ def newest_fetch_rows(responses: DataFrame, fetches: DataFrame | None = None) ->
     enough to broadcast, the responses are filtered where they are read and never shuffled.
     """
     fetches = newest_fetches(responses) if fetches is None else fetches
-    return skew_join(responses, fetches, FETCH, "left_semi")
+    return skew_join(responses, fetches, FETCH, "left_semi", hot_keys(fetches, FETCH))
 
 
 def drop_partial_flag(responses: DataFrame) -> DataFrame:

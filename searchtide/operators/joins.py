@@ -7,9 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 200_000
+
+_MOST_HOT_KEYS = 100
+_SALTS = 1024
+
+
+def hot_keys(sizes: DataFrame, on: str | Sequence[str], above: int = HOT_KEY_ROWS) -> list[int]:
+    """Hashes of the few heaviest keys, given each key's number of ``rows``, for ``skew_join``."""
+    heaviest = sizes.where(F.col("rows") > above).orderBy(F.desc("rows"))
+    return [row[0] for row in heaviest.select(F.xxhash64(*_listed(on))).take(_MOST_HOT_KEYS)]
+
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """An equi-join in which a hot key of ``rows`` is split over many tasks. Nulls match nulls.
 
@@ -18,8 +33,22 @@ def skew_join(
     rows to their own per-key aggregate fails the first condition, and grouping the result by the
     key fails the second. Joining on the key wrapped in a struct meets both, because no other step
     is partitioned that way. Spark still broadcasts ``other`` if it measures it to be small.
+
+    That splitting goes by compressed bytes, so it overlooks masses of identical rows. Where
+    ``rows`` may hold those, pass their ``hot_keys``, which are then salted as well.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
+    if hot:
+        is_hot = F.xxhash64(*keys).isin(*hot)
+        # Unlike a random salt, a row's partition is the same when a lost task is run again.
+        salt, salts = F.spark_partition_id() % _SALTS, F.sequence(F.lit(0), F.lit(_SALTS - 1))
+        rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        other = other.withColumn("_salt", F.explode(F.when(is_hot, salts).otherwise(F.lit([0]))))
+        keys = [*keys, "_salt"]
     wrapped = F.struct(*keys)
     side = other.withColumn("_join_key", wrapped).drop(*keys)
-    return rows.join(side, wrapped == F.col("_join_key"), how).drop("_join_key")
+    return rows.join(side, wrapped == F.col("_join_key"), how).drop("_join_key", "_salt")
+
+
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.dates import time_slot
+from searchtide.scratch import materialize
 
 
 def top_per_group(
@@ -22,11 +21,6 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
 
-def minute_block(time: str) -> Column:
-    """Blocks for ``with_neighbour`` over a time column."""
-    return time_slot(F.col(time), dt.timedelta(minutes=1))
-
-
 def with_neighbour(
     rows: DataFrame,
     name: str,
@@ -34,38 +28,39 @@ def with_neighbour(
     *,
     by: Sequence[str],
     order: Sequence[str],
-    block: Column,
     following: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the nearest non-null ``value`` before each row in its group.
 
     With ``following`` it is the nearest one after. This is a lag, and over a union of two tables
-    an as-of join. ``block`` cuts groups into pieces and must not decrease along ``order``. Each
-    piece is sorted by itself, headed by one extra row that carries in the value from earlier
-    pieces, so all that meets in one task for a hot group is a single row per piece.
+    an as-of join. The table is cut into evenly filled ranges, so a hot group spans many of them,
+    however its rows are bunched. Each range's part of a group is then handled by itself, headed by
+    one extra row that carries in the last value of the parts before it.
     """
     direction = F.desc_nulls_first if following else F.asc_nulls_first
     value_at_end = F.min_by if following else F.max_by
 
     def carried(partition: Sequence[str], sort_key: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(direction(sort_key))
-        return F.last("_value", ignorenulls=True).over(
-            earlier.rowsBetween(Window.unboundedPreceding, -1)
-        )
-
+        in_order = Window.partitionBy(*partition).orderBy(direction(sort_key))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("_value", ignorenulls=True).over(earlier)
+
+    # The cuts come from a sample, so the ranges are stored to be the same for both uses below.
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    marked = ranged.withColumns({"_value": value, "_order": F.struct(*order)})
     has_value = F.col("_value").isNotNull()
-    marked = rows.withColumns({"_value": value, "_order": F.struct(*order), "_block": block})
     heads = (
-        marked.groupBy(*by, "_block")
+        marked.groupBy(*by, "_range")
         .agg(value_at_end("_value", F.when(has_value, F.col("_order"))).alias("_value"))
-        .withColumn("_value", carried(by, "_block"))
+        .withColumn("_value", carried(by, "_range"))
         .where(has_value)
     )
     return (
         marked.unionByName(heads, allowMissingColumns=True)
-        .withColumn(name, carried([*by, "_block"], "_order"))
+        .withColumn(name, carried([*by, "_range"], "_order"))
         .where(F.col("_order").isNotNull())
-        .drop("_value", "_order", "_block")
+        .drop("_value", "_order", "_range")
     )
 
 

@@ -36,9 +36,6 @@ log = logging.getLogger(__name__)
 # A response covers about 90 days. With this many rows or fewer it has been cut short.
 TOO_FEW_ROWS = 50
 
-# Line numbers are unique 32-bit integers, so this bounds both a block's rows and their number.
-_LINE_BLOCK_BITS = 16
-
 
 def raw_checks(focus: str) -> list[Check]:
     """What a raw trends table must satisfy, ``focus`` being the score column to look at."""
@@ -153,7 +150,4 @@ def audit_trend_files(files: DataFrame, keywords: Keywords = MARKETING) -> DataF
 
 def _with_previous_value(related: DataFrame) -> DataFrame:
     valued = related.select(*LIST, "line_no", "value").dropna()
-    block = F.shiftright("line_no", _LINE_BLOCK_BITS)
-    return with_neighbour(
-        valued, "previous_value", F.col("value"), by=LIST, order=["line_no"], block=block
-    )
+    return with_neighbour(valued, "previous_value", F.col("value"), by=LIST, order=["line_no"])

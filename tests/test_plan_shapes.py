@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from searchtide.operators.clean import to_silver
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import hot_keys, skew_join
+from searchtide.operators.ordered import with_neighbour
 from searchtide.queries import catalog
 from searchtide.sources.landed import read_table
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 # Makes a small table behave like a large one: no broadcasts, and skew from a few kilobytes on.
 AS_IF_LARGE = {
@@ -79,3 +81,26 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
     joined = skew_join(rows, rows.groupBy("key").count().where("count > 20"), "key", how)
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(joined.groupBy("key").max())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50)
+    rows = spark.range(6000, numPartitions=8).select(key.alias("key"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("rows")).where("key < 40")
+    hot = hot_keys(sizes, "key", above=1000)
+    assert len(hot) == 1
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        salted = skew_join(rows, sizes, "key", how, hot)
+        placed = rows_of(salted.select("*", F.spark_partition_id()))
+    assert_same_rows(rows.join(sizes, "key", how), [row[:-1] for row in placed])
+    assert max(Counter(row[-1] for row in placed).values()) < 1200
+
+
+def test_a_lag_over_one_huge_group_runs_in_many_tasks(spark):
+    rows = spark.range(20_000).withColumn("scope", F.lit(1))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lagged = with_neighbour(rows, "before", F.col("id"), by=["scope"], order=["id"])
+        placed = rows_of(lagged.select("id", "before", F.spark_partition_id()))
+    assert all(before == (own - 1 if own else None) for own, before, _ in placed)
+    assert len(placed) == 20_000 and len({task for *_, task in placed}) >= 4

@@ -14,6 +14,7 @@ from searchtide.operators.clean import clean_rows
 from searchtide.operators.ordered import exact_spread, with_neighbour
 from searchtide.operators.reshape import to_long
 from searchtide.operators.summaries import RangeSummary
+from tests import support
 from tests.awkward import SCHEMAS
 from tests.support import assert_same_rows, rows_of
 
@@ -50,25 +51,20 @@ def test_the_long_series_and_the_shares_lose_nothing(spark, rows):
 @examples
 @given(
     marks=st.lists(st.tuples(st.none() | small, st.none() | small), min_size=20, max_size=60),
-    width=st.integers(1, 9),
     following=st.booleans(),
 )
-def test_a_neighbour_is_found_across_any_blocks(spark, marks, width, following):
+def test_a_neighbour_is_found_across_many_small_ranges(spark, marks, following):
     rows = [(place, group, value) for place, (group, value) in enumerate(marks)]
     expected, last = [], {}
     for place, group, value in reversed(rows) if following else rows:
         expected.append((place, group, value, last.get(group)))
         if value is not None:
             last[group] = value
-    found = with_neighbour(
-        table(spark, rows, dict.fromkeys(["place", "group", "value"], pa.int32())),
-        "neighbour",
-        F.col("value"),
-        by=["group"],
-        order=["place"],
-        block=F.floor(F.col("place") / width),
-        following=following,
-    )
+    values = table(spark, rows, dict.fromkeys(["place", "group", "value"], pa.int32()))
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_neighbour(
+            values, "neighbour", F.col("value"), by=["group"], order=["place"], following=following
+        )
     assert_same_rows(found, expected)
 
 
