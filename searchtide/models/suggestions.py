@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.joins import skew_join
@@ -25,7 +25,6 @@ _MIN_CUE_LISTS = 3
 # Lists added to every cohort's size, so that small cohorts claim less.
 _CAUTION = 2
 _MIN_BOOST = 0.02
-_TIE_BUCKETS = 4096
 
 _CANDIDATE = ("source_keyword", "query")
 _COHORT = ("source_keyword", "cue")
@@ -36,15 +35,22 @@ def suggest_queries(related: DataFrame, tracked: Sequence[str], n: int = 5) -> D
     members = materialize(list_members(related, tracked), "members")
     sizes = members.groupBy(*LIST).agg(F.count("*").alias("size"))
     # One row per tracked keyword.
-    totals = sizes.groupBy("source_keyword").agg(F.count("*"), F.max("size")).collect()
-    keyword = F.col("source_keyword")
-    all_lists = F.coalesce(*(F.when(keyword == row[0], row[1]) for row in totals), F.lit(1))
+    totals = (
+        sizes.groupBy("source_keyword")
+        .agg(F.count("*").alias("lists"), F.max("size").alias("longest"))
+        .collect()
+    )
+    of_keyword = (F.when(F.col("source_keyword") == keyword, lists) for keyword, lists, _ in totals)
+    all_lists = F.coalesce(*of_keyword, F.lit(1))
     popularity = members.groupBy(*_CANDIDATE).agg(F.count("*").alias("lists"))
     popularity = popularity.withColumn("base_rate", F.col("lists") / all_lists)
     popularity = materialize(popularity, "popularity")
 
     # However many of the most popular a list holds itself, its size plus n of them leave n over.
-    ranked = _most_popular(popularity, n + max((longest for *_, longest in totals), default=0))
+    depth = n + max((row.longest for row in totals), default=0)
+    most_listed = [F.desc("lists"), "query"]
+    ranked = top_per_group(popularity, ["source_keyword"], most_listed, depth, "rank")
+    ranked = ranked.withColumn("page", _page(F.col("rank")))
     pages = sizes.withColumn("page", F.explode(F.sequence(F.lit(1), _page(F.col("size") + n))))
     popular = skew_join(pages, ranked, ["source_keyword", "page"]).where(
         F.col("rank") <= F.col("size") + n
@@ -97,25 +103,6 @@ def _favoured_by_cohorts(shared: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular(popularity: DataFrame, depth: int) -> DataFrame:
-    """Each keyword's ``depth`` most listed queries with their ``rank``, for any depth.
-
-    Queries are ranked within small tiers, and the tiers' sizes give their starting ranks.
-    """
-    tier = ["source_keyword", "lists", "bucket"]
-    tiered = popularity.withColumn("bucket", F.pmod(F.xxhash64("query"), _TIE_BUCKETS))
-    tiers_so_far = Window.partitionBy("source_keyword").orderBy(F.desc("lists"), "bucket")
-    starts = (
-        tiered.groupBy(tier)
-        .count()
-        .select(*tier, (F.sum("count").over(tiers_so_far) - F.col("count")).alias("ahead"))
-        .where(F.col("ahead") < depth)
-    )
-    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(tier).orderBy("query"))
-    ranked = skew_join(tiered, starts, tier).withColumn("rank", rank)
-    return ranked.withColumn("page", _page(F.col("rank")))
-
-
 def _page(rank: Column) -> Column:
     """Pages double in length, so even a huge list asks for only a few."""
     return F.length(F.bin(rank))

@@ -7,18 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtide.operators.joins import skew_join
 from searchtide.scratch import materialize
 
+# Up to this many rows per group, Spark applies a rank limit before the shuffle as well.
+_EARLY_LIMIT_ROWS = 1000
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, rank: str
 ) -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1 in column ``rank``.
 
-    Spark applies the limit before the shuffle too, so a hot group sends ``n`` rows per task.
+    For a small ``n``, each task passes on only its own first ``n`` of a group. For a larger one,
+    rows are numbered within ranges, starting from the number of rows in the ranges before.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= n)
+    if n <= _EARLY_LIMIT_ROWS:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= n)
+    ranged, part = _in_ranges(rows, [*by, *order]), [*by, "_range"]
+    ahead = F.sum("count").over(Window.partitionBy(*by).orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy(part).count().select(*part, ahead.alias("_ahead"))
+    place = F.col("_ahead") + F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    ranked = skew_join(ranged, starts.where(F.col("_ahead") < n), part)
+    return ranked.select(*rows.columns, place.cast("int").alias(rank)).where(F.col(rank) <= n)
 
 
 def with_neighbour(
@@ -45,9 +57,7 @@ def with_neighbour(
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("_value", ignorenulls=True).over(earlier)
 
-    # The cuts come from a sample, so the ranges are stored to be the same for both uses below.
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = _in_ranges(rows, [*by, *order])
     marked = ranged.withColumns({"_value": value, "_order": F.struct(*order)})
     has_value = F.col("_value").isNotNull()
     heads = (
@@ -86,3 +96,12 @@ def exact_spread(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.avg(F.when(in_middle, F.col(value))).alias("median"),
         F.max(value).alias("max"),
     )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range``, which rises along ``order`` and holds about equally many rows throughout.
+
+    The cuts come from a sample, so the result is stored to be the same for all its readers.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged, "ranges")

@@ -28,7 +28,7 @@ from searchtide.operators.ordered import with_neighbour
 from searchtide.operators.related import LIST
 from searchtide.operators.reshape import PER_SCOPE, fan_out
 from searchtide.plans.lake import Lake
-from searchtide.sources.layers import scan_csv_text
+from searchtide.sources.layers import LINE_END, scan_csv_text
 from searchtide.sources.trend_files import split_files
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,11 @@ def audit_layers(
 
 def audit_lake(lake: Lake, expected: DataFrame | None = None) -> DataFrame:
     """The standard checks on a lake, with raw CSV read under the header that it really has."""
-    stored = lake.trends_folder.versions()
-    raw = scan_csv_text(lake.spark, stored[-1].path) if stored else lake.raw_trends()
+    if lake.trends_folder.versions():
+        text = scan_csv_text(lake.spark, lake.trends_folder.current(), LINE_END)
+        raw = text.withColumn("scope_id", F.col("scope_id").try_cast("bigint"))
+    else:
+        raw = lake.raw_trends()
     return audit_layers(raw, lake.silver(), lake.gold(), expected, lake.keywords)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from searchtide.functions.dates import DateLike
@@ -46,6 +48,15 @@ def write_trend_report(
         "top_related": top_related(related, tracked, by=by),
         "rows_in_range": in_range,
     }
-    for name, dataset in datasets.items():
-        log.info("report: wrote %d rows of %s", write_new(dataset, f"{out_dir}/{name}"), name)
+
+    def write(name: str) -> None:
+        rows = write_new(datasets[name], f"{out_dir}/{name}")
+        log.info("report: wrote %d rows of %s", rows, name)
+
+    # Side by side, the small writes use the cores that the large ones leave idle.
+    spark = trends.sparkSession
+    with ThreadPoolExecutor(len(datasets)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in datasets]
+    for finished in writes:
+        finished.result()
     return summary.keyword_summary()

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The jobs are too short to repay the JVM's optimizing compiler.
+        # The jobs are too short to repay the JVM's optimizing compiler or a growing heap.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators.clean import to_silver
 from searchtide.operators.joins import hot_keys, skew_join
-from searchtide.operators.ordered import with_neighbour
+from searchtide.operators.ordered import top_per_group, with_neighbour
 from searchtide.queries import catalog
 from searchtide.sources.landed import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, settings
@@ -74,6 +74,14 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_very_long_top_list_is_numbered_across_ranges(spark):
+    rows = spark.range(6000).withColumn("small", F.col("id") < 10)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        top = top_per_group(rows, ["small"], [F.desc("id")], 2500, "rank")
+    expected = [(6000 - rank, False, rank) for rank in range(1, 2501)]
+    assert_same_rows(top, expected + [(10 - rank, True, rank) for rank in range(1, 11)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from searchtide.plans import stages
+from searchtide.plans.drill import rehearse_restart
 from searchtide.plans.lake import Lake
 from searchtide.plans.refresh import layer_counts, refresh
 from tests.awkward import write_tables
@@ -126,6 +127,14 @@ def test_a_restart_keeps_old_gold_until_it_finishes_the_remaining_stage(spark, l
     assert gold_scores(lake) == [(1, 50), (2, 20)]
 
 
+def test_the_drill_stops_once_fails_once_and_repeats_no_stage(lake, landing, waits):
+    stages.build_silver(lake)
+    stages.build_gold(lake)
+    rehearse_restart(lake, landing, retry_wait=2)
+    assert waits == [2] and len(lake.trends_folder.versions()) == 1
+    assert gold_scores(lake) == [(1, 50), (2, 20)]
+
+
 def test_a_later_run_publishes_the_newest_fetch_instead_of_making_up(lake, landing, tmp_path):
     with pytest.raises(OSError, match="made-up"):
         refresh(lake, landing, run_id="monday", before_stage=FailAt("gold", times=2))

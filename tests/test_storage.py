@@ -17,7 +17,7 @@ from searchtide.queries.layers import HISTORY_UPSERT_SQL
 from searchtide.scratch import materialize, shared_root
 from searchtide.sources import landed, layers
 from searchtide.sources.landed import read_table, table_schema
-from searchtide.sources.tables import MergeTable
+from searchtide.sources.tables import AppendTable, MergeTable
 from searchtide.sources.versioned import VersionedFolder
 from tests.awkward import HEADER, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -32,7 +32,7 @@ def test_any_text_survives_the_related_csv(spark, tmp_path):
     # Every short string of the characters that CSV treats specially.
     special = '",\\\n\r \t#a\0\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
     texts = ["".join(chars) for n in (1, 2, 3, 4) for chars in itertools.product(special, repeat=n)]
-    rows = [(1, n, text, n, text[::-1]) for n, text in enumerate(texts)]
+    rows = [(1, n, text, n, text[::-1]) for n, text in enumerate([*texts, special * 100_000])]
     path = str(tmp_path / "related")
     related = spark.createDataFrame(rows, table_schema("raw_related"))
     assert layers.write_related_csv(related, path) == len(rows)
@@ -143,6 +143,17 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
         table.upsert(table.read(), 0)
 
 
+def test_an_append_opens_only_the_batches_of_the_same_days(spark, tmp_path):
+    def days(first, last):
+        return spark.range(first, last + 1).selectExpr("date_from_unix_date(id) AS day")
+
+    table = AppendTable(spark, str(tmp_path), "day date", "day")
+    for batch_id, span in enumerate([(-5, 4), (100, 109), (109, 111)]):
+        table.append_new(days(*span), batch_id)
+    assert (table.read().count(), table.read_batch(2).count()) == (22, 2)
+    assert set(table.read_around(days(4, 99)).inputFiles()) == set(table.read_batch(0).inputFiles())
+
+
 def test_responses_load_from_json_without_the_partial_flag(spark, small_dir, tmp_path):
     responses = read_table(spark, small_dir, "interest_responses")
     responses.drop("is_partial").write.json(f"{tmp_path}/landed")
