@@ -19,9 +19,7 @@ def related_query_centrality(
 ) -> DataFrame:
     """Each query's rank, scaled so that the average node has 1, within a relative ``tolerance``.
 
-    Every edge joins a scope to a query, so only the scopes' ranks are iterated, two hops a pass.
-    Edges being two-way, the spectrum is real and Chebyshev extrapolation applies, which takes
-    about a quarter of the passes that plain iteration would.
+    A scope and a query that it lists are joined by a two-way edge, weighted by the highest value.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -34,46 +32,61 @@ def related_query_centrality(
         .groupBy("scope_id", "query_id")
         .agg(F.max("value").alias("weight"))
     )
-    edges = materialize(edges, "edges")
-
-    def hop(ranks: DataFrame, source: str, target: str) -> DataFrame:
-        """The ranks of one side, given the other's ``rank`` and total edge ``strength``."""
-        flow = ranks.select(source, (F.col("rank") / F.col("strength")).alias("flow"))
-        received = F.sum(F.col("weight") * F.col("flow"))
-        return (
-            skew_join(edges, flow, source)
-            .groupBy(target)
-            .agg(
-                (1 - damping + damping * received).alias("rank"),
-                F.sum("weight").alias("strength"),
-                F.count("*").alias("edges"),
-            )
-        )
-
-    # A scope's floor is its rank if all other scopes had none. Once no rank moves in a pass by more
-    # than some share of its floor, no rank is further than that share from the exact one.
-    unreached = edges.groupBy("query_id").agg(F.sum("weight").alias("strength"))
-    floors = hop(unreached.withColumn("rank", F.lit(1 - damping)), "query_id", "scope_id")
-    guess = F.col("floor") / (1 - damping**2)
+    walk = _Walk(materialize(edges, "edges"), damping)
+    ranks = walk.to_queries(_scope_ranks(walk, tolerance)).join(queries, "query_id")
+    return ranks.select("query", F.col("edges").alias("scopes"), F.col("rank").alias("centrality"))
+
+
+class _Walk:
+    """Gives the ranks of one side from the other side's ``rank`` and total edge ``strength``."""
+
+    def __init__(self, edges: DataFrame, damping: float) -> None:
+        self.edges = edges
+        self.damping = damping
+        self._flow = (F.col("rank") / F.col("strength")).alias("flow")
+        self._gathered = [
+            (1 - damping + damping * F.sum(F.col("weight") * F.col("flow"))).alias("rank"),
+            F.sum("weight").alias("strength"),
+            F.count("*").alias("edges"),
+        ]
+
+    def to_queries(self, scopes: DataFrame) -> DataFrame:
+        return self._hop(scopes, "scope_id", "query_id")
+
+    def to_scopes(self, queries: DataFrame) -> DataFrame:
+        return self._hop(queries, "query_id", "scope_id")
+
+    def _hop(self, ranks: DataFrame, source: str, target: str) -> DataFrame:
+        flowing = skew_join(self.edges, ranks.select(source, self._flow), source)
+        return flowing.groupBy(target).agg(*self._gathered)
+
+
+def _scope_ranks(walk: _Walk, tolerance: float) -> DataFrame:
+    """Iterate the scopes' ranks, two hops a pass, until they are provably within ``tolerance``.
+
+    A scope's ``floor`` is its rank if all other scopes had none. Once no rank moves in a pass by
+    more than some share of its floor, none is further than that share from the exact one. Edges
+    being two-way, the spectrum is real and Chebyshev extrapolation applies, which takes about a
+    quarter of the passes that plain iteration would.
+    """
+    decay = walk.damping**2
+    unreached = walk.edges.groupBy("query_id").agg(F.sum("weight").alias("strength"))
+    floors = walk.to_scopes(unreached.withColumn("rank", F.lit(1 - walk.damping)))
+    guess = F.col("floor") / (1 - decay)
     state = floors.withColumnRenamed("rank", "floor").withColumns({"rank": guess, "before": guess})
     state = materialize(state, "ranks")
 
-    rank, before, moved = F.col("rank"), F.col("before"), F.col("passed") - F.col("rank")
-    settled = F.abs(F.col("passed") - before) <= tolerance * F.col("floor") + _ROUNDING * before
-    for momentum in _chebyshev_weights(damping**2):
-        passed = hop(hop(state, "scope_id", "query_id"), "query_id", "scope_id")
-        extrapolated = before + momentum * (rank + moved * 2 / (2 - damping**2) - before)
-        passed = passed.select("scope_id", rank.alias("passed"))
-        state = state.drop("passed").join(passed, "scope_id")
-        state = state.withColumns({"rank": extrapolated, "before": rank})
-        state, seen = materialize_with(state, "ranks", unsettled=F.count_if(~settled))
+    rank, before, passed = F.col("rank"), F.col("before"), F.col("passed")
+    stride = rank + (passed - rank) * 2 / (2 - decay) - before
+    unsettled = F.count_if(F.abs(passed - before) > tolerance * F.col("floor") + _ROUNDING * before)
+    for momentum in _chebyshev_weights(decay):
+        walked = walk.to_scopes(walk.to_queries(state)).select("scope_id", rank.alias("passed"))
+        state = state.drop("passed").join(walked, "scope_id")
+        state = state.withColumns({"rank": before + momentum * stride, "before": rank})
+        state, seen = materialize_with(state, "ranks", unsettled=unsettled)
         if not seen["unsettled"]:
             break
-
-    final = hop(state.withColumn("rank", F.col("passed")), "scope_id", "query_id")
-    return final.join(queries, "query_id").select(
-        "query", F.col("edges").alias("scopes"), rank.alias("centrality")
-    )
+    return state.withColumn("rank", passed)
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:

@@ -16,7 +16,7 @@ from searchtide.functions.dates import day_of_week
 from searchtide.functions.scores import any_of, top_keyword
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.clean import day_scores, highest_per_day
-from searchtide.operators.reshape import fan_out, filter_dates, per_keyword, to_long
+from searchtide.operators.reshape import fan_out, filter_dates, per_keyword, to_long, with_computed
 
 # Anything smaller is rounding noise. Whole-number scores that vary at all vary by more.
 NEGLIGIBLE = 1e-9
@@ -163,13 +163,10 @@ def interest_spikes(
     count = F.col("day.baseline_days")
     recent = F.sort_array(F.slice("scores", F.col("index") + 1 - count, count))
     lower, upper = (F.get("recent", F.shiftright(n, 1)).cast("double") for n in (count - 1, count))
-    # Going through a generator keeps the filter below from sorting every slice again.
-    scored = (
-        packed.select("*", F.posexplode("days").alias("index", "day"))
-        .where(count >= min_days)
-        .select("*", fan_out([{"recent": recent, "interest": F.get("scores", "index")}]))
-        .withColumn("baseline", (lower + upper) / 2)
-    )
+    each_day = packed.select("*", F.posexplode("days").alias("index", "day"))
+    scored = with_computed(
+        each_day.where(count >= min_days), {"recent": recent, "interest": F.get("scores", "index")}
+    ).withColumn("baseline", (lower + upper) / 2)
     interest, baseline = F.col("interest"), F.col("baseline")
     return (
         scored.where((baseline > 0) & (interest >= min_lift * baseline))

@@ -12,7 +12,7 @@ from searchtide.functions.scores import total_interest
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.related import listed_queries
-from searchtide.operators.reshape import fan_out, per_keyword
+from searchtide.operators.reshape import fan_out, per_keyword, spread
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 _LOG_REGISTERS = 15
@@ -73,7 +73,7 @@ def approx_share_quantiles(
     )
     hot = hot_keys(responses.groupBy("scope_id").agg(F.count("*").alias("rows")), "scope_id")
     groups = (
-        skew_join(responses.where(total > 0), scopes, "scope_id", "left", hot)
+        skew_join(spread(responses.where(total > 0)), scopes, "scope_id", "left", hot)
         .groupBy("search_property")
         .agg(F.count("*").alias("readings"), *sketches)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide import streaming
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.checks import quality_score
-from searchtide.plans.audit import audit_lake, report_failures
+from searchtide.plans.audit import audit_lake, describe_failures
 from searchtide.plans.history import History
 from searchtide.plans.lake import Lake
 from searchtide.plans.quarantine import quarantine_rejected
@@ -71,7 +71,7 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
     if args.out:
         write_new(results, f"{args.out}/checks")
         write_new(quality_score(results), f"{args.out}/scorecard")
-    failures = report_failures(results)
+    failures = describe_failures(results)
     print("\n".join(failures) or "all checks passed")
     return 1 if failures and args.strict else 0
 
@@ -79,6 +79,8 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's six datasets from a lake's raw layer."""
     lake = _lake(spark, args)
+    if not (args.seed or lake.trends_folder.versions()):
+        raise SystemExit(f"{args.lake} has no raw layer to report on; refresh it first")
     summary = write_trend_report(
         lake.raw_trends(),
         lake.raw_related(),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 _MARK = "\N{BYTE ORDER MARK}"
 _SPACING = r"[ \t\r\n]+"
 _TERM = r"[^ \t\r\n]+"
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Naming the ASCII range first spares most characters a lookup of their Unicode category.
+_WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
 
 
 def empty_to_null(text: Column) -> Column:

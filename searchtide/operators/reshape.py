@@ -94,6 +94,15 @@ def fan_out(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that a filter is going to test.
+
+    Spark would copy each expression into the filter wherever that mentions its column. Columns
+    that come out of a generator are left alone, and so are computed once.
+    """
+    return rows.select("*", fan_out([columns]))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, if it has fewer splits than that.
 

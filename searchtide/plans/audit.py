@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,8 +30,6 @@ from searchtide.plans.lake import Lake
 from searchtide.sources.layers import LINE_END, scan_csv_text
 from searchtide.sources.trend_files import split_files
 
-log = logging.getLogger(__name__)
-
 # A response covers about 90 days. With this many rows or fewer it has been cut short.
 TOO_FEW_ROWS = 50
 
@@ -92,16 +89,13 @@ def audit_lake(lake: Lake, expected: DataFrame | None = None) -> DataFrame:
     return audit_layers(raw, lake.silver(), lake.gold(), expected, lake.keywords)
 
 
-def report_failures(results: DataFrame) -> list[str]:
-    """Log and return one line per check that failed anywhere, in check order."""
+def describe_failures(results: DataFrame) -> list[str]:
+    """One line per check that failed anywhere, in check order."""
     tally = results.where(~F.col("passed")).groupBy("check_id", "layer", "check_name").count()
-    lines = [
+    return [
         f"check {check_id} ({layer}: {name}) failed in {scopes} scope(s)"
         for check_id, layer, name, scopes in sorted(tally.collect())
     ]
-    for line in lines:
-        log.warning(line)
-    return lines
 
 
 def related_checks(tracked: Sequence[str]) -> list[Check]:

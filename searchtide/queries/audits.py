@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.operators import checks
@@ -11,6 +13,8 @@ from searchtide.queries.sql_parts import SILVER, TRACKED, scorecard_of
 from searchtide.scratch import materialize, scratch_folder
 from searchtide.sources.landed import read_table, tracked_keywords
 
+log = logging.getLogger(__name__)
+
 
 def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold, then run the fifteen standard checks for every scope."""
@@ -57,7 +61,8 @@ SELECT scope_id, results.* FROM seen, LATERAL (VALUES
 def audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard checks summed up per scope. The failed ones are also logged by name."""
     results = materialize(audit_layers(spark, data_dir), "audit")
-    audit.report_failures(results)
+    for failure in audit.describe_failures(results):
+        log.warning("audit: %s", failure)
     return checks.quality_score(results).drop("failed_names")
 
 

@@ -150,10 +150,10 @@ SCAN_SILVER_SQL = WRITE_SILVER_SQL
 
 
 def write_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold stored in a format other than the default, here ORC."""
+    """Gold stored in a format other than the default, here JSON lines."""
     path = _new_path(spark)
-    layers.write_gold(_silver(spark, data_dir), path, "orc")
-    return layers.scan_gold(spark, path, "orc")
+    layers.write_gold(_silver(spark, data_dir), path, "json")
+    return layers.scan_gold(spark, path, "json")
 
 
 WRITE_GOLD_SQL = WRITE_SILVER_SQL

@@ -147,6 +147,8 @@ def write_gold(
         # Not every connector reports metrics of its writes.
         gold.write.save(path, fmt, "overwrite", list(partition_by) or None)
         return scan_gold(gold.sparkSession, path, fmt).count()
+    if fmt.lower() == "orc":
+        gold = _refusing_days_that_orc_lacks(gold)
     with VersionedFolder(gold.sparkSession, path).new_version() as folder:
         rows = overwrite(gold, folder, fmt, partition_by, **_text_options(fmt))
         (Location(gold.sparkSession, folder) / "_schema").write_text(gold.schema.toDDL())
@@ -168,6 +170,15 @@ def _save(rows: DataFrame, path: str, **options) -> int:
     return written.get["rows"]
 
 
+def _refusing_days_that_orc_lacks(rows: DataFrame) -> DataFrame:
+    """ORC's calendar skips ten days of 1582, and Spark would move such dates without a word."""
+    for column in (name for name, kind in rows.dtypes if kind == "date"):
+        lacking = F.col(column).between("1582-10-05", "1582-10-14")
+        refusal = F.raise_error(f"ORC cannot store a date in {column}")
+        rows = rows.withColumn(column, F.when(lacking, refusal).otherwise(F.col(column)))
+    return rows
+
+
 def _text_options(fmt: str) -> dict[str, object]:
     """Text formats cut times to milliseconds unless told otherwise."""
     if fmt.lower() not in ("csv", "json"):

@@ -15,7 +15,7 @@ from searchtide.functions.dates import parse_date
 from searchtide.functions.scores import parse_score
 from searchtide.functions.text import empty_to_null, strip_byte_order_mark
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.reshape import spread
+from searchtide.operators.reshape import spread, with_computed
 from searchtide.sources.text_files import Parsed
 
 _FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
@@ -70,12 +70,8 @@ def raw_from_trend_files(files: DataFrame, keywords: Keywords = MARKETING) -> Pa
     places = F.transform(wanted, lambda name: (F.array_position(headings, name) - 1).cast("int"))
     usable = split.where(F.size(lacking) == 0).withColumn("places", places)
     week, *scores = (F.get("fields", F.get("places", index)) for index in range(len(keywords) + 1))
-    rows = _line_fields(usable).select(
-        "file_id",
-        "scope_id",
-        week.alias("week"),
-        *(parse_score(score).alias(column) for score, column in zip(scores, keywords.columns)),
-    )
+    values = {"week": week, **dict(zip(keywords.columns, map(parse_score, scores)))}
+    rows = with_computed(_line_fields(usable), values).select("file_id", "scope_id", *values)
     reason = F.concat(F.lit("missing columns: "), F.array_join(lacking, ","))
     return Parsed(rows, _rejections(split.where(F.size(lacking) > 0), reason))
 

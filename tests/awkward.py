@@ -143,6 +143,10 @@ def _raw_trends(rng: random.Random) -> Iterator[tuple]:
         yield 21, day(n), 0, 0, 0, 0, 0
     for n in range(50):
         yield 22, day(n * 9), n, 1, 1, 1, 1
+    for n in range(3):
+        yield -(2**63), f"0001-01-0{n + 2}", n, 1, 1, 1, 1
+        yield 2**63 - 1, f"9999-12-{2 * n + 27}", n, 1, 1, 1, 1
+        yield 25, f"1582-10-{6 * n + 3:02}", n, 1, 1, 1, 1
     # Means of 31.25 and 31.35, which round in opposite directions.
     for scope, scores in ((23, [31, 31, 31, 32]), (24, [31] * 13 + [32] * 7)):
         for n, score in enumerate(scores):
@@ -182,6 +186,11 @@ def _interest_responses(rng: random.Random, log: Sequence[tuple]) -> Iterator[tu
     yield 9002, 8, noon, noon, noon.date(), None, 2, 3, 4, 5, False
     yield 9003, 9, noon, noon, noon.date(), *[INT_MAX] * 5, False
     yield 9003, 9, noon + dt.timedelta(days=1), noon, noon.date(), *[INT_MAX] * 5, False
+    for n, request in itertools.product(range(-20, 3), (9005, 9006)):
+        at = dt.datetime(1969, 12, 31, request % 24)
+        date = at.date() + dt.timedelta(days=n)
+        partial = n % 3 == 0 and request == 9005
+        yield request, 10, at, at, date, 30 + n, request % 7, 1, 1, 1, partial
     yield 9004, 23, noon, noon, dt.date(2026, 2, 3), 31, 31, 1, 1, 1, None
 
 

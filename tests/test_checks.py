@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators.checks import Check, check_no_rows, run_checks
 from searchtide.operators.clean import to_silver
-from searchtide.plans.audit import audit_layers, audit_related, related_checks, report_failures
+from searchtide.plans.audit import audit_layers, audit_related, describe_failures, related_checks
 from searchtide.sources.landed import table_schema
 from tests.awkward import LABELS
 from tests.support import rows_of
@@ -41,7 +41,7 @@ def test_gold_that_differs_from_silver_is_caught(raw):
     silver = to_silver(raw)
     doubled = audit_layers(raw, silver, silver.union(silver.where("seo = 3")))
     assert failures(doubled) == {13: 1, 14: 1}
-    assert report_failures(doubled) == [
+    assert describe_failures(doubled) == [
         "check 13 (gold: as many rows as silver) failed in 1 scope(s)",
         "check 14 (gold: no repeated rows) failed in 1 scope(s)",
     ]

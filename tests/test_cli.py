@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from searchtide.cli import main
 from searchtide.plans.history import History
 from searchtide.queries import catalog, layers, streams
@@ -12,7 +14,7 @@ from tests.support import assert_matches_sql, sql_rows
 
 
 def test_refresh_audit_and_report(spark, awkward_dir, tmp_path, capsys):
-    lake = ["--lake", f"{tmp_path}/lake", "--gold-format", "orc"]
+    lake = ["--lake", f"{tmp_path}/lake", "--gold-format", "json"]
     assert main(["refresh", "--landing", awkward_dir, "--seed", awkward_dir, *lake], spark) == 0
     reports = json.loads(capsys.readouterr().out)
     assert reports["gold"]["silver_rows"] == reports["silver"]["clean_rows"] > 0
@@ -29,6 +31,11 @@ def test_refresh_audit_and_report(spark, awkward_dir, tmp_path, capsys):
     assert not spark.read.parquet(f"{tmp_path}/report/kpi_cards").isEmpty()
 
 
+def test_a_report_on_a_missing_lake_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no raw layer"):
+        main(["report", "--lake", f"{tmp_path}/mistyped", "--out", f"{tmp_path}/report"], spark)
+
+
 def test_history_and_stream(spark, small_dir, tmp_path):
     landing = ["--landing", small_dir]
     main(["history", *landing, "--seed", small_dir, "--table", f"{tmp_path}/history"], spark)

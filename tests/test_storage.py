@@ -88,7 +88,7 @@ def test_gold_may_not_overlap_silver(spark, silver, tmp_path, gold):
     assert set(tmp_path.rglob("*")) == before
 
 
-@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
 def test_gold_equals_silver_in_any_format(spark, silver, tmp_path, fmt):
     layers.write_gold(silver.limit(1), f"{tmp_path}/gold", fmt)
     layers.write_silver(silver, f"{tmp_path}/silver")
@@ -98,6 +98,14 @@ def test_gold_equals_silver_in_any_format(spark, silver, tmp_path, fmt):
     assert (published.silver_rows, len(published.preview)) == (silver.count(), 5)
 
 
+def test_orc_gold_equals_silver_or_is_refused(spark, silver, tmp_path):
+    storable = silver.where("NOT week <=> DATE '1582-10-09'")
+    layers.write_gold(storable, str(tmp_path), "orc")
+    with pytest.raises(Exception, match="ORC cannot store a date in week"):
+        layers.write_gold(silver, str(tmp_path), "orc")
+    assert_same_rows(layers.scan_gold(spark, str(tmp_path), "orc"), rows_of(storable))
+
+
 def test_a_missing_connector_is_an_error_instead_of_another_format(silver, tmp_path):
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
         layers.write_gold(silver, str(tmp_path), "hudi")
