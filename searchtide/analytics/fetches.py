@@ -176,7 +176,7 @@ def gold_change_feed(
 ) -> DataFrame:
     """The dates that publishing each scope's newest fetch inserts, deletes or updates."""
     fetches = materialize(newest_fetches(responses), "fetches")
-    old = skew_join(usable_rows(raw, keywords), fetches, "scope_id", "left_semi")
+    old = usable_rows(raw, keywords)
     new = usable_rows(name_time_column(newest_fetch_rows(responses, fetches)), keywords)
     versions = (
         old.withColumn("is_new", F.lit(False))
@@ -197,7 +197,8 @@ def gold_change_feed(
         F.max(F.when(in_old, total)).alias("old_total"),
         F.max(F.when(in_new, total)).alias("new_total"),
     )
-    return dates.where(F.col("change_type").isNotNull())
+    # A scope without a fetch keeps its rows, so they are not deletions.
+    return dates.where(F.col("change_type").isNotNull()).join(fetches, "scope_id", "left_semi")
 
 
 def fetch_rescale_factors(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:

@@ -16,19 +16,15 @@ from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.checks import quality_score
 from searchtide.plans.audit import audit_lake, describe_failures
 from searchtide.plans.history import History
+from searchtide.plans.imports import FileImport
 from searchtide.plans.lake import Lake
-from searchtide.plans.quarantine import quarantine_rejected
 from searchtide.plans.refresh import RETRY_WAIT_SECONDS, refresh
 from searchtide.plans.report import write_trend_report
 from searchtide.queries import catalog
 from searchtide.scratch import materialize
 from searchtide.session import start_session
-from searchtide.sources import bodies
 from searchtide.sources.landed import read_table
 from searchtide.sources.layers import write_new
-from searchtide.sources.related_files import scan_related_files
-from searchtide.sources.text_files import read_body_folder, read_file_folder
-from searchtide.sources.trend_files import scan_trend_files
 
 STREAMS = {
     "silver-history": streaming.SilverHistory,
@@ -104,19 +100,17 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Parse a folder of hand-made files into Parquet, listing those that cannot be read."""
-    labels = args.keywords.labels
+    files = FileImport(spark, args.folder, f"{args.out}/rejected", args.keywords, args.scope_id)
+    if args.kind == "silver":
+        files.silver(f"{args.out}/rows")
+        return
     parse = {
-        "trends-csv": lambda files: scan_trend_files(files, args.keywords),
-        "related-csv": scan_related_files,
-        "interest-json": lambda files: bodies.load_interest_bodies(files, args.keywords),
-        "related-json": lambda files: bodies.load_related_bodies(files, labels),
+        "trends-csv": files.trend_rows,
+        "related-csv": files.related_rows,
+        "interest-json": files.interest_bodies,
+        "related-json": lambda: files.related_bodies(args.keywords.labels),
     }[args.kind]
-    subject, encoding = args.kind.split("-")
-    if encoding == "json":
-        files = read_body_folder(spark, args.folder, subject, args.scope_id)
-    else:
-        files = read_file_folder(spark, args.folder, args.scope_id)
-    write_new(quarantine_rejected(parse(files), f"{args.out}/rejected"), f"{args.out}/rows")
+    write_new(parse(), f"{args.out}/rows")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--seed", help="data folder whose raw trends a new history starts from")
 
     option = command(_load, keywords)
-    option("kind", choices=["trends-csv", "related-csv", "interest-json", "related-json"])
+    kinds = ["trends-csv", "related-csv", "interest-json", "related-json", "silver"]
+    option("kind", choices=kinds, help="what the files hold; silver also cleans trends CSV")
     option("--folder", required=True, help="the files, flat or in folders like scope_id=7")
     option("--scope-id", type=int, default=0, help="scope of the files in a flat folder")
     option("--out", required=True, help="new folder for the tables rows and rejected")

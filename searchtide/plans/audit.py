@@ -27,7 +27,7 @@ from searchtide.operators.ordered import with_neighbour
 from searchtide.operators.related import LIST
 from searchtide.operators.reshape import PER_SCOPE, fan_out
 from searchtide.plans.lake import Lake
-from searchtide.sources.layers import LINE_END, scan_csv_text
+from searchtide.sources.layers import OWN_LINES, scan_csv_text
 from searchtide.sources.trend_files import split_files
 
 # A response covers about 90 days. With this many rows or fewer it has been cut short.
@@ -82,7 +82,7 @@ def audit_layers(
 def audit_lake(lake: Lake, expected: DataFrame | None = None) -> DataFrame:
     """The standard checks on a lake, with raw CSV read under the header that it really has."""
     if lake.trends_folder.versions():
-        text = scan_csv_text(lake.spark, lake.trends_folder.current(), LINE_END)
+        text = scan_csv_text(lake.spark, lake.trends_folder.current(), OWN_LINES)
         raw = text.withColumn("scope_id", F.col("scope_id").try_cast("bigint"))
     else:
         raw = lake.raw_trends()

@@ -50,7 +50,7 @@ class Lake:
             self.keywords,
             leading=["scope_id bigint", "replaced boolean"],
             parse_dates=False,
-            line_end=layers.LINE_END,
+            lines=layers.OWN_LINES,
         )
         columns = ["scope_id", "week", *self.keywords.columns, "replaced"]
         return normalize_names(labelled, self.keywords).select(columns)
@@ -62,7 +62,7 @@ class Lake:
             self.spark,
             self.related_folder.current(),
             leading=["scope_id bigint", "replaced boolean", "line_no int"],
-            line_end=layers.LINE_END,
+            lines=layers.OWN_LINES,
         )
         return related.select("scope_id", "line_no", "query", "value", "source_keyword", "replaced")
 

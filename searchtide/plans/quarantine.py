@@ -1,4 +1,4 @@
-"""Setting aside what cannot be used, where someone can look into it."""
+"""Setting faulty raw rows aside, where someone can look into them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from searchtide.analytics.hygiene import flag_bad_rows
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.sources.layers import overwrite, write_new
-from searchtide.sources.text_files import Parsed
+from searchtide.sources.layers import overwrite
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +18,3 @@ def quarantine_bad_rows(raw: DataFrame, path: str, keywords: Keywords = MARKETIN
     flagged = flag_bad_rows(raw, keywords)
     log.info("quarantine: %d raw rows are listed in %s", overwrite(flagged, path), path)
     return raw.sparkSession.read.schema(flagged.schema).parquet(path)
-
-
-def quarantine_rejected(parsed: Parsed, path: str) -> DataFrame:
-    """List the files or bodies that a parser rejected at ``path``, and go on with its rows."""
-    rejected = write_new(parsed.rejected, path)
-    if rejected:
-        log.warning("quarantine: %d unreadable inputs are listed in %s", rejected, path)
-    return parsed.rows

@@ -19,6 +19,7 @@ from searchtide.plans.lake import Lake
 from searchtide.scratch import materialize
 from searchtide.sources import layers
 from searchtide.sources.filesystem import Location
+from searchtide.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ class Published(NamedTuple):
 def ingest_trends(lake: Lake, responses: DataFrame) -> Ingested:
     """Make each scope's newest interest response its raw trends. Other scopes keep their rows."""
     return _ingest(
-        "raw trends",
+        lake.trends_folder,
         responses,
         lambda newest: ingest.as_raw_trends(newest, lake.keywords),
         lake.raw_trends,
@@ -60,7 +61,7 @@ def ingest_trends(lake: Lake, responses: DataFrame) -> Ingested:
 def ingest_related(lake: Lake, responses: DataFrame, tracked: Sequence[str]) -> Ingested:
     """Make each scope's newest fetch that lists anything its raw related queries."""
     return _ingest(
-        "raw related",
+        lake.related_folder,
         ingest.tracked_lists(responses, tracked),
         lambda newest: ingest.as_raw_related(newest, tracked),
         lake.raw_related,
@@ -110,7 +111,7 @@ def build_gold(lake: Lake) -> Published:
 
 
 def _ingest(
-    table: str,
+    table: VersionedFolder,
     responses: DataFrame,
     flatten: Callable[[DataFrame], DataFrame],
     read: Callable[[], DataFrame],
@@ -120,8 +121,11 @@ def _ingest(
     fresh = RowCounter(flatten(ingest.newest_fetch_rows(responses, fetches)))
     layer = ingest.replace_scopes(read(), fresh.rows, fetches)
     if not layers.write_if_nonempty(fetches, lambda _: store(layer)):
-        log.warning("%s: nothing was fetched, so the write was skipped", table)
+        log.warning("%s: nothing was fetched, so the write was skipped", table.path)
+        if not table.versions():
+            # The rows to keep are still the seed's, and later runs may not be given the seed.
+            store(read())
         return Ingested(read().withColumn("replaced", F.lit(False)), 0, skipped=True)
     fetched_rows = fresh.count()
-    log.info("%s: saved %d fetched rows", table, fetched_rows)
+    log.info("%s: saved %d fetched rows", table.path, fetched_rows)
     return Ingested(read(), fetched_rows, skipped=False)

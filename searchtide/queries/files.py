@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.keywords import MARKETING
 from searchtide.plans import audit
-from searchtide.plans.quarantine import quarantine_rejected
-from searchtide.plans.stages import store_silver
+from searchtide.plans.imports import FileImport
 from searchtide.queries.sql_parts import each_keyword, real_date, silver_of, whole_number
 from searchtide.scratch import scratch_folder
-from searchtide.sources import bodies, related_files, trend_files
+from searchtide.sources import trend_files
 from searchtide.sources.landed import read_table, tracked_keywords
-from searchtide.sources.layers import scan_silver
-from searchtide.sources.text_files import Parsed
 
 _HEADER = ["week", *MARKETING.labels]
 _FILES_AND_LINES = r"""
@@ -34,30 +31,30 @@ lines AS (
 )"""
 
 
-def _accepted(parsed: Parsed) -> DataFrame:
-    folder = scratch_folder(parsed.rows.sparkSession, "quarantine")
-    return quarantine_rejected(parsed, f"{folder}/rejected")
+def _import(spark: SparkSession, data_dir: str, table: str) -> FileImport:
+    rejected_path = f"{scratch_folder(spark, 'import')}/rejected"
+    return FileImport(spark, read_table(spark, data_dir, table), rejected_path)
 
 
 def load_interest_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily rows from the JSON interest bodies. Unreadable bodies are reported."""
-    return _accepted(bodies.load_interest_bodies(read_table(spark, data_dir, "response_bodies")))
+    return _import(spark, data_dir, "response_bodies").interest_bodies()
 
 
 def load_related_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered related queries from the JSON related bodies. Unreadable bodies are reported."""
-    landed = read_table(spark, data_dir, "response_bodies")
-    return _accepted(bodies.load_related_bodies(landed, tracked_keywords(spark, data_dir)))
+    tracked = tracked_keywords(spark, data_dir)
+    return _import(spark, data_dir, "response_bodies").related_bodies(tracked)
 
 
 def scan_related_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the related-queries files, with their text intact and their place."""
-    return _accepted(related_files.scan_related_files(read_table(spark, data_dir, "related_files")))
+    return _import(spark, data_dir, "related_files").related_rows()
 
 
 def scan_trend_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the trends files that have the declared header. The others are reported."""
-    return _accepted(trend_files.scan_trend_files(read_table(spark, data_dir, "trend_files")))
+    return _import(spark, data_dir, "trend_files").trend_rows()
 
 
 SCAN_TREND_FILES_SQL = f"""
@@ -98,10 +95,8 @@ FROM cells GROUP BY file_id, column_no, column_name
 
 def silver_from_trend_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built straight from the trends files, their columns found by heading."""
-    parsed = trend_files.raw_from_trend_files(read_table(spark, data_dir, "trend_files"))
     path = f"{scratch_folder(spark, 'files')}/silver"
-    store_silver(_accepted(parsed), path)
-    return scan_silver(spark, path)
+    return _import(spark, data_dir, "trend_files").silver(path)
 
 
 _UNDER_LABEL = "fields[list_position(headings, lower('{label}'))]"

@@ -39,6 +39,13 @@ def _related_csv(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _read_trends(spark: SparkSession, path: str, parse_dates: bool = True) -> DataFrame:
+    labelled = layers.scan_trends_csv(
+        spark, path, leading=_SCOPE, parse_dates=parse_dates, lines=layers.OWN_LINES
+    )
+    return clean.normalize_names(labelled)
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.to_silver(read_table(spark, data_dir, "raw_trends"))
 
@@ -66,7 +73,7 @@ SELECT request_id, scope_id, keyword, pos AS source_pos, query, value FROM {LIST
 
 def write_trends_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trends written as CSV: the text of every stored field."""
-    stored = layers.scan_csv_text(spark, _trends_csv(spark, data_dir), layers.LINE_END)
+    stored = layers.scan_csv_text(spark, _trends_csv(spark, data_dir), layers.OWN_LINES)
     return clean.normalize_names(stored)
 
 
@@ -79,7 +86,7 @@ FROM raw_trends
 
 def write_related_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw related queries written as CSV: the text of every stored field."""
-    return layers.scan_csv_text(spark, _related_csv(spark, data_dir), layers.LINE_END)
+    return layers.scan_csv_text(spark, _related_csv(spark, data_dir), layers.OWN_LINES)
 
 
 WRITE_RELATED_CSV_SQL = "SELECT nullif(COLUMNS(*)::VARCHAR, '') FROM raw_related"
@@ -87,8 +94,7 @@ WRITE_RELATED_CSV_SQL = "SELECT nullif(COLUMNS(*)::VARCHAR, '') FROM raw_related
 
 def scan_trends_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trends read from CSV under the declared schema, with ``week`` as a date."""
-    path = _trends_csv(spark, data_dir)
-    return clean.normalize_names(layers.scan_trends_csv(spark, path, leading=_SCOPE))
+    return _read_trends(spark, _trends_csv(spark, data_dir))
 
 
 SCAN_TRENDS_CSV_SQL = f"SELECT * FROM {PARSED_TRENDS}"
@@ -96,11 +102,7 @@ SCAN_TRENDS_CSV_SQL = f"SELECT * FROM {PARSED_TRENDS}"
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trends read from CSV as stored, the labels in its header turned into column names."""
-    path = _trends_csv(spark, data_dir)
-    labelled = layers.scan_trends_csv(
-        spark, path, leading=_SCOPE, parse_dates=False, line_end=layers.LINE_END
-    )
-    return clean.normalize_names(labelled)
+    return _read_trends(spark, _trends_csv(spark, data_dir), parse_dates=False)
 
 
 NORMALIZE_NAMES_SQL = "SELECT * REPLACE (nullif(week, '') AS week) FROM raw_trends"
@@ -120,7 +122,7 @@ SCAN_CSV_INFERRED_SQL = f"SELECT * FROM {DATED_ROWS}"
 def scan_related_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw related queries read from CSV under the declared schema, with their order."""
     path, leading = _related_csv(spark, data_dir), [*_SCOPE, "line_no int"]
-    return layers.scan_related_csv(spark, path, leading=leading, line_end=layers.LINE_END)
+    return layers.scan_related_csv(spark, path, leading=leading, lines=layers.OWN_LINES)
 
 
 SCAN_RELATED_CSV_SQL = """
@@ -179,7 +181,7 @@ def write_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
         layers.write_trends_csv(ingest.as_raw_trends(ingest.newest_fetch_rows(landed_rows)), path)
 
     layers.write_if_nonempty(responses, store)
-    return clean.normalize_names(layers.scan_trends_csv(spark, path, leading=_SCOPE))
+    return _read_trends(spark, path)
 
 
 WRITE_IF_NONEMPTY_SQL = f"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,13 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-LINE_END = "\n"
+
+# How a file's records lie on its lines: one each, which lets tasks share a large file; or with line
+# breaks inside quotes; or as written here, where a fixed line end keeps every quoted break exact.
+CsvLines = Mapping[str, object]
+PLAIN_LINES: CsvLines = {"multiLine": False}
+QUOTED_LINES: CsvLines = {"multiLine": True}
+OWN_LINES: CsvLines = {"multiLine": True, "lineSep": "\n"}
 
 # A file with quoted line breaks cannot be split between tasks, so no file may grow large.
 CSV_ROWS_PER_FILE = 2_000_000
@@ -81,14 +87,14 @@ def write_related_csv(related: DataFrame, path: str) -> int:
     return _write_csv(related, path)
 
 
-def scan_csv_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, lines: CsvLines = PLAIN_LINES) -> DataFrame:
     """Read CSV under whatever header it has, with every column as text."""
-    return _csv_reader(spark).csv(path, lineSep=line_end)
+    return _csv_reader(spark, lines).csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, lines: CsvLines = PLAIN_LINES) -> DataFrame:
     """Read CSV under whatever header it has, spending an extra pass to infer the types."""
-    return _csv_reader(spark).csv(path, inferSchema=True)
+    return _csv_reader(spark, lines).csv(path, inferSchema=True)
 
 
 def scan_trends_csv(
@@ -98,24 +104,23 @@ def scan_trends_csv(
     *,
     leading: Sequence[str] = (),
     parse_dates: bool = True,
-    line_end: str | None = None,
+    lines: CsvLines = PLAIN_LINES,
 ) -> DataFrame:
     """Read trends CSV headed ``week`` and the labels. Any other header is an error.
 
     ``leading`` declares columns that come before ``week``, such as ``"scope_id bigint"``.
-    ``line_end`` is detected unless given.
     """
     columns = [*leading, "week string", *(f"`{label}` int" for label in keywords.labels)]
-    trends = _scan_declared(spark, path, columns, line_end)
+    trends = _scan_declared(spark, path, columns, lines)
     return trends.withColumn("week", parse_date(F.col("week"))) if parse_dates else trends
 
 
 def scan_related_csv(
-    spark: SparkSession, path: str, *, leading: Sequence[str] = (), line_end: str | None = None
+    spark: SparkSession, path: str, *, leading: Sequence[str] = (), lines: CsvLines = QUOTED_LINES
 ) -> DataFrame:
     """Read related-queries CSV. Unless ``leading`` declares ``line_no``, it is counted per file."""
     columns = [*leading, "query string", "value int", "source_keyword string"]
-    related = _scan_declared(spark, path, columns, line_end)
+    related = _scan_declared(spark, path, columns, lines)
     if "line_no" in related.columns:
         return related
     # One task reads a whole file from its start, so ids taken at the scan follow file order.
@@ -187,16 +192,15 @@ def _text_options(fmt: str) -> dict[str, object]:
 
 
 def _write_csv(rows: DataFrame, path: str) -> int:
-    return overwrite(
-        rows, path, "csv", lineSep=LINE_END, maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT
-    )
+    options = {**CSV_DIALECT, **OWN_LINES, "maxRecordsPerFile": CSV_ROWS_PER_FILE}
+    return overwrite(rows, path, "csv", **options)
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
+def _csv_reader(spark: SparkSession, lines: CsvLines) -> DataFrameReader:
+    return spark.read.options(enforceSchema=False, **CSV_DIALECT, **lines)
 
 
 def _scan_declared(
-    spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None
+    spark: SparkSession, path: str, columns: Sequence[str], lines: CsvLines
 ) -> DataFrame:
-    return _csv_reader(spark).csv(path, ", ".join(columns), mode="FAILFAST", lineSep=line_end)
+    return _csv_reader(spark, lines).csv(path, ", ".join(columns), mode="FAILFAST")

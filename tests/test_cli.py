@@ -48,13 +48,23 @@ def test_history_and_stream(spark, small_dir, tmp_path):
     assert_matches_sql(episodes, small_dir, streams.STREAM_RATE_LIMIT_EPISODES_SQL)
 
 
-def test_load_sorts_files_into_rows_and_rejections(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    {"trends-csv": 2, "silver": 1, "related-csv": 1, "interest-json": 3, "related-json": 1}.items(),
+)
+def test_load_sorts_files_into_rows_and_rejections(spark, tmp_path, kind, rows):
+    contents = [
+        f"{HEADER}\n2026-01-01,1,2,3,4,5\n2026-01-02,1\n",
+        "query,value,source_keyword\nseo tools,100,SEO\n",
+        json.dumps([{"SEO": 1}] * 3),
+        json.dumps({"SEO": {"top": [{"query": "seo tools"}]}}),
+    ]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "good.csv").write_text(f"{HEADER}\n2026-01-01,1,2,3,4,5\n2026-01-02,1\n")
-    (tmp_path / "in" / "other.csv").write_text("some,other,header\n")
-    main(["load", "trends-csv", "--folder", f"{tmp_path}/in", "--out", f"{tmp_path}/out"], spark)
+    for number, content in enumerate(contents):
+        (tmp_path / "in" / f"{number}.txt").write_text(content)
+    main(["load", kind, "--folder", f"{tmp_path}/in", "--out", f"{tmp_path}/out"], spark)
     counts = [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("rows", "rejected")]
-    assert counts == [2, 1]
+    assert counts == [rows, 3]
 
 
 def test_queries_can_be_listed_and_run(spark, small_dir, capsys):

@@ -37,9 +37,9 @@ def series_of(data_dir):
     for scope, keyword, _, week, score in sql_rows(data_dir, f"SELECT * FROM {DAY_SCORES}"):
         series[scope, keyword][week] = score
     for key, scores in series.items():
-        cutoff = max(scores) - dt.timedelta(14)
-        if sum(week <= cutoff for week in scores) >= 28:
-            yield key, scores, cutoff
+        last = max(scores)
+        if sum((last - week).days >= 14 for week in scores) >= 28:
+            yield key, scores, last - dt.timedelta(14)
 
 
 def test_backtest_covers_the_last_two_weeks_of_long_series(spark, data_dir):

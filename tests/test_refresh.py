@@ -87,6 +87,12 @@ def test_an_empty_fetch_republishes_the_stored_rows(lake, landing, empty_dir):
     assert min(rows_of(layer_counts(lake, reports))) == (1, False, False, 2, 2, 1, 1, 50)
 
 
+def test_the_seed_is_taken_over_even_if_the_first_fetch_is_empty(spark, lake, empty_dir):
+    refresh(lake, empty_dir)
+    unseeded = Lake(spark, lake.root)
+    assert (unseeded.raw_trends().count(), unseeded.raw_related().count()) == (2, 2)
+
+
 def test_a_lake_without_a_seed_starts_empty(spark, landing, tmp_path):
     lake = Lake(spark, str(tmp_path / "unseeded"))
     refresh(lake, landing)

@@ -20,7 +20,7 @@ from searchtide.sources.landed import read_table, table_schema
 from searchtide.sources.tables import AppendTable, MergeTable
 from searchtide.sources.versioned import VersionedFolder
 from tests.awkward import HEADER, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,16 @@ def test_any_text_survives_the_related_csv(spark, tmp_path):
     related = spark.createDataFrame(rows, table_schema("raw_related"))
     assert layers.write_related_csv(related, path) == len(rows)
     leading = ["scope_id bigint", "line_no int"]
-    assert_same_rows(layers.scan_related_csv(spark, path, leading=leading, line_end="\n"), rows)
+    stored = layers.scan_related_csv(spark, path, leading=leading, lines=layers.OWN_LINES)
+    assert_same_rows(stored, rows)
+
+
+def test_one_large_trends_csv_is_shared_between_tasks(spark, tmp_path):
+    (tmp_path / "trends.csv").write_text(HEADER + "\r\n2026-01-01,1,2,3,4,5" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        trends = layers.scan_trends_csv(spark, str(tmp_path)).dropna()
+        per_task = rows_of(trends.groupBy(F.spark_partition_id()).count())
+    assert len(per_task) > 5 and sum(rows for _, rows in per_task) == 5000
 
 
 def test_the_trends_csv_is_headed_by_the_labels(spark, small_dir, tmp_path):
