@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, chunk_rows: int = 1_000_000) -> DataF
     """
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_link_to_least, chunks(batches, chunk_rows))
+        return map(link_to_least, chunks(batches, chunk_rows))
 
     links = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     while True:
@@ -68,7 +68,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return relinked.where(F.col("node") != F.col("root")).distinct()
 
 
-def _link_to_least(links: pa.Table) -> pa.RecordBatch:
+def link_to_least(links: pa.Table) -> pa.RecordBatch:
     """Replace some links by one from each of their nodes to the least node that they join it to."""
     both_ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
     nodes, places = np.unique(both_ends, return_inverse=True)

@@ -8,12 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from searchtide.sources.filesystem import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -37,9 +44,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    with _releasing_shuffle_files(spark):
+        rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
 
 
 def materialize_with(
@@ -49,3 +59,24 @@ def materialize_with(
     seen = Observation()
     observed = rows.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
     return materialize(observed, label), seen.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free scratch tables that are no longer read. Only what ``materialize`` returned is freed."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Location(table.sparkSession, folder).remove_temporary()
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have a write's shuffle files dropped when it ends, as the stored table replaces them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -61,3 +61,8 @@ class Location:
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove_temporary(self) -> None:
+        """Remove this folder early, provided that ``make_temporary`` created it."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
