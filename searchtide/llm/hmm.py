@@ -27,12 +27,12 @@ class Hmm(NamedTuple):
     emissions: np.ndarray
 
     @classmethod
-    def starting_point(cls, symbol_counts: np.ndarray, states: int) -> Hmm:
-        """States that tend to persist, each a seeded random distortion of the symbols' shares."""
-        chance = np.random.default_rng(0)
-        emissions = (symbol_counts + _EMISSION_PRIOR) * chance.lognormal(
-            sigma=0.5, size=(states, len(symbol_counts))
-        )
+    def starting_point(cls, counts: np.ndarray) -> Hmm:
+        """States that tend to persist and emit about as in ``counts``, a row for each state."""
+        states = len(counts)
+        noise = np.random.default_rng(0).lognormal(sigma=0.3, size=counts.shape)
+        background = _normalized(counts.sum(axis=0) + _EMISSION_PRIOR)
+        emissions = (_normalized(counts + background) + 0.01 * background) * noise
         transitions = 0.99 * np.eye(states) + 0.01 / states
         return cls(np.full(states, 1 / states), transitions, _normalized(emissions))
 

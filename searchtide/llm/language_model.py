@@ -22,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import as_lists, cuts, flat_bytes, ranges, text_slices, text_udf
+from searchtide.llm.batches import (
+    as_lists,
+    cuts,
+    flat_bytes,
+    ranges,
+    run_starts,
+    text_slices,
+    text_udf,
+)
 from searchtide.llm.hashing import scramble
 from searchtide.llm.hmm import Hmm
 from searchtide.llm.totals import sum_over_tasks
@@ -79,9 +87,9 @@ def train_language_model(
     docs: DataFrame,
     *,
     states: int = 12,
-    iterations: int = 6,
+    iterations: int = 4,
     common_tokens: int = 14_336,
-    training_span: int = 1024,
+    training_span: int = 512,
 ) -> LanguageModel:
     """Count the tokens of all ``docs``, then run ``iterations`` passes of Baum-Welch over them.
 
@@ -105,9 +113,10 @@ def train_language_model(
     width = _CLASSES + common
     weights = sum_over_tasks(vocabulary, partial(_weigh_symbols, lexicon=lexicon), width)
 
-    hmm = Hmm.starting_point(weights, states)
     encoded = text_udf(lexicon.encode, "array<int>", _SLICE_BYTES)("text")
     sequences = materialize(texts.select(encoded.alias("symbols")), "symbols")
+    grouped = partial(_count_by_commonest, states=states, width=width)
+    hmm = Hmm.starting_point(sum_over_tasks(sequences, grouped, states * width).reshape(states, -1))
     for _ in range(iterations):
         expect = partial(_expected_counts, hmm=hmm, span=training_span)
         hmm = hmm.reestimated(sum_over_tasks(sequences, expect, hmm.size))
@@ -181,6 +190,26 @@ def _weigh_symbols(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> np.nd
     return weights
 
 
+def _count_by_commonest(batches: Iterator[pa.RecordBatch], states: int, width: int) -> np.ndarray:
+    """Symbol counts of the texts, dealt to states by their commonest symbol.
+
+    Texts of one language or kind tend to agree in that, which gives training a head start.
+    """
+    counts = np.zeros(states * width)
+    for batch in batches:
+        lengths = batch["symbols"].value_lengths().to_numpy()
+        for part in cuts(lengths, _TRAINING_TOKENS):
+            sequences = batch["symbols"][part]
+            owner = pc.list_parent_indices(sequences).to_numpy()
+            pairs = np.sort(owner * width + sequences.flatten().to_numpy())
+            heads = np.flatnonzero(run_starts(pairs))
+            (owner, symbol), uses = np.divmod(pairs[heads], width), np.diff(heads, append=len(pairs))
+            commonest = np.zeros(len(sequences), np.int64)
+            np.maximum.at(commonest, owner, uses * width + symbol)
+            counts += np.bincount(commonest[owner] % width % states * width + symbol, uses, counts.size)
+    return counts
+
+
 def _expected_counts(batches: Iterator[pa.RecordBatch], hmm: Hmm, span: int) -> np.ndarray:
     counts = np.zeros(hmm.size)
     for batch in batches:

@@ -28,7 +28,7 @@ from searchtide.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
-_PROBES = 32
+_PROBES = 48
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Given a shard's rows, its vectors and some queries, names each query's nearest nodes.
@@ -93,17 +93,19 @@ def search_index(
 
     Scores are inner products of the original vectors in double precision, and ties go to the
     smaller id. Each task first measures a few of its queries against brute force, and doubles
-    ``beam`` until they reach ``min_recall`` in its shard.
+    ``beam`` until they reach ``min_recall`` in its shard. That is measured on three times as many
+    neighbours as a shard is expected to contribute.
     """
+    depth = 1 + min(k, math.ceil(3 * k / _shard_count(index)))
 
     def walk(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
         neighbours = pc.list_flatten(nodes["neighbours"]).to_numpy()
         graph = Graph.from_flat(vectors, nodes["degree"][0].as_py(), neighbours)
         probes, width = asked[:_PROBES], max(beam, 2 * k)
-        truth = _scan(vectors, probes, k + 1)
+        truth = _scan(vectors, probes, depth)
         least = np.einsum("ij,ij->i", probes, vectors[truth[:, -1]])[:, None]
         while width < len(vectors):
-            found = graph.search(probes, width)[:, : k + 1]
+            found = graph.search(probes, width)[:, :depth]
             scores = np.einsum("ij,ikj->ik", probes, vectors[found])
             if np.mean((found >= 0) & (scores >= least - 1e-9 * abs(least))) >= min_recall:
                 break
@@ -150,7 +152,7 @@ def _search_shards(
 
     asked = materialize(_usable(queries), "queries")
     blocks = max(1, math.ceil(asked.count() / block_rows))
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    shards = _shard_count(index)
 
     def to_cells(rows: DataFrame, first: Column, count: int, step: int) -> DataFrame:
         cells = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
@@ -198,6 +200,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _shard_count(index: DataFrame) -> int:
+    return 1 + (index.agg(F.max("shard")).first()[0] or 0)
+
+
 def _lot(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 

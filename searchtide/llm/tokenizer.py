@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import itertools
 import os
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -21,14 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from searchtide.llm.batches import SLICE_BYTES, as_lists, bounds_of, cuts, flat_bytes, text_udf
+from searchtide.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    bounds_of,
+    cuts,
+    flat_bytes,
+    text_cuts,
+    text_udf,
+)
 from searchtide.llm.viterbi import StreamingViterbi
 from searchtide.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SPACE = "▁"
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 6 << 20
+_SPELL_BYTES = 1 << 17
 
 
 class Tokenizer:
@@ -78,37 +86,49 @@ class Tokenizer:
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.fill_null(texts, "")
-        words, first_words = self._split(texts)
-        words = words.dictionary_encode()
-        ids, sizes = array("i"), []
-        for word in words.dictionary.to_pylist():
-            found = self._viterbi.encode(word)
-            ids.extend(found := found if self._byte_ids else self._merge_unknowns(found))
-            sizes.append(len(found))
-        by_word = as_lists(np.array(ids, np.int32), bounds_of(sizes)).take(words.indices)
-        by_text = as_lists(by_word.values, by_word.offsets.to_numpy()[first_words])
-        same = pc.equal(self._decode(by_text), texts)
-        return pa.StructArray.from_arrays([by_text, same], ["ids", "round_trip"])
+        parts = [texts[rows] for rows in text_cuts(texts)]
+        words, first_words = zip(*map(self._split, parts))
+        sizes, words = [*map(len, words)], pa.concat_arrays(words).dictionary_encode()
+        spellings, encoded = self._spell(words.dictionary), []
+        for part, bounds, start in zip(parts, first_words, bounds_of(sizes)):
+            by_word = spellings.take(words.indices[start : start + bounds[-1]])
+            ids = as_lists(by_word.values, by_word.offsets.to_numpy()[bounds])
+            same = pc.equal(self._decode(ids), part)
+            encoded.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
+        return pa.concat_arrays(encoded)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The normalised texts, cut where no piece can cross, and the bounds of each one's parts."""
-        normalize = self._normalizer.normalize
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        data, bounds = flat_bytes(pa.array(map(normalize, raw), pa.large_binary()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._pieces_stay_in_words:
-            a, b, c = _SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c))
-            is_cut[spaces[np.diff(spaces, prepend=-1 << 8) != 3]] = True
+        """The normalised texts cut into words, which no piece can cross, and each text's bounds."""
+        normalized = map(self._normalizer.normalize, texts.cast(pa.large_binary()).to_pylist())
+        spaced = [text.replace(_SPACE.encode(), b" ") for text in normalized]
+        data, bounds = flat_bytes(pa.array(spaced, pa.binary()))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
-        edges = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(edges), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)
+        edges = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         return words, np.searchsorted(edges, bounds)
 
-    def _merge_unknowns(self, ids: list[int]) -> list[int]:
-        unknown = self._unknown_id
-        return [b for a, b in itertools.pairwise([None, *ids]) if not a == b == unknown]
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        spelled = [pa.array([], pa.list_(pa.int32()))]
+        for rows in text_cuts(words, _SPELL_BYTES):
+            data, bounds = flat_bytes(words[rows])
+            chars = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.int32)
+            char_bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+            # Each id is noted at the first byte of its piece's last character.
+            ids = np.full(len(data), -1, np.int32)
+            for pieces, places in self._viterbi.segment(chars, np.searchsorted(char_bounds, bounds)):
+                ids[char_bounds[places]] = self._prefix_ids[pieces]
+            is_unknown = ids[char_bounds[:-1]] == self._unknown_id
+            unknown = np.flatnonzero(np.repeat(is_unknown, np.diff(char_bounds)))
+            if len(self._byte_ids):
+                ids[unknown] = self._byte_ids[data[unknown]]
+            else:
+                ids[unknown[(np.diff(unknown, prepend=-2) == 1) & ~np.isin(unknown, bounds)]] = -1
+            noted = np.flatnonzero(ids >= 0)
+            spelled.append(as_lists(ids[noted], np.searchsorted(noted, bounds)))
+        return pa.concat_arrays(spelled)
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = pc.fill_null(lists.flatten(), -1).to_numpy()
@@ -121,13 +141,6 @@ class Tokenizer:
         texts = [str(data[a:b], "utf-8", "replace").removeprefix(lead) for a, b in spans]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self._piece_ids:
-            return [self._piece_ids[piece]]
-        if self._byte_ids:
-            return [self._byte_ids[byte] for byte in piece.encode()]
-        return [self._unknown_id]
-
     def _of_kind(self, kind: str) -> dict[str, int]:
         wanted = self._spec.SentencePiece.Type.Value(kind)
         return {p.piece: id_ for id_, p in enumerate(self._spec.pieces) if p.type == wanted}
@@ -142,25 +155,37 @@ class Tokenizer:
 
     @cached_property
     def _piece_ids(self) -> dict[str, int]:
-        return self._of_kind("NORMAL")
+        return {piece.replace(_SPACE, " "): id_ for piece, id_ in self._of_kind("NORMAL").items()}
 
     @cached_property
-    def _byte_ids(self) -> dict[int, int]:
-        return {int(piece[1:-1], 16): id_ for piece, id_ in self._of_kind("BYTE").items()}
+    def _byte_ids(self) -> np.ndarray:
+        return np.array([id_ for _, id_ in sorted(self._of_kind("BYTE").items())], np.int32)
 
     @cached_property
     def _unknown_id(self) -> int:
         return min(self._of_kind("UNKNOWN").values())
 
     @cached_property
-    def _pieces_stay_in_words(self) -> bool:
-        return all(_SPACE not in piece.lstrip(_SPACE) for piece in self._piece_ids)
+    def _separable(self) -> np.ndarray:
+        """For every two bytes, whether a text can be cut between them without changing its ids."""
+        separable = np.ones((256, 256), bool)
+        separable[:, 0x80:0xC0] = False
+        if not len(self._byte_ids):
+            # A run of unknown characters is then one id, so it has to stay in one word.
+            separable[:, np.arange(256) != ord(" ")] = False
+        for pair in {pair for piece in self._piece_ids for pair in itertools.pairwise(piece.encode())}:
+            separable[pair] = False
+        return separable.ravel()
+
+    @cached_property
+    def _prefix_ids(self) -> np.ndarray:
+        return np.array([self._piece_ids.get(p, self._unknown_id) for p in self._viterbi.prefixes])
 
     @cached_property
     def _viterbi(self) -> StreamingViterbi:
         pieces, trainer = self._spec.pieces, self._spec.trainer_spec
         scores = {piece: pieces[id_].score for piece, id_ in self._piece_ids.items()}
-        return StreamingViterbi(scores, self._ids_of, merges=trainer.model_type == trainer.BPE)
+        return StreamingViterbi(scores, merges=trainer.model_type == trainer.BPE)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -168,8 +193,8 @@ class Tokenizer:
         surfaces = [b""] * len(self._spec.pieces)
         surfaces[self._unknown_id] = self._spec.trainer_spec.unk_surface.encode()
         for piece, id_ in self._piece_ids.items():
-            surfaces[id_] = piece.replace(_SPACE, " ").encode()
-        for byte, id_ in self._byte_ids.items():
+            surfaces[id_] = piece.encode()
+        for byte, id_ in enumerate(self._byte_ids):
             surfaces[id_] = bytes([byte])
         return pa.array(surfaces, pa.large_binary())
 

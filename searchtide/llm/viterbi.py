@@ -1,130 +1,171 @@
 """Streaming Viterbi segmentation of text into the pieces of a vocabulary.
 
-The text is read one character at a time. The window holds the best path to each boundary from
-which a piece can still be completed, so it is never wider than the longest piece. Whenever the
-backpointers of all these survivors lead through one boundary, the ids up to it are committed.
+Many texts are read side by side, a character at a time. The window holds the best path to each
+boundary from which a piece can still be completed, so it is never wider than the longest piece.
+Where the backpointers of all these survivors lead through one boundary, the pieces up to it are
+committed and their backpointers dropped.
 
 A unigram model scores a path by its pieces' log probabilities. The scores of a BPE model are merge
 ranks, which do not add up. But its output is the one segmentation in which every two neighbours,
-merged afresh, come out as those two again. Allowing only such steps gives exactly its ids.
+merged afresh, come out as those two again. Allowing only such steps gives exactly its pieces.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
+
 from searchtide.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 150_000
-_REMEMBERED_CHARS = 48
-
+_CHARS_PER_COMMIT = 32
+_MEMO_BITS = 20
+_ROOT, _UNKNOWN = 0, 1
 
-class _Path(NamedTuple):
-    """The best way from the last committed boundary to a later one."""
 
-    score: float = 0.0
-    piece: str = ""
-    back: _Path | None = None
-    first: str = ""
+class _Window(NamedTuple):
+    """The survivors of all texts: the best path to a boundary, and the prefix read since."""
 
-
-# The text since each live boundary with the path up to it, oldest first.
-_Window = Sequence[tuple[str, _Path]]
-_START: _Window = (("", _Path()),)
+    text: np.ndarray
+    score: np.ndarray
+    last: np.ndarray
+    prefix: np.ndarray
 
 
 class StreamingViterbi:
-    """An encoder for one task. ``ids_of`` gives the ids of a piece or of an unknown character."""
-
-    def __init__(
-        self, scores: Mapping[str, float], ids_of: Callable[[str], Sequence[int]], merges: bool
-    ) -> None:
-        self._scores, self._ids_of = scores, ids_of
-        self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        by_merges = lru_cache(_REMEMBERED_STEPS)(self._merge_score)
-        self._step_score = by_merges if merges else self._unigram_score
-        # A window depends only on the uncommitted text, so steps can be looked up by that text.
-        self._steps: dict[str, tuple[Sequence[int], str | None, _Window]] = {}
-        self._windows: dict[str, _Window] = {}
-        self._endings: dict[str | None, Sequence[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        ids, pending, window, steps = [], "", _START, self._steps
-        for char in text:
-            key = None if pending is None else pending + char
-            committed, pending, window = steps.get(key) or self._step(window, char, key)
-            ids += committed
-        if pending is None or pending not in self._endings:
-            self._endings[pending] = self._ids(_pieces(window[-1][1]))
-        ids += self._endings[pending]
-        return ids
-
-    def _step(
-        self, window: _Window, char: str, key: str | None
-    ) -> tuple[Sequence[int], str | None, _Window]:
-        """Read a character: the ids it settles, the text still open if short, and the window."""
-        if len(self._steps) >= _REMEMBERED_STEPS:
-            for memory in (self._steps, self._windows, self._endings):
-                memory.clear()
-        window, pending, settled = self._advance(window, char), key, []
-        while len({path.first for _, path in window}) == 1 and window[0][1].first:
-            settled.append(window[0][1].first)
-            window = [(tail, self._follow(_pieces(path)[1:])) for tail, path in window]
-            pending = "".join(_pieces(window[-1][1]))
-        if pending is None or len(pending) > _REMEMBERED_CHARS:
-            return self._ids(settled), None, window
-        step = self._ids(settled), pending, self._windows.setdefault(pending, window)
-        if key is not None:
-            self._steps[key] = step
-        return step
-
-    def _advance(self, window: _Window, char: str) -> _Window:
-        """Find the best path to the new boundary, and drop boundaries that no piece can leave."""
-        live, best = [], _Path(-math.inf)
-        for tail, path in window:
-            piece = tail + char
-            if piece in self._prefixes:
-                live.append((piece, path))
-            if piece in self._scores or not tail:
-                score = path.score + self._step_score(path.piece, piece)
-                if score > best.score:
-                    best = _Path(score, piece, path, path.first or piece)
-        return [*live, ("", best)]
-
-    def _follow(self, pieces: Sequence[str]) -> _Path:
-        path = _START[0][1]
-        for piece in pieces:
-            path = _Path(path.score + self._step_score(path.piece, piece), piece, path, pieces[0])
-        return path
-
-    def _ids(self, pieces: Sequence[str]) -> tuple[int, ...]:
-        return tuple(id_ for piece in pieces for id_ in self._ids_of(piece))
-
-    def _unigram_score(self, _: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown)
-
-    def _merge_score(self, before: str, piece: str) -> float:
-        """0 if merging the characters of both, best rank and leftmost first, gives both back."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(ranks)) == -math.inf:
-                break
+    """A segmenter for one task. It names a piece by its place in ``prefixes``.
+
+    Any single character may stand as a piece, also one that the vocabulary lacks.
+    """
+
+    def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
+        unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
+        # No text holds a lone surrogate, so one can stand for the characters that no piece has.
+        self.prefixes = ["", "\ud800", *sorted({*scores, *unfinished, *"".join(scores)})]
+        places = {prefix: place for place, prefix in enumerate(self.prefixes)}
+        self._extend = _memoized(lambda at, char: places.get(self.prefixes[at] + chr(char), _ROOT))
+        self._sizes = np.array([len(prefix) for prefix in self.prefixes])
+        self._can_grow = np.array([prefix in unfinished for prefix in self.prefixes])
+        self._can_end = np.array([prefix in scores for prefix in self.prefixes]) | (self._sizes == 1)
+        if merges:
+            follows = _merge_rule(scores)
+            allowed = _memoized(lambda a, b: follows(self.prefixes[a], self.prefixes[b]))
+            self._step_score = lambda last, piece: np.where(allowed(last, piece), 0, -np.inf)
+        else:
+            unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+            gains = np.array([scores.get(prefix, unknown) for prefix in self.prefixes])
+            self._step_score = lambda last, piece: gains[piece]
+
+    def segment(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For texts that lie end to end, yield committed pieces and their last characters' places."""
+        order = np.argsort(-np.diff(bounds), kind="stable")
+        starts, lengths = bounds[order], np.diff(bounds)[order]
+        alive = np.append(len(lengths) - np.cumsum(np.bincount(lengths)), 0)
+        score, last = np.zeros(alive[0]), np.full(alive[0], _ROOT)
+        window = _Window(last[:0], score[:0], last[:0], last[:0])
+        # Row r of the trail holds the last pieces of the best paths to boundary base + r + 1.
+        trail, base, committed = np.empty((0, alive[0]), np.int32), 0, np.zeros(alive[0], int)
+        while count := alive[begin := base + len(trail)]:
+            end = min(begin + max(_CHARS_PER_COMMIT, len(trail)), lengths[0])
+            trail = np.vstack([trail[:, :count], np.empty((end - begin, count), np.int32)])
+            for at in range(begin, end):
+                read = chars[starts[: alive[at]] + at]
+                window, score, last = self._advance(window, score, last, read, alive[at + 1])
+                trail[at - base, : len(last)] = last
+            meeting = self._convergence(window, np.minimum(lengths[:count], end), trail, base)
+            texts, boundary = np.arange(count), meeting
+            while (is_open := boundary > committed[texts]).any():
+                texts, boundary = texts[is_open], boundary[is_open]
+                pieces = trail[boundary - base - 1, texts]
+                yield pieces, starts[texts] + boundary - 1
+                boundary = boundary - self._sizes[pieces]
+            committed, keep = meeting, meeting[: alive[end]].min(initial=end)
+            trail, base = trail[keep - base :], keep
+
+    def _advance(
+        self, window: _Window, score: np.ndarray, last: np.ndarray, read: np.ndarray, going_on: int
+    ) -> tuple[_Window, np.ndarray, np.ndarray]:
+        """Read a character of each text: the new window, and the best paths to the new boundary."""
+        count = len(read)
+        fresh = np.arange(count), score[:count], last[:count], np.full(count, _ROOT)
+        text, score, last, prefix = map(np.concatenate, zip(fresh, window))
+        prefix = self._extend(prefix, read[text])
+        np.maximum(prefix[:count], _UNKNOWN, out=prefix[:count])
+        ending = np.flatnonzero(self._can_end[prefix])
+        texts, totals = text[ending], score[ending] + self._step_score(last[ending], prefix[ending])
+        best, winner = np.full(count, -np.inf), np.zeros(count, int)
+        np.maximum.at(best, texts, totals)
+        # Older survivors come later, so a tie goes to the longest last piece.
+        np.maximum.at(winner, texts, ending * (totals == best[texts]))
+        live = np.flatnonzero(self._can_grow[prefix] & (text < going_on))
+        return _Window(text[live], score[live], last[live], prefix[live]), best, prefix[winner]
+
+    def _convergence(
+        self, window: _Window, ends: np.ndarray, trail: np.ndarray, base: int
+    ) -> np.ndarray:
+        """Per text, the latest boundary that the paths of all its survivors lead through."""
+        texts = np.concatenate([window.text, window.text])
+        boundary = ends[texts] - np.pad(self._sizes[window.prefix], (0, len(window.text)))
+        meeting = ends.copy()
+        while True:
+            np.minimum.at(meeting, texts, boundary)
+            ahead = np.flatnonzero(boundary > meeting[texts])
+            if not len(ahead):
+                return meeting
+            boundary[ahead] -= self._sizes[trail[boundary[ahead] - base - 1, texts[ahead]]]
+
+
+def _merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
+    """Whether merging two pieces' characters, best rank and leftmost first, gives both back."""
+    never = -math.inf
+
+    @cache
+    def history(piece: str) -> list[tuple[str, str, float]]:
+        """Before each merge of a piece on its own: its first part, its last, and that merge's rank."""
+        parts, steps = list(piece), []
+        while True:
+            ranks = [scores.get(a + b, never) for a, b in zip(parts, parts[1:])]
+            steps.append((parts[0], parts[-1], best := max(ranks, default=never)))
+            if best == never:
+                return steps
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf
-
 
-def _pieces(path: _Path) -> list[str]:
-    pieces = []
-    while path.back is not None:
-        pieces.append(path.piece)
-        path = path.back
-    return pieces[::-1]
+    def follows(before: str, piece: str) -> bool:
+        right, i, j = history(piece), 0, 0
+        if not before or right[-1][0] != piece:
+            return right[-1][0] == piece
+        left = history(before)
+        while True:
+            (_, end, left_rank), (start, _, right_rank) = left[i], right[j]
+            across = scores.get(end + start, never)
+            if left_rank < across >= right_rank:
+                return False
+            if left_rank == right_rank == never:
+                return True
+            i, j = (i + 1, j) if left_rank >= right_rank else (i, j + 1)
+
+    return follows
+
+
+def _memoized(function: Callable[[int, int], int]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Apply a function of two small numbers to arrays, through a cache of fixed size."""
+    keys, values = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int64)
+
+    def look_up(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        asked = first << 32 | second
+        slots = asked * 0x1E3779B97F4A7C15 >> 64 - _MEMO_BITS
+        found, missed = values[slots], np.flatnonzero(keys[slots] != asked)
+        if len(missed):
+            new, which = np.unique(asked[missed], return_inverse=True)
+            found[missed] = np.array([function(*divmod(key, 1 << 32)) for key in new.tolist()])[which]
+            keys[slots[missed]], values[slots[missed]] = asked[missed], found[missed]
+        return found
+
+    return look_up
