@@ -84,7 +84,8 @@ class Hmm(NamedTuple):
             emitted[:, going_on] *= beta
             occupancy[:, start:end], ahead = alpha, emitted
         uses = [np.bincount(symbols, state, emissions.shape[1]) for state in occupancy]
-        return np.concatenate([occupancy[:, : len(lengths)].sum(axis=1), moves.ravel(), *uses])
+        starts = occupancy[:, : len(lengths)].sum(axis=1)
+        return np.concatenate([starts, (moves * transitions).ravel(), *uses])
 
     def reestimated(self, counts: np.ndarray) -> Hmm:
         """The maximisation step, from summed ``expected_counts`` and small priors."""
