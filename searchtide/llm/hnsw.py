@@ -116,7 +116,7 @@ class Graph:
 
         A candidate is passed over at first if it is nearer to one already chosen than to the node.
         """
-        offered = np.where(offered == nodes[:, None], -1, offered)
+        offered = _distinct(np.where(offered == nodes[:, None], -1, offered))
         nearness = np.where(offered < 0, -np.inf, self._nearness(self.vectors[nodes], offered))
         order = np.argsort(-nearness, axis=1)[:, :beam]
         offered, nearness = (np.take_along_axis(a, order, 1) for a in (offered, nearness))
@@ -140,7 +140,7 @@ class Graph:
             takers, rows = np.unique(targets[now], return_inverse=True)
             lists = np.hstack([links[takers], np.full((len(takers), at_once), -1, np.int32)])
             lists[rows, width + columns[now]] = sources[now]
-            lists = np.sort(lists, axis=1)[:, ::-1]
+            lists = _distinct(lists)
             full = np.flatnonzero(lists[:, width] >= 0)
             for start in range(0, len(full), WALKERS):
                 part = full[start : start + WALKERS]
@@ -148,6 +148,13 @@ class Graph:
             links[takers] = lists[:, :width]
 
 
+def _distinct(lists: np.ndarray) -> np.ndarray:
+    """Each row's different nodes, followed by its padding."""
+    lists = np.sort(lists, axis=1)
+    lists[:, 1:][lists[:, 1:] == lists[:, :-1]] = -1
+    return np.sort(lists, axis=1)[:, ::-1]
+
+
 def _pack(nearness: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     bits = (-nearness).view(np.int32)
     in_order = bits ^ (bits >> 31 & 0x7FFFFFFF)
