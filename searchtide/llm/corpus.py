@@ -6,7 +6,7 @@ be used twice, and rows that agree in both are the same document and share one r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,19 +62,19 @@ def first_rows(rows: DataFrame, key: str, order: Column | None = None) -> DataFr
     return top_per_group(rows, [key], [F.col(key) if order is None else order], 1, place).drop(place)
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
+def merge_spans(spans: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per document, the rising ``starts`` and ``ends`` of the maximal runs that its spans cover.
 
-    ``spans`` has the key, ``start`` and an exclusive ``end``. Spans that touch are joined.
+    ``spans`` has the ``key``, ``start`` and an exclusive ``end``. Spans that touch are joined.
     """
-    earlier = Window.partitionBy(*KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     reached = spans.withColumn("reached", F.max("end").over(earlier))
     opens = F.col("reached").isNull() | (F.col("start") > F.col("reached"))
 
     def at_openings(name: str) -> Column:
         return F.sort_array(F.collect_list(F.when(opens, F.col(name))))
 
-    return reached.groupBy(*KEY).agg(
+    return reached.groupBy(*key).agg(
         at_openings("start").alias("starts"),
         F.array_append(at_openings("reached"), F.max("end")).alias("ends"),
     )

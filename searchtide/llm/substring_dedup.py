@@ -103,7 +103,8 @@ def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) ->
     found = anchors.mapInArrow(search, "digest binary, start int, end int")
     if choices > 1 and (seen["most"] or 0) > anchor_bytes:
         crowd = fragments.where(is_crowded).select(F.col("digest").alias("source"), "text", "copies")
-        found = found.union(_repeats(crowd, length, max(choices // 8, 1), anchor_bytes))
+        finer = merge_spans(_repeats(crowd, length, max(choices // 8, 1), anchor_bytes), ["source"])
+        found = found.union(finer.select("source", F.inline(F.arrays_zip("starts", "ends"))))
 
     shifted = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
     return skew_join(places, found, "digest").select("source", *shifted)
