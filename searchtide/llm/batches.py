@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.operators.tasks import ship_with_tasks
@@ -16,6 +16,9 @@ from searchtide.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -97,4 +100,19 @@ def text_udf(
             for rows in text_cuts(texts, budget):
                 yield function(texts[rows])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep batches small: both sides hold copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import as_lists, bounds_of, flat_bytes, run_starts, text_slices
+from searchtide.llm.batches import (
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    map_texts,
+    run_starts,
+    text_slices,
+)
 from searchtide.llm.corpus import KEY, keyed_texts, without_documents
 from searchtide.llm.hashing import karp_rabin, xxh64
 from searchtide.llm.tiling import greedy_tiles
@@ -62,7 +69,7 @@ def find_leaks(
     seeds = items.select("item", F.posexplode("seeds").alias("at", "seed"))
     scan = partial(_shared_seeds, width=min_match, bits=_bit_filter(seeds))
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    hits = texts.mapInArrow(scan, "doc_id bigint, text_key bigint, seed bigint, starts array<int>")
+    hits = map_texts(texts, scan, "doc_id bigint, text_key bigint, seed bigint, starts array<int>")
     hits = materialize(hits, "seeds")
 
     telling = _telling_seeds(seeds, hits, min_match, min_coverage)

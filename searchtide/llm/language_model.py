@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import (
+    BATCH_BYTES,
     as_lists,
     cuts,
     flat_bytes,
+    map_texts,
     ranges,
     run_starts,
     text_slices,
@@ -44,7 +46,7 @@ SMOOTHING = 0.1
 _CLASSES = 2048
 _LEAST_COMMON_COUNT = 5
 _MOST_FREQUENT_TOKENS = 1 << 21
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 7 << 19
 _TRAINING_TOKENS = 1 << 18
 
 
@@ -100,7 +102,7 @@ def train_language_model(
     if min(states, training_span) < 1:
         raise ValueError("states and training_span must be at least 1")
     texts = docs.select("text")
-    counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
+    counted = map_texts(texts, _count_tokens, "token string, count bigint")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -132,8 +134,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pass through even if null or repeated, other columns are ignored, and no rows give no rows.
     """
     forward = partial(_forward, lexicon=model.lexicon, totals=model.class_totals, hmm=model.hmm)
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        forward, "doc_id bigint, n_tokens bigint, base double, score double, rare array<string>"
+    scored = map_texts(
+        docs.select(F.col("doc_id").cast("bigint"), "text"),
+        forward,
+        "doc_id bigint, n_tokens bigint, base double, score double, rare array<string>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
@@ -175,7 +179,7 @@ def _classes(tokens: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 4 * _SLICE_BYTES):
+    for batch in text_slices(batches, 2 * BATCH_BYTES):
         parts = [_tokenize(part["text"]).values for part in text_slices([batch])]
         counted = pc.value_counts(pa.chunked_array(parts))
         yield pa.record_batch(counted.flatten(), names=["token", "count"])

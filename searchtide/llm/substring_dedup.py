@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import cuts, flat_bytes, ranges, run_starts, text_slices
+from searchtide.llm.batches import cuts, flat_bytes, map_texts, ranges, run_starts, text_slices
 from searchtide.llm.bwt import window_counts
 from searchtide.llm.corpus import first_rows, key_columns, merge_spans, span_list, with_facts
 from searchtide.llm.hashing import karp_rabin
@@ -100,7 +100,7 @@ def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) ->
     listed = F.collect_list(F.struct("digest", "copies", "text")).alias("fragments")
     anchors = fragments.where(~is_crowded).groupBy("anchor", "anchor_bytes").agg(listed)
     search = partial(_search_blocks, length=length)
-    found = anchors.mapInArrow(search, "digest binary, start int, end int")
+    found = map_texts(anchors, search, "digest binary, start int, end int")
     if choices > 1 and (seen["most"] or 0) > anchor_bytes:
         crowd = fragments.where(is_crowded).select(F.col("digest").alias("source"), "text", "copies")
         finer = merge_spans(_repeats(crowd, length, max(choices // 8, 1), anchor_bytes), ["source"])
@@ -113,7 +113,8 @@ def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) ->
 def _shared_places(texts: DataFrame, length: int, choices: int) -> DataFrame:
     """Where the fragments lie whose anchor occurs more than once, without their bytes."""
     source = texts.schema["source"].dataType.simpleString()
-    places = texts.mapInArrow(
+    places = map_texts(
+        texts,
         partial(_locate_fragments, length=length, choices=choices),
         f"source {source}, copies bigint, offset int, size int, anchor bigint, recurs boolean, "
         "digest binary",
@@ -137,7 +138,8 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
     wishes = skew_join(distinct, sizes, "anchor").groupBy("first.source")
     wishes = wishes.agg(F.collect_list(wish).alias("wishes"))
     sources = first_rows(texts.select("source", "text"), "source")
-    return sources.join(wishes, "source").mapInArrow(
+    return map_texts(
+        sources.join(wishes, "source"),
         _read_fragments,
         "anchor bigint, anchor_bytes bigint, digest binary, copies bigint, text binary",
     )

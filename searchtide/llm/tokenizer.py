@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from searchtide.llm.batches import (
+    BATCH_BYTES,
     SLICE_BYTES,
     as_lists,
     bounds_of,
@@ -35,7 +36,6 @@ from searchtide.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SPACE = "▁"
-_ENCODE_BYTES = 6 << 20
 _SPELL_BYTES = 1 << 17
 
 
@@ -68,7 +68,7 @@ class Tokenizer:
         pieces, and for U+2581, its own sign for a space.
         """
         returns = "struct<ids: array<int>, round_trip: boolean>"
-        return text_udf(self._encode, returns, _ENCODE_BYTES)(text)
+        return text_udf(self._encode, returns, BATCH_BYTES + SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for a null array.
