@@ -116,7 +116,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int =
         links.append(cells.mapInArrow(partial(_link_cells, reach=max_distance), "a long, b long"))
         discard(members)
         if (seen["largest"] or 0) <= cell_rows:
-            return reduce(DataFrame.union, links)
+            return materialize(reduce(DataFrame.union, links), "links")
         crowded = shared.where(F.col("rows") > cell_rows)
 
 
