@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from searchtide.session import switched_on
 from searchtide.sources.filesystem import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,7 +46,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with _releasing_shuffle_files(spark):
+    # The table replaces the shuffle files that went into it.
+    with switched_on(spark, _SHUFFLE_CLEANUP):
         rows.write.parquet(f"{folder}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders[table] = folder
@@ -69,14 +71,10 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have a write's shuffle files dropped when it ends, as the stored table replaces them."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    if before == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A scratch table that is freed at the end of the block."""
+    table = materialize(rows, label)
     try:
-        yield
+        yield table
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        discard(table)

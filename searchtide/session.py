@@ -1,8 +1,10 @@
-"""A session for the command line. Library functions use whatever session they are given."""
+"""Session settings. Library functions use whatever session they are given."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +18,32 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+# Per session and setting: how many blocks hold it, and the value from before the first.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("searchtide")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for the actions in a block, which several threads may be in at once."""
+    with _lock:
+        holders, before = _held.get((spark, setting)) or (0, spark.conf.get(setting, None))
+        _held[spark, setting] = holders + 1, before
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            holders, _ = _held.pop((spark, setting))
+            if holders > 1:
+                _held[spark, setting] = holders - 1, before
+            elif before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)

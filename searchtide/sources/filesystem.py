@@ -35,7 +35,11 @@ class Location:
         """The entries of a folder in order of name; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Joined inside the JVM, so that a long listing takes no more calls than a short one.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """Bytes in all files at or under this location."""
@@ -65,4 +69,8 @@ class Location:
     def remove_temporary(self) -> None:
         """Remove this folder early, provided that ``make_temporary`` created it."""
         if self._system.cancelDeleteOnExit(self._path):
-            self._system.delete(self._path, True)
+            self.remove()
+
+    def remove(self) -> None:
+        """Remove a file or folder. Only for what the caller has itself made in this run."""
+        self._system.delete(self._path, True)
