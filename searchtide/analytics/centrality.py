@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.joins import skew_join
-from searchtide.scratch import materialize, materialize_with
+from searchtide.scratch import discard, materialize, materialize_with
 
 # The share of a rank below which floating-point sums cannot be trusted.
 _ROUNDING = 1e-11
+# A node with more edges than this has them spread over several partitions.
+_EDGES_PER_PART = 50_000
 
 
 def related_query_centrality(
@@ -33,16 +35,25 @@ def related_query_centrality(
         .agg(F.max("value").alias("weight"))
     )
     walk = _Walk(materialize(edges, "edges"), damping)
-    ranks = walk.to_queries(_scope_ranks(walk, tolerance)).join(queries, "query_id")
+    try:
+        ranks = materialize(walk.to_queries(_scope_ranks(walk, tolerance)), "ranks")
+    finally:
+        walk.release()
+    ranks = ranks.join(queries, "query_id")
     return ranks.select("query", F.col("edges").alias("scopes"), F.col("rank").alias("centrality"))
 
 
 class _Walk:
-    """Gives the ranks of one side from the other side's ``rank`` and total edge ``strength``."""
+    """Gives the ranks of one side from the other side's ``rank``, ``edges`` and their ``strength``.
+
+    The edges are partitioned and cached once for each direction, so a hop shuffles only ranks. A
+    lost part of the cache is read again from the stored edges.
+    """
 
     def __init__(self, edges: DataFrame, damping: float) -> None:
         self.edges = edges
         self.damping = damping
+        self._layouts = {"scope_id": self._lay_out("scope_id"), "query_id": self._lay_out("query_id")}
         self._flow = (F.col("rank") / F.col("strength")).alias("flow")
         self._gathered = [
             (1 - damping + damping * F.sum(F.col("weight") * F.col("flow"))).alias("rank"),
@@ -56,11 +67,29 @@ class _Walk:
     def to_scopes(self, queries: DataFrame) -> DataFrame:
         return self._hop(queries, "query_id", "scope_id")
 
+    def release(self) -> None:
+        for layout in self._layouts.values():
+            layout.unpersist()
+
+    def _lay_out(self, source: str) -> DataFrame:
+        degrees = self.edges.groupBy(source).agg(F.count("*").alias("edges"))
+        part = F.pmod(F.xxhash64("scope_id", "query_id"), _parts())
+        parted = skew_join(self.edges, degrees, source).withColumn("part", part).drop("edges")
+        partitions = self.edges.rdd.getNumPartitions() or 1
+        parted = parted.repartition(partitions, source, "part")
+        return parted.sortWithinPartitions(source, "part").persist()
+
     def _hop(self, ranks: DataFrame, source: str, target: str) -> DataFrame:
-        flowing = skew_join(self.edges, ranks.select(source, self._flow), source)
+        parts = F.explode(F.sequence(F.lit(0), _parts() - 1)).alias("part")
+        flows = ranks.select(source, self._flow, parts)
+        flowing = self._layouts[source].join(flows, [source, "part"])
         return flowing.groupBy(target).agg(*self._gathered)
 
 
+def _parts() -> Column:
+    return F.ceil(F.col("edges") / _EDGES_PER_PART)
+
+
 def _scope_ranks(walk: _Walk, tolerance: float) -> DataFrame:
     """Iterate the scopes' ranks, two hops a pass, until they are provably within ``tolerance``.
 
@@ -70,7 +99,9 @@ def _scope_ranks(walk: _Walk, tolerance: float) -> DataFrame:
     quarter of the passes that plain iteration would.
     """
     decay = walk.damping**2
-    unreached = walk.edges.groupBy("query_id").agg(F.sum("weight").alias("strength"))
+    unreached = walk.edges.groupBy("query_id").agg(
+        F.sum("weight").alias("strength"), F.count("*").alias("edges")
+    )
     floors = walk.to_scopes(unreached.withColumn("rank", F.lit(1 - walk.damping)))
     guess = F.col("floor") / (1 - decay)
     state = floors.withColumnRenamed("rank", "floor").withColumns({"rank": guess, "before": guess})
@@ -81,9 +112,10 @@ def _scope_ranks(walk: _Walk, tolerance: float) -> DataFrame:
     unsettled = F.count_if(F.abs(passed - before) > tolerance * F.col("floor") + _ROUNDING * before)
     for momentum in _chebyshev_weights(decay):
         walked = walk.to_scopes(walk.to_queries(state)).select("scope_id", rank.alias("passed"))
-        state = state.drop("passed").join(walked, "scope_id")
-        state = state.withColumns({"rank": before + momentum * stride, "before": rank})
-        state, seen = materialize_with(state, "ranks", unsettled=unsettled)
+        moved = state.drop("passed").join(walked, "scope_id")
+        moved = moved.withColumns({"rank": before + momentum * stride, "before": rank})
+        earlier, (state, seen) = state, materialize_with(moved, "ranks", unsettled=unsettled)
+        discard(earlier)
         if not seen["unsettled"]:
             break
     return state.withColumn("rank", passed)

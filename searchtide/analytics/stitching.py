@@ -16,40 +16,25 @@ from pyspark.sql import functions as F
 
 from searchtide.analytics.fetches import finished_days
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import hot_keys, skew_join
+from searchtide.operators.joins import skew_join
 from searchtide.operators.tasks import ship_with_tasks
-from searchtide.scratch import materialize, materialize_with
+from searchtide.scratch import discard, materialize, materialize_with
 
 ship_with_tasks(__name__)
 
-# Scopes with more response rows than this are never gathered in one task.
-POOL_ABOVE_ROWS = 200_000
-
 _LEVELS = "scope_id bigint, day int, level double, fetches bigint"
 _SETTLED = 1e-7
 _MAX_STEPS = 1000
 
 
-def stitch_long_history(
-    responses: DataFrame, keywords: Keywords = MARKETING, pool_above: int = POOL_ABOVE_ROWS
-) -> DataFrame:
+def stitch_long_history(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
     """One long series of total interest per scope, scaled so that its highest day is 100.
 
     It covers the requests that shared dates link to the scope's latest date. Others have no known
     scale relative to those and are left out.
     """
     days = finished_days(responses, keywords).where(F.col("total") > 0)
-    sizes = days.groupBy("scope_id").agg(F.count("*").alias("rows"))
-    oversized = sizes.where(F.col("rows") > pool_above)
-    oversized, seen = materialize_with(oversized, "oversized", scopes=F.count("*"))
-    if seen["scopes"]:
-        hot = hot_keys(oversized, "scope_id")
-        small = skew_join(days, oversized, "scope_id", "left_anti", hot)
-        large = skew_join(days, oversized, "scope_id", "left_semi", hot)
-        levels = _fit_directly(small).unionByName(_fit_pooled(large))
-    else:
-        levels = _fit_directly(days)
-    return levels.select(
+    return _fit_levels(days).select(
         "scope_id",
         F.date_from_unix_date("day").alias("week"),
         F.col("level").alias("interest_level"),
@@ -63,22 +48,13 @@ def _cells(days: DataFrame) -> DataFrame:
     return days.groupBy(cell).agg(F.max("total").alias("value"))
 
 
-def _fit_directly(days: DataFrame) -> DataFrame:
-    """Fit each scope in one step, every request being a pool of its own."""
-    cells = _cells(days.repartition("scope_id"))
-    pools = cells.withColumnRenamed("request_id", "pool").withColumns(
-        {"exposure": F.lit(1.0), "fetches": F.lit(1)}
-    )
-    return pools.groupBy("scope_id").applyInArrow(_fit_scope, _LEVELS)
-
-
-def _fit_pooled(days: DataFrame) -> DataFrame:
+def _fit_levels(days: DataFrame) -> DataFrame:
     """Fit scopes of any size by taking turns between the factors and the levels.
 
     Spark computes every request's factor from the current levels and adds up the requests that
     span the same dates. The size of those pools is set by the calendar, not by the number of
     requests, so a task can fit new levels to them. Both steps raise the same likelihood, and
-    pooling joins only requests that share a date, so this ends at the levels of a direct fit.
+    pooling joins only requests that share a date, so this ends at the best fit to the cells.
     """
     cells = materialize(_cells(days), "cells")
     request = Window.partitionBy("scope_id", "request_id")
@@ -108,6 +84,7 @@ def _fit_pooled(days: DataFrame) -> DataFrame:
         fitted, seen = materialize_with(fitted, "levels", moving=F.count_if("moving"))
         done.append(fitted.where(~F.col("moving")).drop("before", "moving"))
         if not seen["moving"]:
+            discard(cells)
             return reduce(DataFrame.unionByName, done)
         levels = fitted.where("moving").select("scope_id", "day", "level")
     raise ArithmeticError("the stitched levels did not settle")

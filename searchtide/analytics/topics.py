@@ -8,10 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.components import connected_components
 from searchtide.operators.joins import skew_join
 from searchtide.operators.related import LIST, list_members
-from searchtide.operators.similar_sets import CROWD_LIMIT, Similarity, similarity_links
+from searchtide.operators.similar_sets import Similarity, similar_groups
 from searchtide.scratch import materialize
 
 # Two queries are linked if two lists or more hold both, being a quarter of those holding either.
@@ -19,10 +18,7 @@ TOPIC_LINK = Similarity(Fraction(1, 4), min_shared=2)
 
 
 def related_topic_groups(
-    related: DataFrame,
-    tracked: Sequence[str],
-    link: Similarity = TOPIC_LINK,
-    crowd_limit: int = CROWD_LIMIT,
+    related: DataFrame, tracked: Sequence[str], link: Similarity = TOPIC_LINK
 ) -> DataFrame:
     """Every query with its group of linked queries, named after the group's most listed one."""
     members = list_members(related, tracked)
@@ -36,7 +32,7 @@ def related_topic_groups(
         F.col("list_count").alias("size"),
         F.concat_ws("/", *LIST).alias("token"),
     )
-    roots = connected_components(similarity_links(sets, link, crowd_limit))
+    roots = similar_groups(sets, link)
 
     grouped = queries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(

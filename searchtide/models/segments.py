@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.scratch import materialize
 
-_MAX_PASSES = 300
-
 
 class Segmentation(NamedTuple):
     """Each scope with its segment, and each segment with its size and mean shares."""
@@ -40,7 +38,7 @@ def scope_segments(
 ) -> Segmentation:
     """Cluster ``scope_shares`` into ``count`` segments, or one per different point if fewer.
 
-    It stops once at most the ``unsettled`` share of scopes lies nearer to another segment's mean.
+    It goes on until at most the ``unsettled`` share of scopes is nearer to another segment's mean.
     """
     columns = keywords.columns
     points = materialize(shares, "shares")
@@ -48,10 +46,12 @@ def scope_segments(
     assignment = F.array_position(leading, F.array_max(leading))
     segments = _describe(points, columns, assignment, assignment)
 
-    for _ in range(_MAX_PASSES):
-        centres = _centres(segments, count)
-        if len(centres) <= 1:
-            break
+    tried = []
+    while len(centres := _centres(segments, count)) > 1:
+        # Every pass lowers the scatter, so only rounding could lead back to earlier centres.
+        if centres in tried[:-1]:
+            raise ArithmeticError("the segments do not settle")
+        tried.append(centres)
         nearest = _nearest(columns, centres)
         regrouped = _describe(points, columns, nearest, _renumbered(assignment, segments))
         moved, scopes = sum(s.arrivals for s in regrouped), sum(s.size for s in regrouped)

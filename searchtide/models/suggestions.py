@@ -1,9 +1,10 @@
 """Suggesting related queries that a list does not hold yet.
 
 A candidate's score is the share of the keyword's lists that hold it, plus how much more often
-similar lists do. A list is characterized by its few rarest shared queries, its cues, and the lists
-with a cue in common form a cohort. Counting within cohorts takes a fixed multiple of the input,
-where comparing list with list or query with query would take its square.
+similar scopes list it. Every query starts with a random vector. These are summed into scopes, back
+into queries and into scopes again, so that scopes which share queries come to point the same way,
+and those that point along the same axis form a cohort. Every membership counts, at a cost that is
+a fixed multiple of the input, where comparing list with list would take its square.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from searchtide.operators.ordered import top_per_group
 from searchtide.operators.related import LIST, list_members, listed_queries
 from searchtide.scratch import materialize
 
-CUES_PER_LIST = 5
-
-# A query in fewer lists than this gives a cohort too small to learn from.
-_MIN_CUE_LISTS = 3
+# A scope has one cohort in each view, which is a block of so many axes.
+_VIEWS = 2
+_AXES = 32
+_ROUND_TRIPS = 2
 # Lists added to every cohort's size, so that small cohorts claim less.
 _CAUTION = 2
 _MIN_BOOST = 0.02
 
 _CANDIDATE = ("source_keyword", "query")
-_COHORT = ("source_keyword", "cue")
+_COHORT = ("source_keyword", "axis")
 
 
 def suggest_queries(related: DataFrame, tracked: Sequence[str], n: int = 5) -> DataFrame:
@@ -59,7 +60,7 @@ def suggest_queries(related: DataFrame, tracked: Sequence[str], n: int = 5) -> D
     # A list's own queries come along without a score, which marks them to be left out.
     scored = (
         popular.select(*LIST, "query", F.col("base_rate").alias("score"))
-        .unionByName(_favoured_by_cohorts(shared))
+        .unionByName(_favoured_by_cohorts(shared, sizes.join(_cohorts(members), "scope_id")))
         .unionByName(members, allowMissingColumns=True)
         .groupBy(*LIST, "query")
         .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("own"))
@@ -83,22 +84,43 @@ def with_seen_later(
     return joined.select(*suggestions.columns, "seen_later").fillna({"seen_later": False})
 
 
-def _favoured_by_cohorts(shared: DataFrame) -> DataFrame:
+def _cohorts(members: DataFrame) -> DataFrame:
+    """Each scope with the ``axis`` that its vector leans to most, once for each view."""
+    pairs = members.select("scope_id", F.xxhash64("query").alias("query")).distinct()
+    spread = pairs.groupBy("query").count().where(F.col("count") > 1)
+    pairs = skew_join(pairs, spread, "query").withColumn("weight", 1 / F.sqrt("count"))
+    pairs = materialize(pairs, "pairs")
+    width = _VIEWS * _AXES
+
+    def directions(rows: DataFrame, key: str, term: str) -> DataFrame:
+        """Unit vectors of sums, which are of whole numbers so that row order cannot change them."""
+        sums = ", ".join(f"sum(bigint(1e6 * {term.format(axis=axis)}))" for axis in range(width))
+        length = F.expr("sqrt(aggregate(vector, 1D, (total, x) -> total + double(x) * x))")
+        summed = rows.groupBy(key).agg(F.expr(f"array({sums})").alias("vector"))
+        return summed.withColumn("length", length)
+
+    scopes = directions(pairs, "scope_id", "weight * hash(query, {axis}) / 2e9")
+    for _ in range(_ROUND_TRIPS):
+        along = "vector[{axis}] / length"
+        queries = directions(skew_join(pairs, scopes, "scope_id"), "query", along)
+        scopes = directions(skew_join(pairs, queries, "query"), "scope_id", f"weight * {along}")
+
+    def leading_axis(first: int) -> Column:
+        view = F.slice("vector", first + 1, _AXES)
+        return first + F.array_position(view, F.array_max(view))
+
+    axes = F.explode(F.array(*map(leading_axis, range(0, width, _AXES))))
+    return materialize(scopes.select("scope_id", axes.alias("axis")), "cohorts")
+
+
+def _favoured_by_cohorts(shared: DataFrame, lists: DataFrame) -> DataFrame:
     """For each list, the queries that its cohorts hold clearly more often than chance would."""
-    eligible = shared.where(F.col("lists") >= _MIN_CUE_LISTS)
-    cues = top_per_group(eligible, LIST, ["lists", "query"], CUES_PER_LIST, "place")
-    cues = materialize(cues.select(*LIST, F.col("query").alias("cue")), "cues")
-    cohorts = cues.groupBy(*_COHORT).agg(F.count("*").alias("cohort"))
-    tallies = (
-        skew_join(shared, cues, LIST)
-        .groupBy(*_COHORT, "query", "base_rate")
-        .count()
-        .where((F.col("count") > 1) & (F.col("query") != F.col("cue")))
-    )
+    cohorts = lists.groupBy(*_COHORT).agg(F.count("*").alias("cohort"))
+    tallies = skew_join(shared, lists, LIST).groupBy(*_COHORT, "query", "base_rate").count()
     by_chance = F.col("cohort") * F.col("base_rate")
-    boost = (F.col("count") - by_chance - 2 * F.sqrt(by_chance)) / (F.col("cohort") + _CAUTION)
+    boost = (F.col("count") - 1 - by_chance - 2 * F.sqrt(by_chance)) / (F.col("cohort") + _CAUTION)
     favoured = skew_join(tallies, cohorts, _COHORT).where(boost > _MIN_BOOST)
-    return skew_join(cues, favoured, _COHORT).select(
+    return skew_join(lists, favoured, _COHORT).select(
         *LIST, "query", (F.col("base_rate") + boost).alias("score")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from searchtide.operators.joins import skew_join
 from searchtide.operators.reshape import fan_out
 from searchtide.operators.tasks import chunks, ship_with_tasks
-from searchtide.scratch import materialize
+from searchtide.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
@@ -33,11 +33,13 @@ def connected_components(links: DataFrame, chunk_rows: int = 1_000_000) -> DataF
         return map(link_to_least, chunks(batches, chunk_rows))
 
     links = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    earlier = links
     while True:
-        links = materialize(links.mapInArrow(shortcut, "node bigint, root bigint"), "components")
-        if _are_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+        stored = materialize(links.mapInArrow(shortcut, "node bigint, root bigint"), "components")
+        discard(earlier)
+        if _are_stars(stored):
+            return stored
+        earlier, links = stored, _small_star(_large_star(stored))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

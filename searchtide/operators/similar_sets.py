@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join that does not pair up everything that shares a token.
+"""The groups that chains of similar sets form, found without listing the similar pairs.
 
 Sets are rows of ``(set_id, size, token)``. Two are similar if they share at least ``min_shared``
 tokens and these are at least ``threshold`` of the tokens in either. A token's crowd is the number
@@ -7,6 +7,10 @@ of sets that hold it.
 A set must share some number of tokens with any partner, so it can leave all but one of that many
 out of the search and still meet every partner. It leaves out its most crowded ones. This is the
 prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins" (2006).
+
+Under each token, a few sets at a time are compared with those of other groups, and then leave that
+token. The groups are merged after each pass, and a token is finished once its sets are all in one.
+So a crowd of similar sets costs one comparison for each, not one for each pair.
 """
 
 from __future__ import annotations
@@ -17,11 +21,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtide.functions.scores import add_up
+from searchtide.operators.components import connected_components
 from searchtide.operators.joins import skew_join
-from searchtide.scratch import materialize, materialize_with
+from searchtide.operators.ordered import top_per_group
+from searchtide.scratch import discard, materialize
 
-# Above this crowd, the sets of a token are searched class by class instead of one by one.
-CROWD_LIMIT = 100
+# Each pass takes this many times as many probes from a token as the pass before.
+_PROBE_GROWTH = 8
+_SETS_PER_BLOCK = 256
+_BITMAP_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -40,88 +49,98 @@ class Similarity:
         return self.holds(shared, size, shared)
 
 
-def similarity_links(
-    sets: DataFrame, similarity: Similarity, crowd_limit: int = CROWD_LIMIT
-) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly the sets that chains of similar pairs connect.
+def similar_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, root)`` for each set that is not the least of those that similar pairs join it to."""
+    crowds = sets.groupBy("token").agg(F.count("*").alias("crowd"))
+    shareable = materialize(skew_join(sets, crowds.where(F.col("crowd") > 1), "token"), "sets")
+    members = materialize(_prefixes(shareable, similarity), "prefixes")
+    roots = members.select(F.col("set_id").alias("node"), "root").limit(0)
+    probes_per_token = 1
+    while not members.isEmpty():
+        contested = materialize(_contested(members), "contested")
+        outsiders = contested.where(F.col("root") != F.col("main"))
+        probes = top_per_group(outsiders, ["token"], ["size", "set_id"], probes_per_token, "turn")
+        probes = materialize(probes, "probes")
+        candidates = _candidates(contested, probes, similarity)
+        roots = connected_components(_links(candidates, shareable, similarity).union(roots))
+        left = contested.join(probes, ["token", "set_id"], "left_anti").select(members.columns)
+        left = left.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        left = materialize(left.withColumn("root", F.coalesce("root", "set_id")), "prefixes")
+        discard(members, contested, probes)
+        members, probes_per_token = left, probes_per_token * _PROBE_GROWTH
+    discard(shareable)
+    return roots
+
+
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tokens under which each set is searched, with what bounds its overlap with another.
+
+    ``room`` counts its tokens that are at least as crowded, and ``bitmap`` has a bit flipped for
+    each token. Both come from a histogram of crowds, so a huge set is never sorted in one task.
+    """
+    slot = f"pmod(xxhash64(token), {64 * _BITMAP_WORDS})"
+    words = {
+        f"word_{i}": F.expr(f"if({slot} div 64 = {i}, shiftleft(1L, int({slot} % 64)), 0L)")
+        for i in range(_BITMAP_WORDS)
+    }
+    flipped = (F.bit_xor(bit).alias(word) for word, bit in words.items())
+    histogram = sets.groupBy("set_id", "size", "crowd").agg(F.count("*").alias("n"), *flipped)
+    whole_set = Window.partitionBy("set_id")
+    searched = (
+        histogram.withColumn("room", F.sum("n").over(whole_set.orderBy(F.desc("crowd"))))
+        .withColumn("bitmap", F.array(*(F.bit_xor(word).over(whole_set) for word in words)))
+        .where(similarity.reachable(F.col("room"), F.col("size")))
+        .select("set_id", "crowd", "room", "bitmap")
+    )
+    return skew_join(sets, searched, ["set_id", "crowd"]).withColumn("root", F.col("set_id"))
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of tokens that still hold several groups, with the ``main`` one of those."""
+    groups = members.groupBy("token", "root").count()
+    tokens = groups.groupBy("token").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups")
+    )
+    return skew_join(members, tokens.where(F.col("groups") > 1).drop("groups"), "token")
 
-    Where a great many sets are all similar to one another, they are linked to one of their number
-    instead of pair by pair, so the result stays proportional to the input.
+
+def _candidates(members: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a probe and a member of another group that the bounds do not rule out.
+
+    A pair need only be found under the least crowded token that it shares, where neither can share
+    more than its ``room``. A crowd is cut into blocks, each of which meets all of its probes.
     """
-    crowds = sets.groupBy("token").agg(F.count("*").alias("crowd"))
-    shareable = skew_join(sets, crowds.where(F.col("crowd") > 1), "token")
-    shareable, seen = materialize_with(shareable, "sets", crowd=F.max("crowd"))
-    crowded = F.col("crowd") > crowd_limit
-    links = _similar_pairs(shareable, similarity, search=~crowded)
-    if (seen["crowd"] or 0) > crowd_limit:
-        links = links.unionByName(_links_within_crowds(shareable.where(crowded), similarity))
-    return links
-
-
-def _similar_pairs(sets: DataFrame, similarity: Similarity, search: Column) -> DataFrame:
-    """The similar pairs whose least crowded shared token meets ``search``."""
-    prefixes = materialize(_prefixes(sets, similarity, search), "prefixes")
+    blocks = F.ceil(F.col("crowd") / _SETS_PER_BLOCK)
     a, b = (
-        prefixes.select("token", F.struct("size", "set_id", "left_out").alias(side))
-        for side in ("a", "b")
+        rows.select("token", block.alias("block"), F.struct(*members.columns).alias(side))
+        for side, rows, block in (
+            ("a", members, F.pmod(F.xxhash64("set_id"), blocks)),
+            ("b", probes, F.explode(F.sequence(F.lit(0), blocks - 1))),
+        )
     )
     size_a, size_b = F.col("a.size"), F.col("b.size")
-    # All shared tokens that the search missed are among those that one of the two left out.
-    at_most = F.col("count") + F.greatest("a.left_out", "b.left_out")
-    candidates = (
-        a.join(b, "token")
-        .where((F.col("a") < F.col("b")) & similarity.holds(size_a, size_a, size_b))
-        .groupBy("a", "b")
-        .count()
-        .where(similarity.holds(at_most, size_a, size_b))
+    differing = add_up(
+        F.expr(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])") for i in range(_BITMAP_WORDS)
+    )
+    at_most = F.least("a.room", "b.room", F.floor((size_a + size_b - differing) / 2))
+    ends = [F.struct(f"{side}.size", f"{side}.set_id", f"{side}.root") for side in "ab"]
+    return (
+        a.join(b, ["token", "block"])
+        .where((F.col("a.root") != F.col("b.root")) & similarity.holds(at_most, size_a, size_b))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .distinct()
     )
+
+
+def _links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One link for every two groups between which one of the candidates is similar."""
     tokens = sets.select("set_id", "token")
     of_a = skew_join(candidates.select("a", "b", "a.set_id"), tokens, "set_id")
     of_both = skew_join(of_a.withColumn("set_id", F.col("b.set_id")), tokens, tokens.columns)
     return (
         of_both.groupBy("a", "b")
         .count()
-        .where(similarity.holds(F.col("count"), size_a, size_b))
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    )
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity, search: Column) -> DataFrame:
-    """The tokens under which each set is searched, and how many it has ``left_out``.
-
-    The cut is found on a histogram of crowds, so that a huge set is never sorted in one task.
-    """
-    most_crowded_first = Window.partitionBy("set_id").orderBy(F.desc("crowd"))
-    cuts = (
-        sets.groupBy("set_id", "size", "crowd")
-        .count()
-        .withColumn("so_far", F.sum("count").over(most_crowded_first))
-        .where(similarity.reachable(F.col("so_far"), F.col("size")) & search)
-        .groupBy("set_id")
-        .agg(F.max("crowd").alias("cut"), F.min(F.col("so_far") - F.col("count")).alias("left_out"))
-    )
-    return skew_join(sets, cuts, "set_id").where(F.col("crowd") <= F.col("cut"))
-
-
-def _links_within_crowds(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the sets that are similar on their crowded tokens alone.
-
-    For that purpose, sets of equal size with the same crowded tokens are interchangeable. They
-    form a class, known by a 128-bit fingerprint, and one delegate is searched for all of them.
-    """
-    halves = ["hash_a", "hash_b"]
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "token")).alias(half) for half in halves)
-    kind = ["size", "held", *halves]
-    members = crowded.groupBy("set_id", "size").agg(F.count("*").alias("held"), *fingerprint)
-    classes = members.groupBy(kind).agg(F.min("set_id").alias("delegate"))
-    members = materialize(skew_join(members, classes, kind), "classes")
-
-    delegates = members.where(F.col("set_id") == F.col("delegate"))
-    delegated = skew_join(crowded, delegates, "set_id", "left_semi")
-    between = materialize(_similar_pairs(delegated, similarity, F.lit(True)), "class-links")
-    self_similar = delegates.where(similarity.holds(F.col("held"), F.col("size"), F.col("size")))
-    bound = between.select(F.explode(F.array("a", "b")).alias("delegate")).union(
-        self_similar.select("delegate")
+        .where(similarity.holds(F.col("count"), F.col("a.size"), F.col("b.size")))
+        .select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+        .distinct()
     )
-    within = skew_join(members, bound, "delegate", "left_semi")
-    return between.union(within.select("set_id", "delegate"))

@@ -9,13 +9,13 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from searchtide.analytics.topics import TOPIC_LINK, related_topic_groups
+from searchtide.analytics import centrality
+from searchtide.analytics.topics import TOPIC_LINK
+from searchtide.operators import similar_sets
 from searchtide.operators.components import connected_components
-from searchtide.operators.similar_sets import Similarity, similarity_links
+from searchtide.operators.similar_sets import Similarity, similar_groups
 from searchtide.queries import related
-from searchtide.sources.landed import read_table
-from tests.awkward import LABELS
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def least_connected(links):
@@ -50,11 +50,8 @@ def test_components_need_no_help_from_shortcuts_within_tasks(spark):
     assert_same_rows(found, least_connected(links))
 
 
-@pytest.mark.parametrize(
-    ("similarity", "crowd_limit"),
-    [(TOPIC_LINK, 1000), (TOPIC_LINK, 6), (TOPIC_LINK, 0), (Similarity(Fraction(2, 5)), 6)],
-)
-def test_links_connect_what_all_similar_pairs_connect(spark, similarity, crowd_limit):
+@pytest.mark.parametrize("similarity", [TOPIC_LINK, Similarity(Fraction(2, 5))])
+def test_groups_are_what_all_similar_pairs_connect(spark, similarity):
     rng = random.Random(3)
     weights = [1 / (token + 4) for token in range(500)]
     sizes = [1, 2, 3, 5, 14]
@@ -67,24 +64,30 @@ def test_links_connect_what_all_similar_pairs_connect(spark, similarity, crowd_l
     ]
     expected = least_connected(similar)
     assert len({root for _, root in expected}) > 10
-    links = similarity_links(set_rows(spark, sets), similarity, crowd_limit)
-    assert_same_rows(least_connected(rows_of(links)), expected)
+    assert_same_rows(similar_groups(set_rows(spark, sets), similarity), expected)
 
 
-def test_sets_sharing_huge_tokens_are_not_paired_up(spark):
-    sets = [{-1, -2, n} for n in range(3000)]
-    links = rows_of(similarity_links(set_rows(spark, sets), TOPIC_LINK))
-    assert len(links) <= len(sets)
-    assert_same_rows(least_connected(links), [(n, 0) for n in range(1, len(sets))])
+def test_pairs_and_links_grow_in_step_with_sets_that_share_huge_tokens(spark, monkeypatch):
+    verify, counts = similar_sets._links, []
 
+    def counting(candidates, *others):
+        links = verify(candidates, *others)
+        counts[-1] += [candidates.count(), links.count()]
+        return links
 
-def test_topic_groups_are_the_same_when_lists_count_as_crowded(spark, awkward_dir):
-    stored = read_table(spark, awkward_dir, "raw_related")
-    groups = related_topic_groups(stored, LABELS, crowd_limit=4)
-    assert_matches_sql(groups, awkward_dir, related.RELATED_TOPIC_GROUPS_SQL)
+    monkeypatch.setattr(similar_sets, "_links", counting)
+    for n in (1000, 2000, 4000):
+        rng = random.Random(n)
+        sets = [{-1, -2, *rng.sample(range(n // 70), 2)} for _ in range(n)]
+        counts.append(np.zeros(2))
+        groups = similar_groups(set_rows(spark, sets), TOPIC_LINK)
+        assert_same_rows(groups, [(node, 0) for node in range(1, n)])
+        assert (counts[-1] <= 4 * n).all()
+    assert all((larger <= 2.2 * smaller).all() for smaller, larger in pairwise(counts))
 
 
-def test_centrality_matches_long_power_iteration(spark, data_dir):
+def test_centrality_matches_long_power_iteration(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(centrality, "_EDGES_PER_PART", 20)
     statement = """SELECT scope_id, query, max(value) FROM raw_related
         WHERE query IS NOT NULL AND value > 0 GROUP BY ALL"""
     edges = sql_rows(data_dir, statement)
@@ -100,6 +103,6 @@ def test_centrality_matches_long_power_iteration(spark, data_dir):
     rows = rows_of(related.related_query_centrality(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted({edge[1] for edge in edges})
     degree = np.bincount(source)
-    for query, scopes, centrality in rows:
+    for query, scopes, found in rows:
         assert scopes == degree[index[query]]
-        assert centrality == pytest.approx(rank[index[query]], rel=1e-3)
+        assert found == pytest.approx(rank[index[query]], rel=1e-3)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from searchtide.analytics.stitching import POOL_ABOVE_ROWS, stitch_long_history
+from searchtide.analytics.stitching import stitch_long_history
 from searchtide.queries import fetches
 from searchtide.queries.sql_parts import TOTAL
 from searchtide.sources.landed import read_table
@@ -67,15 +67,7 @@ def test_levels_match_proportional_fitting(spark, data_dir):
     assert_fits(fetches.stitch_long_history(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_pooling_large_scopes_gives_the_same_levels(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    responses = read_table(spark, data_dir, "interest_responses")
-    assert_fits(stitch_long_history(responses, pool_above=100), data_dir)
-
-
-@pytest.mark.parametrize("pool_above", [POOL_ABOVE_ROWS, 0])
-def test_a_long_chain_linked_by_single_days_recovers_the_true_levels(spark, tmp_path, pool_above):
+def test_a_long_chain_linked_by_single_days_recovers_the_true_levels(spark, tmp_path):
     rng = random.Random(5)
     truth = [rng.randint(1, 50) for _ in range(1201)]
     rows = [response_row(-1, -5, 7)]
@@ -85,7 +77,7 @@ def test_a_long_chain_linked_by_single_days_recovers_the_true_levels(spark, tmp_
         rows += [response_row(request, day, factor * truth[day]) for day in days]
     data_dir = write_tables(tmp_path, {"interest_responses": rows})
     responses = read_table(spark, data_dir, "interest_responses")
-    stitched = stitch_long_history(responses, pool_above=pool_above)
+    stitched = stitch_long_history(responses)
     levels = [row[2] for row in sorted(rows_of(stitched))]
     assert levels == pytest.approx([100 * level / max(truth) for level in truth], rel=1e-5)
 
