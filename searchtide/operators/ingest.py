@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import hot_keys, skew_join
+from searchtide.operators.joins import hot_keys, skew_join, will_broadcast
 
 # Fetches of a scope are ordered by time, then by id. When their rows landed plays no part.
 FETCH_ORDER = ("fetched_at", "request_id")
@@ -35,10 +35,22 @@ def newest_fetch_rows(responses: DataFrame, fetches: DataFrame | None = None) ->
     """All rows of each scope's newest fetch.
 
     Given ``fetches`` as a stored table, Spark knows their size beforehand. While that is small
-    enough to broadcast, the responses are filtered where they are read and never shuffled.
+    enough to broadcast, the responses are filtered where they are read and never shuffled. Beyond
+    that, each task passes on only the newest fetch that it has read of a scope.
     """
     fetches = newest_fetches(responses) if fetches is None else fetches
-    return skew_join(responses, fetches, FETCH, "left_semi", hot_keys(fetches, FETCH))
+    if will_broadcast(fetches):
+        return skew_join(responses, fetches, FETCH, "left_semi")
+    hot = hot_keys(fetches, FETCH)
+    return skew_join(_newest_in_tasks(responses), fetches, FETCH, "left_semi", hot)
+
+
+def _newest_in_tasks(responses: DataFrame) -> DataFrame:
+    """Spark applies this rank limit before the shuffle, and no window outgrows a task's input."""
+    in_task = Window.partitionBy("scope_id", "_task").orderBy(*map(F.desc, FETCH_ORDER))
+    marked = responses.withColumn("_task", F.spark_partition_id())
+    ranked = marked.withColumn("_age", F.rank().over(in_task))
+    return ranked.where(F.col("_age") == 1).drop("_task", "_age")
 
 
 def drop_partial_flag(responses: DataFrame) -> DataFrame:
@@ -106,7 +118,9 @@ def union_related(tables: Iterable[DataFrame]) -> DataFrame:
 
 def replace_scopes(stored: DataFrame, fresh: DataFrame, fetches: DataFrame) -> DataFrame:
     """``fresh`` plus the stored rows of scopes without a fetch, told apart by ``replaced``."""
-    kept = skew_join(stored.select(fresh.columns), fetches, "scope_id", "left_anti")
+    sizes = stored.groupBy("scope_id").agg(F.count("*").alias("rows"))
+    hot = [] if will_broadcast(fetches) else hot_keys(sizes, "scope_id")
+    kept = skew_join(stored.select(fresh.columns), fetches, "scope_id", "left_anti", hot)
     return fresh.withColumn("replaced", F.lit(True)).unionByName(
         kept.withColumn("replaced", F.lit(False))
     )

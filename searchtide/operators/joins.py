@@ -13,6 +13,12 @@ _MOST_HOT_KEYS = 100
 _SALTS = 1024
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows ``rows`` to be within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_keys(sizes: DataFrame, on: str | Sequence[str], above: int = HOT_KEY_ROWS) -> list[int]:
     """Hashes of the few heaviest keys, given each key's number of ``rows``, for ``skew_join``."""
     heaviest = sizes.where(F.col("rows") > above).orderBy(F.desc("rows"))

@@ -6,11 +6,12 @@ batch under the same id, and a table that already holds that batch ignores it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.scratch import stored_briefly
 from searchtide.sources.filesystem import Location
 from searchtide.sources.versioned import Version, VersionedFolder
 
@@ -28,6 +29,10 @@ class _BatchTable:
         with self.folder.new_version(full, batch_id, note) as path:
             rows.write.parquet(path)
 
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows that some batches added. A replay finds the same ones as the first attempt."""
+        return self._scan([v for v in self.folder.live() if v.number in batch_ids])
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return not self.folder.versions()
@@ -57,29 +62,20 @@ class AppendTable(_BatchTable):
         return self._scan(self.folder.live())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added. A replay finds the same ones as the first attempt."""
-        return self._scan([v for v in self.folder.live() if v.number == batch_id])
+        return self.read_batches([batch_id])
 
     def read_around(self, times: DataFrame) -> DataFrame:
         """The batches that could hold a row with one of the values in the time column."""
         return self._scan(self._overlapping(self._days(times)))
 
-    def append_new(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Add the distinct ``rows`` that the table lacks, which must be free of nulls.
-
-        ``derive`` adds the table's remaining columns, if any, after the comparison.
-        """
+    def append_new(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add the distinct ``rows`` that the table lacks, which must be free of nulls."""
         if self.holds(batch_id) or not (days := self._days(rows)):
             return
         new = rows.distinct()
         if stored := self._overlapping(days):
             new = new.join(self._scan(stored), rows.columns, "left_anti")
-        self._write(derive(new), False, batch_id, f"{days.start}to{days.stop}")
+        self._write(new, False, batch_id, f"{days.start}to{days.stop}")
 
     def _days(self, rows: DataFrame) -> range:
         day = F.unix_date(F.col(self.time_column).cast("date"))
@@ -116,14 +112,16 @@ class MergeTable(_BatchTable):
         live = self.folder.live()
         return self._scan(live) if len(live) <= 1 else self._merge(self._scan(live))
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``. No other rows are merged."""
+        return self._merge(self._scan(self.folder.live()).join(keys, keys.columns, "left_semi"))
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if self.holds(batch_id):
             return
-        live = self.folder.live()
-        rewrite = not live or self._worth_rewriting(live)
-        if live and rewrite:
-            rows = rows.unionByName(self._scan(live))
-        self._write(self._merge(rows), rewrite, batch_id)
+        self._write(self._merge(rows), self.is_new(), batch_id)
+        if self._worth_rewriting(self.folder.live()):
+            self.compact()
 
     def compact(self) -> None:
         """Fold pending upserts in now, so that reading the table is a plain scan."""
@@ -134,3 +132,38 @@ class MergeTable(_BatchTable):
     def _worth_rewriting(self, live: Sequence[Version]) -> bool:
         base, *pending = (Location(self.spark, version.path).size() for version in live)
         return len(pending) >= self.REWRITE_AT_COUNT or sum(pending) > self.REWRITE_AT_SHARE * base
+
+
+class KeyedAppendTable(_BatchTable):
+    """A table that takes each row once, where rows can repeat only among those of one ``key``.
+
+    A small index names the batches that hold each key, so a batch of new keys opens none of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
+        super().__init__(spark, path, schema)
+        self.key = key
+        entries = f"{key} bigint, batch_id bigint"
+        self._index = MergeTable(spark, f"{path}/index", entries, lambda rows: rows.distinct())
+
+    def read(self) -> DataFrame:
+        return self._scan(self.folder.live())
+
+    def append_new(
+        self, rows: DataFrame, batch_id: int, derive: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add the distinct ``rows`` that the table lacks, which must be free of nulls.
+
+        They are read once. ``derive`` adds the table's remaining columns after the comparison.
+        """
+        if self.holds(batch_id):
+            return
+        with (
+            stored_briefly(rows.distinct(), "batch") as new,
+            stored_briefly(new.select(self.key).distinct(), "keys") as keys,
+        ):
+            holding = self._index.look_up(keys).select("batch_id").distinct().collect()
+            self._index.upsert(keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            stored = self.read_batches({row.batch_id for row in holding})
+            unseen = new.join(stored, rows.columns, "left_anti") if holding else new
+            self._write(derive(unseen), False, batch_id)

@@ -19,8 +19,8 @@ from searchtide.operators.ingest import FETCH, name_time_column, newest_fetch_ro
 from searchtide.operators.joins import skew_join
 from searchtide.plans.audit import TOO_FEW_ROWS
 from searchtide.sources.landed import read_table, score_schema
-from searchtide.sources.tables import AppendTable, MergeTable
-from searchtide.streaming.job import StreamJob
+from searchtide.sources.tables import AppendTable, KeyedAppendTable, MergeTable
+from searchtide.streaming.job import StreamJob, read_once
 
 _FETCH_SCHEMA = "scope_id bigint, fetched_at timestamp_ntz, request_id bigint"
 
@@ -29,12 +29,12 @@ class SilverHistory(StreamJob):
     """Appends the clean, enriched rows of every fetch, each once however often it is delivered."""
 
     @cached_property
-    def history(self) -> AppendTable:
+    def history(self) -> KeyedAppendTable:
         schema = (
             "request_id bigint, scope_id bigint, week date, "
             f"{score_schema(self.keywords)}, {ENRICHED_SCHEMA}"
         )
-        return AppendTable(self.spark, f"{self.root}/history", schema, "week")
+        return KeyedAppendTable(self.spark, f"{self.root}/history", schema, "request_id")
 
     def stream(self) -> DataFrame:
         landed = name_time_column(self.follow("interest_responses"))
@@ -67,7 +67,8 @@ class GoldSnapshot(StreamJob):
         return enrich(landed.select(*FETCH, *blanked), self.keywords)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.gold.upsert(batch, batch_id)
+        with read_once(batch):
+            self.gold.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.gold.read().where(F.col("week").isNotNull()).drop("fetched_at")
@@ -143,7 +144,8 @@ class TopKeywordCounts(StreamJob):
         return drop_incomplete(landed.select(*FETCH, "date", *self.keywords.columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counted.append_new(batch, batch_id)
+        with read_once(batch):
+            self.counted.append_new(batch, batch_id)
         per_scope = (
             self.counted.read_batch(batch_id)
             .groupBy(

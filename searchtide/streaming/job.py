@@ -2,7 +2,7 @@
 
 Responses land days late and must still count, so no job may forget the past behind a watermark.
 Spark's state store therefore holds at most one small row per request. Anything finer is remembered
-in stored tables, of which a batch reads only its own span of time.
+in stored tables, of which a batch reads only its own span of time or its own requests.
 """
 
 from __future__ import annotations
@@ -78,6 +78,16 @@ class StreamJob(ABC):
         return self.read()
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a micro-batch for a block that takes several actions on it."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need only hold that long."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from searchtide.operators.ingest import tracked_lists
 from searchtide.operators.joins import skew_join
-from searchtide.operators.related import listed_queries
+from searchtide.operators.related import list_members, listed_queries
+from searchtide.scratch import materialize, stored_briefly
 from searchtide.sources.landed import read_table, tracked_keywords
 from searchtide.sources.tables import AppendTable, MergeTable
-from searchtide.streaming.job import StreamJob
+from searchtide.streaming.job import StreamJob, read_once
 
 _SIGHTING = ("scope_id", "keyword", "query")
 
@@ -37,11 +38,27 @@ class NewRelatedQueries(StreamJob):
         )
         return MergeTable(self.spark, f"{self.root}/sightings", schema, _merge_sightings)
 
+    @cached_property
+    def known(self) -> DataFrame:
+        """The stored lists as of the job's start, prepared once for all its batches."""
+        stored = list_members(read_table(self.spark, self.data_dir, "raw_related"), self.tracked)
+        return materialize(stored.withColumnRenamed("source_keyword", "keyword"), "known")
+
     def stream(self) -> DataFrame:
         landed = tracked_lists(self.follow("related_responses"), self.tracked)
         return landed.drop("rising", "landed_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with read_once(batch), stored_briefly(self._sightings(batch, batch_id), "seen") as seen:
+            with stored_briefly(seen.select("scope_id").distinct(), "scopes") as scopes:
+                known = self.known.join(scopes, "scope_id", "left_semi")
+                self.sightings.upsert(seen.join(known, list(_SIGHTING), "left_anti"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.sightings.read()
+
+    def _sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sightings in those of a batch's lists that no earlier batch has delivered."""
         keys = batch.select("request_id", "keyword", "fetched_at")
         self.counted.append_new(keys, batch_id)
         lists = skew_join(batch, self.counted.read_batch(batch_id), keys.columns, "left_semi")
@@ -55,13 +72,7 @@ class NewRelatedQueries(StreamJob):
                 F.min("source_pos").alias("best_pos"),
             )
         )
-        stored = read_table(self.spark, self.data_dir, "raw_related")
-        known = stored.select("scope_id", F.col("source_keyword").alias("keyword"), "query")
-        new = _merge_sightings(per_fetch).join(known.distinct(), list(_SIGHTING), "left_anti")
-        self.sightings.upsert(new, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.sightings.read()
+        return _merge_sightings(per_fetch)
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:

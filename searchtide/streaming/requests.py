@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchtide.analytics.fetches import LANDING_DEADLINE
 from searchtide.functions.dates import time_slot
 from searchtide.operators.joins import skew_join
+from searchtide.scratch import stored_briefly
 from searchtide.sources.tables import AppendTable, MergeTable
 from searchtide.streaming.job import StreamJob
 
@@ -48,6 +49,11 @@ class UnansweredFetches(StreamJob):
         return answered.select(*_REQUEST).unionByName(landed, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A response's rows land together, so this leaves about one row for each request.
+        with stored_briefly(batch.distinct(), "batch") as events:
+            self._store_events(events, batch_id)
+
+    def _store_events(self, batch: DataFrame, batch_id: int) -> None:
         is_landing = F.col("landed_at").isNotNull()
         landed = batch.where(is_landing).select("request_id", "landed_at")
         self.landings.append_new(landed, batch_id)
@@ -55,7 +61,7 @@ class UnansweredFetches(StreamJob):
         logged = batch.where(~is_landing).select(*_REQUEST)
         window = F.array("fetched_at", F.col("fetched_at") + F.lit(LANDING_DEADLINE))
         windows = logged.select(F.explode(window).alias("landed_at"))
-        standing = self.read()
+        standing = self.alerts.look_up(landed.select("request_id")).select(*_REQUEST)
         answered = _answered(logged, self.landings.read_around(windows)).unionByName(
             _answered(standing, self.landings.read_batch(batch_id))
         )

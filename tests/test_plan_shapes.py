@@ -8,10 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from searchtide.analytics import centrality
 from searchtide.operators.clean import to_silver
+from searchtide.operators.ingest import newest_fetch_rows, newest_fetches
 from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.ordered import top_per_group, with_neighbour
 from searchtide.queries import catalog
+from searchtide.scratch import materialize
 from searchtide.sources.landed import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 
@@ -112,3 +115,30 @@ def test_a_lag_over_one_huge_group_runs_in_many_tasks(spark):
         placed = rows_of(lagged.select("id", "before", F.spark_partition_id()))
     assert all(before == (own - 1 if own else None) for own, before, _ in placed)
     assert len(placed) == 20_000 and len({task for *_, task in placed}) >= 4
+
+
+def test_history_is_a_plain_scan_after_a_large_upsert(spark, small_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(catalog()["history_upsert"](spark, small_dir))
+    assert not re.search("Exchange|Aggregate|Sort", plan)
+
+
+def test_superseded_fetches_are_dropped_before_the_first_shuffle(spark, small_dir):
+    responses = read_table(spark, small_dir, "interest_responses")
+    fetches = materialize(newest_fetches(responses), "fetches")
+    assert shuffles(final_plan(newest_fetch_rows(responses, fetches))) == 0
+    with settings(spark, AS_IF_LARGE):
+        newest = newest_fetch_rows(responses, fetches)
+        above_scan = final_plan(newest).split("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search(r"WindowGroupLimit .* Partial", above_scan)
+    assert_same_rows(newest, rows_of(newest_fetch_rows(responses, fetches)))
+
+
+def test_a_hop_of_the_walk_shuffles_no_edges(spark):
+    edges = spark.range(500).selectExpr("id % 7 scope_id", "id query_id", "1 weight")
+    ranks = spark.range(7).selectExpr("id scope_id", "1D rank", "72L strength", "72L edges")
+    with settings(spark, AS_IF_LARGE):
+        walk = centrality._Walk(materialize(edges, "edges"), 0.85)
+        plan = final_plan(walk.to_queries(ranks))
+        walk.release()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0].rpartition("Join")[2]

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from searchtide import streaming
 from searchtide.queries import streams
+from searchtide.sources.tables import KeyedAppendTable
 from searchtide.sources.versioned import VersionedFolder
 from tests import awkward
 from tests.support import assert_matches_sql, rows_of
@@ -138,3 +139,47 @@ def test_a_job_keeps_state_in_rocksdb_without_changing_the_session(spark, landin
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_batch_reads_its_landed_rows_once(spark, landing, tmp_path, job):
+    landing.land("interest_responses", [response(n, n, 1, 5) for n in range(7)])
+    landing.land("fetch_log", [(n, 1, MORNING, 1, 200, 429) for n in range(7)])
+    listed = [{"query": "new", "value": 1}]
+    landing.land("related_responses", [(n, 1, MORNING, MORNING, "SEO", listed, []) for n in range(7)])
+    query = job(spark, str(landing.folder), str(tmp_path / "job")).start()
+    query.awaitTermination()
+    assert {source.numInputRows for source in query.recentProgress[0].sources} == {7}
+
+
+def test_only_a_redelivered_request_opens_old_history(landing, resume, monkeypatch):
+    opened, read_batches = [], KeyedAppendTable.read_batches
+
+    def watched(table, batch_ids):
+        opened.append(set(batch_ids))
+        return read_batches(table, batch_ids)
+
+    def fetch(request):
+        days = (dt.date(2026, 1, 1) + dt.timedelta(request + day) for day in range(90))
+        return [(request, 1, MORNING, MORNING, day, 5, 1, 1, 1, 1, False) for day in days]
+
+    monkeypatch.setattr(KeyedAppendTable, "read_batches", watched)
+    for place, request in enumerate([*range(10), 3]):
+        os.utime(landing.land("interest_responses", fetch(request)), (10**9, 10**9 + place))
+    assert resume(streaming.SilverHistory, files_per_batch=1).count() == 900
+    assert opened == [set()] * 10 + [{3}]
+
+
+def test_the_stored_lists_are_prepared_once_for_all_batches(landing, resume, monkeypatch):
+    prepared, list_members = [], streaming.related.list_members
+
+    def watched(*arguments):
+        prepared.append(arguments)
+        return list_members(*arguments)
+
+    monkeypatch.setattr(streaming.related, "list_members", watched)
+    for request in range(2):
+        listed = [{"query": "new", "value": 1}]
+        landing.land("related_responses", [(request, 1, MORNING, MORNING, "SEO", listed, [])])
+    assert resume(streaming.NewRelatedQueries, files_per_batch=1).first().fetches == 2
+    assert len(prepared) == 1
