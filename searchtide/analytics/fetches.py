@@ -29,6 +29,8 @@ from searchtide.scratch import materialize
 
 # A response is late if it lands more than this long after its request.
 LANDING_DEADLINE = dt.timedelta(hours=1)
+# Retries follow after five minutes. One that is later than this repeats some other request.
+RETRY_WINDOW = dt.timedelta(hours=1)
 
 # A strip holds the totals of this many consecutive days of a fetch in one row. A fetch's rows land
 # together, so strips form before the shuffle and move far fewer rows than single days would.
@@ -66,14 +68,16 @@ def fetch_health_daily(log: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def retry_outcomes(log: DataFrame) -> DataFrame:
-    """Per status of a failed first attempt, how often it was retried and how often that helped.
+def retry_outcomes(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per status of a failed first attempt, how many were retried and how many got their response.
 
-    A retry belongs to its scope's last failed first attempt before it. A null status is a timeout.
+    A retry belongs to its scope's last failed first attempt, if that lies at most ``RETRY_WINDOW``
+    before it. It rescues that attempt if rows landed for it, whatever its own status. A failure
+    counts once however often it is retried. A null status is a timeout.
     """
     answered = F.col("interest_status").eqNullSafe(HTTPStatus.OK.value)
     is_retry = F.col("attempt") > 1
-    own = F.when(~is_retry, F.struct("interest_status"))
+    own = F.when(~is_retry, F.struct("request_id", "fetched_at", "interest_status"))
     attempts = with_neighbour(
         log.where(is_retry | ~answered).select(*FETCH, "attempt", "interest_status"),
         "failure",
@@ -81,13 +85,17 @@ def retry_outcomes(log: DataFrame) -> DataFrame:
         by=["scope_id"],
         order=["fetched_at", "attempt", "request_id"],
     ).withColumn("failure", F.coalesce(own, "failure"))
+    landed = responses.select("request_id", F.lit(True).alias("landed")).distinct()
     return (
-        attempts.where(F.col("failure").isNotNull())
+        attempts.where(F.col("fetched_at") <= F.col("failure.fetched_at") + F.lit(RETRY_WINDOW))
+        .join(landed, "request_id", "left")
+        .groupBy("failure")
+        .agg(F.max(is_retry).alias("retried"), F.max(is_retry & F.col("landed")).alias("rescued"))
         .groupBy(F.col("failure.interest_status").alias("failed_status"))
         .agg(
-            F.count_if(~is_retry).alias("failures"),
-            F.count_if(is_retry).alias("retries"),
-            F.count_if(answered).alias("rescued"),
+            F.count("*").alias("failures"),
+            F.count_if("retried").alias("retries"),
+            F.count_if("rescued").alias("rescued"),
         )
         .withColumn("rescue_rate", F.try_divide("rescued", "retries"))
     )

@@ -13,7 +13,13 @@ from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.ingest import FETCH, FETCH_ORDER, tracked_lists
 from searchtide.operators.joins import skew_join
 from searchtide.operators.ordered import top_per_group, with_neighbour
-from searchtide.operators.related import PANEL_SIZE, listed_queries, top_related, tracked_queries
+from searchtide.operators.related import (
+    PANEL_SIZE,
+    list_members,
+    listed_queries,
+    top_related,
+    tracked_queries,
+)
 from searchtide.operators.reshape import fan_out
 from searchtide.operators.summaries import RangeSummary
 
@@ -151,11 +157,14 @@ def related_term_weights(related: DataFrame, tracked: Sequence[str]) -> DataFram
     return terms.withColumn("specificity", F.col("mentions") / everywhere)
 
 
-def rising_query_outcomes(responses: DataFrame, tracked: Sequence[str]) -> DataFrame:
+def rising_query_outcomes(
+    responses: DataFrame, stored: DataFrame, tracked: Sequence[str]
+) -> DataFrame:
     """For every query reported as rising, whether and how soon it reached the keyword's top list.
 
-    It is ``established`` if it was there no later than it was first seen rising, it has
-    ``broken_through`` if it got there afterwards, and otherwise it is ``still_outside``.
+    It is ``established`` if the ``stored`` lists from before the responses hold it, or a response
+    listed it no later than it was first seen rising. It has ``broken_through`` if it got there
+    only afterwards, and otherwise it is ``still_outside``.
     """
     lists = fan_out(
         {"is_rising": F.lit(kind == "rising"), "entries": F.col(kind)} for kind in ("rising", "top")
@@ -174,11 +183,15 @@ def rising_query_outcomes(responses: DataFrame, tracked: Sequence[str]) -> DataF
         )
     )
     rising_at, top_at = F.col("first_rising_at"), F.col("first_top_at")
-    outcome = F.when(top_at <= rising_at, "established").when(top_at > rising_at, "broken_through")
-    days = F.datediff(top_at.cast("date"), rising_at.cast("date"))
-    return sightings.where(rising_at.isNotNull()).withColumns(
-        {
-            "outcome": outcome.otherwise("still_outside"),
-            "days_to_top": F.when(top_at > rising_at, days),
-        }
+    known = list_members(stored, tracked).withColumnRenamed("source_keyword", "keyword")
+    risen = sightings.where(rising_at.isNotNull()).join(
+        known.withColumn("was_stored", F.lit(True)), known.columns, "left"
     )
+    outcome = (
+        F.when(F.col("was_stored") | (top_at <= rising_at), "established")
+        .when(top_at > rising_at, "broken_through")
+        .otherwise("still_outside")
+    )
+    days = F.datediff(top_at.cast("date"), rising_at.cast("date"))
+    days_to_top = F.when(outcome == "broken_through", days)
+    return risen.withColumns({"outcome": outcome, "days_to_top": days_to_top}).drop("was_stored")

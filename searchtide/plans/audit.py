@@ -27,6 +27,7 @@ from searchtide.operators.ordered import with_neighbour
 from searchtide.operators.related import LIST
 from searchtide.operators.reshape import PER_SCOPE, fan_out
 from searchtide.plans.lake import Lake
+from searchtide.sources.landed import read_as_stored
 from searchtide.sources.layers import OWN_LINES, scan_csv_text
 from searchtide.sources.trend_files import split_files
 
@@ -74,16 +75,22 @@ def audit_layers(
     keywords: Keywords = MARKETING,
     by: Sequence[str] = PER_SCOPE,
 ) -> DataFrame:
-    """The standard checks for every scope that is in a layer or in ``expected``."""
-    tables = {"raw": normalize_names(raw, keywords), "silver": silver, "gold": gold}
+    """The standard checks for every scope that is in a layer or in ``expected``.
+
+    A raw score column must be headed by exactly its keyword's label or column name.
+    """
+    headed = Keywords(label for label in keywords.labels if label in raw.columns)
+    tables = {"raw": normalize_names(raw, headed), "silver": silver, "gold": gold}
     return run_checks(tables, layer_checks(keywords.focus().column), by, expected)
 
 
 def audit_lake(lake: Lake, expected: DataFrame | None = None) -> DataFrame:
-    """The standard checks on a lake, with raw CSV read under the header that it really has."""
+    """The standard checks on a lake, with raw read under the columns that it really has."""
     if lake.trends_folder.versions():
         text = scan_csv_text(lake.spark, lake.trends_folder.current(), OWN_LINES)
         raw = text.withColumn("scope_id", F.col("scope_id").try_cast("bigint"))
+    elif lake.seed_dir:
+        raw = read_as_stored(lake.spark, lake.seed_dir, "raw_trends")
     else:
         raw = lake.raw_trends()
     return audit_layers(raw, lake.silver(), lake.gold(), expected, lake.keywords)

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions.scores import total_interest
+from searchtide.keywords import MARKETING
 from searchtide.operators import checks
 from searchtide.operators.clean import to_silver
 from searchtide.plans.audit import TOO_FEW_ROWS, raw_checks
 from searchtide.queries.audits import AUDIT_LAYERS_SQL
 from searchtide.queries.sql_parts import SCORED, SCORES, TOTAL, scorecard_of
-from searchtide.sources.landed import read_table
+from searchtide.sources.landed import read_as_stored, read_table
 
 _DISTINCT_ROWS = f"count(DISTINCT struct_pack(week, {SCORES}))"
 
 
 def _on_raw(spark: SparkSession, data_dir: str, *rules: checks.Check) -> DataFrame:
-    raw = read_table(spark, data_dir, "raw_trends")
-    layers = {"raw": raw.withColumn("total_interest", total_interest()), "silver": to_silver(raw)}
-    return checks.run_checks(layers, {"raw": rules})
+    raw = read_as_stored(spark, data_dir, "raw_trends")
+    if set(MARKETING.columns) <= set(raw.columns):
+        raw = raw.withColumn("total_interest", total_interest())
+    silver = to_silver(read_table(spark, data_dir, "raw_trends"))
+    return checks.run_checks({"raw": raw, "silver": silver}, {"raw": rules})
 
 
 def _outcome(name: str, observed: str, passes: str = "= 0") -> str:
@@ -42,7 +45,11 @@ def check_has_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_raw(spark, data_dir, checks.check_has_column("week"))
 
 
-CHECK_HAS_COLUMN_SQL = _outcome("has column week", "1::BIGINT", "= 1")
+CHECK_HAS_COLUMN_SQL = _outcome(
+    "has column week",
+    "(SELECT count(*) FROM (DESCRIBE raw_trends) WHERE column_name = 'week')",
+    "= 1",
+)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +96,8 @@ CHECK_SAME_COUNT_SQL = _outcome(
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five standard checks of the raw layer, also for scopes that have no rows there."""
-    raw, scopes = (read_table(spark, data_dir, table) for table in ("raw_trends", "request_scopes"))
+    raw = read_as_stored(spark, data_dir, "raw_trends")
+    scopes = read_table(spark, data_dir, "request_scopes")
     return checks.run_checks({"raw": raw}, {"raw": raw_checks("seo")}, expected=scopes)
 
 

@@ -45,7 +45,9 @@ GROUP BY fetch_date
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind of failure, how often a retry brought the response after all."""
-    return fetches.retry_outcomes(read_table(spark, data_dir, "fetch_log"))
+    return fetches.retry_outcomes(
+        read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "interest_responses")
+    )
 
 
 RETRY_OUTCOMES_SQL = """
@@ -53,17 +55,19 @@ WITH failed AS (
     SELECT * FROM fetch_log WHERE attempt <= 1 AND interest_status IS DISTINCT FROM 200
 ),
 retried AS (
-    SELECT failed.request_id, retry.interest_status IS NOT DISTINCT FROM 200 AS answered
+    SELECT failed.request_id,
+        retry.request_id IN (SELECT request_id FROM interest_responses) AS landed
     FROM fetch_log retry
     JOIN failed ON failed.scope_id = retry.scope_id AND failed.fetched_at <= retry.fetched_at
-    WHERE retry.attempt > 1
+    WHERE retry.attempt > 1 AND retry.fetched_at <= failed.fetched_at + INTERVAL 1 HOUR
     QUALIFY 1 = row_number() OVER (
         PARTITION BY retry.request_id
         ORDER BY failed.fetched_at DESC, failed.attempt DESC, failed.request_id DESC
     )
 )
 SELECT interest_status AS failed_status, count(DISTINCT request_id) AS failures,
-    count(answered) AS retries, count(*) FILTER (answered) AS rescued,
+    count(DISTINCT request_id) FILTER (landed IS NOT NULL) AS retries,
+    count(DISTINCT request_id) FILTER (landed) AS rescued,
     rescued / nullif(retries, 0) AS rescue_rate
 FROM failed LEFT JOIN retried USING (request_id) GROUP BY interest_status
 """

@@ -134,7 +134,9 @@ GROUP BY source_keyword, term
 def rising_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon each query reported as rising went on to reach the top list."""
     return related.rising_query_outcomes(
-        read_table(spark, data_dir, "related_responses"), tracked_keywords(spark, data_dir)
+        read_table(spark, data_dir, "related_responses"),
+        read_table(spark, data_dir, "raw_related"),
+        tracked_keywords(spark, data_dir),
     )
 
 
@@ -150,7 +152,11 @@ topped AS (
     FROM {LIST_ENTRIES} GROUP BY ALL
 )
 SELECT *,
-    CASE WHEN first_top_at IS NULL THEN 'still_outside'
+    CASE WHEN EXISTS (
+            SELECT 1 FROM raw_related old_list WHERE old_list.scope_id = risen.scope_id
+                AND source_keyword = risen.keyword AND old_list.query = risen.query
+        ) THEN 'established'
+        WHEN first_top_at IS NULL THEN 'still_outside'
         WHEN first_top_at > first_rising_at THEN 'broken_through' ELSE 'established'
     END AS outcome,
     CASE WHEN outcome = 'broken_through' THEN first_top_at::DATE - first_rising_at::DATE END::INT

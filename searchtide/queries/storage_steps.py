@@ -16,7 +16,7 @@ from searchtide.queries.sql_parts import (
     SILVER,
     each_keyword,
 )
-from searchtide.scratch import scratch_folder
+from searchtide.scratch import materialize, scratch_folder
 from searchtide.sources import landed, layers
 from searchtide.sources.landed import read_table, table_path, tracked_keywords
 
@@ -173,19 +173,21 @@ SCAN_GOLD_SQL = WRITE_SILVER_SQL
 
 
 def write_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest responses written over stored raw trends, which stay if there are none."""
+    """Stored raw trends after a write of the newest responses; a scope without one keeps its rows."""
     path = _trends_csv(spark, data_dir)
-    responses = read_table(spark, data_dir, "interest_responses")
+    stored = read_table(spark, data_dir, "raw_trends")
 
-    def store(landed_rows: DataFrame) -> None:
-        layers.write_trends_csv(ingest.as_raw_trends(ingest.newest_fetch_rows(landed_rows)), path)
+    def store(responses: DataFrame) -> None:
+        fetches = materialize(ingest.newest_fetches(responses), "fetches")
+        fresh = ingest.as_raw_trends(ingest.newest_fetch_rows(responses, fetches))
+        layers.write_trends_csv(ingest.replace_scopes(stored, fresh, fetches).drop("replaced"), path)
 
-    layers.write_if_nonempty(responses, store)
+    layers.write_if_nonempty(read_table(spark, data_dir, "interest_responses"), store)
     return _read_trends(spark, path)
 
 
 WRITE_IF_NONEMPTY_SQL = f"""
 SELECT scope_id, date AS week, {SCORES} FROM {NEWEST_RESPONSES}
 UNION ALL
-SELECT * FROM {PARSED_TRENDS} WHERE NOT EXISTS (SELECT 1 FROM interest_responses)
+SELECT * FROM {PARSED_TRENDS} WHERE scope_id NOT IN (SELECT scope_id FROM interest_responses)
 """

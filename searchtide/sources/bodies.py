@@ -2,6 +2,8 @@
 
 The declared schemas fix the structure and leave single values as variants. A value of the wrong
 type then becomes null by itself, instead of being coerced or spoiling the rest of its body.
+Of members that an object names twice, the last counts.
+
 Bodies are parsed once, into a scratch table that serves both the rows and the rejections.
 """
 
@@ -17,6 +19,7 @@ from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.ingest import list_entries
 from searchtide.operators.reshape import spread
 from searchtide.scratch import materialize
+from searchtide.session import switched_on
 from searchtide.sources.text_files import Parsed
 
 _STRICT_JSON = {
@@ -24,7 +27,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_RELATED_MEMBER = "struct<top: array<struct<query: variant, value: variant>>>"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_TOP_LIST = "array<struct<query: variant, value: variant>>"
 
 
 def load_interest_bodies(bodies: DataFrame, keywords: Keywords = MARKETING) -> Parsed:
@@ -54,13 +58,15 @@ def load_related_bodies(bodies: DataFrame, tracked: Sequence[str]) -> Parsed:
         query = _exactly(entry["query"], "STRING", "string")
         return F.struct(query.alias("query"), _integer(entry["value"]).alias("value"))
 
-    def top_list(_: Column, member: Column) -> Column:
-        return F.transform(F.try_variant_get(member, "$", _RELATED_MEMBER)["top"], typed)
+    def top_list(label: Column) -> Column:
+        named = F.filter(F.map_entries("document"), lambda member: member["key"] == label)
+        top = F.try_variant_get(F.try_element_at(named, F.lit(-1))["value"], "$.top", _TOP_LIST)
+        return F.struct(label.alias("source_keyword"), F.transform(top, typed).alias("top"))
 
-    members = F.map_filter("document", lambda label, _: label.isin(*tracked))
-    items = F.transform_values(members, top_list)
+    labels = F.lit(list(tracked)).cast("array<string>")
+    items = F.when(F.col("document").isNotNull(), F.transform(labels, top_list))
     parsed, rejected = _parse(bodies, "related", "map<string, variant>", items)
-    lists = parsed.select("*", F.explode("items").alias("source_keyword", "top"))
+    lists = parsed.select("*", F.inline("items"))
     rows = list_entries(lists, "body_id", "source_keyword", "scope_id").select(
         "body_id", "source_keyword", "source_pos", "scope_id", "query", "value"
     )
@@ -71,16 +77,21 @@ def _parse(bodies: DataFrame, kind: str, schema: str, items: Column) -> Parsed:
     """Parse each body into ``document`` and store the ``items`` made of it, null if unreadable."""
     # The parser stops after the first complete value and would overlook what trails it. Inside
     # an envelope, a body has to be well-formed to its very end for the closing flag to be read.
+    # One that breaks out of its place shows as a third member of the envelope.
     envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
     layout = f"documents array<{schema}>, closed boolean, broken string"
     opened = (
         spread(bodies.where(F.col("kind") == kind))
         .withColumn("envelope", F.from_json(envelope, layout, _STRICT_JSON))
-        .select("body_id", "scope_id", "envelope.*")
+        .withColumn("members", F.size(F.json_object_keys(envelope)))
+        .select("body_id", "scope_id", "members", "envelope.*")
     )
-    whole = F.col("closed") & F.col("broken").isNull() & (F.size("documents") == 1)
+    alone = (F.size("documents") == 1) & (F.col("members") == 2)
+    whole = F.col("closed") & F.col("broken").isNull() & alone
     documents = opened.withColumn("document", F.when(whole, F.get("documents", 0)))
-    parsed = materialize(documents.select("body_id", "scope_id", items.alias("items")), "bodies")
+    parsed = documents.select("body_id", "scope_id", items.alias("items"))
+    with switched_on(bodies.sparkSession, _REPEATED_KEYS):
+        parsed = materialize(parsed, "bodies")
     rejected = parsed.where(F.col("items").isNull()).select(
         "body_id", "scope_id", F.lit(f"not a well-formed {kind} response").alias("reason")
     )

@@ -58,6 +58,11 @@ def read_table(
     return spark.read.schema(table_schema(table, keywords)).parquet(table_path(data_dir, table))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table with the columns that it really has. A declared schema would invent the rest."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

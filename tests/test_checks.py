@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from searchtide.operators.checks import Check, check_no_rows, run_checks
 from searchtide.operators.clean import to_silver
 from searchtide.plans.audit import audit_layers, audit_related, describe_failures, related_checks
+from searchtide.queries import audits, check_steps
 from searchtide.sources.landed import table_schema
-from tests.awkward import LABELS
+from tests.awkward import LABELS, write_table
 from tests.support import rows_of
 
 
@@ -64,3 +65,15 @@ def test_the_related_rules_can_be_extended(spark):
     ]
     results = audit_related(spark.createDataFrame(rows, table_schema("raw_related")), rules)
     assert results.count() == 8 and failures(results) == {7: 1, 8: None}
+
+
+@pytest.mark.parametrize(
+    ("changes", "failing"),
+    [({"week": "day"}, {4}), ({"seo": "other"}, {3, 5}), ({"seo": "Seo"}, {3, 5})],
+)
+def test_queries_see_the_columns_that_a_stored_table_lacks(spark, raw, tmp_path, changes, failing):
+    raw.withColumnsRenamed(changes).write.parquet(f"{tmp_path}/raw_trends.parquet")
+    write_table(tmp_path / "request_scopes.parquet", "request_scopes", [])
+    assert failures(audits.audit_layers(spark, tmp_path).where("layer = 'raw'")).keys() == failing
+    assert failures(check_steps.run_checks(spark, tmp_path)).keys() == failing
+    assert bool(failures(check_steps.check_has_column(spark, tmp_path))) == ("week" in changes)

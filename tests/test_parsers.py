@@ -11,7 +11,7 @@ from collections import Counter
 
 from searchtide.queries import files
 from searchtide.sources import bodies, related_files, trend_files
-from searchtide.sources.landed import read_table
+from searchtide.sources.landed import read_table, table_schema
 from searchtide.sources.text_files import read_body_folder, read_file_folder
 from tests.awkward import HEADER, INT_MAX, LABELS, MARK
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -134,3 +134,22 @@ def test_bodies_are_read_from_a_flat_folder(spark, tmp_path):
     parsed = bodies.load_related_bodies(folder, LABELS)
     assert rows_of(parsed.rows.drop("body_id")) == [("SEO", 1, 4, "seo tools", 100)]
     assert parsed.rejected.first().body_id.endswith("cut.json")
+
+
+def test_repeated_keys_spoil_nothing_and_trailing_text_spoils_the_body(spark):
+    # Made-up bodies; the last of each kind is deliberately broken.
+    top = '{"top":[{"query":"a","value":1}]}'
+    crafted = [
+        ("related", f'{{"SEO":{top},"other":{{"x":1,"x":2}}}}'),
+        ("related", f'{{"SEO":{{"top":[{{"query":"b"}}]}},"SEO":{top}}}'),
+        ("related", f'{{"SEO":{top[:-1]},"rising":[{{"x":1,"x":2}}]}}}}'),
+        ("related", f'{{"SEO":{top}}}],"x":[1'),
+        ("interest", '[{"SEO":{"a":1,"a":2},"email marketing":4}]'),
+        ("interest", '[{"SEO":1}]],"x":[1'),
+    ]
+    rows = [(body_id, 1, *body) for body_id, body in enumerate(crafted)]
+    landed = spark.createDataFrame(rows, table_schema("response_bodies"))
+    related, interest = bodies.load_related_bodies(landed, LABELS), bodies.load_interest_bodies(landed)
+    assert_same_rows(related.rows, [(body_id, "SEO", 1, 1, "a", 1) for body_id in range(3)])
+    assert_same_rows(interest.rows, [(4, 1, 1, *[None] * 5, 4, None)])
+    assert_same_rows(related.rejected.union(interest.rejected).select("body_id"), [(3,), (5,)])
