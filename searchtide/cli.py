@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide import streaming
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.checks import quality_score
+from searchtide.operators.reshape import PER_SCOPE
+from searchtide.plans.archive import Archive
 from searchtide.plans.audit import audit_lake, describe_failures
+from searchtide.plans.checked_gold import CheckedGold
+from searchtide.plans.csv_pairs import PER_FILE, CsvPairs
 from searchtide.plans.history import History
 from searchtide.plans.imports import FileImport
 from searchtide.plans.lake import Lake
+from searchtide.plans.models import write_forecast_ranges, write_forecasts, write_segments
+from searchtide.plans.quarantine import quarantine_bad_rows
 from searchtide.plans.refresh import RETRY_WAIT_SECONDS, refresh
 from searchtide.plans.report import write_trend_report
+from searchtide.plans.samples import ingest_with_samples
 from searchtide.queries import catalog
 from searchtide.scratch import materialize
 from searchtide.session import start_session
 from searchtide.sources.landed import read_table
+from searchtide.sources.landing import Landing
 from searchtide.sources.layers import write_new
 
 STREAMS = {
@@ -57,45 +65,84 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         related=args.related,
         retry_wait=args.retry_wait,
         mode=args.top_keyword,
+        keep_versions=args.keep,
     )
     print(json.dumps(reports, indent=2))
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Save the newest responses as the raw layer, and show the first rows of what was saved."""
+    _deliver(ingest_with_samples(_lake(spark, args), args.landing), args.out)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish as gold only the scopes whose newest response passes every check."""
+    gold = CheckedGold(spark, args.gold, args.held, args.keywords)
+    if args.seed and gold.is_new():
+        gold.start_from(read_table(spark, args.seed, "raw_trends", args.keywords))
+    _deliver(gold.publish(Landing(spark, args.landing, args.keywords).read("interest")), args.out)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move superseded fetches from the landing into a monthly archive."""
+    landing = Landing(spark, args.landing, args.keywords)
+    if args.add:
+        landing.add_from(args.add)
+    elif not any(table.versions() for table in landing.tables.values()):
+        raise SystemExit(f"nothing was added to {args.landing}; name a data folder with --add")
+    print(json.dumps({"expirable": Archive(landing, args.archive).take_superseded()}, indent=2))
+
+
 def _audit(spark: SparkSession, args: Namespace) -> int:
-    """Run the standard quality checks on a lake."""
-    results = materialize(audit_lake(_lake(spark, args)), "audit")
+    """Run the standard quality checks on a lake or on a plain trends CSV file."""
+    if args.trends_csv:
+        results, by = CsvPairs(spark, args.trends_csv, keywords=args.keywords).checks, PER_FILE
+    else:
+        results, by = materialize(audit_lake(_lake(spark, args)), "audit"), PER_SCOPE
     if args.out:
         write_new(results, f"{args.out}/checks")
-        write_new(quality_score(results), f"{args.out}/scorecard")
+        write_new(quality_score(results, by), f"{args.out}/scorecard")
     failures = describe_failures(results)
     print("\n".join(failures) or "all checks passed")
     return 1 if failures and args.strict else 0
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's six datasets from a lake's raw layer."""
-    lake = _lake(spark, args)
-    if not (args.seed or lake.trends_folder.versions()):
-        raise SystemExit(f"{args.lake} has no raw layer to report on; refresh it first")
-    summary = write_trend_report(
-        lake.raw_trends(),
-        lake.raw_related(),
-        lake.keywords.labels,
-        args.out,
-        start=args.start,
-        end=args.end,
-        selected=args.chart,
-        keywords=lake.keywords,
-    )
+    """Write the dashboard's six datasets from a lake's raw layer or a plain pair of CSV files."""
+    shown = {"start": args.start, "end": args.end, "selected": args.chart}
+    if args.trends_csv:
+        pairs = CsvPairs(spark, args.trends_csv, args.related_csv, args.keywords)
+        summary = pairs.write_report(args.out, **shown)
+    else:
+        raw, related, keywords = _raw(spark, args), _lake(spark, args).raw_related(), args.keywords
+        summary = write_trend_report(
+            raw, related, keywords.labels, args.out, keywords=keywords, **shown
+        )
     summary.show(truncate=False)
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Write two-week forecasts for a lake's raw trends, and their test on the latest two weeks."""
+    write = write_forecast_ranges if args.ranges else write_forecasts
+    write(_raw(spark, args), args.out, args.keywords)
+
+
+def _segments(spark: SparkSession, args: Namespace) -> None:
+    """Write the market segments of a lake's scopes."""
+    write_segments(_raw(spark, args), args.out, args.keywords)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Write the raw rows of a lake that break a rule."""
+    quarantine_bad_rows(_raw(spark, args), args.out, args.keywords)
+
+
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Merge landed responses into the lasting history."""
     history = History(spark, args.table, args.keywords)
     if args.seed and history.table.is_new():
         history.start_from(read_table(spark, args.seed, "raw_trends", args.keywords))
-    history.upsert(read_table(spark, args.landing, "interest_responses", args.keywords))
+    history.upsert(Landing(spark, args.landing, args.keywords).read("interest"))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +187,13 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     )
 
 
+def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    lake = _lake(spark, args)
+    if not (args.seed or lake.trends_folder.versions()):
+        raise SystemExit(f"{args.lake} has no raw layer yet; refresh it first")
+    return lake.raw_trends().drop("replaced")
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         write_new(result, out)
@@ -158,12 +212,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    keywords, landing, lake, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    keywords, landing, lake, lake_or_files, result = shared
     keywords.add_argument("--keywords", nargs="+", help="labels of the score columns, in order")
     landing.add_argument("--landing", required=True, help="data folder that responses land in")
     lake.add_argument("--lake", required=True, help="root folder of the layers")
-    lake.add_argument("--seed", help="data folder whose raw tables a new lake starts from")
-    lake.add_argument("--gold-format", default="parquet", help="such as parquet, orc or delta")
+    either = lake_or_files.add_mutually_exclusive_group(required=True)
+    either.add_argument("--lake", help="root folder of the layers")
+    either.add_argument("--trends-csv", help="a plain trends file, instead of a lake")
+    lake_or_files.add_argument("--related-csv", help="the related-queries file that goes with it")
+    for each in (lake, lake_or_files):
+        each.add_argument("--seed", help="data folder whose raw tables a new lake starts from")
+        each.add_argument("--gold-format", default="parquet", help="such as parquet, orc or delta")
     result.add_argument("--out", help="new Parquet folder for the result; else its start is shown")
 
     option = command(_refresh, keywords, landing, lake)
@@ -171,17 +231,39 @@ def _parser() -> argparse.ArgumentParser:
     option("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds before a retry")
     option("--top-keyword", choices=["adjacent", "argmax"], default="adjacent")
     option("--no-related", dest="related", action="store_false", help="skip related queries")
+    option("--keep", type=int, default=2, help="versions of a table not to report as expirable")
 
-    option = command(_audit, keywords, lake)
+    command(_ingest, keywords, landing, lake, result)
+
+    option = command(_publish, keywords, landing, result)
+    option("--gold", required=True, help="folder of the gold table")
+    option("--held", required=True, help="folder for the held rows and their failed checks")
+    option("--seed", help="data folder whose raw trends a new gold table starts from")
+
+    option = command(_archive, keywords, landing)
+    option("--archive", required=True, help="folder of the archive")
+    option("--add", help="data folder whose responses are first copied into the landing")
+
+    option = command(_audit, keywords, lake_or_files)
     option("--out", help="new folder for the tables checks and scorecard")
     option("--strict", action="store_true", help="exit with 1 if a check fails")
 
-    option = command(_report, keywords, lake)
+    option = command(_report, keywords, lake_or_files)
     option("--out", required=True, help="new folder for the datasets")
     option("--start", help="first date, as yyyy-MM-dd")
     option("--end", help="last date, as yyyy-MM-dd")
     option("--chart", nargs="*", help="keywords of the series; all by default")
 
+    option = command(_forecast, keywords, lake)
+    option("--out", required=True, help="new folder for the tables ahead and backtest")
+    option("--ranges", action="store_true", help="add ranges, and the table quality on them")
+
+    option = command(_segments, keywords, lake)
+    option("--out", required=True, help="new folder for the tables segments and scopes")
+
+    option = command(_quarantine, keywords, lake)
+    option("--out", required=True, help="folder of the quarantine table, which is replaced")
+
     option = command(_history, keywords, landing)
     option("--table", required=True, help="folder of the history")
     option("--seed", help="data folder whose raw trends a new history starts from")

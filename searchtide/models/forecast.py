@@ -48,6 +48,16 @@ def forecast_ahead(days: DataFrame, keywords: Keywords = MARKETING) -> DataFrame
     )
 
 
+def to_log_scale(score: Column) -> Column:
+    """A score on the scale that the model works on."""
+    return F.log(_on_scale(score) + _CUSHION)
+
+
+def from_log_scale(value: Column) -> Column:
+    """The score, to two decimals, of a value on the model's scale."""
+    return F.round(_on_scale(F.exp(value) - _CUSHION), 2)
+
+
 def _forecasts(days: DataFrame, keywords: Keywords, held_out: int) -> DataFrame:
     """Wide forecasts for the days after each scope's cutoff, ``held_out`` days before its end."""
     scope = Window.partitionBy("scope_id")
@@ -62,7 +72,7 @@ def _forecasts(days: DataFrame, keywords: Keywords, held_out: int) -> DataFrame:
         )
         .where((F.col("history") >= MIN_TRAINING_DAYS) & (age >= held_out))
         .withColumn("weight", F.pow(0.5, (age - F.col("youngest")) / HALF_LIFE_DAYS))
-        .withColumns({c: F.log(_on_scale(F.col(c)) + _CUSHION) for c in keywords.columns})
+        .withColumns({c: to_log_scale(F.col(c)) for c in keywords.columns})
     )
     weekday = day_of_week(F.col("week"))
     weekdays = training.groupBy("scope_id", "last_week", weekday.alias("weekday")).agg(
@@ -89,8 +99,7 @@ def _forecasts(days: DataFrame, keywords: Keywords, held_out: int) -> DataFrame:
 
     def forecast(column: str) -> Column:
         seasonal = F.coalesce(F.col("rhythm")[weekday][column], F.lit(0.0))
-        score = _on_scale(F.exp(F.col(f"{column}_level") + seasonal) - _CUSHION)
-        return F.round(score, 2).alias(f"{column}_forecast")
+        return from_log_scale(F.col(f"{column}_level") + seasonal).alias(f"{column}_forecast")
 
     ahead = F.explode(F.sequence(F.lit(1 - held_out), F.lit(HORIZON_DAYS - held_out)))
     return (

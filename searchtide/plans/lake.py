@@ -72,6 +72,18 @@ class Lake:
     def gold(self) -> DataFrame:
         return layers.scan_gold(self.spark, self.gold_path, self.gold_format)
 
+    def gold_folder(self) -> str:
+        """Where another tool finds the current gold, and nothing but that."""
+        if self.gold_format.lower() in layers.TRANSACTIONAL_FORMATS:
+            return self.gold_path
+        return VersionedFolder(self.spark, self.gold_path).current()
+
+    def expirable(self, keep: int = 1) -> list[str]:
+        """The folders of raw and gold beyond their newest ``keep`` versions, and of failed writes."""
+        gold = VersionedFolder(self.spark, self.gold_path)
+        tables = self.trends_folder, self.related_folder, gold
+        return [folder for table in tables for folder in table.expirable(keep)]
+
     def store_raw_trends(self, trends: DataFrame) -> int:
         """Replace raw trends, which ``trends`` may itself read, and return the row count."""
         rows = trends.select("scope_id", "replaced", "week", *self.keywords.columns)

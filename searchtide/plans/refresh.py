@@ -17,7 +17,8 @@ from searchtide.functions.scores import TopKeywordMode
 from searchtide.plans import stages
 from searchtide.plans.lake import Lake
 from searchtide.sources.filesystem import Location
-from searchtide.sources.landed import read_table, tracked_keywords
+from searchtide.sources.landed import tracked_keywords
+from searchtide.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ def refresh(
     related: bool = True,
     retry_wait: float = RETRY_WAIT_SECONDS,
     mode: TopKeywordMode = "adjacent",
+    keep_versions: int = 2,
     before_stage: Callable[[str], None] | None = None,
 ) -> Reports:
     """Run the stages ``trends``, ``related``, ``silver`` and ``gold`` in order.
@@ -48,16 +50,20 @@ def refresh(
     on after the stages that it finished. Any other id starts afresh from the newest fetches, so
     missed runs need no making up. ``before_stage`` is called with the stage's name ahead of each
     attempt and can fail the attempt by raising, for example to gate gold on an audit of silver.
+
+    The report ``storage`` names the current ``gold_folder``, and the folders that are ``expirable``
+    if ``keep_versions`` versions of each table are to stay. A refresh itself removes nothing.
     """
     spark = lake.spark
+    landing = Landing(spark, landing_dir, lake.keywords)
     progress = _Progress(lake, run_id or uuid.uuid4().hex)
 
     def ingest_trends() -> Report:
-        responses = read_table(spark, landing_dir, "interest_responses", lake.keywords)
+        responses = landing.read("interest")
         return _ingest_report(stages.ingest_trends(lake, responses))
 
     def ingest_related() -> Report:
-        responses = read_table(spark, landing_dir, "related_responses")
+        responses = landing.read("related")
         tracked = tracked_keywords(spark, landing_dir)
         return _ingest_report(stages.ingest_related(lake, responses, tracked))
 
@@ -87,7 +93,8 @@ def refresh(
             related_kept["error"] = str(error)
     with_retry("silver", lambda: stages.build_silver(lake, mode)._asdict())
     with_retry("gold", lambda: {"silver_rows": stages.build_gold(lake).silver_rows})
-    return {"related": related_kept} | progress.finished
+    storage = {"gold_folder": lake.gold_folder(), "expirable": lake.expirable(keep_versions)}
+    return {"related": related_kept} | progress.finished | {"storage": storage}
 
 
 def layer_counts(lake: Lake, reports: Reports) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.keywords import MARKETING
 from searchtide.plans import audit
+from searchtide.plans.csv_pairs import CsvPairs
 from searchtide.plans.imports import FileImport
 from searchtide.queries.sql_parts import each_keyword, real_date, silver_of, whole_number
 from searchtide.scratch import scratch_folder
@@ -133,3 +134,10 @@ SELECT file_id, results.* FROM seen, LATERAL (VALUES
     (5, 'SEO is never null', CASE WHEN has_focus THEN blank END, has_focus AND blank = 0)
 ) results(check_id, check_name, observed, passed)
 """
+
+
+def report_from_csv_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit and report on every pair of CSV files; a summary per trends file and keyword."""
+    tables = (read_table(spark, data_dir, table) for table in ("trend_files", "related_files"))
+    pairs = CsvPairs(spark, *tables, tracked=tracked_keywords(spark, data_dir))
+    return pairs.write_report(scratch_folder(spark, "report"))

@@ -11,6 +11,7 @@ from searchtide.plans.drill import rehearse_restart
 from searchtide.plans.history import History
 from searchtide.plans.lake import Lake
 from searchtide.plans.refresh import layer_counts, refresh
+from searchtide.plans.samples import ingest_with_samples
 from searchtide.queries.sql_parts import (
     DATED_ROWS,
     LIST_ENTRIES,
@@ -85,6 +86,25 @@ SELECT 'related', scope_id, replaced, count(*) FROM ({INGEST_RELATED_SQL}) GROUP
 """
 
 
+def ingest_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both kinds of response; the count and first five of the rows saved for each scope."""
+    return ingest_with_samples(Lake(spark, scratch_folder(spark, "lake")), data_dir)
+
+
+INGEST_SAMPLE_ROWS_SQL = f"""
+SELECT scope_id, 'trends' AS dataset,
+    row_number() OVER (
+        PARTITION BY scope_id ORDER BY date NULLS LAST, {each_keyword("{column} NULLS LAST")}
+    )::INT AS sample_no,
+    count(*) OVER (PARTITION BY scope_id) AS saved_rows, date AS week, {SCORES}
+FROM {NEWEST_RESPONSES} QUALIFY sample_no <= 5
+UNION ALL BY NAME
+SELECT scope_id, 'related' AS dataset, line_no AS sample_no,
+    count(*) OVER (PARTITION BY scope_id) AS saved_rows, query, value, source_keyword
+FROM ({INGEST_RELATED_SQL}) WHERE replaced QUALIFY sample_no <= 5
+"""
+
+
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as built from the raw trends CSV: complete, distinct and enriched rows."""
     lake = _lake(spark, data_dir)

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.analytics.markets import scope_shares
-from searchtide.models import forecast, neighbours, new_queries, segments, suggestions, themes
-from searchtide.operators.clean import day_scores
-from searchtide.scratch import materialize, scratch_folder
+from searchtide.models import neighbours, new_queries, suggestions, themes
+from searchtide.plans.models import write_forecast_ranges, write_forecasts, write_segments
+from searchtide.scratch import scratch_folder
 from searchtide.sources.landed import read_table, tracked_keywords
-from searchtide.sources.layers import write_new
 
 
 def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write two-week forecasts, and return the same method's test on the latest two weeks."""
-    days = materialize(day_scores(read_table(spark, data_dir, "raw_trends")), "days")
-    write_new(forecast.forecast_ahead(days), f"{scratch_folder(spark, 'forecast')}/ahead")
-    return forecast.backtest(days)
+    raw = read_table(spark, data_dir, "raw_trends")
+    return write_forecasts(raw, scratch_folder(spark, "forecast"))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with 80% ranges, and whether these held in the latest two weeks."""
+    raw = read_table(spark, data_dir, "raw_trends")
+    return write_forecast_ranges(raw, scratch_folder(spark, "forecast"))
 
 
 def scope_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scope's market segment, out of six. Their sizes and mean shares are written too."""
-    found = segments.scope_segments(scope_shares(read_table(spark, data_dir, "raw_trends")))
-    write_new(found.segments, f"{scratch_folder(spark, 'segments')}/segments")
-    return found.scopes
+    raw = read_table(spark, data_dir, "raw_trends")
+    return write_segments(raw, scratch_folder(spark, "segments"))
 
 
 def approx_similar_scopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,9 +152,16 @@ def write_gold(
         # Not every connector reports metrics of its writes.
         gold.write.save(path, fmt, "overwrite", list(partition_by) or None)
         return scan_gold(gold.sparkSession, path, fmt).count()
+    return write_gold_version(gold, VersionedFolder(gold.sparkSession, path), fmt, partition_by)
+
+
+def write_gold_version(
+    gold: DataFrame, table: VersionedFolder, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> int:
+    """Store gold in a new folder of ``table``, which becomes current once it is complete."""
     if fmt.lower() == "orc":
         gold = _refusing_days_that_orc_lacks(gold)
-    with VersionedFolder(gold.sparkSession, path).new_version() as folder:
+    with table.new_version() as folder:
         rows = overwrite(gold, folder, fmt, partition_by, **_text_options(fmt))
         (Location(gold.sparkSession, folder) / "_schema").write_text(gold.schema.toDDL())
     return rows

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.sources.filesystem import Location
+
 
 class Parsed(NamedTuple):
     """What a parser read, and the inputs that it ``rejected``, each with a ``reason``."""
@@ -30,6 +32,14 @@ def read_file_folder(spark: SparkSession, folder: str, scope_id: int = 0) -> Dat
     )
 
 
+def read_file(spark: SparkSession, path: str | None) -> DataFrame:
+    """One file as a row of scope 0, even if it has no bytes; no row if there is no such file."""
+    if path is None or not Location(spark, path).exists():
+        return spark.createDataFrame([], "file_id string, scope_id bigint, content string")
+    content = spark.read.text(path, wholetext=True).agg(F.first("value").alias("content"))
+    return content.select(F.lit(path).alias("file_id"), F.expr("0L AS scope_id"), "content")
+
+
 def read_body_folder(spark: SparkSession, folder: str, kind: str, scope_id: int = 0) -> DataFrame:
     """A folder of JSON responses of one ``kind`` as ``(body_id, scope_id, kind, body)``."""
     return read_file_folder(spark, folder, scope_id).select(

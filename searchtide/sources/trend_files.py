@@ -8,6 +8,8 @@ byte-order mark are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,20 @@ def raw_from_trend_files(files: DataFrame, keywords: Keywords = MARKETING) -> Pa
     return Parsed(rows, _rejections(split.where(F.size(lacking) > 0), reason))
 
 
+def rows_by_exact_header(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """Every line's ``week`` as text, and a score column for each of ``headings`` by its heading.
+
+    A column that a file lacks is null. A file without lines gives one row of nulls.
+    """
+    wanted = F.lit(["week", *headings.values()])
+    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    lines = split_files(files).withColumn("places", places).withColumn("line", F.explode_outer("lines"))
+    week, *scores = (F.get("fields", F.get("places", index)) for index in range(len(headings) + 1))
+    values = {"week": week, **dict(zip(headings, map(parse_score, scores)))}
+    fields = lines.withColumn("fields", F.split("line", ","))
+    return with_computed(fields, values).select("file_id", "scope_id", *values)
+
+
 def infer_trend_file_types(files: DataFrame) -> DataFrame:
     """Per file and column, the first of int, double and date that fits every value, else string."""
     # The outer explode keeps the columns of a file that has only a header.

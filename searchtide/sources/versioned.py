@@ -2,12 +2,16 @@
 
 Every write goes to a new subfolder and counts only once an empty marker file names it. Readers
 therefore see a table before or after a write, never during it, and a job may read the very table
-that it replaces. A table has one writer at a time. Nothing is ever deleted here: ``superseded``
-tells a retention job what it may expire once slow readers are done.
+that it replaces. A table has one writer at a time.
+
+``expirable`` names the subfolders that may go once slow readers are done. ``expire`` removes only
+those that this very object wrote; any others are left to the storage's own retention tools.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +21,10 @@ from pyspark.sql import SparkSession
 
 from searchtide.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
+_VERSION_NAME = re.compile(r"(\d{10})_(full|added)_[0-9a-f]{12}(_.+)?")
+
 
 class Version(NamedTuple):
     """One committed write. A full one holds the whole table, any other adds to it."""
@@ -32,7 +40,9 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._markers = Location(spark, f"{path}/_commits")
+        self._root = Location(spark, path)
+        self._markers = self._root / "_commits"
+        self._written: set[str] = set()
 
     def versions(self) -> list[Version]:
         """Every committed write, oldest first."""
@@ -48,10 +58,30 @@ class VersionedFolder:
         start = max((at for at, version in enumerate(versions) if version.full), default=0)
         return versions[start:]
 
-    def superseded(self) -> list[Version]:
-        """Versions that no new reader will open."""
-        live = set(self.live())
-        return [version for version in self.versions() if version not in live]
+    def expirable(self, keep: int = 1) -> list[str]:
+        """The folders from before the last ``keep`` full versions, and those of failed writes.
+
+        An uncommitted folder counts as failed once a later write has been committed. Until then it
+        may be a write in progress. Entries that are not named like versions are never listed.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        names, versions = self._root.names(), self.versions()
+        fulls = [at for at, version in enumerate(versions) if version.full]
+        kept = {version.path for version in versions[fulls[-keep] if len(fulls) >= keep else 0 :]}
+        last = versions[-1][:2] if versions else (-1, True)
+        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+        ended = (f"{self.path}/{m[0]}" for m in matches if (int(m[1]), m[2] == "full") <= last)
+        return [folder for folder in ended if folder not in kept]
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Remove the ``expirable`` folders that were written through this object; return the rest."""
+        folders = self.expirable(keep)
+        log.info("%s: %d folder(s) may expire: %s", self.path, len(folders), folders)
+        for name in self._written & {folder.rpartition("/")[2] for folder in folders}:
+            (self._markers / name).remove()
+            (self._root / name).remove()
+        return self.expirable(keep)
 
     def current(self) -> str:
         """The folder of the last committed write."""
@@ -69,5 +99,6 @@ class VersionedFolder:
             number = max((version.number + 1 for version in self.versions()), default=0)
         parts = [f"{number:010d}", "full" if full else "added", uuid.uuid4().hex[:12], note]
         name = "_".join(filter(None, parts))
+        self._written.add(name)
         yield f"{self.path}/{name}"
         (self._markers / name).write_text("")

@@ -72,3 +72,30 @@ def test_queries_can_be_listed_and_run(spark, small_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(catalog())
     assert main(["query", "report_kpi_cards", "--data", small_dir], spark) == 0
     assert "days_tracked" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [
+        (["forecast"], ["ahead", "backtest"]),
+        (["forecast", "--ranges"], ["ahead", "backtest", "quality"]),
+        (["segments"], ["segments", "scopes"]),
+        (["quarantine"], [""]),
+    ],
+)
+def test_outputs_stay_where_the_caller_asks(spark, small_dir, tmp_path, command, tables):
+    folders = ["--lake", f"{tmp_path}/lake", "--seed", small_dir, "--out", f"{tmp_path}/out"]
+    assert main([*command, *folders], spark) == 0
+    assert not any(spark.read.parquet(f"{tmp_path}/out/{table}").isEmpty() for table in tables)
+
+
+def test_archive_then_ingest_and_publish_from_what_is_left(spark, small_dir, tmp_path):
+    landing = ["--landing", f"{tmp_path}/landing"]
+    main(["archive", *landing, "--add", small_dir, "--archive", f"{tmp_path}/archive"], spark)
+    main(["ingest", *landing, "--lake", f"{tmp_path}/lake", "--out", f"{tmp_path}/samples"], spark)
+    samples = spark.read.parquet(f"{tmp_path}/samples")
+    assert_matches_sql(samples, small_dir, layers.INGEST_SAMPLE_ROWS_SQL)
+    folders = [part for name in ("gold", "held", "out") for part in (f"--{name}", f"{tmp_path}/{name}")]
+    main(["publish", *landing, *folders], spark)
+    decisions = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert decisions and all((row.gold_rows > 0) == (row.decision == "published") for row in decisions)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide import MARKETING
-from searchtide.models import forecast, neighbours, segments, suggestions, themes
+from searchtide.models import forecast, intervals, neighbours, segments, suggestions, themes
 from searchtide.operators.clean import day_scores
 from searchtide.queries import models
 from searchtide.queries.sql_parts import CLEAN_ROWS, DAY_SCORES, LIST_ENTRIES, TRACKED, each_keyword
@@ -286,3 +286,32 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, query):
     }
     with settings(spark, scattered):
         assert Counter(rows_of(query(spark, small_dir))) == first
+
+
+def test_ranges_lie_around_the_forecasts(spark, data_dir):
+    rows = rows_of(models.forecast_intervals(spark, data_dir))
+    assert_same_rows([row[:5] for row in rows], rows_of(models.interest_forecast(spark, data_dir)))
+    for *_, actual, value, low, high, covered in rows:
+        assert 0 <= low <= value <= high <= 100
+        assert covered == (None if actual is None else low <= actual <= high)
+
+
+def test_ranges_hold_as_often_as_promised_and_beat_past_percentiles(spark, sample_dir):
+    def penalty(actual, low, high):
+        return high - low + 10 * max(low - actual, actual - high, 0)
+
+    past = {
+        key: np.percentile([score for week, score in scores.items() if week <= cutoff], [10, 90])
+        for key, scores, cutoff in series_of(sample_dir)
+    }
+    days = day_scores(read_table(spark, sample_dir, "raw_trends"))
+    tested = intervals.backtest_ranges(days)
+    rows = rows_of(tested.dropna())
+    assert 0.75 <= np.mean([row[-1] for row in rows]) <= 0.85
+    own = sum(penalty(row[3], *row[5:7]) for row in rows)
+    assert own <= 0.95 * sum(penalty(row[3], *past[row[:2]]) for row in rows)
+
+    is_held_out = F.expr("week > max(week) OVER (PARTITION BY scope_id) - 14")
+    altered = days.withColumn("seo", F.when(is_held_out, 77).otherwise(F.col("seo")))
+    bounds = (r.drop("actual", "covered") for r in (tested, intervals.backtest_ranges(altered)))
+    assert_same_rows(*map(rows_of, bounds))

@@ -65,6 +65,7 @@ def waits(monkeypatch):
 def test_a_refresh_reports_its_stages_and_can_be_repeated(lake, landing):
     for _ in range(2):
         reports = refresh(lake, landing)
+        assert lake.spark.read.parquet(reports.pop("storage")["gold_folder"]).count() == 2
         assert reports == {
             "trends": {"fetched_rows": 2, "skipped": False},
             "related": {"fetched_rows": 2, "skipped": False},

@@ -14,7 +14,7 @@ from searchtide.plans.history import History
 from searchtide.plans.quarantine import quarantine_bad_rows
 from searchtide.plans.stages import publish_gold
 from searchtide.queries.layers import HISTORY_UPSERT_SQL
-from searchtide.scratch import materialize, shared_root
+from searchtide.scratch import discard, materialize, shared_root
 from searchtide.sources import landed, layers
 from searchtide.sources.landed import read_table, table_schema
 from searchtide.sources.tables import AppendTable, MergeTable
@@ -131,7 +131,8 @@ def test_readers_keep_the_whole_old_gold_through_a_failed_and_a_good_write(spark
 
     layers.write_gold(spark.range(3), path)
     assert (reader.count(), layers.scan_gold(spark, path).count()) == (10, 3)
-    assert [version.number for version in VersionedFolder(spark, path).superseded()] == [0]
+    table = VersionedFolder(spark, path)
+    assert table.versions()[0].path in table.expirable() and table.current() not in table.expirable()
 
 
 def test_history_ignores_batching_order_and_repeats(spark, awkward_dir, tmp_path):
@@ -196,3 +197,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
     assert shared_root(named) == "hdfs:///work"
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, scratch = spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(3), "test")
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (own, scratch)]
+    discard(own, scratch)
+    assert [file.exists() for file in files] == [True, False]
