@@ -41,7 +41,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _WORD_ORDERS = (1, 2)
 _SHAPE_ORDERS = (1, 2, 3, 5)
 _SMOOTHING = 10.0
-_LOTS = 1 << 20
+_LOT_DIGITS = 1024
 _MOST_BROADCAST_LABELS = 1_000_000
 
 # The kind of each byte: capitals, digits and other letters are one kind each, and a sign its own.
@@ -200,7 +200,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame
     joined = docs.select("doc_id", "text").join(known, "doc_id")
     return joined.select(
         F.col("label").cast("int").alias("label"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)).alias("lot"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(_LOT_DIGITS**3)).alias("lot"),
         "text",
     )
 
@@ -230,10 +230,18 @@ def _bounded_sample(labelled: DataFrame, max_rows: int, max_features: int) -> pa
 
 
 def _first_lots(rows: DataFrame, size: Column, most: int) -> DataFrame:
-    lots = rows.groupBy("lot").agg(F.sum(size).alias("size"))
-    running = lots.withColumn("size", F.sum("size").over(Window.orderBy("lot")))
-    last = running.where(F.col("size") <= most).agg(F.max("lot")).first()[0]
-    return rows.where(F.col("lot") <= F.lit(last))
+    """The rows of as many of the first lots as fit ``most``, found a digit of the lot at a time."""
+    start = 0
+    for step in (_LOT_DIGITS**2, _LOT_DIGITS, 1):
+        in_doubt = rows.where(F.col("lot").between(start, start + step * _LOT_DIGITS - 1))
+        sizes = in_doubt.groupBy(F.floor(F.col("lot") / step) * step).agg(F.sum(size))
+        for start, taken in sorted(sizes.collect()):
+            if taken > most:
+                break
+            most -= taken
+        else:
+            return rows
+    return rows.where(F.col("lot") < start)
 
 
 def _fit_sigmoid(margins: np.ndarray, classes: np.ndarray) -> tuple[float, float]:
