@@ -6,7 +6,7 @@ be used twice, and rows that agree in both are the same document and share one r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,18 +32,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_facts(
-    docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame, facts: DataFrame, /, **derived: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add or replace the columns that ``derive`` makes of each document's row in ``facts``.
+    """Add or replace columns in turn, each ``derived`` from the document's row in ``facts``.
 
-    It is given that row as a struct, which is null for a document that has none.
+    That row is given as a struct, which is null for a document that has none.
     """
-    name = _unused_name(docs)
-    side = facts.select(F.struct(*facts.columns).alias(name))
+    key, name = _unused_name(docs), f"{_unused_name(docs)}facts"
+    side = facts.select(F.struct(*KEY).alias(key), F.struct(*facts.columns).alias(name))
     # Structs compare equal on null fields.
-    theirs = F.struct(*(F.col(name)[part].alias(part) for part in KEY))
-    joined = docs.join(side, F.struct(*key_columns()) == theirs, "left")
-    return joined.withColumns(dict(derive(F.col(name)))).drop(name)
+    joined = docs.withColumn(key, F.struct(*key_columns())).join(side, key, "left")
+    for column, derive in derived.items():
+        joined = joined.withColumn(column, derive(F.col(name)))
+    return joined.drop(key, name)
 
 
 def without_documents(docs: DataFrame, keys: DataFrame, once_each: bool = False) -> DataFrame:
@@ -51,8 +52,8 @@ def without_documents(docs: DataFrame, keys: DataFrame, once_each: bool = False)
     name = _unused_name(docs)
     keyed = docs.withColumn(name, F.struct(*key_columns()))
     if once_each:
-        rest = [keyed[i] for i, column in enumerate(docs.columns) if column.lower() != "text"]
-        keyed = first_rows(keyed, name, F.to_json(F.struct(*rest)))
+        rest = (f"`{column.replace('`', '``')}`" for column in docs.drop("text").columns)
+        keyed = first_rows(keyed, name, F.struct(*rest).cast("string"))
     return keyed.join(keys.select(F.struct(*KEY).alias(name)), name, "left_anti").drop(name)
 
 

@@ -60,18 +60,16 @@ def repeated_line_runs(
 def delete_line_runs(docs: DataFrame, runs: DataFrame, report: str | None = None) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the ``runs`` of ``repeated_line_runs``.
 
-    A text that loses all its lines becomes empty. ``n_chars``, if there, is brought up to date.
+    A text that loses all its lines becomes empty. ``n_chars``, if there, follows a changed text.
     ``report`` names a column to add or replace, which lists the runs as ``(start, end)``.
     """
-
-    def rewritten(found: Column) -> dict[str, Column]:
-        text = F.when(found.isNull(), F.col("text")).otherwise(_without_runs(found))
-        return {"text": text, **({report: span_list(found)} if report else {})}
-
-    result = with_facts(docs, runs, rewritten)
+    changes = {"text": lambda found: F.when(found.isNull(), F.col("text")).otherwise(_kept(found))}
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast("bigint"))
-    return result
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = lambda found: F.nvl2(found, length, F.col("n_chars"))
+    if report:
+        changes[report] = span_list
+    return with_facts(docs, runs, **changes)
 
 
 def _recurring_lines(docs: DataFrame) -> DataFrame:
@@ -112,12 +110,12 @@ def _with_depths(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFra
     )
 
 
-def _without_runs(runs: Column) -> Column:
-    def kept(lines: Column) -> Column:
+def _kept(runs: Column) -> Column:
+    def joined(lines: Column) -> Column:
         starts = F.array_prepend(runs["ends"], 0)
         ends = F.array_append(runs["starts"], F.size(lines))
         pieces = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
         return F.array_join(F.flatten(pieces), "\n")
 
     # Going through a one-element array splits the text once rather than once for each piece.
-    return F.transform(F.array(F.split("text", "\n")), kept)[0]
+    return F.transform(F.array(F.split("text", "\n")), joined)[0]

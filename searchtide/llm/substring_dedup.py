@@ -79,12 +79,12 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
         return pa.array(map(kept, texts, starts.to_pylist(), ends.to_pylist()), pa.binary())
 
-    def derive(found: Column) -> dict[str, Column]:
+    def remaining(found: Column) -> Column:
         data = F.col("text").cast("binary")
         shortened = cut(F.when(found.isNotNull(), data), found["starts"], found["ends"])
-        return {"removed": span_list(found), "kept": F.coalesce(shortened, data, F.lit(b""))}
+        return F.coalesce(shortened, data, F.lit(b""))
 
-    return with_facts(docs, spans, derive)
+    return with_facts(docs, spans, removed=span_list, kept=remaining)
 
 
 def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchtide.llm.corpus import KEY
 from searchtide.operators.joins import skew_join
 from searchtide.operators.ordered import with_neighbour
-from searchtide.scratch import materialize_with
+from searchtide.scratch import discard, materialize, materialize_with
 
 PLACE = (*KEY, "position")
 SUFFIX_ORDER = ("rank", *PLACE)
@@ -46,17 +46,21 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
     )
     rows = _refine(rows, 0, F.substring("following", 1, 2)).withColumn("symbol", F.col("rank"))
     whole = along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled, span, stripe = [], 1, None
+    passes, span, stripe = [], 1, None
     while True:
         following = F.lead("rank", span, -1).over(along_sequence())
         rows = rows.withColumns({"following": following, "busy": F.max("tied").over(whole)})
         rows, seen = materialize_with(rows, "ranks", busy=F.max("busy"), rows=F.count("*"))
-        settled.append(rows.where(~F.col("busy")).drop("following", "tied", "busy"))
+        passes.append(rows)
         if not seen["busy"]:
-            return reduce(DataFrame.unionByName, settled)
+            break
         stripe = stripe or math.isqrt(seen["rows"])
         rows = _refine(rows.where("busy"), span, F.floor(F.col("following") / stripe))
         span *= 2
+    settled = reduce(DataFrame.unionByName, passes).where(~F.col("busy"))
+    suffixes = materialize(settled.drop("following", "tied", "busy"), "suffixes")
+    discard(*passes)
+    return suffixes
 
 
 def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
