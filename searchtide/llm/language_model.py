@@ -46,6 +46,7 @@ SMOOTHING = 0.1
 _CLASSES = 2048
 _LEAST_COMMON_COUNT = 5
 _MOST_FREQUENT_TOKENS = 1 << 21
+_LONGEST_FREQUENT_TOKEN = 32
 _SLICE_BYTES = 7 << 19
 _TRAINING_TOKENS = 1 << 18
 
@@ -108,7 +109,8 @@ def train_language_model(
 
     # Fewer than n tokens can each have over an nth of all occurrences.
     least = max(total // _MOST_FREQUENT_TOKENS + 1, _LEAST_COMMON_COUNT)
-    frequent = vocabulary.where(F.col("count") >= least).toArrow()
+    is_short = F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN
+    frequent = vocabulary.where((F.col("count") >= least) & is_short).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     common = min(common_tokens, len(frequent))
     lexicon = Lexicon(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), common)

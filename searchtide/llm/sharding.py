@@ -44,12 +44,12 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    row = F.struct(*(rows[i] for i in range(len(rows.columns))))
+    row = F.struct("*")
     items = rows.select(
         row.alias("row"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
         group.alias("group"),
-        F.xxhash64(F.to_json(row)).alias("draw"),
+        F.xxhash64(row.cast("string")).alias("draw"),
     )
     items = materialize(items, "items")
     groups = items.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
