@@ -53,7 +53,7 @@ class _Walk:
     def __init__(self, edges: DataFrame, damping: float) -> None:
         self.edges = edges
         self.damping = damping
-        self._layouts = {"scope_id": self._lay_out("scope_id"), "query_id": self._lay_out("query_id")}
+        self._layouts = {source: self._lay_out(source) for source in ("scope_id", "query_id")}
         self._flow = (F.col("rank") / F.col("strength")).alias("flow")
         self._gathered = [
             (1 - damping + damping * F.sum(F.col("weight") * F.col("flow"))).alias("rank"),
@@ -75,7 +75,7 @@ class _Walk:
         degrees = self.edges.groupBy(source).agg(F.count("*").alias("edges"))
         part = F.pmod(F.xxhash64("scope_id", "query_id"), _parts())
         parted = skew_join(self.edges, degrees, source).withColumn("part", part).drop("edges")
-        partitions = self.edges.rdd.getNumPartitions() or 1
+        partitions = int(self.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         parted = parted.repartition(partitions, source, "part")
         return parted.sortWithinPartitions(source, "part").persist()
 

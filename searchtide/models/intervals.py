@@ -62,7 +62,8 @@ def _with_bounds(
     earlier = forecast.backtest(training, keywords).dropna(subset="actual").join(units, series)
     # Rounded errors take few distinct values, so exact quantiles of them need little memory.
     error = F.round((to_log_scale(F.col("actual")) - centre) / F.col("unit"), 2)
-    low, high = earlier.agg(F.percentile(error, tails)).first()[0] or map(NormalDist().inv_cdf, tails)
+    quantiles = earlier.agg(F.percentile(error, tails)).first()[0]
+    low, high = quantiles or map(NormalDist().inv_cdf, tails)
     lower, upper = (from_log_scale(centre + end * F.col("unit")) for end in (low, high))
     return forecasts.join(units, series).select(
         *forecasts.columns,

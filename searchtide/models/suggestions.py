@@ -3,14 +3,17 @@
 A candidate's score is the share of the keyword's lists that hold it, plus how much more often
 similar scopes list it. Every query starts with a random vector. These are summed into scopes, back
 into queries and into scopes again, so that scopes which share queries come to point the same way,
-and those that point along the same axis form a cohort. Every membership counts, at a cost that is
-a fixed multiple of the input, where comparing list with list would take its square.
+and those nearest to the same random axis form a cohort. Several such views are averaged. Every
+membership counts, at a cost that is a fixed multiple of the input, where comparing list with list
+would take its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,11 @@ from searchtide.operators.ordered import top_per_group
 from searchtide.operators.related import LIST, list_members, listed_queries
 from searchtide.scratch import materialize
 
-# A scope has one cohort in each view, which is a block of so many axes.
-_VIEWS = 2
-_AXES = 32
+_WIDTH = 64
 _ROUND_TRIPS = 2
+# A scope has one cohort in each view, which is a set of so many random axes.
+_VIEWS = 8
+_AXES = 128
 # Lists added to every cohort's size, so that small cohorts claim less.
 _CAUTION = 2
 _MIN_BOOST = 0.02
@@ -90,11 +94,10 @@ def _cohorts(members: DataFrame) -> DataFrame:
     spread = pairs.groupBy("query").count().where(F.col("count") > 1)
     pairs = skew_join(pairs, spread, "query").withColumn("weight", 1 / F.sqrt("count"))
     pairs = materialize(pairs, "pairs")
-    width = _VIEWS * _AXES
 
     def directions(rows: DataFrame, key: str, term: str) -> DataFrame:
         """Unit vectors of sums, which are of whole numbers so that row order cannot change them."""
-        sums = ", ".join(f"sum(bigint(1e6 * {term.format(axis=axis)}))" for axis in range(width))
+        sums = ", ".join(f"sum(bigint(1e6 * {term.format(axis=axis)}))" for axis in range(_WIDTH))
         length = F.expr("sqrt(aggregate(vector, 1D, (total, x) -> total + double(x) * x))")
         summed = rows.groupBy(key).agg(F.expr(f"array({sums})").alias("vector"))
         return summed.withColumn("length", length)
@@ -105,11 +108,14 @@ def _cohorts(members: DataFrame) -> DataFrame:
         queries = directions(skew_join(pairs, scopes, "scope_id"), "query", along)
         scopes = directions(skew_join(pairs, queries, "query"), "scope_id", f"weight * {along}")
 
-    def leading_axis(first: int) -> Column:
-        view = F.slice("vector", first + 1, _AXES)
-        return first + F.array_position(view, F.array_max(view))
+    @F.arrow_udf("array<bigint>")
+    def nearest_axes(vectors: pa.Array) -> pa.Array:
+        views = np.random.default_rng(0).choice([-1.0, 1.0], (_VIEWS, _WIDTH, _AXES))
+        matrix = vectors.flatten().to_numpy().reshape(-1, _WIDTH)
+        nearest = [i * _AXES + (matrix @ axes).argmax(axis=1) for i, axes in enumerate(views)]
+        return pa.array(np.column_stack(nearest).tolist())
 
-    axes = F.explode(F.array(*map(leading_axis, range(0, width, _AXES))))
+    axes = F.explode(nearest_axes("vector"))
     return materialize(scopes.select("scope_id", axes.alias("axis")), "cohorts")
 
 
@@ -118,11 +124,11 @@ def _favoured_by_cohorts(shared: DataFrame, lists: DataFrame) -> DataFrame:
     cohorts = lists.groupBy(*_COHORT).agg(F.count("*").alias("cohort"))
     tallies = skew_join(shared, lists, LIST).groupBy(*_COHORT, "query", "base_rate").count()
     by_chance = F.col("cohort") * F.col("base_rate")
-    boost = (F.col("count") - 1 - by_chance - 2 * F.sqrt(by_chance)) / (F.col("cohort") + _CAUTION)
-    favoured = skew_join(tallies, cohorts, _COHORT).where(boost > _MIN_BOOST)
-    return skew_join(lists, favoured, _COHORT).select(
-        *LIST, "query", (F.col("base_rate") + boost).alias("score")
-    )
+    boost = (F.col("count") - by_chance - 2 * F.sqrt(by_chance)) / (F.col("cohort") + _CAUTION)
+    favoured = skew_join(tallies.where(F.col("count") > 1), cohorts, _COHORT)
+    favoured = skew_join(lists, favoured.where(boost > _MIN_BOOST), _COHORT)
+    score = F.max("base_rate") + F.sum(boost.cast("decimal(8, 7)")) / _VIEWS
+    return favoured.groupBy(*LIST, "query").agg(score.alias("score"))
 
 
 def _page(rank: Column) -> Column:

@@ -50,7 +50,7 @@ class Similarity:
 
 
 def similar_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, root)`` for each set that is not the least of those that similar pairs join it to."""
+    """``(node, root)`` for each set but the least of its group, which is that group's root."""
     crowds = sets.groupBy("token").agg(F.count("*").alias("crowd"))
     shareable = materialize(skew_join(sets, crowds.where(F.col("crowd") > 1), "token"), "sets")
     members = materialize(_prefixes(shareable, similarity), "prefixes")

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class CheckedGold:
-    """Gold at ``path``, and under ``held_dir`` the ``rows`` and ``checks`` of the last held data."""
+    """Gold at ``path``, and under ``held_dir`` the ``rows`` and ``checks`` last held back."""
 
     def __init__(
         self, spark: SparkSession, path: str, held_dir: str, keywords: Keywords = MARKETING

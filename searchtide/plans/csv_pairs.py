@@ -30,7 +30,7 @@ PER_FILE = ("file_id",)
 
 
 class CsvPairs:
-    """Trends files, each paired with the related-queries file of its scope that has the greatest id.
+    """Trends files, each paired with its scope's related-queries file of the greatest id.
 
     Either side is the path of one plain CSV file, or a table ``(file_id, scope_id, content)``.
     Headings must match exactly. A missing column fails its checks and reads as null.
@@ -124,14 +124,15 @@ class CsvPairs:
         parsed = scan_related_files(self.related_files.join(last, last.columns, "left_semi"))
         chosen = last.join(parsed.rejected, last.columns, "left")
         chosen = chosen.withColumnRenamed("file_id", "related_file_id")
-        pairs = skew_join(self.trend_files.select("file_id", "scope_id"), chosen, "scope_id", "left")
-        pairs = materialize(pairs, "pairs")
+        files = self.trend_files.select("file_id", "scope_id")
+        pairs = materialize(skew_join(files, chosen, "scope_id", "left"), "pairs")
         missing = F.when(F.col("related_file_id").isNull(), "no related file")
         unpaired = pairs.withColumn("reason", F.coalesce(missing, "reason")).dropna(subset="reason")
         if count := write_new(unpaired, unpaired_path):
             log.warning("report: %d file(s) lack related queries; see %s", count, unpaired_path)
         records = filter_source(parsed.rows, *self.tracked).drop("scope_id")
-        return pairs, materialize(records.withColumnRenamed("file_id", "related_file_id"), "records")
+        records = records.withColumnRenamed("file_id", "related_file_id")
+        return pairs, materialize(records, "records")
 
     def _interest(self, start: DateLike | None, end: DateLike | None) -> DataFrame:
         """The mean and the total of every tracked keyword's dated readings in each file."""

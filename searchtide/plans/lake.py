@@ -79,7 +79,7 @@ class Lake:
         return VersionedFolder(self.spark, self.gold_path).current()
 
     def expirable(self, keep: int = 1) -> list[str]:
-        """The folders of raw and gold beyond their newest ``keep`` versions, and of failed writes."""
+        """The raw and gold folders of failed writes and of all but the last ``keep`` versions."""
         gold = VersionedFolder(self.spark, self.gold_path)
         tables = self.trends_folder, self.related_folder, gold
         return [folder for table in tables for folder in table.expirable(keep)]

@@ -43,9 +43,9 @@ class GoldSnapshots:
         """Per remaining snapshot, numbered from 1, and scope: its rows, interest and last date."""
         current = self._folder.current()
         snapshots = (
-            self.spark.read.parquet(version.path).withColumns(
-                {"snapshot_no": F.lit(version.number + 1), "is_current": F.lit(version.path == current)}
-            )
+            self.spark.read.parquet(version.path)
+            .withColumn("snapshot_no", F.lit(version.number + 1))
+            .withColumn("is_current", F.lit(version.path == current))
             for version in self._folder.versions()
         )
         rows = reduce(DataFrame.unionByName, snapshots)

@@ -151,17 +151,17 @@ topped AS (
     SELECT scope_id, keyword, query, min(fetched_at) AS first_top_at
     FROM {LIST_ENTRIES} GROUP BY ALL
 )
-SELECT *,
-    CASE WHEN EXISTS (
-            SELECT 1 FROM raw_related old_list WHERE old_list.scope_id = risen.scope_id
-                AND source_keyword = risen.keyword AND old_list.query = risen.query
-        ) THEN 'established'
+SELECT * EXCLUDE (was_listed),
+    CASE WHEN was_listed THEN 'established'
         WHEN first_top_at IS NULL THEN 'still_outside'
         WHEN first_top_at > first_rising_at THEN 'broken_through' ELSE 'established'
     END AS outcome,
     CASE WHEN outcome = 'broken_through' THEN first_top_at::DATE - first_rising_at::DATE END::INT
         AS days_to_top
 FROM risen LEFT JOIN topped USING (scope_id, keyword, query)
+LEFT JOIN (
+    SELECT DISTINCT scope_id, source_keyword AS keyword, query, true AS was_listed FROM raw_related
+) USING (scope_id, keyword, query)
 """
 
 

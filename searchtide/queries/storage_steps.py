@@ -173,14 +173,15 @@ SCAN_GOLD_SQL = WRITE_SILVER_SQL
 
 
 def write_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored raw trends after a write of the newest responses; a scope without one keeps its rows."""
+    """Raw trends after a write of the newest responses; a scope without one keeps its rows."""
     path = _trends_csv(spark, data_dir)
     stored = read_table(spark, data_dir, "raw_trends")
 
     def store(responses: DataFrame) -> None:
         fetches = materialize(ingest.newest_fetches(responses), "fetches")
         fresh = ingest.as_raw_trends(ingest.newest_fetch_rows(responses, fetches))
-        layers.write_trends_csv(ingest.replace_scopes(stored, fresh, fetches).drop("replaced"), path)
+        merged = ingest.replace_scopes(stored, fresh, fetches)
+        layers.write_trends_csv(merged.drop("replaced"), path)
 
     layers.write_if_nonempty(read_table(spark, data_dir, "interest_responses"), store)
     return _read_trends(spark, path)

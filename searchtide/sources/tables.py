@@ -163,7 +163,8 @@ class KeyedAppendTable(_BatchTable):
             stored_briefly(new.select(self.key).distinct(), "keys") as keys,
         ):
             holding = self._index.look_up(keys).select("batch_id").distinct().collect()
-            self._index.upsert(keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            entries = keys.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self._index.upsert(entries, batch_id)
             stored = self.read_batches({row.batch_id for row in holding})
             unseen = new.join(stored, rows.columns, "left_anti") if holding else new
             self._write(derive(unseen), False, batch_id)

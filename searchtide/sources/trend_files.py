@@ -85,7 +85,8 @@ def rows_by_exact_header(files: DataFrame, headings: Mapping[str, str]) -> DataF
     """
     wanted = F.lit(["week", *headings.values()])
     places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    lines = split_files(files).withColumn("places", places).withColumn("line", F.explode_outer("lines"))
+    lines = split_files(files).withColumn("places", places)
+    lines = lines.withColumn("line", F.explode_outer("lines"))
     week, *scores = (F.get("fields", F.get("places", index)) for index in range(len(headings) + 1))
     values = {"week": week, **dict(zip(headings, map(parse_score, scores)))}
     fields = lines.withColumn("fields", F.split("line", ","))

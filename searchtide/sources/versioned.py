@@ -75,7 +75,7 @@ class VersionedFolder:
         return [folder for folder in ended if folder not in kept]
 
     def expire(self, keep: int = 1) -> list[str]:
-        """Remove the ``expirable`` folders that were written through this object; return the rest."""
+        """Remove the ``expirable`` folders that this object wrote, and return the rest."""
         folders = self.expirable(keep)
         log.info("%s: %d folder(s) may expire: %s", self.path, len(folders), folders)
         for name in self._written & {folder.rpartition("/")[2] for folder in folders}:

@@ -95,7 +95,8 @@ def test_archive_then_ingest_and_publish_from_what_is_left(spark, small_dir, tmp
     main(["ingest", *landing, "--lake", f"{tmp_path}/lake", "--out", f"{tmp_path}/samples"], spark)
     samples = spark.read.parquet(f"{tmp_path}/samples")
     assert_matches_sql(samples, small_dir, layers.INGEST_SAMPLE_ROWS_SQL)
-    folders = [part for name in ("gold", "held", "out") for part in (f"--{name}", f"{tmp_path}/{name}")]
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("gold", "held", "out")]
     main(["publish", *landing, *folders], spark)
     decisions = spark.read.parquet(f"{tmp_path}/out").collect()
-    assert decisions and all((row.gold_rows > 0) == (row.decision == "published") for row in decisions)
+    assert decisions
+    assert all((row.gold_rows > 0) == (row.decision == "published") for row in decisions)

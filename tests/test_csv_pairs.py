@@ -45,7 +45,7 @@ def test_commands_take_a_plain_pair(spark, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("check 2 ")
     assert spark.read.parquet(f"{tmp_path}/audit/scorecard").first().score == "14/15"
 
-    main(["report", *pair, "--out", f"{tmp_path}/out", "--start", "2026-02-01", "--chart", "SEO"], spark)
+    main(["report", *pair, f"--out={tmp_path}/out", "--start=2026-02-01", "--chart=SEO"], spark)
 
     def written(name, *columns):
         return rows_of(spark.read.parquet(f"{tmp_path}/out/{name}").select(*columns))

@@ -149,7 +149,8 @@ def test_repeated_keys_spoil_nothing_and_trailing_text_spoils_the_body(spark):
     ]
     rows = [(body_id, 1, *body) for body_id, body in enumerate(crafted)]
     landed = spark.createDataFrame(rows, table_schema("response_bodies"))
-    related, interest = bodies.load_related_bodies(landed, LABELS), bodies.load_interest_bodies(landed)
+    related = bodies.load_related_bodies(landed, LABELS)
+    interest = bodies.load_interest_bodies(landed)
     assert_same_rows(related.rows, [(body_id, "SEO", 1, 1, "a", 1) for body_id in range(3)])
     assert_same_rows(interest.rows, [(4, 1, 1, *[None] * 5, 4, None)])
     assert_same_rows(related.rejected.union(interest.rejected).select("body_id"), [(3,), (5,)])

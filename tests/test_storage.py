@@ -132,7 +132,8 @@ def test_readers_keep_the_whole_old_gold_through_a_failed_and_a_good_write(spark
     layers.write_gold(spark.range(3), path)
     assert (reader.count(), layers.scan_gold(spark, path).count()) == (10, 3)
     table = VersionedFolder(spark, path)
-    assert table.versions()[0].path in table.expirable() and table.current() not in table.expirable()
+    assert table.versions()[0].path in table.expirable()
+    assert table.current() not in table.expirable()
 
 
 def test_history_ignores_batching_order_and_repeats(spark, awkward_dir, tmp_path):

@@ -146,7 +146,8 @@ def test_a_batch_reads_its_landed_rows_once(spark, landing, tmp_path, job):
     landing.land("interest_responses", [response(n, n, 1, 5) for n in range(7)])
     landing.land("fetch_log", [(n, 1, MORNING, 1, 200, 429) for n in range(7)])
     listed = [{"query": "new", "value": 1}]
-    landing.land("related_responses", [(n, 1, MORNING, MORNING, "SEO", listed, []) for n in range(7)])
+    lists = [(n, 1, MORNING, MORNING, "SEO", listed, []) for n in range(7)]
+    landing.land("related_responses", lists)
     query = job(spark, str(landing.folder), str(tmp_path / "job")).start()
     query.awaitTermination()
     assert {source.numInputRows for source in query.recentProgress[0].sources} == {7}

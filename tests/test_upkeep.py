@@ -46,8 +46,8 @@ def test_a_held_scope_keeps_its_gold_and_a_second_run_changes_nothing(spark, tmp
     assert_same_rows(*stored)
     held = spark.read.parquet(f"{tmp_path}/held/rows").select("scope_id", "request_id")
     assert rows_of(held) == [(2, 20)] * 50
-    failed = spark.read.parquet(f"{tmp_path}/held/checks").select("scope_id", "check_id", "observed")
-    assert rows_of(failed) == [(2, 2, 50)]
+    failed = spark.read.parquet(f"{tmp_path}/held/checks")
+    assert rows_of(failed.select("scope_id", "check_id", "observed")) == [(2, 2, 50)]
 
 
 def test_expiry_removes_old_snapshots_and_failed_writes_and_nothing_else(spark, tmp_path):

@@ -147,7 +147,12 @@ def test_highest_keyword(expect):
 
 
 # Request 1 fails, 2 lands late, 3 lands at twice the scale, and 4 is answered with nothing.
-LOG = [logged(1, 2, 429, related_status=429), logged(2, 3, 200), logged(3, 4, 200), logged(4, 9, 200)]
+LOG = [
+    logged(1, 2, 429, related_status=429),
+    logged(2, 3, 200),
+    logged(3, 4, 200),
+    logged(4, 9, 200),
+]
 RESPONSES = [
     response(2, 3, 1, 5, 15),
     response(2, 3, 2, 10),
@@ -175,7 +180,8 @@ def test_fetch_health(expect):
 
 
 def test_freshness(expect):
-    expect("scope_freshness", [(0, None, None, 0, None, None), (1, at(9), at(4), 1, june(3), 6)], **FETCHES)
+    rows = [(0, None, None, 0, None, None), (1, at(9), at(4), 1, june(3), 6)]
+    expect("scope_freshness", rows, **FETCHES)
 
 
 def test_redundant_scope(expect):
@@ -202,7 +208,8 @@ def test_change_feed(expect):
 
 
 def test_rescale_factors_leave_partial_days_out(expect):
-    expect("fetch_rescale_factors", [(1, at(3), 2, None, 0, None), (1, at(4), 3, 2, 2, 0.5)], **FETCHES)
+    rows = [(1, at(3), 2, None, 0, None), (1, at(4), 3, 2, 2, 0.5)]
+    expect("fetch_rescale_factors", rows, **FETCHES)
 
 
 def test_partial_day(expect):
