@@ -59,8 +59,8 @@ def without_documents(docs: DataFrame, keys: DataFrame, once_each: bool = False)
 
 def first_rows(rows: DataFrame, key: str, order: Column | None = None) -> DataFrame:
     """One row for each ``key``. Tasks drop their own repeats before the shuffle."""
-    place = _unused_name(rows)
-    return top_per_group(rows, [key], [F.col(key) if order is None else order], 1, place).drop(place)
+    place, order = _unused_name(rows), F.col(key) if order is None else order
+    return top_per_group(rows, [key], [order], 1, place).drop(place)
 
 
 def merge_spans(spans: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

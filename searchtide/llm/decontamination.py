@@ -74,7 +74,8 @@ def find_leaks(
 
     telling = _telling_seeds(seeds, hits, min_match, min_coverage)
     pairs = skew_join(hits, telling, "seed").select(*KEY, "item").distinct()
-    distinct = seeds.groupBy("item", "seed").agg(F.min("at").alias("at"), F.count("*").alias("uses"))
+    distinct = seeds.groupBy("item", "seed")
+    distinct = distinct.agg(F.min("at").alias("at"), F.count("*").alias("uses"))
     shared = skew_join(hits.distinct(), skew_join(pairs, distinct, "item"), [*KEY, "seed"])
     shared = shared.groupBy(*KEY, "item").agg(
         F.collect_list(F.struct("at", "starts")).alias("shared"), F.sum("uses").alias("uses")
@@ -193,7 +194,8 @@ def _telling_seeds(seeds: DataFrame, hits: DataFrame, width: int, coverage: floa
     needed = F.greatest(F.ceil(size * coverage - 1e-9), F.lit(1)).cast("int")
     limited = items.withColumn("limit", F.element_at(by_token, needed))
     limited = limited.select("item", "limit", F.inline("seeds"))
-    return limited.where(F.col("spread").between(1, F.col("limit"))).select("item", "seed").distinct()
+    telling = limited.where(F.col("spread").between(1, F.col("limit")))
+    return telling.select("item", "seed").distinct()
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -215,5 +217,6 @@ def _tile_pair(item: list[int], shared: list[dict], width: int) -> list[tuple[in
             # Zero stands for whatever follows a stretch, and matches nothing.
             tokens.setdefault(start + width, 0)
     places = sorted(tokens)
-    sides = (np.array(side, np.int64).view(np.uint64) for side in (item, [*map(tokens.get, places)]))
+    stretches = [tokens[place] for place in places]
+    sides = (np.array(side, np.int64).view(np.uint64) for side in (item, stretches))
     return sorted((i, places[j], length) for i, j, length in greedy_tiles(*sides, width))

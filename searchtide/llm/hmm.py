@@ -101,7 +101,7 @@ class Hmm(NamedTuple):
 
 
 def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """The places of all first symbols, then of all second ones and so on, and each step's bounds."""
+    """The places of all first symbols, all second ones and so on, and each step's bounds."""
     starts = bounds_of(lengths)[np.argsort(-lengths, kind="stable")]
     alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     places = starts[ranges(0, alive)] + np.repeat(np.arange(len(alive)), alive)

@@ -49,7 +49,7 @@ class Graph:
         return graph
 
     def flat(self) -> tuple[np.ndarray, np.ndarray]:
-        """All neighbours in one array, node after node and layer 0 first, and each node's bounds."""
+        """All neighbours in one array, by node and then by layer, and each node's bounds."""
         layer_places, bounds = self._flat_places()
         neighbours = np.empty(bounds[-1], np.int32)
         for links, places in zip(self.layers, layer_places):

@@ -142,11 +142,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "doc_id bigint, n_tokens bigint, base double, score double, rare array<string>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(model.vocabulary, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
+        .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
     )
 
     def found(name: str) -> Column:
@@ -209,10 +210,12 @@ def _count_by_commonest(batches: Iterator[pa.RecordBatch], states: int, width: i
             owner = pc.list_parent_indices(sequences).to_numpy()
             pairs = np.sort(owner * width + sequences.flatten().to_numpy())
             heads = np.flatnonzero(run_starts(pairs))
-            (owner, symbol), uses = np.divmod(pairs[heads], width), np.diff(heads, append=len(pairs))
+            owner, symbol = np.divmod(pairs[heads], width)
+            uses = np.diff(heads, append=len(pairs))
             commonest = np.zeros(len(sequences), np.int64)
             np.maximum.at(commonest, owner, uses * width + symbol)
-            counts += np.bincount(commonest[owner] % width % states * width + symbol, uses, counts.size)
+            state = commonest[owner] % width % states
+            counts += np.bincount(state * width + symbol, uses, counts.size)
     return counts
 
 
@@ -240,7 +243,8 @@ def _forward(
         bounds = tokens.offsets.to_numpy()
         symbols, counts = lexicon.look_up(tokens.values)
         smoothed = np.log10(counts + SMOOTHING)
-        within_class = (smoothed - np.log10(totals).take(symbols, mode="clip")) * (symbols < _CLASSES)
+        within_class = smoothed - np.log10(totals).take(symbols, mode="clip")
+        within_class *= symbols < _CLASSES
         likelihoods = hmm.log10_likelihoods(symbols, np.diff(bounds))
         rare = np.flatnonzero(counts == 0)
         yield pa.record_batch(

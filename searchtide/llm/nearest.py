@@ -54,7 +54,8 @@ def build_index(
     def build(rows: pa.Table) -> pa.Table:
         distinct, copy_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(distinct))
-        distinct, nodes, ids = distinct[order], np.argsort(order)[copy_of], rows["vec_id"].to_numpy()
+        distinct, nodes = distinct[order], np.argsort(order)[copy_of]
+        ids = rows["vec_id"].to_numpy()
         count, width = distinct.shape
         return pa.table(
             {
@@ -196,7 +197,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("embedding"),
     )
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    not_zero = F.exists("embedding", lambda x: x != 0)
+    rows = rows.where(F.col("vec_id").isNotNull() & finite & not_zero)
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import (
@@ -245,7 +245,7 @@ def _first_lots(rows: DataFrame, size: Column, most: int) -> DataFrame:
 
 
 def _fit_sigmoid(margins: np.ndarray, classes: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and shift of a logistic curve, by Newton steps under a weak prior."""
+    """Platt scaling: a logistic curve's slope and shift, by Newton steps under a weak prior."""
     inputs = np.column_stack([margins, np.ones(len(margins))])
     curve, prior = np.zeros(2), 0.2
     while True:

@@ -103,8 +103,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int =
     No cell of more than ``cell_rows`` fingerprints is gathered, and a cell's verified pairs are
     reduced to a spanning forest before they leave its task.
     """
-    if not 0 <= max_distance <= 8 or cell_rows < 2 << max_distance:
-        raise ValueError("max_distance must be 0 to 8, and cell_rows at least 2**(max_distance + 1)")
+    if not 0 <= max_distance <= 7 or cell_rows < 2 << max_distance:
+        raise ValueError("max_distance must be 0 to 7, and cell_rows at least 2 << max_distance")
     crowded, links = fingerprints.withColumn("cell", F.lit(0).cast("bigint")), []
     for level in itertools.count():
         members = materialize(_into_cells(crowded, max_distance, level), "cells")

@@ -102,7 +102,7 @@ def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) ->
     search = partial(_search_blocks, length=length)
     found = map_texts(anchors, search, "digest binary, start int, end int")
     if choices > 1 and (seen["most"] or 0) > anchor_bytes:
-        crowd = fragments.where(is_crowded).select(F.col("digest").alias("source"), "text", "copies")
+        crowd = fragments.where(is_crowded).selectExpr("digest AS source", "text", "copies")
         finer = merge_spans(_repeats(crowd, length, max(choices // 8, 1), anchor_bytes), ["source"])
         found = found.union(finer.select("source", F.inline(F.arrays_zip("starts", "ends"))))
 
@@ -157,7 +157,7 @@ def _locate_fragments(
         owner = np.searchsorted(bounds, edges[:-1], "right") - 1
         pieces = np.where(edges[:-1] < text_ends[owner], -(-np.diff(edges) // _FRAGMENT_WINDOWS), 0)
         owner, first, stop = (np.repeat(a, pieces) for a in (owner, edges[:-1], edges[1:]))
-        first_change, last_change = (np.searchsorted(changes, a, "right") for a in (first, stop - 1))
+        first_change, last_change = np.searchsorted(changes, [first, stop - 1], "right")
         starts = first + ranges(0, pieces) * _FRAGMENT_WINDOWS
         ends = np.minimum(starts + _FRAGMENT_WINDOWS, stop) + length - 1
         raw = data.tobytes()

@@ -118,7 +118,8 @@ class Tokenizer:
             char_bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
             # Each id is noted at the first byte of its piece's last character.
             ids = np.full(len(data), -1, np.int32)
-            for pieces, places in self._viterbi.segment(chars, np.searchsorted(char_bounds, bounds)):
+            first_chars = np.searchsorted(char_bounds, bounds)
+            for pieces, places in self._viterbi.segment(chars, first_chars):
                 ids[char_bounds[places]] = self._prefix_ids[pieces]
             is_unknown = ids[char_bounds[:-1]] == self._unknown_id
             unknown = np.flatnonzero(np.repeat(is_unknown, np.diff(char_bounds)))
@@ -173,8 +174,9 @@ class Tokenizer:
         if not len(self._byte_ids):
             # A run of unknown characters is then one id, so it has to stay in one word.
             separable[:, np.arange(256) != ord(" ")] = False
-        for pair in {pair for piece in self._piece_ids for pair in itertools.pairwise(piece.encode())}:
-            separable[pair] = False
+        for piece in self._piece_ids:
+            for pair in itertools.pairwise(piece.encode()):
+                separable[pair] = False
         return separable.ravel()
 
     @cached_property

@@ -52,7 +52,7 @@ class StreamingViterbi:
         self._extend = _memoized(lambda at, char: places.get(self.prefixes[at] + chr(char), _ROOT))
         self._sizes = np.array([len(prefix) for prefix in self.prefixes])
         self._can_grow = np.array([prefix in unfinished for prefix in self.prefixes])
-        self._can_end = np.array([prefix in scores for prefix in self.prefixes]) | (self._sizes == 1)
+        self._can_end = np.array([text in scores or len(text) == 1 for text in self.prefixes])
         if merges:
             follows = _merge_rule(scores)
             allowed = _memoized(lambda a, b: follows(self.prefixes[a], self.prefixes[b]))
@@ -63,7 +63,7 @@ class StreamingViterbi:
             self._step_score = lambda last, piece: gains[piece]
 
     def segment(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For texts that lie end to end, yield committed pieces and their last characters' places."""
+        """For texts that lie end to end, yield committed pieces and where their last chars are."""
         order = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[order], np.diff(bounds)[order]
         alive = np.append(len(lengths) - np.cumsum(np.bincount(lengths)), 0)
@@ -127,7 +127,7 @@ def _merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
 
     @cache
     def history(piece: str) -> list[tuple[str, str, float]]:
-        """Before each merge of a piece on its own: its first part, its last, and that merge's rank."""
+        """Before each merge within a piece: its first part, its last, and that merge's rank."""
         parts, steps = list(piece), []
         while True:
             ranks = [scores.get(a + b, never) for a, b in zip(parts, parts[1:])]
@@ -154,7 +154,7 @@ def _merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
     return follows
 
 
-def _memoized(function: Callable[[int, int], int]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _memoized(function: Callable[[int, int], int]) -> Callable[..., np.ndarray]:
     """Apply a function of two small numbers to arrays, through a cache of fixed size."""
     keys, values = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int64)
 
@@ -164,7 +164,8 @@ def _memoized(function: Callable[[int, int], int]) -> Callable[[np.ndarray, np.n
         found, missed = values[slots], np.flatnonzero(keys[slots] != asked)
         if len(missed):
             new, which = np.unique(asked[missed], return_inverse=True)
-            found[missed] = np.array([function(*divmod(key, 1 << 32)) for key in new.tolist()])[which]
+            answers = [function(*divmod(key, 1 << 32)) for key in new.tolist()]
+            found[missed] = np.array(answers)[which]
             keys[slots[missed]], values[slots[missed]] = asked[missed], found[missed]
         return found
 

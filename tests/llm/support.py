@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 Doc = tuple[int | None, str | None]
 
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "text_key position rank start end score predicted fingerprint component_id size shard slot "
-    "group row count rows symbol seed item kept removed ids license words source"
+    "group row count rows symbol seed item kept removed ids license words source a.b"
 ).split()
 
 ODD_DOCS: list[Doc] = [

@@ -60,16 +60,18 @@ def test_edited_notices_match_as_by_brute_force(spark):
 
 def test_odd_rows_versions_and_scattered_words(spark):
     filler = prose(random.Random(0), 60_000)
+    middle = "the Apache License Version"
     cases = [
         (1, f"{filler} // RELEASED under\n// the MIT-license", ("MIT",)),
         (2, "This work is licensed under the GNU General Public License, version 2", ("GPL-2.0",)),
-        (3, f"Licensed under the Apache License Version {filler} the Apache License Version 2.0", ()),
+        (3, f"Licensed under {middle} {filler} {middle} 2.0", ()),
         (4, "Licensed under CC BY-NC-SA 4.0. CC0 1.0 Universal", ("CC-BY-NC-SA-4.0", "CC0-1.0")),
         *[(None, "All rights reserved. " * 2000, ("LicenseRef-All-Rights-Reserved",))] * 2,
         *((*doc, ()) for doc in ODD_DOCS),
     ]
     docs = frame(spark, [case[:2] for case in cases])
-    odd = spark.createDataFrame([(None, "two words"), ("a", None), ("b", "!"), NOTICES[1]], TEMPLATES)
+    odd = [(None, "two words"), ("a", None), ("b", "!"), NOTICES[1]]
+    odd = spark.createDataFrame(odd, TEMPLATES)
     result = scan_licenses(docs, find_notices(docs, standard_templates(spark).union(odd)))
     assert_same_rows(named(result), [(doc_id, names) for doc_id, _, names in cases])
 

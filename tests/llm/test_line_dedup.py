@@ -65,11 +65,11 @@ def test_query_equals_brute_force(spark, small_dir):
 
 def test_odd_rows(spark):
     line, many = "a line that is long enough " * 3, "\n".join(map(str, range(30_000)))
-    rows = [(None, line), (1, f"a\n{line}\nb"), (1, f"a\n{line}\nb"), (2, line), (3, f"{many}\n{line}")]
+    rows = [(None, line), *[(1, f"a\n{line}\nb")] * 2, (2, line), (3, f"{many}\n{line}")]
     docs = frame(spark, rows + ODD_DOCS)
     result = delete_line_runs(docs, repeated_line_runs(docs), report="runs")
     assert result.drop("runs").dtypes == docs.dtypes
-    changed = [(None, line, []), (1, "a\nb", [1]), (1, "a\nb", [1]), (2, "", [0]), (3, many, [30_000])]
+    changed = [(None, line, []), *[(1, "a\nb", [1])] * 2, (2, "", [0]), (3, many, [30_000])]
     expected = [(*doc, str(runs)) for *doc, runs in changed + [(*doc, []) for doc in ODD_DOCS]]
     assert_same_rows(result.select("doc_id", "text", F.col("runs.start").cast("string")), expected)
 

@@ -22,7 +22,8 @@ def examples(count):
     """Prose under odd ids, and under even ones junk that is made up for the test."""
     chance = random.Random(1)
     texts = [prose(chance, 40, 300) for _ in range(count)]
-    return [(i, text if i % 2 else text.upper().replace(" ", "!! ")) for i, text in enumerate(texts)]
+    texts[::2] = [text.upper().replace(" ", "!! ") for text in texts[::2]]
+    return list(enumerate(texts))
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
