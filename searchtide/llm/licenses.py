@@ -167,7 +167,7 @@ def _known_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         known = F.broadcast(known)
     texts = keyed_texts(docs).select(*KEY, _words().alias("words"))
     texts = texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-    return _shingles(texts, *KEY).join(known, "shingle", "left_semi")
+    return _shingles(texts, *KEY).join(known, "shingle", "left_semi").distinct()
 
 
 def _retrieve(hits: DataFrame, wanted: DataFrame, banding: Banding) -> DataFrame:
