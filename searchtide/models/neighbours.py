@@ -9,6 +9,7 @@ that the wanted recall is reached.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator
 from functools import partial
@@ -23,7 +24,7 @@ from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.clean import clean_rows
 from searchtide.operators.ordered import top_per_group
 from searchtide.operators.tasks import chunks, ship_with_tasks
-from searchtide.scratch import materialize, materialize_with
+from searchtide.scratch import discard, materialize, materialize_with
 
 ship_with_tasks(__name__)
 
@@ -35,7 +36,8 @@ PROBES = 500
 _CURVES_PER_PASS = 3
 _CURVE_AXES = 8
 _CURVE_BITS = 24
-_MAX_PASSES = 50
+# The search goes on as long as it needs, unless this many passes in a row find nothing nearer.
+_IDLE_PASSES = 20
 _ROWS_PER_TASK = 500_000
 _PAIRS = "scope_id bigint, similar_scope_id bigint, distance double"
 
@@ -74,18 +76,23 @@ def nearest_scopes(
         return _closest(found, 1)
 
     radii = _probe_radii(profiles, k)
-    for curve in range(0, _MAX_PASSES * _CURVES_PER_PASS, _CURVES_PER_PASS):
+    progress = []
+    for curve in itertools.count(0, _CURVES_PER_PASS):
         curves = range(curve, curve + _CURVES_PER_PASS)
         pairs = _pairs_along(profiles, curves, scopes, k, cell_size)
         if curve:
             pairs = pairs.unionByName(found.select(pairs.columns))
+        earlier = found
         found, seen = materialize_with(_closest(pairs, k), "neighbours", rows=F.count("*"))
+        discard(earlier)
         within = (F.col("distance") <= F.col("radius") + 1e-12).cast("int")
         measured = found.join(radii, "scope_id").agg(F.avg(within)).first()[0]
         log.info("neighbours: recall %.3f after %d curves", measured, curves.stop)
         if measured >= recall and seen["rows"] == k * scopes:
             return found
-    raise ArithmeticError(f"recall stays at {measured:.3f}; use a larger cell_size")
+        progress.append(measured)
+        if progress[-_IDLE_PASSES:] == [measured] * _IDLE_PASSES:
+            raise ArithmeticError(f"recall stays at {measured:.3f}; use a larger cell_size")
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
