@@ -56,8 +56,7 @@ def similar_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_prefixes(shareable, similarity), "prefixes")
     roots = members.select(F.col("set_id").alias("node"), "root").limit(0)
     probes_per_token = 1
-    while not members.isEmpty():
-        contested = materialize(_contested(members), "contested")
+    while not (contested := materialize(_contested(members), "contested")).isEmpty():
         outsiders = contested.where(F.col("root") != F.col("main"))
         probes = top_per_group(outsiders, ["token"], ["size", "set_id"], probes_per_token, "turn")
         probes = materialize(probes, "probes")
@@ -68,7 +67,7 @@ def similar_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         left = materialize(left.withColumn("root", F.coalesce("root", "set_id")), "prefixes")
         discard(members, contested, probes)
         members, probes_per_token = left, probes_per_token * _PROBE_GROWTH
-    discard(shareable)
+    discard(shareable, members, contested)
     return roots
 
 
