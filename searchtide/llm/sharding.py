@@ -69,8 +69,8 @@ def text_size(text: Column | str = "text") -> Column:
 
 
 def text_group(text: Column | str = "text") -> Column:
-    """A digest that equal texts share. It is null for a null text."""
-    return F.unhex(F.sha2(text, 256))
+    """A digest that equal texts share. A null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> list[int]:
