@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 _UNKNOWN_PENALTY = 10.0
 _CHARS_PER_COMMIT = 32
-_MEMO_BITS = 20
+_MEMO_BITS = 19
 _ROOT, _UNKNOWN = 0, 1
 
 
@@ -47,19 +47,20 @@ class StreamingViterbi:
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
         unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
         # No text holds a lone surrogate, so one can stand for the characters that no piece has.
-        self.prefixes = ["", "\ud800", *sorted({*scores, *unfinished, *"".join(scores)})]
-        places = {prefix: place for place, prefix in enumerate(self.prefixes)}
-        self._extend = _memoized(lambda at, char: places.get(self.prefixes[at] + chr(char), _ROOT))
-        self._sizes = np.array([len(prefix) for prefix in self.prefixes])
-        self._can_grow = np.array([prefix in unfinished for prefix in self.prefixes])
-        self._can_end = np.array([text in scores or len(text) == 1 for text in self.prefixes])
+        prefixes = ["", "\ud800", *sorted({*scores, *unfinished, *"".join(scores)})]
+        self.prefixes = prefixes
+        places = {prefix: place for place, prefix in enumerate(prefixes)}
+        self._extend = _memoized(lambda at, char: places.get(prefixes[at] + chr(char), _ROOT))
+        self._sizes = np.array([len(prefix) for prefix in prefixes])
+        self._can_grow = np.array([prefix in unfinished for prefix in prefixes])
+        self._can_end = np.array([text in scores or len(text) == 1 for text in prefixes])
         if merges:
             follows = _merge_rule(scores)
-            allowed = _memoized(lambda a, b: follows(self.prefixes[a], self.prefixes[b]))
+            allowed = _memoized(lambda a, b: follows(prefixes[a], prefixes[b]))
             self._step_score = lambda last, piece: np.where(allowed(last, piece), 0, -np.inf)
         else:
             unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-            gains = np.array([scores.get(prefix, unknown) for prefix in self.prefixes])
+            gains = np.array([scores.get(prefix, unknown) for prefix in prefixes])
             self._step_score = lambda last, piece: gains[piece]
 
     def segment(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
