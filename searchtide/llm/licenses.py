@@ -25,7 +25,8 @@ from searchtide.scratch import discard, materialize
 _STRIDE = 4
 _WINDOW = 2 * _STRIDE
 _PIECE = _STRIDE + 1
-_MOST_BROADCAST_BYTES = 16 << 20
+# Enough for the full texts of over a thousand licenses. Any more are joined through a shuffle.
+_MOST_BROADCAST_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -159,15 +160,16 @@ def _template_shingles(templates: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _known_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the documents that some template has too."""
-    known = wanted.select("shingle")
-    row_bytes = F.octet_length("shingle") + 32
-    widths, size = wanted.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-    if (size or 0) <= _MOST_BROADCAST_BYTES:
+    """The shingles of the documents whose hash is that of some template's shingle."""
+    digest = F.xxhash64("shingle").alias("digest")
+    known = wanted.select(digest)
+    widths, count = wanted.agg(F.collect_set("width"), F.count("*")).first()
+    if count <= _MOST_BROADCAST_SHINGLES:
         known = F.broadcast(known)
     texts = keyed_texts(docs).select(*KEY, _words().alias("words"))
     texts = texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-    return _shingles(texts, *KEY).join(known, "shingle", "left_semi").distinct()
+    shingles = _shingles(texts, *KEY).select("*", digest)
+    return shingles.join(known, "digest", "left_semi").drop("digest").distinct()
 
 
 def _retrieve(hits: DataFrame, wanted: DataFrame, banding: Banding) -> DataFrame:
