@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.ordered import top_per_group
+from searchtide.operators.summaries import preview
 from searchtide.plans import stages
 from searchtide.plans.lake import Lake
+from searchtide.scratch import materialize
 from searchtide.sources.landed import tracked_keywords
 from searchtide.sources.landing import Landing
 
@@ -34,9 +36,12 @@ def ingest_with_samples(lake: Lake, landing_dir: str, n: int = 5) -> DataFrame:
         counts = saved.groupBy("scope_id").agg(F.count("*").alias("saved_rows"))
         first = top_per_group(saved, ["scope_id"], [*map(F.asc_nulls_last, order)], n, "sample_no")
         values = saved.drop("scope_id", "replaced", "line_no").columns
-        return first.join(counts, "scope_id").select(
+        labelled = first.join(counts, "scope_id").select(
             "scope_id", F.lit(dataset).alias("dataset"), "sample_no", "saved_rows", *values
         )
+        labelled = materialize(labelled, "sample")
+        log.info("%s: saved rows such as %s", dataset, preview(labelled, n).collect())
+        return labelled
 
     dated = trends.withColumn("week", F.col("week").try_cast("date"))
     return sample(dated, "trends", ["week", *lake.keywords.columns]).unionByName(

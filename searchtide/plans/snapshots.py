@@ -33,7 +33,7 @@ class GoldSnapshots:
         return self._folder.expirable(self.keep)
 
     def expire(self) -> list[str]:
-        """Log the ``expirable`` folders, and remove those that this object wrote.
+        """Log the ``expirable`` folders, and remove those that this run wrote.
 
         The others, from earlier runs, are returned for the storage's own tools to remove.
         """

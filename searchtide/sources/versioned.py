@@ -5,7 +5,7 @@ therefore see a table before or after a write, never during it, and a job may re
 that it replaces. A table has one writer at a time.
 
 ``expirable`` names the subfolders that may go once slow readers are done. ``expire`` removes only
-those that this very object wrote; any others are left to the storage's own retention tools.
+those that this process wrote; any others are left to the storage's own retention tools.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 _VERSION_NAME = re.compile(r"(\d{10})_(full|added)_[0-9a-f]{12}(_.+)?")
 
+# The names of the version folders that this process has made. Each holds a random part.
+_written: set[str] = set()
+
 
 class Version(NamedTuple):
     """One committed write. A full one holds the whole table, any other adds to it."""
@@ -42,7 +45,6 @@ class VersionedFolder:
         self.path = path
         self._root = Location(spark, path)
         self._markers = self._root / "_commits"
-        self._written: set[str] = set()
 
     def versions(self) -> list[Version]:
         """Every committed write, oldest first."""
@@ -75,10 +77,10 @@ class VersionedFolder:
         return [folder for folder in ended if folder not in kept]
 
     def expire(self, keep: int = 1) -> list[str]:
-        """Remove the ``expirable`` folders that this object wrote, and return the rest."""
+        """Remove the ``expirable`` folders that this process wrote, and return the rest."""
         folders = self.expirable(keep)
         log.info("%s: %d folder(s) may expire: %s", self.path, len(folders), folders)
-        for name in self._written & {folder.rpartition("/")[2] for folder in folders}:
+        for name in _written & {folder.rpartition("/")[2] for folder in folders}:
             (self._markers / name).remove()
             (self._root / name).remove()
         return self.expirable(keep)
@@ -99,6 +101,6 @@ class VersionedFolder:
             number = max((version.number + 1 for version in self.versions()), default=0)
         parts = [f"{number:010d}", "full" if full else "added", uuid.uuid4().hex[:12], note]
         name = "_".join(filter(None, parts))
-        self._written.add(name)
+        _written.add(name)
         yield f"{self.path}/{name}"
         (self._markers / name).write_text("")

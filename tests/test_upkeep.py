@@ -50,9 +50,10 @@ def test_a_held_scope_keeps_its_gold_and_a_second_run_changes_nothing(spark, tmp
     assert rows_of(failed.select("scope_id", "check_id", "observed")) == [(2, 2, 50)]
 
 
-def test_expiry_removes_old_snapshots_and_failed_writes_and_nothing_else(spark, tmp_path):
+def test_expiry_removes_old_snapshots_and_failed_writes_only(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     of_earlier_run = GoldSnapshots(spark, path).publish(spark.range(9))
+    monkeypatch.setattr("searchtide.sources.versioned._written", set())
     snapshots = GoldSnapshots(spark, path, keep=2)
     oldest = snapshots.publish(spark.range(1))
     with pytest.raises(Exception, match="made-up failure"):
