@@ -76,18 +76,19 @@ def load_related_bodies(bodies: DataFrame, tracked: Sequence[str]) -> Parsed:
 def _parse(bodies: DataFrame, kind: str, schema: str, items: Column) -> Parsed:
     """Parse each body into ``document`` and store the ``items`` made of it, null if unreadable."""
     # The parser stops after the first complete value and would overlook what trails it. Inside
-    # an envelope, a body has to be well-formed to its very end for the closing flag to be read.
-    # One that breaks out of its place shows as a third member of the envelope.
-    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
-    layout = f"documents array<{schema}>, closed boolean, broken string"
+    # an envelope, a body has to be well-formed to its very end for the seal to be read. It cannot
+    # supply its own hash as that, and if it breaks out of its place it adds a third member.
+    seal = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"seal":"'), seal, F.lit('"}'))
+    layout = f"documents array<{schema}>, seal string, broken string"
     opened = (
         spread(bodies.where(F.col("kind") == kind))
         .withColumn("envelope", F.from_json(envelope, layout, _STRICT_JSON))
         .withColumn("members", F.size(F.json_object_keys(envelope)))
-        .select("body_id", "scope_id", "members", "envelope.*")
+        .select("body_id", "scope_id", "members", seal.alias("expected"), "envelope.*")
     )
     alone = (F.size("documents") == 1) & (F.col("members") == 2)
-    whole = F.col("closed") & F.col("broken").isNull() & alone
+    whole = (F.col("seal") == F.col("expected")) & F.col("broken").isNull() & alone
     documents = opened.withColumn("document", F.when(whole, F.get("documents", 0)))
     parsed = documents.select("body_id", "scope_id", items.alias("items"))
     with switched_on(bodies.sparkSession, _REPEATED_KEYS):

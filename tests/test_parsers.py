@@ -137,7 +137,7 @@ def test_bodies_are_read_from_a_flat_folder(spark, tmp_path):
 
 
 def test_repeated_keys_spoil_nothing_and_trailing_text_spoils_the_body(spark):
-    # Made-up bodies; the last of each kind is deliberately broken.
+    # Made-up bodies; those with text after their end are deliberately broken.
     top = '{"top":[{"query":"a","value":1}]}'
     crafted = [
         ("related", f'{{"SEO":{top},"other":{{"x":1,"x":2}}}}'),
@@ -146,6 +146,7 @@ def test_repeated_keys_spoil_nothing_and_trailing_text_spoils_the_body(spark):
         ("related", f'{{"SEO":{top}}}],"x":[1'),
         ("interest", '[{"SEO":{"a":1,"a":2},"email marketing":4}]'),
         ("interest", '[{"SEO":1}]],"x":[1'),
+        ("interest", '[{"SEO":1}]],"seal":"0"}'),
     ]
     rows = [(body_id, 1, *body) for body_id, body in enumerate(crafted)]
     landed = spark.createDataFrame(rows, table_schema("response_bodies"))
@@ -153,4 +154,4 @@ def test_repeated_keys_spoil_nothing_and_trailing_text_spoils_the_body(spark):
     interest = bodies.load_interest_bodies(landed)
     assert_same_rows(related.rows, [(body_id, "SEO", 1, 1, "a", 1) for body_id in range(3)])
     assert_same_rows(interest.rows, [(4, 1, 1, *[None] * 5, 4, None)])
-    assert_same_rows(related.rejected.union(interest.rejected).select("body_id"), [(3,), (5,)])
+    assert_same_rows(related.rejected.union(interest.rejected).select("body_id"), [(3,), (5,), (6,)])
