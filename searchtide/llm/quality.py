@@ -11,8 +11,9 @@ character and whether it repeats the word before, so it carries over to words ne
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,7 @@ def fit_quality_model(
 
     The log-count ratios come from all of them. The support vector machine is fitted on a sample
     of whole documents, drawn by a hash, with at most ``max_fit_rows`` rows that hold at most
-    ``max_fit_features`` n-grams together.
+    ``max_fit_features`` n-grams together. One task does that, in four bytes for each n-gram.
 
     Null ids, other labels and ids labelled both ways teach nothing. A repeated label counts once
     and a repeated document each time. Without examples every score is 0.5, and with examples of
@@ -92,21 +93,17 @@ def fit_quality_model(
     """
     labelled = materialize(_labelled_texts(docs, labels, label), "labelled")
     counts = sum_over_tasks(labelled, _count_by_class, 2 * _FEATURES).reshape(2, _FEATURES)
-    sample = _bounded_sample(labelled, max_fit_rows, max_fit_features)
+    sample = _bounded_sample(labelled, max_fit_rows)
     discard(labelled)
 
     # An example is scaled by ratios that leave its own counts out, as those of a new text do.
-    left_out = [log_count_ratios(counts, without=own) for own in (0, 1)]
-    classes = sample["label"].to_numpy()
-    rows = []
-    for own, listed in zip(classes, sample["features"]):
-        features = listed.values.to_numpy()
-        scaled = left_out[own][features]
-        rows.append((features, scaled / np.sqrt(scaled @ scaled + 1)))
-    weights, bias = dual_coordinate_descent(rows, 2.0 * classes - 1, _FEATURES, cost)
-    margins = np.array([weights[features] @ values + bias for features, values in rows])
-    slope, shift = _fit_sigmoid(margins, classes)
-    return QualityModel(log_count_ratios(counts), np.float32(slope * weights), slope * bias + shift)
+    fit = partial(_fit, ratios=[log_count_ratios(counts, own) for own in (0, 1)], cost=cost)
+    examples = _first_lots(sample, F.size("features"), max_fit_features).repartition(1)
+    examples = examples.sortWithinPartitions("lot", "label", "features")
+    fitted = examples.mapInArrow(fit, "weights binary, intercept double").collect()
+    weights, intercept = fitted[0] if fitted else (bytes(4 * _FEATURES), 0.0)
+    discard(sample)
+    return QualityModel(log_count_ratios(counts), np.frombuffer(weights, np.float32), intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -155,7 +152,7 @@ def log_count_ratios(counts: np.ndarray, without: int | None = None) -> np.ndarr
 
 
 def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]],
+    rows: Sequence[tuple[np.ndarray, np.ndarray]],
     signs: np.ndarray,
     dimensions: int,
     cost: float,
@@ -213,8 +210,8 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return counts
 
 
-def _bounded_sample(labelled: DataFrame, max_rows: int, max_features: int) -> pa.Table:
-    """``(label, features)`` of the first lots that fit both bounds, in a repeatable order."""
+def _bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """The ``lot``, ``label`` and ``features`` of the rows in the first lots."""
 
     def listed(texts: pa.Array) -> pa.Array:
         owner, features = ngram_indicators(texts)
@@ -222,11 +219,7 @@ def _bounded_sample(labelled: DataFrame, max_rows: int, max_features: int) -> pa
 
     drawn = _first_lots(labelled, F.lit(1), max_rows)
     features = text_udf(listed, "array<int>")("text").alias("features")
-    drawn = materialize(drawn.select("lot", "label", features), "examples")
-    sample = _first_lots(drawn, F.size("features"), max_features)
-    sample = sample.orderBy("lot", "label", "features").toArrow()
-    discard(drawn)
-    return sample
+    return materialize(drawn.select("lot", "label", features), "examples")
 
 
 def _first_lots(rows: DataFrame, size: Column, most: int) -> DataFrame:
@@ -244,6 +237,36 @@ def _first_lots(rows: DataFrame, size: Column, most: int) -> DataFrame:
     return rows.where(F.col("lot") < start)
 
 
+def _fit(
+    batches: Iterator[pa.RecordBatch], ratios: Sequence[np.ndarray], cost: float
+) -> Iterator[pa.RecordBatch]:
+    """Fit the machine and its sigmoid on the bounded sample, and yield the two as one model."""
+    examples = _ScaledExamples(ratios)
+    for batch in batches:
+        examples.labels += batch["label"].to_pylist()
+        examples.features += [listed.values.to_numpy() for listed in batch["features"]]
+    classes = np.array(examples.labels)
+    weights, bias = dual_coordinate_descent(examples, 2.0 * classes - 1, _FEATURES, cost)
+    margins = np.array([weights[features] @ values + bias for features, values in examples])
+    slope, shift = _fit_sigmoid(margins, classes)
+    weights = np.float32(slope * weights).tobytes()
+    yield pa.record_batch({"weights": [weights], "intercept": [slope * bias + shift]})
+
+
+class _ScaledExamples(Sequence):
+    """Sparse rows whose values are worked out when asked for, which halves their memory."""
+
+    def __init__(self, ratios: Sequence[np.ndarray]) -> None:
+        self.ratios, self.labels, self.features = ratios, [], []
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        scaled = self.ratios[self.labels[row]].take(self.features[row])
+        return self.features[row], scaled / np.sqrt(scaled @ scaled + 1)
+
+
 def _fit_sigmoid(margins: np.ndarray, classes: np.ndarray) -> tuple[float, float]:
     """Platt scaling: a logistic curve's slope and shift, by Newton steps under a weak prior."""
     inputs = np.column_stack([margins, np.ones(len(margins))])
