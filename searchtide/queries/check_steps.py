@@ -27,7 +27,7 @@ def _on_raw(spark: SparkSession, data_dir: str, *rules: checks.Check) -> DataFra
 def _outcome(name: str, observed: str, passes: str = "= 0") -> str:
     return f"""
 SELECT scope_id, 1 AS check_id, 'raw' AS layer, '{name}' AS check_name,
-    {observed} AS observed, observed {passes} AS passed
+    {observed} AS observed, {observed} {passes} AS passed
 FROM raw_trends GROUP BY scope_id
 """
 
