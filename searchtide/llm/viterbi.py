@@ -3,7 +3,8 @@
 Many texts are read side by side, a character at a time. The window holds the best path to each
 boundary from which a piece can still be completed, so it is never wider than the longest piece.
 Where the backpointers of all these survivors lead through one boundary, the pieces up to it are
-committed and their backpointers dropped.
+committed and their backpointers dropped. A step costs nearly as much for one text as for hundreds,
+so the few that would run on long after the others take the same steps alone, without arrays.
 
 A unigram model scores a path by its pieces' log probabilities. The scores of a BPE model are merge
 ranks, which do not add up. But its output is the one segmentation in which every two neighbours,
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,14 @@ ship_with_tasks(__name__)
 
 _UNKNOWN_PENALTY = 10.0
 _CHARS_PER_COMMIT = 32
+_MOST_ALONE = 24
 _MEMO_BITS = 19
+_MEMO_STEPS = 1 << 15
 _ROOT, _UNKNOWN = 0, 1
 
+# The window of one text: each survivor's score relative to the newest boundary, last and prefix.
+_LoneWindow = tuple[tuple[float, int, int], ...]
+
 
 class _Window(NamedTuple):
     """The survivors of all texts: the best path to a boundary, and the prefix read since."""
@@ -50,23 +56,63 @@ class StreamingViterbi:
         prefixes = ["", "\ud800", *sorted({*scores, *unfinished, *"".join(scores)})]
         self.prefixes = prefixes
         places = {prefix: place for place, prefix in enumerate(prefixes)}
-        self._extend = _memoized(lambda at, char: places.get(prefixes[at] + chr(char), _ROOT))
+        can_grow = [prefix in unfinished for prefix in prefixes]
+        can_end = [prefix in scores or len(prefix) == 1 for prefix in prefixes]
+        follows = _merge_rule(scores)
+        unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+
+        def extend(prefix: int, char: int) -> int:
+            return places.get(prefixes[prefix] + chr(char), _ROOT)
+
+        def step_score(last: int, piece: int) -> float:
+            if merges:
+                return 0.0 if follows(prefixes[last], prefixes[piece]) else -math.inf
+            return scores.get(prefixes[piece], unknown)
+
         self._sizes = np.array([len(prefix) for prefix in prefixes])
-        self._can_grow = np.array([prefix in unfinished for prefix in prefixes])
-        self._can_end = np.array([text in scores or len(text) == 1 for text in prefixes])
+        self._can_grow, self._can_end = np.array(can_grow), np.array(can_end)
+        self._extend = _memoized(extend, int)
+        self._advance_alone = _lone_step(extend, step_score, can_grow, can_end)
         if merges:
-            follows = _merge_rule(scores)
-            allowed = _memoized(lambda a, b: follows(prefixes[a], prefixes[b]))
-            self._step_score = lambda last, piece: np.where(allowed(last, piece), 0, -np.inf)
+            self._step_score = _memoized(step_score, float)
         else:
-            unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-            gains = np.array([scores.get(prefix, unknown) for prefix in prefixes])
+            gains = np.array([step_score(_ROOT, piece) for piece in range(len(prefixes))])
             self._step_score = lambda last, piece: gains[piece]
 
     def segment(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For texts that lie end to end, yield committed pieces and where their last chars are."""
         order = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[order], np.diff(bounds)[order]
+        alone = np.count_nonzero(lengths[:_MOST_ALONE] > _CHARS_PER_COMMIT)
+        for start, length in zip(starts[:alone].tolist(), lengths[:alone].tolist()):
+            yield from self._alone(chars, start, start + length)
+        yield from self._side_by_side(chars, starts[alone:], lengths[alone:])
+
+    def _alone(self, chars: np.ndarray, base: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Segment ``chars[base:stop]``. Boundaries count from ``base``, the last one committed."""
+        window, last, trail, size = (), _ROOT, [], self._sizes.item
+        while (begin := base + len(trail)) < stop:
+            end = min(begin + max(_CHARS_PER_COMMIT, len(trail)), stop)
+            for char in chars[begin:end].tolist():
+                window, last = self._advance_alone(window, last, char)
+                trail.append(last)
+            paths = {len(trail), *(len(trail) - size(read) for *_, read in window if end < stop)}
+            while len(paths) > 1:
+                paths.remove(latest := max(paths))
+                paths.add(latest - size(trail[latest - 1]))
+            boundary = meeting = paths.pop()
+            places = []
+            while boundary:
+                places.append(boundary - 1)
+                boundary -= size(trail[boundary - 1])
+            if places:
+                yield np.array([trail[place] for place in places]), base + np.array(places)
+            trail, base = trail[meeting:], base + meeting
+
+    def _side_by_side(
+        self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Segment texts that are listed longest first."""
         alive = np.append(len(lengths) - np.cumsum(np.bincount(lengths)), 0)
         score, last = np.zeros(alive[0]), np.full(alive[0], _ROOT)
         window = _Window(last[:0], score[:0], last[:0], last[:0])
@@ -122,6 +168,30 @@ class StreamingViterbi:
             boundary[ahead] -= self._sizes[trail[boundary[ahead] - base - 1, texts[ahead]]]
 
 
+def _lone_step(
+    extend: Callable[[int, int], int],
+    step_score: Callable[[int, int], float],
+    can_grow: list[bool],
+    can_end: list[bool],
+) -> Callable[[_LoneWindow, int, int], tuple[_LoneWindow, int]]:
+    """``_advance`` for one text. Scores are relative, so a repetitive text repeats its steps."""
+    step_score = lru_cache(_MEMO_STEPS)(step_score)
+
+    @lru_cache(_MEMO_STEPS)
+    def advance(window: _LoneWindow, last: int, char: int) -> tuple[_LoneWindow, int]:
+        read = [(0.0, last, max(extend(_ROOT, char), _UNKNOWN))]
+        read += [(score, before, extend(prefix, char)) for score, before, prefix in window]
+        best, _, winner = max(
+            (score + step_score(before, prefix), age, prefix)
+            for age, (score, before, prefix) in enumerate(read)
+            if can_end[prefix]
+        )
+        live = [(score - best, before, grown) for score, before, grown in read if can_grow[grown]]
+        return tuple(live), winner
+
+    return advance
+
+
 def _merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
     """Whether merging two pieces' characters, best rank and leftmost first, gives both back."""
     never = -math.inf
@@ -155,9 +225,9 @@ def _merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
     return follows
 
 
-def _memoized(function: Callable[[int, int], int]) -> Callable[..., np.ndarray]:
+def _memoized(function: Callable[[int, int], float], returns: type) -> Callable[..., np.ndarray]:
     """Apply a function of two small numbers to arrays, through a cache of fixed size."""
-    keys, values = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int64)
+    keys, values = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, returns)
 
     def look_up(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         asked = first << 32 | second

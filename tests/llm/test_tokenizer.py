@@ -67,11 +67,32 @@ def test_other_models(spark, kind):
     assert_encodes_as_the_library(spark, made_up_model(kind), [*docs, (200, "a" * 999)])
 
 
-def test_pieces_are_committed_long_before_the_text_ends():
+def test_very_long_unbroken_words(spark, bpe_model):
+    bases = "".join(random.Random(2).choices("ACGT", k=300_000))
+    words = ["a" * 1_000_003, "b" + "ab" * 200_000, "=" * 100_001, bases]
+    assert_encodes_as_the_library(spark, bpe_model, [*enumerate(words)])
+
+
+@pytest.mark.parametrize("merges", [False, True])
+def test_texts_come_out_alike_alone_and_side_by_side(merges):
+    chance = random.Random(3)
+    pieces = {"".join(chance.choices("abc", k=chance.randint(1, 5))) for _ in range(80)}
+    viterbi = StreamingViterbi({piece: -chance.randint(1, 6) for piece in sorted(pieces)}, merges)
+    for _ in range(20):
+        chars, copies = [*map(ord, chance.choices("aaaabbbccx", k=300))], 100
+        found, bounds = np.zeros(copies * len(chars), int), np.arange(copies + 1) * len(chars)
+        for pieces, places in viterbi.segment(np.tile(chars, copies), bounds):
+            found[places] = pieces
+        assert len(np.unique(found.reshape(copies, -1), axis=0)) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_pieces_are_committed_long_before_the_text_ends(copies):
     viterbi = StreamingViterbi({"a": -2, "b": -2, "ab": -1, "abb": -9}, merges=False)
-    chars = np.array([*map(ord, "ab" * 5000)])
-    pieces, places = next(viterbi.segment(chars, np.array([0, len(chars)])))
-    assert viterbi.prefixes[pieces[0]] == "ab" and places[0] < 64
+    chars, bounds = np.array([*map(ord, "ab" * 5000 * copies)]), np.arange(copies + 1) * 10_000
+    commits = viterbi.segment(chars, bounds)
+    pieces, places = next(commit for commit in commits if commit[1].max() >= bounds[-2])
+    assert viterbi.prefixes[pieces[0]] == "ab" and places.max() < bounds[-2] + 64
 
 
 def test_decoding_odd_ids(spark, bpe_model):
