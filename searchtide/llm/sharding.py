@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.tasks import ship_with_tasks
-from searchtide.scratch import discard, materialize
+from searchtide.scratch import discard, materialize, materialize_with
 
 ship_with_tasks(__name__)
 
@@ -63,6 +63,30 @@ def assign_shards(
     return _with_slots(placed).select(result.alias("row")).select("row.*")
 
 
+def write_shards(placed: DataFrame, path: str, file_bytes: int = 256 << 20) -> DataFrame:
+    """Write the result of ``assign_shards`` to a new folder, and return its manifest.
+
+    ``path/rows`` gets a folder for each shard that has rows. Many tasks write a shard, each file
+    holding consecutive slots in order and, on average, at most ``file_bytes`` of their ``size``.
+    ``path/manifest`` is written last, from the stored files. It lists each one's ``shard``,
+    ``file`` below ``rows``, ``first_slot``, ``rows`` and ``size``.
+    """
+    spark = placed.sparkSession
+    placed, seen = materialize_with(placed, "slots", size=F.sum("size"))
+    tasks = max(1, math.ceil((seen["size"] or 0) / file_bytes))
+    ranges = placed.repartitionByRange(tasks, "shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(f"{path}/rows")
+    discard(placed)
+
+    stored = spark.read.schema("size bigint, slot bigint, shard int").parquet(f"{path}/rows")
+    file = F.format_string("shard=%d/%s", "shard", "_metadata.file_name").alias("file")
+    manifest = stored.groupBy("shard", file).agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("rows"), F.sum("size").alias("size")
+    )
+    manifest.write.parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")
+
+
 def text_size(text: Column | str = "text") -> Column:
     """A text's UTF-8 bytes, none if it is null, plus one for its separator."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1

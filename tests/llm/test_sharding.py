@@ -2,8 +2,16 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from searchtide.llm import queries
-from searchtide.llm.sharding import assign_shards, largest_differencing, text_group, text_size
+from searchtide.llm.sharding import (
+    assign_shards,
+    largest_differencing,
+    text_group,
+    text_size,
+    write_shards,
+)
 from tests.llm.support import ODD_DOCS, frame, stored_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -61,5 +69,21 @@ def test_a_group_above_a_fair_share_gets_a_shard_to_itself(spark):
     assert largest == 1_000_001 and others[-1] - others[0] <= 20
 
 
-def test_empty_table(spark):
-    assert sharded(frame(spark, []), 16) == []
+def test_the_manifest_leads_through_each_shard_in_slot_order(spark, tmp_path):
+    rows = [(i, f"text {i} " * (i % 9)) for i in range(600)] + ODD_DOCS
+    placed = assign_shards(frame(spark, rows), 3, size=text_size(), group=text_group())
+    manifest = write_shards(placed, str(tmp_path), file_bytes=3000).sort("shard", "first_slot")
+    stored, filled, files = [], Counter(), rows_of(manifest)
+    for shard, file, first_slot, count, size in files:
+        table = pq.ParquetFile(tmp_path / "rows" / file).read().to_pydict()
+        assert first_slot == filled[shard] and size == sum(table["size"])
+        assert table["slot"] == list(range(first_slot, first_slot + count))
+        filled[shard] += count
+        stored += zip(table["doc_id"], table["text"])
+    assert len(files) > 2 * len(filled) == 6
+    assert_same_rows(stored, rows)
+
+
+def test_empty_table(spark, tmp_path):
+    placed = assign_shards(frame(spark, []), 16, size=text_size(), group=text_group())
+    assert placed.collect() == write_shards(placed, str(tmp_path)).collect() == []
