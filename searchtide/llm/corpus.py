@@ -15,6 +15,8 @@ from searchtide.operators.ordered import top_per_group
 
 KEY = ("doc_id", "text_key")
 
+Derivation = Callable[[Column], Column]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a data folder's tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
@@ -31,9 +33,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), "text")
 
 
-def with_facts(
-    docs: DataFrame, facts: DataFrame, /, **derived: Callable[[Column], Column]
-) -> DataFrame:
+def with_facts(docs: DataFrame, facts: DataFrame, /, **derived: Derivation) -> DataFrame:
     """Add or replace columns in turn, each ``derived`` from the document's row in ``facts``.
 
     That row is given as a struct, which is null for a document that has none.
@@ -47,6 +47,15 @@ def with_facts(
     return joined.drop(key, name)
 
 
+def text_changes(docs: DataFrame, cut: Derivation) -> dict[str, Derivation]:
+    """For ``with_facts``: a new ``text`` where there are facts, and any ``n_chars`` to suit."""
+    changes = {"text": lambda found: F.when(found.isNull(), F.col("text")).otherwise(cut(found))}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = lambda found: F.nvl2(found, length, F.col("n_chars"))
+    return changes
+
+
 def without_documents(docs: DataFrame, keys: DataFrame, once_each: bool = False) -> DataFrame:
     """The rows of ``docs`` whose key is not among ``keys``; if asked, one row for each document."""
     name = _unused_name(docs)

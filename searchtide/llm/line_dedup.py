@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.llm.corpus import KEY, keyed_texts, merge_spans, span_list, with_facts
+from searchtide.llm.corpus import KEY, keyed_texts, merge_spans, span_list, text_changes, with_facts
 from searchtide.llm.suffix_array import (
     PLACE,
     SUFFIX_ORDER,
@@ -63,10 +63,7 @@ def delete_line_runs(docs: DataFrame, runs: DataFrame, report: str | None = None
     A text that loses all its lines becomes empty. ``n_chars``, if there, follows a changed text.
     ``report`` names a column to add or replace, which lists the runs as ``(start, end)``.
     """
-    changes = {"text": lambda found: F.when(found.isNull(), F.col("text")).otherwise(_kept(found))}
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = lambda found: F.nvl2(found, length, F.col("n_chars"))
+    changes = text_changes(docs, _kept)
     if report:
         changes[report] = span_list
     return with_facts(docs, runs, **changes)

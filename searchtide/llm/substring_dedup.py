@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 
 from searchtide.llm.batches import cuts, flat_bytes, map_texts, ranges, run_starts, text_slices
 from searchtide.llm.bwt import window_counts
-from searchtide.llm.corpus import first_rows, key_columns, merge_spans, span_list, with_facts
+from searchtide.llm.corpus import (
+    first_rows,
+    key_columns,
+    merge_spans,
+    span_list,
+    text_changes,
+    with_facts,
+)
 from searchtide.llm.hashing import karp_rabin
 from searchtide.operators.joins import skew_join
 from searchtide.operators.tasks import ship_with_tasks
@@ -71,20 +78,43 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     character. Columns of those two names are replaced.
     """
 
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        def kept(text: pa.Scalar, starts: list[int] | None, ends: list[int] | None) -> bytes | None:
-            data = text.as_py()
-            return data and b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
+    def remaining(found: Column) -> Column:
+        shortened = _between_spans(found, whole_characters=False)
+        return F.coalesce(shortened, F.col("text").cast("binary"), F.lit(b""))
 
-        return pa.array(map(kept, texts, starts.to_pylist(), ends.to_pylist()), pa.binary())
+    return with_facts(docs, spans, removed=span_list, kept=remaining)
+
+
+def delete_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every row in its own columns, its ``text`` without the ``spans`` of ``repeated_spans``.
+
+    A character goes whole if any of its bytes does, so the rest is a text that further steps can
+    take. ``n_chars``, if there, follows a changed text. A null text stays null.
+    """
 
     def remaining(found: Column) -> Column:
-        data = F.col("text").cast("binary")
-        shortened = cut(F.when(found.isNotNull(), data), found["starts"], found["ends"])
-        return F.coalesce(shortened, data, F.lit(b""))
+        return _between_spans(found, whole_characters=True).cast("string")
 
-    return with_facts(docs, spans, removed=span_list, kept=remaining)
+    return with_facts(docs, spans, **text_changes(docs, remaining))
+
+
+def _between_spans(found: Column, whole_characters: bool) -> Column:
+    """The bytes of ``text`` outside its spans. One without any gives null and stays in the JVM."""
+
+    def kept(text: pa.Scalar, starts: list[int] | None, ends: list[int] | None) -> bytes | None:
+        if (data := text.as_py()) is None:
+            return None
+        parts = (data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
+        if whole_characters:
+            parts = (part.decode(errors="ignore").encode() for part in parts)
+        return b"".join(parts)
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array(map(kept, texts, starts.to_pylist(), ends.to_pylist()), pa.binary())
+
+    affected = F.when(found.isNotNull(), F.col("text").cast("binary"))
+    return cut(affected, found["starts"], found["ends"])
 
 
 def _repeats(texts: DataFrame, length: int, choices: int, anchor_bytes: int) -> DataFrame:

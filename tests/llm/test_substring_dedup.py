@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from searchtide.llm import queries
 from searchtide.llm.bwt import bounded_common_prefixes, sort_rotations
-from searchtide.llm.substring_dedup import remove_spans, repeated_spans
+from searchtide.llm.substring_dedup import delete_spans, remove_spans, repeated_spans
 from tests.llm.support import ODD_DOCS, frame, prose, stored_rows
 from tests.support import assert_same_rows
 
@@ -82,3 +82,13 @@ def test_odd_rows_and_the_edges_of_the_length(spark):
 
 def test_empty_table(spark):
     assert deduplicated(spark, []) == []
+
+
+def test_deleting_leaves_whole_characters(spark):
+    # The repeat takes in the last byte of é and ũ, and the first two of 日 and 旧.
+    rows = [(1, "aé a shared passage 日b", 0), (2, "cũ a shared passage 旧d", 0)]
+    untouched = [(3, "é日", 7), (4, None, None), (None, "", 0)]
+    docs = spark.createDataFrame(rows + untouched, "doc_id bigint, text string, n_chars int")
+    result = delete_spans(docs, repeated_spans(docs.coalesce(1), 12))
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result, [(1, "ab", 2), (2, "cd", 2), *untouched])
