@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import (
@@ -35,12 +35,15 @@ from searchtide.llm.batches import (
 )
 from searchtide.llm.hashing import scramble
 from searchtide.llm.hmm import Hmm
+from searchtide.llm.parameters import read_parameters, write_parameters
 from searchtide.llm.totals import sum_over_tasks
 from searchtide.operators.tasks import ship_with_tasks
 from searchtide.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
+STATES = 12
+ITERATIONS = 4
 SMOOTHING = 0.1
 
 _CLASSES = 2048
@@ -89,8 +92,8 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     *,
-    states: int = 12,
-    iterations: int = 4,
+    states: int = STATES,
+    iterations: int = ITERATIONS,
     common_tokens: int = 14_336,
     training_span: int = 512,
 ) -> LanguageModel:
@@ -105,16 +108,8 @@ def train_language_model(
     texts = docs.select("text")
     counted = map_texts(texts, _count_tokens, "token string, count bigint")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    # Fewer than n tokens can each have over an nth of all occurrences.
-    least = max(total // _MOST_FREQUENT_TOKENS + 1, _LEAST_COMMON_COUNT)
-    is_short = F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN
-    frequent = vocabulary.where((F.col("count") >= least) & is_short).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    common = min(common_tokens, len(frequent))
-    lexicon = Lexicon(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), common)
-    width = _CLASSES + common
+    total, distinct, lexicon = _summarize(vocabulary, common_tokens)
+    width = _CLASSES + lexicon.common
     weights = sum_over_tasks(vocabulary, partial(_weigh_symbols, lexicon=lexicon), width)
 
     encoded = text_udf(lexicon.encode, "array<int>", _SLICE_BYTES)("text")
@@ -128,6 +123,21 @@ def train_language_model(
     return LanguageModel(vocabulary, total, distinct, lexicon, weights[:_CLASSES] + SMOOTHING, hmm)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Keep a model in a new folder. Until then, its vocabulary ends with the application."""
+    parameters = {"class_totals": model.class_totals, **model.hmm._asdict()}
+    write_parameters(spark, f"{path}/parameters", **parameters)
+    model.vocabulary.write.parquet(f"{path}/vocabulary")
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` kept. Its vocabulary is read from there as needed."""
+    totals, *matrices = read_parameters(spark, f"{path}/parameters", "class_totals", *Hmm._fields)
+    vocabulary, hmm = spark.read.parquet(f"{path}/vocabulary"), Hmm(*matrices)
+    common = hmm.emissions.shape[1] - _CLASSES
+    return LanguageModel(vocabulary, *_summarize(vocabulary, common), totals, hmm)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -164,6 +174,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _summarize(vocabulary: DataFrame, common_tokens: int) -> tuple[int, int, Lexicon]:
+    """The numbers of all tokens and of distinct ones, and a lexicon of bounded size."""
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    # Fewer than n tokens can each have over an nth of all occurrences.
+    least = max(total // _MOST_FREQUENT_TOKENS + 1, _LEAST_COMMON_COUNT)
+    is_short = F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN
+    frequent = vocabulary.where((F.col("count") >= least) & is_short).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
+    return total, distinct, Lexicon(tokens, counts, min(common_tokens, len(frequent)))
+
+
 def _tokenize(texts: pa.Array) -> pa.ListArray:
     """Each text's tokens. A trailing space yields the end token, which is the empty string."""
     lowered = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.string()))

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import (
@@ -29,6 +29,7 @@ from searchtide.llm.batches import (
     text_udf,
 )
 from searchtide.llm.hashing import karp_rabin, scramble, xxh64
+from searchtide.llm.parameters import read_parameters, write_parameters
 from searchtide.llm.totals import sum_over_tasks
 from searchtide.operators.tasks import ship_with_tasks
 from searchtide.scratch import discard, materialize
@@ -106,6 +107,18 @@ def fit_quality_model(
     return QualityModel(log_count_ratios(counts), np.frombuffer(weights, np.float32), intercept)
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Keep a classifier in a new folder, so that later jobs need neither labels nor training."""
+    write_parameters(spark, f"{path}/parameters", **vars(model))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The classifier that ``save_quality_model`` kept. It gives exactly the same scores."""
+    names = "ratios", "weights", "intercept"
+    ratios, weights, intercept = read_parameters(spark, f"{path}/parameters", *names)
+    return QualityModel(ratios, weights, float(intercept))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with its ``score``, and ``predicted`` 1 from ``threshold`` up, else 0.
 
