@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 
-from searchtide.llm.batches import bounds_of
+from searchtide.llm.batches import bounds_of, ranges
 from searchtide.llm.hashing import karp_rabin
 from searchtide.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The two sides' blanks differ, so that a run ends at them.
+_NO_ITEM_WINDOW, _NO_TEXT_WINDOW, _FIRST_NAME = 0, 1, 2
+
 
 class Tile(NamedTuple):
     item_start: int
@@ -26,21 +28,24 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Til
 
     No token of either side is in two tiles. Among equally long runs, the first in the item goes
     first, and then the first in the text. Each scan finds the runs of at least a search length by
-    the hashes of windows that long, and the search length is halved from scan to scan.
+    the hashes of windows that long, and the search length is halved from scan to scan. Tokens are
+    compared only when a run is about to be marked.
     """
     item_free, text_free = np.ones(len(item), bool), np.ones(len(text), bool)
-    tiles, search = [], 2 * min(len(item), len(text))
-    while search > min_match and item_free.sum() >= min_match:
-        search = max(search // 2, min_match)
+    room = min(len(item), len(text))
+    tiles, search = [], 2 * room
+    while search > min_match and room >= min_match:
+        search = max(min(search // 2, room), min_match)
         queue = _scan(item, text, item_free, text_free, search)
         heapq.heapify(queue)
-        while queue:
+        while queue and room >= search:
             negated, i, j = heapq.heappop(queue)
             in_item, in_text = slice(i, i - negated), slice(j, j - negated)
-            free = item_free[in_item] & text_free[in_text]
+            free = item_free[in_item] & text_free[in_text] & (item[in_item] == text[in_text])
             if free.all():
                 item_free[in_item] = text_free[in_text] = False
                 tiles.append(Tile(i, j, -negated))
+                room += negated
             elif free.sum() >= search:
                 edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
                 for start, end in zip(edges[::2], edges[1::2]):
@@ -52,30 +57,45 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Til
 def _scan(
     item: np.ndarray, text: np.ndarray, item_free: np.ndarray, text_free: np.ndarray, search: int
 ) -> list[tuple[int, int, int]]:
-    """``(-length, item start, text start)`` of the maximal unmarked runs from ``search`` up."""
-    starts = defaultdict(lambda: defaultdict(list))
-    for i, window, before in _free_windows(item, item_free, search):
-        starts[window][before].append(i)
-    runs = []
-    for j, window, before in _free_windows(text, text_free, search):
-        for item_before, places in starts.get(window, {}).items():
-            if before is not None and before == item_before:
-                continue
-            for i in places:
-                room = min(len(item) - i, len(text) - j)
-                in_item, in_text = slice(i, i + room), slice(j, j + room)
-                same = (item[in_item] == text[in_text]) & item_free[in_item] & text_free[in_text]
-                length = room if same.all() else int(same.argmin())
-                if length >= search:
-                    runs.append((-length, i, j))
-    return runs
-
-
-def _free_windows(
-    tokens: np.ndarray, free: np.ndarray, width: int
-) -> list[tuple[int, int, int | None]]:
-    """The start and hash of each unmarked window, and the token before it if that is unmarked."""
+    """``(-length, item start, text start)`` of the maximal runs of free windows that hash alike.
+
+    Only the two ends of a run are looked for, so its length costs nothing.
+    """
+    hashes, mine = np.unique(karp_rabin(item, search), return_inverse=True)
+    sought = karp_rabin(text, search)
+    theirs = np.searchsorted(hashes, sought) % len(hashes)
+    is_usable = _is_free(text_free, search) & (hashes[theirs] == sought)
+    if not is_usable.any():
+        return []
+    mine = _named(mine, _is_free(item_free, search), _NO_ITEM_WINDOW)
+    theirs = _named(theirs, is_usable, _NO_TEXT_WINDOW)
+    (i, j), (last, _) = _run_ends(mine, theirs, -1), _run_ends(mine, theirs, 1)
+    return list(zip((i - last - search).tolist(), (i - 1).tolist(), (j - 1).tolist()))
+
+
+def _is_free(free: np.ndarray, width: int) -> np.ndarray:
     counted = bounds_of(free)
-    starts = np.flatnonzero(counted[width:] - counted[:-width] == width)
-    before = np.where((starts > 0) & free[starts - 1], tokens[starts - 1], None)
-    return list(zip(starts.tolist(), karp_rabin(tokens, width)[starts].tolist(), before))
+    return counted[width:] - counted[:-width] == width
+
+
+def _named(numbers: np.ndarray, is_usable: np.ndarray, blank: int) -> np.ndarray:
+    """A name for each usable window, and ``blank`` for the others and once more at either end."""
+    return np.concatenate([[blank], np.where(is_usable, numbers + _FIRST_NAME, blank), [blank]])
+
+
+def _run_ends(mine: np.ndarray, theirs: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of equal windows whose neighbours on one ``side`` differ, by diagonal and place.
+
+    With the text's windows sorted by name and neighbour, the partners of an item's window are the
+    two ranges of its name that lie around those with the same neighbour.
+    """
+    names = len(mine) + _FIRST_NAME
+    i, j = np.flatnonzero(mine >= _FIRST_NAME), np.flatnonzero(theirs >= _FIRST_NAME)
+    keys = theirs[j] * names + theirs[j + side]
+    order = np.argsort(keys)
+    low, same = mine[i] * names, mine[i] * names + mine[i + side]
+    edges = np.searchsorted(keys[order], [low, same, same + 1, low + names])
+    starts, sizes = edges[::2].ravel(), (edges[1::2] - edges[::2]).ravel()
+    i, j = np.repeat(np.tile(i, 2), sizes), j[order[ranges(starts, sizes)]]
+    along = np.lexsort((i, j - i))
+    return i[along], j[along]

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from searchtide.llm import queries
 from searchtide.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from searchtide.llm.hashing import karp_rabin
 from searchtide.llm.tiling import greedy_tiles
 from tests.llm.support import ODD_DOCS, frame, prose, stored_rows
 from tests.support import assert_same_rows
@@ -39,6 +40,19 @@ def test_tiles_equal_brute_force(item, text, min_match):
     assert tiles == brute_force_tiles(item, text, min_match)
 
 
+def test_a_long_periodic_text_gives_its_first_match():
+    item, text = np.array([7] * 60 + [1, 2, 3, 4], np.uint64), np.full(400_000, 7, np.uint64)
+    assert greedy_tiles(item, text, 4) == [(0, 0, 60)]
+
+
+def test_windows_that_only_hash_alike_are_not_tiled():
+    # The Thue-Morse sequence and its complement collide under every polynomial hash modulo 2**64.
+    item = np.bitwise_count(np.arange(2048)).astype(np.uint64) % 2
+    text = 1 - item
+    assert karp_rabin(item, 2048) == karp_rabin(text, 2048)
+    assert greedy_tiles(item, text, 4) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
 def test_leaks_equal_tiling_every_pair(spark):
     chance = random.Random(0)
     items = [(i, "which of the following " + prose(chance, 3 + i, 4)) for i in range(16)]
