@@ -33,8 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's ``benchmark``, or what is left of one.
+
+    Line dedup may have cut an item apart, so the folder's ``documents`` are searched as well.
+    """
+    originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    leaks = decontamination.find_remaining_leaks(docs, originals, benchmark)
     return decontamination.drop_contaminated(docs, leaks)
 
 

@@ -77,7 +77,9 @@ def _dedup_substrings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _decontaminate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(args.docs, args.benchmark, args.min_match, args.min_coverage)
+    leaks = decontamination.find_leaks(
+        args.docs, args.benchmark, args.min_match, args.min_coverage, args.long_match
+    )
     apply = decontamination.flag_contaminated if args.flags else decontamination.drop_contaminated
     return apply(args.docs, leaks)
 
@@ -167,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_decontaminate, "docs", "benchmark")
     option("--min-match", **number(decontamination.MIN_MATCH, "least tokens of a tile"))
     option("--min-coverage", **number(decontamination.MIN_COVERAGE, "least share of an item"))
+    option("--long-match", **number(decontamination.LONG_MATCH, "tokens in a row that always leak"))
     option("--flags", action="store_true", help="report on every document instead")
 
     option = command(_scan_licenses, "docs")

@@ -3,6 +3,7 @@
 Tokens are lower-cased runs of letters, marks and digits, compared by 64-bit hashes. A seed is a
 run of ``min_match`` tokens. Documents and items are joined on the seeds that they share, each
 promising pair is tiled greedily, and the share of the item's tokens under tiles is its coverage.
+A pair is a leak if that share is large, or if one tile is too long to be there by chance.
 
 Every tile is made of shared seeds, so only those leave the scan and no text is shuffled. A bit
 filter of fixed size spares the join nearly all other seeds, however large the benchmark is.
@@ -38,6 +39,7 @@ ship_with_tasks(__name__)
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+LONG_MATCH = 8
 
 _FILTER_BITS = 26
 _PAIRS_AT_ONCE = 256
@@ -55,8 +57,12 @@ def find_leaks(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
-    """A row per document and item of ``min_coverage``: key, ``item_id``, ``coverage``, ``tiles``.
+    """A row per document and item that it leaks: key, ``item_id``, ``coverage``, ``tiles``.
+
+    A leak has at least ``min_coverage``, or a tile of at least ``long_match`` tokens, however small
+    a part of its item that is.
 
     ``benchmark`` has a bigint ``item_id`` and ``text``. Tiles give their starts in tokens from 0.
     Texts on either side that are null or have fewer than ``min_match`` tokens match nothing. Ids
@@ -65,6 +71,9 @@ def find_leaks(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    if long_match < 1:
+        raise ValueError("long_match must be positive")
+    long_seeds = max(long_match - min_match + 1, 1)
     items = materialize(_tokenized_items(benchmark, min_match), "items")
     seeds = items.select("item", F.posexplode("seeds").alias("at", "seed"))
     scan = partial(_shared_seeds, width=min_match, bits=_bit_filter(seeds))
@@ -72,7 +81,7 @@ def find_leaks(
     hits = map_texts(texts, scan, "doc_id bigint, text_key bigint, seed bigint, starts array<int>")
     hits = materialize(hits, "seeds")
 
-    telling = _telling_seeds(seeds, hits, min_match, min_coverage)
+    telling = _telling_seeds(seeds, hits, min_match, min_coverage, long_seeds)
     pairs = skew_join(hits, telling, "seed").select(*KEY, "item").distinct()
     distinct = seeds.groupBy("item", "seed")
     distinct = distinct.agg(F.min("at").alias("at"), F.count("*").alias("uses"))
@@ -81,16 +90,34 @@ def find_leaks(
         F.collect_list(F.struct("at", "starts")).alias("shared"), F.sum("uses").alias("uses")
     )
     sized = items.select("item", "item_id", "tokens", F.size("tokens").alias("size"))
-    promising = skew_join(shared, sized, "item")
-    promising = promising.where(F.col("uses") * min_match / F.col("size") >= min_coverage)
+    may_cover = F.col("uses") * min_match / F.col("size") >= min_coverage
+    promising = skew_join(shared, sized, "item").where(may_cover | (F.col("uses") >= long_seeds))
     tiled = promising.mapInArrow(partial(_tile_pairs, width=min_match), _TILED)
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     leaks = tiled.select(*KEY, "item_id", (covered / F.col("size")).alias("coverage"), "tiles")
-    leaks = materialize(leaks.where(F.col("coverage") >= min_coverage), "leaks")
+    is_leak = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_match)
+    leaks = materialize(leaks.where(is_leak), "leaks")
     discard(items, hits)
     return leaks
 
 
+def find_remaining_leaks(docs: DataFrame, originals: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Like ``find_leaks``, for ``docs`` that were cut down from the ``originals`` of their ids.
+
+    Cutting can leave too little of an item to tell it from chance. So any one tile is a leak if a
+    text with the same id leaks that item, before the cut or after it.
+    """
+    texts = keyed_texts(docs)
+    known = find_leaks(texts.unionByName(keyed_texts(originals)), benchmark)
+    suspects = skew_join(texts, known.select("doc_id").distinct(), "doc_id", "left_semi")
+    traces = find_leaks(suspects, benchmark, long_match=MIN_MATCH)
+    pair = ["doc_id", "item_id"]
+    leaks = skew_join(traces, known.select(pair).distinct(), pair, "left_semi")
+    leaks = materialize(leaks, "leaks")
+    discard(known, traces)
+    return leaks
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the best covered of its leaks.
 
@@ -174,11 +201,14 @@ def _shared_seeds(
         )
 
 
-def _telling_seeds(seeds: DataFrame, hits: DataFrame, width: int, coverage: float) -> DataFrame:
-    """The ``(item, seed)`` of which a document must share one to reach the coverage.
+def _telling_seeds(
+    seeds: DataFrame, hits: DataFrame, width: int, coverage: float, long_seeds: int
+) -> DataFrame:
+    """The ``(item, seed)`` of which a document must share one to leak the item.
 
     An item's most widespread seeds are left out as long as they cover too little of it by
     themselves. So a stock phrase does not pair every document with every item that uses it.
+    A long tile holds ``long_seeds`` seeds in a row, so the rarest of every such row is kept too.
     """
     spread = hits.groupBy("seed").agg(F.count("*").alias("spread"))
     counted = skew_join(seeds, spread, "seed", "left").fillna(0, "spread")
@@ -190,12 +220,17 @@ def _telling_seeds(seeds: DataFrame, hits: DataFrame, width: int, coverage: floa
         first = F.greatest(token - width + 1, F.lit(1))
         return F.array_max(F.slice("seeds", first, token - first + 1)["spread"])
 
+    def rarest_from(seed: Column) -> Column:
+        row = F.slice("seeds", seed["at"] + 1, long_seeds)
+        rarest = F.array_min(F.transform(row, lambda one: F.struct(one["spread"], one["seed"])))
+        return F.when((F.size(row) == long_seeds) & (rarest["spread"] > 0), rarest["seed"])
+
     by_token = F.sort_array(F.transform(F.sequence(F.lit(1), size), widest_over), asc=False)
     needed = F.greatest(F.ceil(size * coverage - 1e-9), F.lit(1)).cast("int")
     limited = items.withColumn("limit", F.element_at(by_token, needed))
-    limited = limited.select("item", "limit", F.inline("seeds"))
-    telling = limited.where(F.col("spread").between(1, F.col("limit")))
-    return telling.select("item", "seed").distinct()
+    covering = F.filter("seeds", lambda seed: seed["spread"].between(1, F.col("limit")))["seed"]
+    telling = F.concat(covering, F.array_compact(F.transform("seeds", rarest_from)))
+    return limited.select("item", F.explode(telling).alias("seed")).distinct()
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

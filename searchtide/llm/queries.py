@@ -99,7 +99,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds at least half of a benchmark item, in any order."""
+    """Whether each document holds half of a benchmark item in any order, or 8 tokens in a row."""
     docs = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return decontamination.flag_contaminated(docs, leaks)

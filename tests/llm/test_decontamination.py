@@ -62,13 +62,24 @@ def test_leaks_equal_tiling_every_pair(spark):
         for item_id, item in items:
             tiles = sorted(brute_force_tiles(item.split(), text.split(), 4))
             coverage = sum(tile[2] for tile in tiles) / len(item.split())
-            expected += [(doc_id, item_id, coverage, tuple(tiles))] * (coverage >= 0.5)
+            is_leak = coverage >= 0.5 or any(tile[2] >= 8 for tile in tiles)
+            expected += [(doc_id, item_id, coverage, tuple(tiles))] * is_leak
     assert 50 < len(expected) < 900
     found = find_leaks(frame(spark, docs), spark.createDataFrame(items, ITEMS)).collect()
     found = [(r.doc_id, r.item_id, r.coverage, tuple(map(tuple, r.tiles))) for r in found]
     assert_same_rows(found, expected)
 
 
+def test_a_long_passage_leaks_however_small_a_part_of_its_item(spark):
+    words = [f"q{i}" for i in range(100)]
+    # The passages that many documents hold have the item's most widespread seeds.
+    passages = [(0, 100), *[(0, 8), (40, 13), (92, 8), (20, 7), (93, 7)] * 6]
+    docs = [(i, f"so {' '.join(words[at : at + n])} then") for i, (at, n) in enumerate(passages)]
+    leaks = find_leaks(frame(spark, docs), spark.createDataFrame([(1, " ".join(words))], ITEMS))
+    expected = [(i, n / 100) for i, (_, n) in enumerate(passages) if n >= 8]
+    assert_same_rows(leaks.select("doc_id", "coverage"), expected)
+
+
 def test_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
@@ -89,9 +100,10 @@ def test_reordered_passages_and_odd_rows(spark):
         (1, f" {prose(chance, 9)} ".join(reversed(parts))),
         (2, f"{filler} “{'”—“'.join(parts).upper()}”"),
         (3, "la " * 20_000),
+        (5, " ".join(parts[:2] * 9)),
         *[(None, ", ".join(parts[:3]))] * 2,
     ]
-    clean = [(4, filler), (5, " ".join(parts[:2] * 9)), (1, "shares only an id"), *ODD_DOCS]
+    clean = [(4, filler), (6, " ".join(parts[1::2] * 9)), (1, "shares only an id"), *ODD_DOCS]
     items = [*[(7, " ".join(parts))] * 2, (None, "la " * 12), (8, None), (9, ""), (10, "two words")]
     docs = frame(spark, leaky + clean)
     leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS).selectExpr("*", "1 seed"))

@@ -50,6 +50,21 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     assert_same_rows(decoded, rows_of(docs.select("doc_id", "text").fillna("")))
 
 
+def test_an_item_is_still_found_when_line_dedup_has_deleted_its_middle(spark, tmp_path):
+    chance = random.Random(1)
+    clean = {i: prose(chance, 60, 300) for i in range(60)}
+    # Junk and benchmark items that are made up for the test.
+    junk = {i: prose(chance, 40, 300).replace(" ", "$$$ ") for i in range(100, 130)}
+    items = [(n, "\n".join(prose(chance, words, 300) for words in (n, 30, 4))) for n in (9, 6)]
+    planted = {
+        i: f"{prose(chance, 30, 300)} {item} {prose(chance, 30, 300)}"
+        for i, (_, item) in enumerate(items * 2, 200)
+    }
+    labels = [(i, int(i not in junk)) for i in [*clean, *junk]]
+    folder = write_folder(spark, tmp_path, (clean | junk | planted).items(), labels, items)
+    assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id"), [(i,) for i in clean])
+
+
 def test_run_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.isEmpty()
