@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_dedup_lines, "docs")
     option("--min-lines", **number(line_dedup.MIN_LINES, "least lines of a run"))
-    option("--min-chars", **number(line_dedup.MIN_CHARS, "least characters of a run"))
+    option("--min-chars", type=int, help="least characters of a run; by default any non-blank run")
 
     option = command(_dedup_near, "docs")
     option("--shingle-words", **number(simhash.SHINGLE_WORDS, "words in a shingle"))

@@ -28,25 +28,30 @@ from searchtide.operators.ordered import with_neighbour
 from searchtide.scratch import discard, materialize
 
 MIN_LINES = 1
-MIN_CHARS = 50
+
+_BLANK_RUN_CHARS = 50
 
 
 def repeated_line_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = None
 ) -> DataFrame:
     """The key, ``starts`` and ``ends`` of each document's maximal runs of lines to delete.
 
     A line is deleted if it lies in a run that also starts somewhere earlier and has at least
-    ``min_lines`` lines and ``min_chars`` characters, counting one for the end of each line. So a
-    short line, such as a closing brace, goes only as part of a longer repeat. Lines count from 0.
+    ``min_lines`` lines, however short they are. Only runs of white space under 50 characters stay,
+    since they part paragraphs. The end of a line counts as a character, and lines count from 0.
+
+    If ``min_chars`` is given, every run needs that many characters instead. That suits source code,
+    where a closing brace should go only as part of a longer repeat.
     """
-    if min(min_lines, min_chars) < 1:
+    floor = _BLANK_RUN_CHARS if min_chars is None else min_chars
+    if min(min_lines, floor) < 1:
         raise ValueError("min_lines and min_chars must be at least 1")
-    symbols = _recurring_lines(docs)
+    symbols = _recurring_lines(docs, floor if min_chars is None else 1)
     suffixes = with_common_prefixes(sort_suffixes(symbols))
     discard(symbols)
 
-    runs = _with_depths(suffixes, min_lines, min_chars).select(*SUFFIX_ORDER, "lcp", "depth")
+    runs = _with_depths(suffixes, min_lines, floor).select(*SUFFIX_ORDER, "lcp", "depth")
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("rank"))
     runs = with_neighbour(runs, "opened", opening, by=["depth"], order=SUFFIX_ORDER)
     intervals = runs.groupBy("depth", F.coalesce(opening, "opened"))
@@ -69,11 +74,16 @@ def delete_line_runs(docs: DataFrame, runs: DataFrame, report: str | None = None
     return with_facts(docs, runs, **changes)
 
 
-def _recurring_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, each unbroken stretch of them being a sequence."""
+def _recurring_lines(docs: DataFrame, least_chars: int) -> DataFrame:
+    """The lines that occur more than once, each unbroken stretch of them being a sequence.
+
+    A line that is not blank counts as ``least_chars`` characters if it has fewer.
+    """
     split = F.posexplode(F.split("text", "\n")).alias("position", "line")
     lines = keyed_texts(docs).where(F.col("text") != "").select(*KEY, split)
-    symbol, chars = F.unhex(F.md5("line")).alias("symbol"), (F.length("line") + 1).alias("chars")
+    symbol, size = F.unhex(F.md5("line")).alias("symbol"), F.length("line") + 1
+    is_short = (size < least_chars) & F.col("line").rlike(r"(?U)\S")
+    chars = F.when(is_short, least_chars).otherwise(size).alias("chars")
     lines = materialize(lines.select(*PLACE, symbol, chars), "lines")
     counts = lines.groupBy("symbol").agg(F.count("*").alias("rows"))
     counts = materialize(counts.where(F.col("rows") > 1), "line-counts")

@@ -18,7 +18,8 @@ def brute_force(docs, min_lines, min_chars):
         for start in range(len(lines) if text else 0):
             for end in range(start + min_lines, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and len("\n".join(run)) + 1 >= min_chars:
+                floor = min_chars or (1 if "".join(run).strip() else 50)
+                if run in seen and len("\n".join(run)) + 1 >= floor:
                     deleted.update(range(start, end))
                 seen.add(run)
         yield doc_id, "\n".join(line for i, line in enumerate(lines) if i not in deleted)
@@ -45,7 +46,7 @@ def test_suffix_array_and_common_prefixes_equal_sorting(spark):
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 14), (3, 8)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 14), (3, 8), (1, None)])
 def test_deletions_equal_brute_force(spark, min_lines, min_chars):
     chance = random.Random(min_lines)
     lines = ["", "}", "ab", "cde", "fghij", "a rather long line"]
@@ -57,12 +58,21 @@ def test_deletions_equal_brute_force(spark, min_lines, min_chars):
 
 def test_query_equals_brute_force(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
-    expected = [(i, text, len(text)) for i, text in brute_force(rows, 1, 50)]
+    expected = [(i, text, len(text)) for i, text in brute_force(rows, 1, None)]
     assert [row[:2] for row in expected] != sorted(rows)
     result = queries.deduplicated_lines(spark, small_dir)
     assert_same_rows(result.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_short_lines_go_and_paragraph_breaks_stay(spark):
+    footer, rare = "Thank you for reading our page", "See you."
+    rows = [*((i, f"a{i}\n\nb{i}\n{footer}") for i in range(300)), (300, rare), (301, f"c\n{rare}")]
+    docs = frame(spark, rows)
+    result = delete_line_runs(docs, repeated_line_runs(docs))
+    expected = [rows[0], *((i, f"a{i}\n\nb{i}") for i in range(1, 300)), (300, rare), (301, "c")]
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     line, many = "a line that is long enough " * 3, "\n".join(map(str, range(30_000)))
     rows = [(None, line), *[(1, f"a\n{line}\nb")] * 2, (2, line), (3, f"{many}\n{line}")]
