@@ -60,31 +60,31 @@ class Hmm(NamedTuple):
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: how often each parameter is used, as ``size`` numbers."""
-        initial, transitions, emissions = (part.astype(np.float32) for part in self)
+        initial, backward, emissions = (np.ascontiguousarray(part.T, np.float32) for part in self)
+        transitions, ones = backward.T.copy(), np.ones_like(backward)
         places, steps = _in_step(lengths)
-        symbols, ones = symbols[places].astype(np.intp), np.ones(len(initial), np.float32)
-        predicted, trail = initial[:, None], []
+        symbols = symbols[places].astype(np.intp)
+        # With a row for each token, a step works in place on one stretch of memory.
+        scaled = emissions.take(symbols, axis=0)
+        predicted, occupancy = initial[None], np.empty_like(scaled)
         for start, end in steps:
-            emitted = emissions.take(symbols[start:end], axis=1)
-            alpha = emitted * predicted[:, : end - start]
-            rescale = 1 / np.dot(ones, alpha)
-            alpha *= rescale
-            emitted *= rescale
-            predicted = np.dot(transitions.T, alpha)
-            trail.append((alpha, emitted))
-
-        occupancy = np.empty((len(initial), len(symbols)), np.float32)
-        moves, ahead = np.zeros(transitions.shape), occupancy[:, :0]
+            emitted = scaled[start:end]
+            alpha = np.multiply(emitted, predicted[: end - start], occupancy[start:end])
+            total = alpha.dot(ones)
+            alpha /= total
+            emitted /= total
+            predicted = alpha.dot(transitions)
+
+        moves, ahead = np.zeros(transitions.shape), scaled[:0]
         for start, end in reversed(steps):
-            alpha, emitted = trail.pop()
-            going_on = slice(ahead.shape[1])
-            moves += alpha[:, going_on] @ ahead.T
-            beta = np.dot(transitions, ahead)
-            alpha[:, going_on] *= beta
-            emitted[:, going_on] *= beta
-            occupancy[:, start:end], ahead = alpha, emitted
-        uses = [np.bincount(symbols, state, emissions.shape[1]) for state in occupancy]
-        starts = occupancy[:, : len(lengths)].sum(axis=1)
+            going_on = slice(start, start + len(ahead))
+            alpha, emitted, beta = occupancy[going_on], scaled[going_on], ahead.dot(backward)
+            moves += alpha.T.dot(ahead)
+            alpha *= beta
+            emitted *= beta
+            ahead = scaled[start:end]
+        uses = [np.bincount(symbols, state, len(emissions)) for state in occupancy.T]
+        starts = occupancy[: len(lengths)].sum(axis=0, dtype=np.float64)
         return np.concatenate([starts, (moves * transitions).ravel(), *uses])
 
     def reestimated(self, counts: np.ndarray) -> Hmm:

@@ -3,8 +3,8 @@
 Tokens are the words between ASCII white space, lower-cased in A-Z, and then one end token. A state
 emits a symbol: a common token, or the class of the rarer tokens that begin and end alike. Within a
 class, a token has its smoothed share of the class's training count, and unseen tokens have the
-share of a count of zero. So every token has a probability while the trained matrices keep a fixed
-size. The vocabulary has no such limit: it stays a table, and rare tokens are joined to it.
+share of a count of zero. So every token has a probability, and the trained matrices grow only with
+the common tokens. The whole vocabulary stays a table, and rare tokens are joined to it.
 
 A null text is empty, so it has just the end token. Repeated rows count each time.
 """
@@ -28,7 +28,6 @@ from searchtide.llm.batches import (
     cuts,
     flat_bytes,
     map_texts,
-    ranges,
     run_starts,
     text_slices,
     text_udf,
@@ -94,17 +93,18 @@ def train_language_model(
     *,
     states: int = STATES,
     iterations: int = ITERATIONS,
-    common_tokens: int = 14_336,
-    training_span: int = 512,
+    common_tokens: int | None = None,
 ) -> LanguageModel:
     """Count the tokens of all ``docs``, then run ``iterations`` passes of Baum-Welch over them.
 
-    Up to ``common_tokens`` tokens are symbols of their own. For training, a text is read as
-    consecutive sequences of ``training_span`` tokens, which uses every token in bounded memory.
+    A token of up to 32 bytes is a symbol of its own if it occurs at least 5 times, and more than
+    once in 2**21 tokens. ``common_tokens``, if given, limits their number. Each text is trained on
+    as one sequence, so all its transitions count.
+
     Only ``text`` is looked at. An empty table gives a model that knows no token.
     """
-    if min(states, training_span) < 1:
-        raise ValueError("states and training_span must be at least 1")
+    if states < 1:
+        raise ValueError("states must be at least 1")
     texts = docs.select("text")
     counted = map_texts(texts, _count_tokens, "token string, count bigint")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
@@ -117,8 +117,9 @@ def train_language_model(
     grouped = partial(_count_by_commonest, states=states, width=width)
     hmm = Hmm.starting_point(sum_over_tasks(sequences, grouped, states * width).reshape(states, -1))
     for _ in range(iterations):
-        expect = partial(_expected_counts, hmm=hmm, span=training_span)
-        hmm = hmm.reestimated(sum_over_tasks(sequences, expect, hmm.size))
+        expect = partial(_expected_counts, hmm=hmm)
+        # The recursions run in single precision, so doubles would only add to the shuffle.
+        hmm = hmm.reestimated(sum_over_tasks(sequences, expect, hmm.size, np.float32))
     discard(sequences)
     return LanguageModel(vocabulary, total, distinct, lexicon, weights[:_CLASSES] + SMOOTHING, hmm)
 
@@ -174,7 +175,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _summarize(vocabulary: DataFrame, common_tokens: int) -> tuple[int, int, Lexicon]:
+def _summarize(vocabulary: DataFrame, common_tokens: int | None) -> tuple[int, int, Lexicon]:
     """The numbers of all tokens and of distinct ones, and a lexicon of bounded size."""
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     # Fewer than n tokens can each have over an nth of all occurrences.
@@ -183,7 +184,7 @@ def _summarize(vocabulary: DataFrame, common_tokens: int) -> tuple[int, int, Lex
     frequent = vocabulary.where((F.col("count") >= least) & is_short).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
-    return total, distinct, Lexicon(tokens, counts, min(common_tokens, len(frequent)))
+    return total, distinct, Lexicon(tokens, counts, len(counts[:common_tokens]))
 
 
 def _tokenize(texts: pa.Array) -> pa.ListArray:
@@ -241,18 +242,16 @@ def _count_by_commonest(batches: Iterator[pa.RecordBatch], states: int, width: i
     return counts
 
 
-def _expected_counts(batches: Iterator[pa.RecordBatch], hmm: Hmm, span: int) -> np.ndarray:
+def _expected_counts(batches: Iterator[pa.RecordBatch], hmm: Hmm) -> np.ndarray:
     counts = np.zeros(hmm.size)
     for batch in batches:
         sequences = batch["symbols"]
         lengths = sequences.value_lengths().to_numpy()
+        # A part takes as many steps as its longest text, so texts of like length go together.
+        order = np.argsort(-lengths, kind="stable")
+        sequences, lengths = sequences.take(order), lengths[order]
         for part in cuts(lengths, _TRAINING_TOKENS):
-            pieces = -(-lengths[part] // span)
-            spans = np.minimum(np.repeat(lengths[part], pieces) - ranges(0, pieces) * span, span)
-            symbols, done = sequences[part].flatten().to_numpy(), 0
-            for some in cuts(spans, _TRAINING_TOKENS):
-                counts += hmm.expected_counts(symbols[done:], spans[some])
-                done += spans[some].sum()
+            counts += hmm.expected_counts(sequences[part].flatten().to_numpy(), lengths[part])
     return counts
 
 

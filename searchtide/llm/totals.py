@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +20,39 @@ _SCHEMA = "start bigint, piece binary"
 
 
 def sum_over_tasks(
-    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    sent_as: type = np.float64,
 ) -> np.ndarray:
     """Add up the ``size`` doubles that ``tally`` makes of each task's rows.
 
     The arrays are cut into pieces, which are summed in two levels of shuffles. Only the one
-    finished array is collected, however many tasks there are.
+    finished array is collected, however many tasks there are. Pieces travel as ``sent_as``, and
+    are always added as doubles.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = tally(batches).astype(np.float64).ravel()
+        values = tally(batches).astype(sent_as).ravel()
         yield _as_batch({start: values[start : start + _PIECE] for start in range(0, size, _PIECE)})
 
     pieces = rows.mapInArrow(cut, _SCHEMA)
     pieces = pieces.withColumn("group", F.floor(F.spark_partition_id() / _FAN_IN))
     for keys in (["start", "group"], ["start"]):
-        pieces = pieces.repartition(*keys).mapInArrow(_add_pieces, _SCHEMA)
+        pieces = pieces.repartition(*keys).mapInArrow(partial(_add_pieces, kind=sent_as), _SCHEMA)
     total = np.zeros(size)
     for start, piece in pieces.collect():
-        total[start : start + _PIECE] = np.frombuffer(piece)
+        total[start : start + _PIECE] = np.frombuffer(piece, sent_as)
     return total
 
 
-def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_pieces(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for start, piece in zip(batch["start"].to_pylist(), batch["piece"]):
-            sums[start] = sums.get(start, 0) + np.frombuffer(piece.as_py())
+            sums[start] = sums.get(start, 0) + np.frombuffer(piece.as_py(), kind).astype(np.float64)
     if sums:
-        yield _as_batch(sums)
+        yield _as_batch({start: piece.astype(kind) for start, piece in sums.items()})
 
 
 def _as_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:

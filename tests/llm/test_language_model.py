@@ -87,6 +87,24 @@ def test_training_learns_that_texts_keep_to_one_language(spark):
     assert in_turn.score > mixed.score + 20
 
 
+def test_every_frequent_token_has_emissions_of_its_own(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)] * 5
+    model = train_language_model(frame(spark, enumerate(texts)), states=2, iterations=1)
+    symbols, _ = model.lexicon.look_up(pa.array(words))
+    assert len(set(symbols)) == len(words) and symbols.min() >= len(model.class_totals)
+
+
+def test_training_counts_every_transition_of_a_long_text(spark):
+    text = prose(random.Random(0), 3000, 20)
+    docs = frame(spark, [(1, text)])
+    start, trained = (train_language_model(docs, states=3, iterations=n) for n in (0, 1))
+    symbols, _ = start.lexicon.look_up(pa.array([*plain_words(text), END]))
+    expected = start.hmm.reestimated(start.hmm.expected_counts(symbols, np.array([len(symbols)])))
+    for found, whole in zip(trained.hmm, expected):
+        assert found == pytest.approx(whole, abs=1e-6)
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, []), iterations=1)
     assert score_texts(frame(spark, []), model).collect() == []
