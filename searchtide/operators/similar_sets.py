@@ -1,9 +1,13 @@
-"""The groups that chains of similar sets form, found without listing the similar pairs.
+"""The groups that chains of similar sets form, found without listing the pairs of a large crowd.
 
 Sets are rows of ``(set_id, size, token)``. Two are similar if they share at least ``min_shared``
 tokens and these are at least ``threshold`` of the tokens in either. A token's crowd is the number
 of sets that hold it.
 
+Under a token with a small crowd, each set meets only a few others, so those meetings are simply
+counted, at a fixed multiple of the input however large the sets are. Only the crowded tokens of
+such a pair are ever looked up. That leaves the pairs that share nothing but crowded tokens.
+
 A set must share some number of tokens with any partner, so it can leave all but one of that many
 out of the search and still meet every partner. It leaves out its most crowded ones. This is the
 prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins" (2006).
@@ -25,8 +29,10 @@ from searchtide.functions.scores import add_up
 from searchtide.operators.components import connected_components
 from searchtide.operators.joins import skew_join
 from searchtide.operators.ordered import top_per_group
-from searchtide.scratch import discard, materialize
+from searchtide.operators.parts import in_parts
+from searchtide.scratch import discard, materialize, materialize_with
 
+_SMALL_CROWD = 64
 # Each pass takes this many times as many probes from a token as the pass before.
 _PROBE_GROWTH = 8
 _SETS_PER_BLOCK = 256
@@ -52,25 +58,71 @@ class Similarity:
 def similar_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, root)`` for each set but the least of its group, which is that group's root."""
     crowds = sets.groupBy("token").agg(F.count("*").alias("crowd"))
-    shareable = materialize(skew_join(sets, crowds.where(F.col("crowd") > 1), "token"), "sets")
-    members = materialize(_prefixes(shareable, similarity), "prefixes")
-    roots = members.select(F.col("set_id").alias("node"), "root").limit(0)
+    is_small = F.col("crowd") <= _SMALL_CROWD
+    shareable, seen = materialize_with(
+        skew_join(sets, crowds.where(F.col("crowd") > 1), "token"),
+        "sets",
+        meetings=F.sum(F.when(is_small, (F.col("crowd") - 1) / 2)),
+        crowded=F.count_if(~is_small),
+    )
+    small, crowded = shareable.where(is_small), shareable.where(~is_small)
+    pairs = materialize(_counted_pairs(small, crowded, similarity, seen["meetings"] or 0), "pairs")
+    certain = similarity.holds(F.col("counted"), F.col("a.size"), F.col("b.size"))
+    links = pairs.where(certain).select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+    if seen["crowded"]:
+        links = _links(pairs.where(~certain), crowded, similarity).union(links)
+        searched = _prefixes(shareable, similarity).where(~is_small)
+        roots = _search_crowds(searched, crowded, connected_components(links), similarity)
+    else:
+        roots = connected_components(links)
+    discard(shareable, pairs)
+    return roots
+
+
+def _counted_pairs(
+    small: DataFrame, crowded: DataFrame, similarity: Similarity, meetings: float
+) -> DataFrame:
+    """The pairs that may be similar, given the ``counted`` tokens of ``small`` that they share."""
+    uncounted = crowded.groupBy("set_id").agg(F.count("*").alias("rest"))
+    members = skew_join(small, uncounted, "set_id", "left").fillna({"rest": 0})
+    names = "set_id", "size", "rest"
+    a, b = (members.selectExpr("token", *(f"{name} {name}_{x}" for name in names)) for x in "ab")
+    sizes = F.col("size_a"), F.col("size_b")
+    met = skew_join(a, b, "token").where(
+        (F.col("set_id_a") < F.col("set_id_b")) & similarity.holds(F.least(*sizes), *sizes)
+    )
+    met = met.select("set_id_a", "set_id_b", *sizes, F.least("rest_a", "rest_b").alias("rest"))
+    pairs = in_parts(met, ["set_id_a", "set_id_b"], meetings).groupBy(met.columns).count()
+    ends = (f"struct(size_{x} AS size, set_id_{x} AS set_id, set_id_{x} AS root) {x}" for x in "ab")
+    possible = similarity.holds(F.col("count") + F.col("rest"), *sizes)
+    return pairs.where(possible).selectExpr(*ends, "count AS counted")
+
+
+def _search_crowds(
+    members: DataFrame, crowded: DataFrame, roots: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Merge the groups in ``roots`` whose sets are similar by their ``crowded`` tokens alone."""
+    members = _stored_with_roots(members, roots)
     probes_per_token = 1
     while not (contested := materialize(_contested(members), "contested")).isEmpty():
         outsiders = contested.where(F.col("root") != F.col("main"))
         probes = top_per_group(outsiders, ["token"], ["size", "set_id"], probes_per_token, "turn")
         probes = materialize(probes, "probes")
-        candidates = _candidates(contested, probes, similarity)
-        roots = connected_components(_links(candidates, shareable, similarity).union(roots))
+        candidates = _candidates(contested, probes, similarity).withColumn("counted", F.lit(0))
+        roots = connected_components(_links(candidates, crowded, similarity).union(roots))
         left = contested.join(probes, ["token", "set_id"], "left_anti").select(members.columns)
-        left = left.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        left = materialize(left.withColumn("root", F.coalesce("root", "set_id")), "prefixes")
+        left = _stored_with_roots(left, roots)
         discard(members, contested, probes)
         members, probes_per_token = left, probes_per_token * _PROBE_GROWTH
-    discard(shareable, members, contested)
+    discard(members, contested)
     return roots
 
 
+def _stored_with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = members.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "set_id")), "prefixes")
+
+
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The tokens under which each set is searched, with what bounds its overlap with another.
 
@@ -91,7 +143,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where(similarity.reachable(F.col("room"), F.col("size")))
         .select("set_id", "crowd", "room", "bitmap")
     )
-    return skew_join(sets, searched, ["set_id", "crowd"]).withColumn("root", F.col("set_id"))
+    return skew_join(sets, searched, ["set_id", "crowd"])
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -132,14 +184,17 @@ def _candidates(members: DataFrame, probes: DataFrame, similarity: Similarity) -
 
 
 def _links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One link for every two groups between which one of the candidates is similar."""
+    """One link for every two groups between which one of the candidates is similar.
+
+    A candidate shares its ``counted`` tokens besides those that it shares in ``sets``.
+    """
     tokens = sets.select("set_id", "token")
-    of_a = skew_join(candidates.select("a", "b", "a.set_id"), tokens, "set_id")
+    of_a = skew_join(candidates.select("*", "a.set_id"), tokens, "set_id")
     of_both = skew_join(of_a.withColumn("set_id", F.col("b.set_id")), tokens, tokens.columns)
     return (
-        of_both.groupBy("a", "b")
-        .count()
-        .where(similarity.holds(F.col("count"), F.col("a.size"), F.col("b.size")))
+        of_both.groupBy("a", "b", "counted")
+        .agg((F.col("counted") + F.count("*")).alias("shared"))
+        .where(similarity.holds(F.col("shared"), F.col("a.size"), F.col("b.size")))
         .select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
         .distinct()
     )

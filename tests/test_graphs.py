@@ -106,3 +106,25 @@ def test_centrality_matches_long_power_iteration(spark, data_dir, monkeypatch):
     for query, scopes, found in rows:
         assert scopes == degree[index[query]]
         assert found == pytest.approx(rank[index[query]], rel=1e-3)
+
+
+@pytest.mark.parametrize("small_crowd", [2, 8])
+def test_small_and_crowded_tokens_add_up_to_the_same_groups(spark, monkeypatch, small_crowd):
+    monkeypatch.setattr(similar_sets, "_SMALL_CROWD", small_crowd)
+    test_groups_are_what_all_similar_pairs_connect(spark, TOPIC_LINK)
+
+
+def test_large_sets_that_meet_in_small_crowds_are_not_looked_up_pair_by_pair(spark, monkeypatch):
+    verify, looked_up = similar_sets._links, []
+
+    def counting(candidates, sets, similarity):
+        looked_up.append(candidates.select("a.set_id").join(sets, "set_id").count())
+        return verify(candidates, sets, similarity)
+
+    monkeypatch.setattr(similar_sets, "_links", counting)
+    rng = random.Random(4)
+    crowds = [rng.sample(range(60), 6) for _ in range(3000)]
+    sets = [{token for token, crowd in enumerate(crowds) if n in crowd} for n in range(60)]
+    groups = similar_groups(set_rows(spark, [*sets, sets[7]]), TOPIC_LINK)
+    assert_same_rows(groups, [(60, 7)])
+    assert sum(looked_up) <= sum(map(len, sets))
