@@ -14,14 +14,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.joins import skew_join
 from searchtide.operators.ordered import top_per_group
+from searchtide.operators.parts import in_parts
 from searchtide.operators.related import LIST, list_members, listed_queries
+from searchtide.operators.tasks import ship_with_tasks
 from searchtide.scratch import materialize
 
+ship_with_tasks(__name__)
+
 _WIDTH = 64
 _ROUND_TRIPS = 2
 # A scope has one cohort in each view, which is a set of so many random axes.
@@ -30,6 +35,11 @@ _AXES = 128
 # Lists added to every cohort's size, so that small cohorts claim less.
 _CAUTION = 2
 _MIN_BOOST = 0.02
+# Boosts are added up as whole numbers of so many parts, so that row order cannot change a sum.
+_BOOST_PARTS = 10**7
+_LISTS_PER_BLOCK = 10_000
+# With a list longer than this, a list's candidates are ranked by several tasks.
+_LONG_LIST = 10_000
 
 _CANDIDATE = ("source_keyword", "query")
 _COHORT = ("source_keyword", "axis")
@@ -60,12 +70,21 @@ def suggest_queries(related: DataFrame, tracked: Sequence[str], n: int = 5) -> D
     popular = skew_join(pages, ranked, ["source_keyword", "page"]).where(
         F.col("rank") <= F.col("size") + n
     )
-    shared = skew_join(members, popularity.where(F.col("lists") > 1), _CANDIDATE)
+    cohorts = _cohorts(members)
+    lists = sizes.join(cohorts, "scope_id").select(*LIST, F.explode("axes").alias("axis"))
+    placed = skew_join(members, cohorts, "scope_id").drop("scope_id")
+    shared = skew_join(placed, popularity.where(F.col("lists") > 1), _CANDIDATE)
+    blocks = F.ceil(all_lists / _LISTS_PER_BLOCK)
+    favoured = _best_favoured(lists, members, _favoured_by_cohorts(shared, lists), blocks, n)
     # A list's own queries come along without a score, which marks them to be left out.
-    scored = (
+    candidates = (
         popular.select(*LIST, "query", F.col("base_rate").alias("score"))
-        .unionByName(_favoured_by_cohorts(shared, sizes.join(_cohorts(members), "scope_id")))
+        .unionByName(favoured)
         .unionByName(members, allowMissingColumns=True)
+    )
+    expected = 2 * (members.count() + n * sum(row.lists for row in totals))
+    scored = (
+        in_parts(candidates, LIST if depth <= _LONG_LIST else [*LIST, "query"], expected)
         .groupBy(*LIST, "query")
         .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("own"))
         .where(~F.col("own"))
@@ -89,7 +108,7 @@ def with_seen_later(
 
 
 def _cohorts(members: DataFrame) -> DataFrame:
-    """Each scope with the ``axis`` that its vector leans to most, once for each view."""
+    """Each scope with the ``axes`` that its vector leans to most, one for each view."""
     pairs = members.select("scope_id", F.xxhash64("query").alias("query")).distinct()
     spread = pairs.groupBy("query").count().where(F.col("count") > 1)
     pairs = skew_join(pairs, spread, "query").withColumn("weight", 1 / F.sqrt("count"))
@@ -115,20 +134,79 @@ def _cohorts(members: DataFrame) -> DataFrame:
         nearest = [i * _AXES + (matrix @ axes).argmax(axis=1) for i, axes in enumerate(views)]
         return pa.array(np.column_stack(nearest).tolist())
 
-    axes = F.explode(nearest_axes("vector"))
-    return materialize(scopes.select("scope_id", axes.alias("axis")), "cohorts")
+    return materialize(scopes.select("scope_id", nearest_axes("vector").alias("axes")), "cohorts")
 
 
 def _favoured_by_cohorts(shared: DataFrame, lists: DataFrame) -> DataFrame:
-    """For each list, the queries that its cohorts hold clearly more often than chance would."""
+    """For each cohort, the queries that it holds clearly more often than chance would.
+
+    These are fewer than its mean list length over ``_MIN_BOOST``, however many lists it has.
+    """
     cohorts = lists.groupBy(*_COHORT).agg(F.count("*").alias("cohort"))
-    tallies = skew_join(shared, lists, LIST).groupBy(*_COHORT, "query", "base_rate").count()
+    held = shared.withColumn("axis", F.explode("axes"))
+    tallies = held.groupBy(*_COHORT, "query", "base_rate").count()
     by_chance = F.col("cohort") * F.col("base_rate")
     boost = (F.col("count") - by_chance - 2 * F.sqrt(by_chance)) / (F.col("cohort") + _CAUTION)
+    parts = (boost.cast("decimal(8, 7)") * _BOOST_PARTS).cast("bigint").alias("boost")
     favoured = skew_join(tallies.where(F.col("count") > 1), cohorts, _COHORT)
-    favoured = skew_join(lists, favoured.where(boost > _MIN_BOOST), _COHORT)
-    score = F.max("base_rate") + F.sum(boost.cast("decimal(8, 7)")) / _VIEWS
-    return favoured.groupBy(*LIST, "query").agg(score.alias("score"))
+    return favoured.where(boost > _MIN_BOOST).select(*_COHORT, "query", "base_rate", parts)
+
+
+def _best_favoured(
+    lists: DataFrame, members: DataFrame, favoured: DataFrame, blocks: Column, n: int
+) -> DataFrame:
+    """For each list, the ``score`` of those favoured queries that can be among its ``n`` best.
+
+    A keyword's lists are cut into ``blocks``. What its cohorts favour is sent once to each block
+    and scored there, so the hundreds of queries that a list passes over are never shuffled for it.
+    """
+    asking = lists.unionByName(members, allowMissingColumns=True)
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("scope_id"), blocks))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    offered = materialize(favoured, "favoured").withColumn("block", every_block)
+    best = (
+        asking.groupBy("source_keyword", "block")
+        .cogroup(offered.groupBy("source_keyword", "block"))
+        .applyInArrow(
+            lambda block, offers: _shortlist(block, offers, n),
+            "scope_id bigint, source_keyword string, query string, base_rate double, boost bigint",
+        )
+    )
+    boost = (F.col("boost").cast("decimal(18, 0)") / _BOOST_PARTS).cast("decimal(18, 7)")
+    return best.select(*LIST, "query", (F.col("base_rate") + boost / _VIEWS).alias("score"))
+
+
+def _shortlist(lists: pa.Table, offers: pa.Table, n: int) -> pa.Table:
+    """Each list's ``n`` best offers and those that tie with them, with their summed ``boost``.
+
+    A row of ``lists`` names either the ``axis`` of one of a list's cohorts or a ``query`` it holds.
+    """
+    lists, offers = lists.sort_by("scope_id"), offers.sort_by("axis")
+    axis, base_rate, boost = (offers[name].to_numpy() for name in ("axis", "base_rate", "boost"))
+    offered, held = (
+        pc.index_in(rows["query"], offers["query"]).fill_null(-1).to_numpy()
+        for rows in (offers, lists)
+    )
+    asked = lists["axis"].fill_null(-1).to_numpy()
+    spans = np.searchsorted(axis, np.column_stack([asked, asked + 1]))
+    ends = pc.run_end_encode(lists["scope_id"].combine_chunks()).run_ends.to_pylist()
+    chosen = [np.zeros((3, 0), np.int64)]
+    for own in map(slice, [0, *ends], ends):
+        if not (cohorts := spans[own][asked[own] >= 0].tolist()):
+            continue
+        entries = np.concatenate([np.arange(*span) for span in cohorts])
+        queries, place = np.unique(offered[entries], return_inverse=True)
+        totals = np.bincount(place, boost[entries]).astype(np.int64)
+        scores = base_rate[queries] + totals / (_BOOST_PARTS * _VIEWS)
+        new = np.flatnonzero(~np.isin(queries, held[own], kind="sort"))
+        if len(new) > n:
+            # The final score is rounded, so a near tie may yet become a tie.
+            new = new[scores[new] >= np.partition(scores[new], -n)[-n] - 1e-8]
+        chosen.append(np.array([np.full(len(new), own.start), queries[new], totals[new]]))
+    owners, queries, totals = np.hstack(chosen)
+    best = offers.select([*_CANDIDATE, "base_rate"]).take(queries)
+    best = best.add_column(0, "scope_id", lists["scope_id"].take(owners))
+    return best.append_column("boost", pa.array(totals))
 
 
 def _page(rank: Column) -> Column:

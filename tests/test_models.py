@@ -240,6 +240,30 @@ def test_a_list_that_holds_nearly_everything_gets_what_is_left(spark):
     assert_five_candidates_each(rows_of(suggestions.suggest_queries(related, LABELS)), lists)
 
 
+def test_blocks_pass_on_only_the_best_favoured_queries_and_lose_none(spark, monkeypatch):
+    held = np.random.default_rng(1).random((120, 60)) < 0.4
+    rows = [
+        (scope, n, f"topic {scope % 4} query {n}", 1, "SEO")
+        for scope, n in np.argwhere(held).tolist()
+    ]
+    related = spark.createDataFrame(rows, table_schema("raw_related"))
+    shortlist, passed_on = suggestions._best_favoured, []
+
+    def suggested(depth):
+        def counting(*arguments):
+            best = shortlist(*arguments[:-1], depth or arguments[-1])
+            passed_on.append(best.count())
+            return best
+
+        monkeypatch.setattr(suggestions, "_best_favoured", counting)
+        return rows_of(suggestions.suggest_queries(related, LABELS))
+
+    from_all_favoured = suggested(1000)
+    monkeypatch.setattr(suggestions, "_LISTS_PER_BLOCK", 7)
+    assert sorted(suggested(None)) == sorted(from_all_favoured)
+    assert passed_on[1] <= 8 * len(held) < passed_on[0] / 2
+
+
 def test_theme_mix_accounts_for_every_query_of_a_scope(spark, data_dir):
     statement = "SELECT scope_id, count(DISTINCT query) n FROM raw_related GROUP BY 1 HAVING n > 0"
     expected = dict(sql_rows(data_dir, statement))
