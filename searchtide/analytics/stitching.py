@@ -11,12 +11,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.analytics.fetches import finished_days
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.joins import skew_join
+from searchtide.operators.parts import in_parts
 from searchtide.operators.tasks import ship_with_tasks
 from searchtide.scratch import discard, materialize, materialize_with
 
@@ -25,6 +27,8 @@ ship_with_tasks(__name__)
 _LEVELS = "scope_id bigint, day int, level double, fetches bigint"
 _SETTLED = 1e-7
 _MAX_STEPS = 1000
+# A scope with more rows than this is never gathered in one task.
+_LARGE_SCOPE_ROWS = 200_000
 
 
 def stitch_long_history(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
@@ -34,7 +38,14 @@ def stitch_long_history(responses: DataFrame, keywords: Keywords = MARKETING) ->
     scale relative to those and are left out.
     """
     days = finished_days(responses, keywords).where(F.col("total") > 0)
-    return _fit_levels(days).select(
+    days = days.where(F.col("scope_id").isNotNull())
+    sizes = days.groupBy("scope_id").count()
+    sizes, seen = materialize_with(sizes, "scopes", rows=F.sum("count"), most=F.max("count"))
+    large = F.broadcast(sizes.where(F.col("count") > _LARGE_SCOPE_ROWS))
+    levels = _fit_at_once(days.join(large, "scope_id", "left_anti"), seen["rows"] or 0)
+    if (seen["most"] or 0) > _LARGE_SCOPE_ROWS:
+        levels = levels.unionByName(_fit_levels(days.join(large, "scope_id", "left_semi")))
+    return levels.select(
         "scope_id",
         F.date_from_unix_date("day").alias("week"),
         F.col("level").alias("interest_level"),
@@ -48,6 +59,13 @@ def _cells(days: DataFrame) -> DataFrame:
     return days.groupBy(cell).agg(F.max("total").alias("value"))
 
 
+def _fit_at_once(days: DataFrame, rows: int) -> DataFrame:
+    """Fit scopes that a task can hold, each request being a pool of its own, in one shuffle."""
+    cells = _cells(in_parts(days, ["scope_id"], rows)).withColumnRenamed("request_id", "pool")
+    pools = cells.withColumns({"exposure": F.lit(1.0), "fetches": F.lit(1)})
+    return materialize(pools.groupBy("scope_id").applyInArrow(_fit_scope, _LEVELS), "levels")
+
+
 def _fit_levels(days: DataFrame) -> DataFrame:
     """Fit scopes of any size by taking turns between the factors and the levels.
 
@@ -92,10 +110,10 @@ def _fit_levels(days: DataFrame) -> DataFrame:
 
 def _fit_scope(cells: pa.Table) -> pa.Table:
     """Fit ``value ≈ factor[pool] × exposure × level[day]`` to the cells of one scope."""
-    pool, day, value, exposure, fetches = (
-        cells[name].to_numpy() for name in ("pool", "day", "value", "exposure", "fetches")
+    day, value, exposure, fetches = (
+        cells[name].to_numpy() for name in ("day", "value", "exposure", "fetches")
     )
-    pool = np.unique(pool, return_inverse=True)[1]
+    pool = pc.index_in(cells["pool"], cells["pool"].unique()).to_numpy()
     days, day = np.unique(day, return_inverse=True)
     level = _chain_from_latest(pool, day, value / exposure)
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from searchtide.analytics import stitching
 from searchtide.analytics.stitching import stitch_long_history
 from searchtide.queries import fetches
 from searchtide.queries.sql_parts import TOTAL
@@ -91,3 +92,36 @@ def test_fetches_that_disagree_wildly_still_balance(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, {"interest_responses": rows})
     assert_fits(fetches.stitch_long_history(spark, data_dir), data_dir)
+
+
+def test_only_a_large_scope_is_shuffled_step_by_step(spark, tmp_path, monkeypatch):
+    rng = random.Random(7)
+    rows = [
+        (request, scope, *response_row(request, day, rng.randint(1, 100))[2:])
+        for scope, requests in {1: range(30), 2: [2**60, 2**60 + 1, None]}.items()
+        for start, request in enumerate(requests)
+        for day in rng.sample(range(start // 3, start // 3 + 10), 8)
+    ]
+    fit, stepped = stitching._fit_levels, set()
+
+    def watched(days):
+        stepped.update(row.scope_id for row in days.collect())
+        return fit(days)
+
+    monkeypatch.setattr(stitching, "_fit_levels", watched)
+    monkeypatch.setattr(stitching, "_LARGE_SCOPE_ROWS", 100)
+    data_dir = write_tables(tmp_path, {"interest_responses": rows})
+    assert_fits(fetches.stitch_long_history(spark, data_dir), data_dir)
+    assert stepped == {1}
+
+
+@pytest.mark.parametrize(
+    "case",
+    [
+        test_a_long_chain_linked_by_single_days_recovers_the_true_levels,
+        test_fetches_that_disagree_wildly_still_balance,
+    ],
+)
+def test_hard_cases_also_settle_in_a_large_scope(spark, tmp_path, monkeypatch, case):
+    monkeypatch.setattr(stitching, "_LARGE_SCOPE_ROWS", 0)
+    case(spark, tmp_path)
