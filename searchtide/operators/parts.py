@@ -21,3 +21,34 @@ def in_parts(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
         return rows.repartition(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, math.ceil(count / ROWS_PER_TASK)), *keys)
+
+
+def reduce_in_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """``reduce(rows)``, for an aggregation that combines only rows with equal ``keys``.
+
+    Rows are dealt out first, so that no task aggregates all that it has read. Keys that would fill
+    a task alone are left to be combined where they are read. Both are judged at once from a sample,
+    which cannot change the result. If ``rows`` are costly, name a table that they lie ``among``.
+    """
+    share = min(1000 / ROWS_PER_TASK, 1.0)
+    sample = (rows if among is None else among).sample(share, seed=0)
+    key, size = F.xxhash64(*keys), F.col("count") / share
+    sizes = sample.groupBy(key.alias("key")).count()
+    heavy = F.when(size > ROWS_PER_TASK, F.col("key"))
+    count, hot = sizes.agg(F.sum(size), F.collect_list(heavy)).first()
+    if (count or 0) <= ROWS_PER_TASK:
+        return reduce(rows)
+    if not hot:
+        return reduce(in_parts(rows, keys, count))
+    dealt = in_parts(rows.where(~key.isin(hot)), keys, count)
+    return reduce(dealt).union(reduce(rows.where(key.isin(hot))))
+
+
+def distinct_in_parts(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The distinct ``rows``, by way of ``reduce_in_parts``."""
+    return reduce_in_parts(rows, rows.columns, lambda part: part.distinct(), among)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.operators.parts import distinct_in_parts
 from searchtide.scratch import stored_briefly
 from searchtide.sources.filesystem import Location
 from searchtide.sources.versioned import Version, VersionedFolder
@@ -72,7 +73,7 @@ class AppendTable(_BatchTable):
         """Add the distinct ``rows`` that the table lacks, which must be free of nulls."""
         if self.holds(batch_id) or not (days := self._days(rows)):
             return
-        new = rows.distinct()
+        new = distinct_in_parts(rows)
         if stored := self._overlapping(days):
             new = new.join(self._scan(stored), rows.columns, "left_anti")
         self._write(new, False, batch_id, f"{days.start}to{days.stop}")
