@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.clean import drop_incomplete, usable_rows
 from searchtide.operators.ingest import FETCH_ORDER, name_time_column
+from searchtide.operators.parts import reduce_in_parts
 from searchtide.sources.landed import score_schema
 from searchtide.sources.tables import MergeTable
 
@@ -46,5 +47,6 @@ class History:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         winner = F.max(F.struct(*FETCH_ORDER, *self.keywords.columns)).alias("winner")
-        winners = rows.groupBy("scope_id", "week").agg(winner)
-        return winners.select("scope_id", "week", "winner.*").select(self._columns)
+        key = ["scope_id", "week"]
+        winners = reduce_in_parts(rows, key, lambda part: part.groupBy(key).agg(winner))
+        return winners.select(*key, "winner.*").select(self._columns)

@@ -74,3 +74,8 @@ def test_counted_rows_are_made_distinct_in_small_tasks(spark, many_scopes, monke
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     checked(spark, "stream_top_keyword_counts", many_scopes)
     assert max(sizes) <= 2 * LIMIT
+
+
+def test_history_is_merged_in_small_tasks(spark, many_scopes):
+    history = checked(spark, "history_upsert", many_scopes)
+    assert fullest(history, F.input_file_name()) <= LIMIT
