@@ -160,12 +160,13 @@ class KeyedAppendTable(_BatchTable):
         if self.holds(batch_id):
             return
         with (
-            stored_briefly(rows.distinct(), "batch") as new,
-            stored_briefly(new.select(self.key).distinct(), "keys") as keys,
+            stored_briefly(rows, "batch") as batch,
+            stored_briefly(batch.select(self.key).distinct(), "keys") as keys,
         ):
             holding = self._index.look_up(keys).select("batch_id").distinct().collect()
             entries = keys.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self._index.upsert(entries, batch_id)
             stored = self.read_batches({row.batch_id for row in holding})
+            new = distinct_in_parts(batch)
             unseen = new.join(stored, rows.columns, "left_anti") if holding else new
             self._write(derive(unseen), False, batch_id)

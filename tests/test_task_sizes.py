@@ -79,3 +79,8 @@ def test_counted_rows_are_made_distinct_in_small_tasks(spark, many_scopes, monke
 def test_history_is_merged_in_small_tasks(spark, many_scopes):
     history = checked(spark, "history_upsert", many_scopes)
     assert fullest(history, F.input_file_name()) <= LIMIT
+
+
+def test_silver_history_is_made_distinct_in_small_tasks(spark, many_scopes):
+    history = checked(spark, "stream_silver_history", many_scopes)
+    assert fullest(history, F.input_file_name()) <= 2 * LIMIT
