@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.keywords import MARKETING, Keywords
-from searchtide.operators.joins import hot_keys, skew_join, will_broadcast
+from searchtide.operators.joins import as_lookup, hot_keys, skew_join, will_broadcast
+from searchtide.operators.parts import has_small_tasks
 
 # Fetches of a scope are ordered by time, then by id. When their rows landed plays no part.
 FETCH_ORDER = ("fetched_at", "request_id")
@@ -36,13 +37,16 @@ def newest_fetch_rows(responses: DataFrame, fetches: DataFrame | None = None) ->
 
     Given ``fetches`` as a stored table, Spark knows their size beforehand. While that is small
     enough to broadcast, the responses are filtered where they are read and never shuffled. Beyond
-    that, each task passes on only the newest fetch that it has read of a scope.
+    that, each task passes on only the newest fetch that it has read of a scope, unless it reads
+    too many rows to sort. The join itself holds only the fetches in memory.
     """
     fetches = newest_fetches(responses) if fetches is None else fetches
     if will_broadcast(fetches):
         return skew_join(responses, fetches, FETCH, "left_semi")
     hot = hot_keys(fetches, FETCH)
-    return skew_join(_newest_in_tasks(responses), fetches, FETCH, "left_semi", hot)
+    if has_small_tasks(responses):
+        responses = _newest_in_tasks(responses)
+    return skew_join(responses, as_lookup(fetches), FETCH, "left_semi", hot)
 
 
 def _newest_in_tasks(responses: DataFrame) -> DataFrame:

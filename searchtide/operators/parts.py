@@ -52,3 +52,8 @@ def reduce_in_parts(
 def distinct_in_parts(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The distinct ``rows``, by way of ``reduce_in_parts``."""
     return reduce_in_parts(rows, rows.columns, lambda part: part.distinct(), among)
+
+
+def has_small_tasks(rows: DataFrame) -> bool:
+    """Whether the tasks of a scan read few enough rows, on average, to hold them all."""
+    return rows.count() <= ROWS_PER_TASK * rows.rdd.getNumPartitions()

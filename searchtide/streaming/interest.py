@@ -17,6 +17,7 @@ from searchtide.functions.scores import (
 from searchtide.operators.clean import ENRICHED_SCHEMA, drop_incomplete, enrich
 from searchtide.operators.ingest import FETCH, name_time_column, newest_fetch_rows
 from searchtide.operators.joins import skew_join
+from searchtide.operators.parts import distinct_in_parts
 from searchtide.plans.audit import TOO_FEW_ROWS
 from searchtide.sources.landed import read_table, score_schema
 from searchtide.sources.tables import AppendTable, KeyedAppendTable, MergeTable
@@ -55,9 +56,7 @@ class GoldSnapshot(StreamJob):
     @cached_property
     def gold(self) -> MergeTable:
         schema = f"{_FETCH_SCHEMA}, week date, {score_schema(self.keywords)}, {ENRICHED_SCHEMA}"
-        return MergeTable(
-            self.spark, f"{self.root}/gold", schema, lambda rows: newest_fetch_rows(rows).distinct()
-        )
+        return MergeTable(self.spark, f"{self.root}/gold", schema, _newest_distinct_rows)
 
     def stream(self) -> DataFrame:
         # Incomplete rows are blanked, not dropped: a fetch with only those still replaces the last.
@@ -163,6 +162,10 @@ class TopKeywordCounts(StreamJob):
         return self.counts.read()
 
 
+def _newest_distinct_rows(rows: DataFrame) -> DataFrame:
+    return distinct_in_parts(newest_fetch_rows(rows), among=rows)
+
+
 def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """A request's rows only ever grow in number, so its latest verdict has counted the most."""
     latest = F.max_by(F.struct(*verdicts.columns), "row_count").alias("latest")

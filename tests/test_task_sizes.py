@@ -84,3 +84,14 @@ def test_history_is_merged_in_small_tasks(spark, many_scopes):
 def test_silver_history_is_made_distinct_in_small_tasks(spark, many_scopes):
     history = checked(spark, "stream_silver_history", many_scopes)
     assert fullest(history, F.input_file_name()) <= 2 * LIMIT
+
+
+def test_gold_is_made_distinct_in_small_tasks(spark, many_scopes):
+    gold = checked(spark, "stream_gold_snapshot", many_scopes)
+    assert fullest(gold, F.input_file_name()) <= LIMIT
+
+
+def test_large_tasks_find_the_newest_fetch_without_sorting_their_rows(spark, many_scopes):
+    responses = spark.read.parquet(f"{many_scopes}/interest_responses.parquet")
+    plan = final_plan(ingest.newest_fetch_rows(responses))
+    assert "ShuffledHashJoin" in plan and "Window" not in plan
