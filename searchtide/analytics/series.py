@@ -16,6 +16,7 @@ from searchtide.functions.dates import day_of_week
 from searchtide.functions.scores import any_of, top_keyword
 from searchtide.keywords import MARKETING, Keywords
 from searchtide.operators.clean import day_scores, highest_per_day
+from searchtide.operators.parts import in_parts, reduce_in_parts
 from searchtide.operators.reshape import fan_out, filter_dates, per_keyword, to_long, with_computed
 
 # Anything smaller is rounding noise. Whole-number scores that vary at all vary by more.
@@ -117,7 +118,11 @@ def interest_moving_average(
 
 def fill_missing_days(raw: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
     """Every day of every series, with unknown scores interpolated between the nearest known."""
-    days = highest_per_day(filter_dates(raw), keywords).repartition("scope_id")
+    days = reduce_in_parts(
+        filter_dates(raw), ["scope_id", "week"], lambda part: highest_per_day(part, keywords)
+    )
+    # The window sorts a row for every keyword of a day.
+    days = in_parts(days, ["scope_id"], raw.count() * len(keywords.columns))
     in_order = Window.partitionBy("scope_id", "keyword").orderBy("week")
     score = F.col("interest").cast("double")
     stretches = (

@@ -95,3 +95,8 @@ def test_large_tasks_find_the_newest_fetch_without_sorting_their_rows(spark, man
     responses = spark.read.parquet(f"{many_scopes}/interest_responses.parquet")
     plan = final_plan(ingest.newest_fetch_rows(responses))
     assert "ShuffledHashJoin" in plan and "Window" not in plan
+
+
+def test_series_are_filled_in_small_tasks(spark, many_scopes):
+    filled = checked(spark, "fill_missing_days", many_scopes)
+    assert fullest(filled, F.spark_partition_id()) <= 2 * LIMIT
