@@ -22,8 +22,9 @@ from searchtide.operators.ingest import (
     newest_fetch_rows,
     newest_fetches,
 )
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import as_lookup, skew_join
 from searchtide.operators.ordered import exact_spread, with_neighbour
+from searchtide.operators.parts import reduce_in_parts
 from searchtide.operators.reshape import fan_out, week_date
 from searchtide.scratch import materialize
 
@@ -184,13 +185,26 @@ def gold_change_feed(
 ) -> DataFrame:
     """The dates that publishing each scope's newest fetch inserts, deletes or updates."""
     fetches = materialize(newest_fetches(responses), "fetches")
-    old = usable_rows(raw, keywords)
-    new = usable_rows(name_time_column(newest_fetch_rows(responses, fetches)), keywords)
-    versions = (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy("scope_id", "week", *keywords.columns)
-        .agg((~F.min("is_new")).alias("in_old"), F.max("is_new").alias("in_new"))
+    old = usable_rows(raw, keywords).withColumn("is_new", F.lit(False))
+
+    def beside_old(landed: DataFrame) -> DataFrame:
+        new = usable_rows(name_time_column(landed), keywords)
+        return old.unionByName(new.withColumn("is_new", F.lit(True)))
+
+    changes = reduce_in_parts(
+        beside_old(newest_fetch_rows(responses, fetches)),
+        ["scope_id", "week"],
+        lambda part: _changed_dates(part, keywords),
+        among=beside_old(responses),
+    )
+    # A scope without a fetch keeps its rows, so they are not deletions.
+    return changes.join(as_lookup(fetches.select("scope_id")), "scope_id", "left_semi")
+
+
+def _changed_dates(rows: DataFrame, keywords: Keywords) -> DataFrame:
+    """The dates whose old and new sets of scores differ, the sides told apart by ``is_new``."""
+    versions = rows.groupBy("scope_id", "week", *keywords.columns).agg(
+        (~F.min("is_new")).alias("in_old"), F.max("is_new").alias("in_new")
     )
     in_old, in_new, total = F.col("in_old"), F.col("in_new"), total_interest(keywords)
     change_type = (
@@ -205,8 +219,7 @@ def gold_change_feed(
         F.max(F.when(in_old, total)).alias("old_total"),
         F.max(F.when(in_new, total)).alias("new_total"),
     )
-    # A scope without a fetch keeps its rows, so they are not deletions.
-    return dates.where(F.col("change_type").isNotNull()).join(fetches, "scope_id", "left_semi")
+    return dates.where(F.col("change_type").isNotNull())
 
 
 def fetch_rescale_factors(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:

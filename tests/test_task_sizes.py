@@ -100,3 +100,8 @@ def test_large_tasks_find_the_newest_fetch_without_sorting_their_rows(spark, man
 def test_series_are_filled_in_small_tasks(spark, many_scopes):
     filled = checked(spark, "fill_missing_days", many_scopes)
     assert fullest(filled, F.spark_partition_id()) <= 2 * LIMIT
+
+
+def test_changes_are_found_in_small_tasks_and_never_sorted(spark, many_scopes):
+    plan = final_plan(checked(spark, "gold_change_feed", many_scopes))
+    assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan
