@@ -105,3 +105,19 @@ def test_series_are_filled_in_small_tasks(spark, many_scopes):
 def test_changes_are_found_in_small_tasks_and_never_sorted(spark, many_scopes):
     plan = final_plan(checked(spark, "gold_change_feed", many_scopes))
     assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan
+
+
+def test_archiving_sorts_no_responses(spark, many_scopes, monkeypatch):
+    write, plans, open_files = DataFrameWriter.parquet, [], []
+
+    def watched(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        if "partitionBy" in options:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.getAll
+    checked(spark, "archive_landed_responses", many_scopes)
+    assert not any("SortMergeJoin" in plan for plan in plans) and min(open_files) >= 12
+    assert spark.conf.getAll == before
