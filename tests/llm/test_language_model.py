@@ -1,16 +1,18 @@
+import cProfile
 import itertools
 import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from searchtide.llm import queries
+from searchtide.llm import language_model, queries
 from searchtide.llm.hmm import Hmm
-from searchtide.llm.language_model import score_texts, train_language_model
+from searchtide.llm.language_model import Lexicon, score_texts, train_language_model
 from tests.llm.support import ODD_DOCS, frame, plain_words, prose, stored_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -26,6 +28,33 @@ def unigram_scores(docs, training):
         yield doc_id, len(seen), sum(map(bool, seen)), score
 
 
+def random_hmm(states, symbols):
+    chance = np.random.default_rng(0)
+    shapes = (states, None), (states, states), (symbols, states)
+    return Hmm(*(chance.dirichlet(np.ones(n), rows) for n, rows in shapes))
+
+
+def training_task(batches, lexicon, hmm):
+    encoded = (pa.record_batch({"symbols": lexicon.encode(batch["text"])}) for batch in batches)
+    return language_model._expected_counts(encoded, hmm)
+
+
+def scoring_task(batches, lexicon, hmm):
+    scored = language_model._forward(batches, lexicon, np.ones(language_model._CLASSES), hmm)
+    return pa.Table.from_batches(scored).sort_by("doc_id")["score"].to_numpy()
+
+
+def run_task(task, batch_rows):
+    """What a task makes of 30 texts that arrive in such batches, and its matrix products."""
+    chance = random.Random(0)
+    texts = [None, *(prose(chance, chance.randrange(100, 300), 30) for _ in range(29))]
+    batches = pa.table({"doc_id": range(30), "text": texts}).to_batches(batch_rows)
+    lexicon = Lexicon(pa.array([f"w{i}" for i in range(20)]), np.full(20, 5), 20)
+    with cProfile.Profile() as profile:
+        result = task(batches, lexicon, random_hmm(4, language_model._CLASSES + 20))
+    return result, sum(entry.callcount for entry in profile.getstats() if "dot" in str(entry.code))
+
+
 def test_recursions_equal_summing_over_all_state_paths():
     chance = np.random.default_rng(0)
     hmm = Hmm(*(chance.dirichlet(np.ones(n), rows) for n, rows in ((3, None), (3, 3), (4, 3))))
@@ -105,6 +134,45 @@ def test_training_counts_every_transition_of_a_long_text(spark):
         assert found == pytest.approx(whole, abs=1e-6)
 
 
+@pytest.mark.parametrize("task", [training_task, scoring_task])
+def test_texts_of_different_batches_share_their_steps(task):
+    (whole, least), (split, products) = run_task(task, 30), run_task(task, 2)
+    assert split == pytest.approx(whole)
+    assert 0 < products == least
+
+
+@pytest.mark.parametrize("task", [training_task, scoring_task])
+def test_bounds_on_memory_leave_the_results_alone(monkeypatch, task):
+    whole, least = run_task(task, 30)
+    monkeypatch.setattr(language_model, "_pools", partial(language_model._pools, budget=6000))
+    monkeypatch.setattr("searchtide.llm.hmm._PART_SYMBOLS", 250)
+    monkeypatch.setattr("searchtide.llm.hmm._TALLY_ROWS", 64)
+    bounded, products = run_task(task, 2)
+    assert bounded == pytest.approx(whole) and products > least
+
+
+@pytest.mark.parametrize("states", [1, 3, 4])
+def test_expected_emissions_are_the_slopes_of_the_likelihood(states):
+    hmm = random_hmm(states, 5)
+    sequences = np.random.default_rng(1).integers(5, size=100), np.array([20, 1, 70, 9])
+    slopes = []
+    for nudge in 1e-6 * np.eye(states * 5).reshape(-1, states, 5):
+        nudged = hmm._replace(emissions=hmm.emissions * 10**nudge)
+        gain = nudged.log10_likelihoods(*sequences) - hmm.log10_likelihoods(*sequences)
+        slopes.append(gain.sum() / 1e-6)
+    assert hmm.expected_counts(*sequences)[-len(slopes) :] == pytest.approx(slopes, rel=1e-4)
+
+
+@pytest.mark.parametrize("unlikely", [1e-3, 1e-12, 1e-60, 1e-200])
+def test_a_long_run_of_unlikely_steps_does_not_underflow(unlikely):
+    sticky = np.array([[1 - unlikely, unlikely], [unlikely, 1 - unlikely]])
+    symbols, logs, predicted = np.arange(1000) % 2, np.log(sticky), np.log([0.5, 0.5])
+    for symbol in symbols:
+        predicted = np.logaddexp.reduce((predicted + logs[:, symbol])[:, None] + logs)
+    found = Hmm(np.full(2, 0.5), sticky, sticky).log10_likelihoods(symbols, np.array([1000]))
+    assert found == pytest.approx([np.logaddexp.reduce(predicted) / math.log(10)], rel=1e-12)
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, []), iterations=1)
     assert score_texts(frame(spark, []), model).collect() == []
