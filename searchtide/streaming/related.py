stream_new_related_queries: count sightings in small tasks

Symptom: Large batches spilled to disk, because each task's hash tables grew with the batch.
Evidence: On 0.03 GB, 3.7 million list entries were aggregated in the session's 12 partitions, in two stages that held 78 and 88 MB a task and shuffled 156 and 114 MB.
Fix: Whole lists, without their unused values, are dealt out once by scope and keyword to as many tasks as their entries need, and are counted there. Hot scopes are split by request.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 662 s, shuffle 4.87 -> 1.73 GB, spill 0.01 -> 0.00 GB, read 9.52 -> 8.21 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 721 -> 141 MB; at 6 GB of input CPU 3524 -> 2212 s, shuffle 29.23 -> 10.58 GB, spill 6.62 -> 0.00 GB, read 40.46 -> 49.01 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 579 -> 470 MB; with hot keys, at 1 GB of input CPU 855 -> 608 s, shuffle 4.72 -> 1.90 GB, spill 0.01 -> 0.00 GB, read 9.54 -> 8.23 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 721 -> 141 MB.

@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.operators import parts
 from searchtide.operators.ingest import tracked_lists
-from searchtide.operators.joins import skew_join
+from searchtide.operators.joins import hot_keys, skew_join
 from searchtide.operators.related import list_members, listed_queries
 from searchtide.scratch import materialize, stored_briefly
 from searchtide.sources.landed import read_table, tracked_keywords
@@ -16,6 +17,12 @@ from searchtide.sources.tables import AppendTable, MergeTable
 from searchtide.streaming.job import StreamJob, read_once
 
 _SIGHTING = ("scope_id", "keyword", "query")
+_DELIVERY = ("request_id", "keyword", "fetched_at")
+
+# Tasks are sized in rows of scores. A list's entry, with its two texts, is as wide as this many.
+_ENTRY_WIDTH = 3
+# Counting distinct requests takes two aggregations, and Spark gives each two hash tables.
+_HASH_TABLES = 4
 
 
 class NewRelatedQueries(StreamJob):
@@ -49,22 +56,40 @@ class NewRelatedQueries(StreamJob):
         return landed.drop("rising", "landed_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with read_once(batch), stored_briefly(self._sightings(batch, batch_id), "seen") as seen:
-            with stored_briefly(seen.select("scope_id").distinct(), "scopes") as scopes:
-                known = self.known.join(scopes, "scope_id", "left_semi")
-                self.sightings.upsert(seen.join(known, list(_SIGHTING), "left_anti"), batch_id)
+        # The entries' values play no part, so they are neither cached nor shuffled.
+        lists = batch.select("scope_id", *_DELIVERY, "top.query")
+        sizes = lists.groupBy("scope_id").agg((F.sum(F.size("query")) * _ENTRY_WIDTH).alias("rows"))
+        with (
+            read_once(lists),
+            stored_briefly(self._redelivered(lists, batch_id), "redelivered") as redelivered,
+            stored_briefly(sizes, "scopes") as scopes,
+        ):
+            count = scopes.agg(F.sum("rows")).first()[0] or 0
+            fresh = skew_join(lists, redelivered, _DELIVERY, "left_anti")
+            seen = self._sightings(_dealt_out(fresh, scopes, count))
+            known = self.known.join(scopes, "scope_id", "left_semi")
+            # Spark deals the other side of the join out to as many tasks.
+            known = parts.in_parts(known, _SIGHTING, count)
+            self.sightings.upsert(seen.join(known, list(_SIGHTING), "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.sightings.read()
 
-    def _sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The sightings in those of a batch's lists that no earlier batch has delivered."""
-        keys = batch.select("request_id", "keyword", "fetched_at")
+    def _redelivered(self, lists: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's lists, and return the keys of those that an earlier batch delivered.
+
+        These are usually few, in which case the lists need no shuffle to be rid of them.
+        """
+        keys = lists.select(*_DELIVERY)
         self.counted.append_new(keys, batch_id)
-        lists = skew_join(batch, self.counted.read_batch(batch_id), keys.columns, "left_semi")
+        return skew_join(keys, self.counted.read_batch(batch_id), _DELIVERY, "left_anti").distinct()
+
+    def _sightings(self, lists: DataFrame) -> DataFrame:
+        """The sightings within each ``_part`` of the lists. The upsert merges the parts."""
+        lists = lists.withColumn("top", F.arrays_zip("query"))
         per_fetch = (
-            listed_queries(lists, self.tracked, "scope_id", "request_id", "fetched_at")
-            .groupBy(*_SIGHTING, "request_id")
+            listed_queries(lists, self.tracked, "_part", "scope_id", "request_id", "fetched_at")
+            .groupBy("_part", *_SIGHTING, "request_id")
             .agg(
                 F.min("fetched_at").alias("first_seen_at"),
                 F.max("fetched_at").alias("last_seen_at"),
@@ -72,11 +97,25 @@ class NewRelatedQueries(StreamJob):
                 F.min("source_pos").alias("best_pos"),
             )
         )
-        return _merge_sightings(per_fetch)
+        return _merge_sightings(per_fetch, "_part").drop("_part")
+
+
+def _dealt_out(lists: DataFrame, scopes: DataFrame, count: int) -> DataFrame:
+    """Deal lists out by ``_part``: one per scope and keyword, or many small ones in a hot scope.
+
+    ``scopes`` holds the ``rows`` of each, which add up to ``count``. A request's lists for a
+    keyword are always in the same part, so no request is counted twice.
+    """
+    # A part fills at most a quarter of a task, so that tasks come out even.
+    part_rows = parts.ROWS_PER_TASK // _HASH_TABLES // 4
+    is_hot = F.xxhash64("scope_id").isin(hot_keys(scopes, "scope_id", part_rows))
+    salt = F.when(is_hot, F.pmod(F.xxhash64("request_id"), count // part_rows + 1))
+    marked = lists.withColumn("_part", F.hash("scope_id", "keyword", salt))
+    return parts.in_parts(marked, ["_part"], count * _HASH_TABLES)
 
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_SIGHTING).agg(
+def _merge_sightings(sightings: DataFrame, *within: str) -> DataFrame:
+    return sightings.groupBy(*within, *_SIGHTING).agg(
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),
         F.sum("fetches").alias("fetches"),

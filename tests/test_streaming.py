@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from searchtide import streaming
+from searchtide.operators import parts
 from searchtide.queries import streams
 from searchtide.sources.tables import KeyedAppendTable
 from searchtide.sources.versioned import VersionedFolder
 from tests import awkward
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMED = ("fetch_log", "interest_responses", "related_responses")
 JOBS = {
@@ -184,3 +185,34 @@ def test_the_stored_lists_are_prepared_once_for_all_batches(landing, resume, mon
         landing.land("related_responses", [(request, 1, MORNING, MORNING, "SEO", listed, [])])
     assert resume(streaming.NewRelatedQueries, files_per_batch=1).first().fetches == 2
     assert len(prepared) == 1
+
+
+@pytest.mark.parametrize("rows_per_task", [parts.ROWS_PER_TASK, 32])
+def test_odd_lists_count_once_per_request(landing, resume, monkeypatch, rows_per_task):
+    noon = MORNING + dt.timedelta(hours=6)
+
+    def listing(request, scope, at, *queries):
+        return request, scope, at, at, "SEO", [{"query": q, "value": 1} for q in queries], []
+
+    def sightings_after(*rows):
+        landing.land("related_responses", rows)
+        return resume(streaming.NewRelatedQueries)
+
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", rows_per_task)
+    assert sightings_after(listing(9, 1, noon), (8, 1, noon, noon, "SEO", None, None)).isEmpty()
+    first = listing(1, 1, MORNING, None, "new", "new")
+    sightings_after(
+        first,
+        first,
+        listing(1, 1, noon, "New", "new"),
+        listing(None, 1, noon, "New"),
+        (2, None, noon, noon, "SEO", [None, {"query": "", "value": None}], None),
+    )
+    assert_same_rows(
+        sightings_after(first, listing(3, 1, MORNING, "New")),
+        [
+            (1, "SEO", "new", MORNING, noon, 1, 2),
+            (1, "SEO", "New", MORNING, noon, 3, 1),
+            (None, "SEO", "", noon, noon, 1, 2),
+        ],
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators import ingest, parts
 from searchtide.queries import catalog, sql_of
+from searchtide.streaming import related
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings
 
@@ -91,6 +92,31 @@ def test_gold_is_made_distinct_in_small_tasks(spark, many_scopes):
     assert fullest(gold, F.input_file_name()) <= LIMIT
 
 
+@pytest.mark.parametrize("scopes", [1, 100])
+def test_sightings_are_counted_in_small_tasks(spark, tmp_path, monkeypatch, scopes):
+    listed_queries, sizes = related.listed_queries, []
+
+    def watched(*arguments):
+        entries = listed_queries(*arguments)
+        sizes.append(fullest(entries, F.spark_partition_id()))
+        return entries
+
+    def response(request):
+        at = dt.datetime(2026, 4, 1) + dt.timedelta(hours=request)
+        top = [{"query": f"query {(request + n) % 7}", "value": 1} for n in range(4)]
+        return request, request % scopes, at, at, "SEO", top, []
+
+    responses = [response(request) for request in range(300)]
+    tables = {
+        "related_responses": responses + responses[::7],
+        "raw_related": [(scope, 1, "query 0", 1, "SEO") for scope in range(scopes)],
+    }
+    data_dir = awkward.write_tables(tmp_path, awkward.tables() | tables)
+    monkeypatch.setattr(related, "listed_queries", watched)
+    checked(spark, "stream_new_related_queries", data_dir)
+    assert max(sizes) <= LIMIT / 2
+
+
 def test_large_tasks_find_the_newest_fetch_without_sorting_their_rows(spark, many_scopes):
     responses = spark.read.parquet(f"{many_scopes}/interest_responses.parquet")
     plan = final_plan(ingest.newest_fetch_rows(responses))
