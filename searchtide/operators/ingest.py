stream_gold_snapshot: find a batch's newest fetches once

Symptom: Every batch was scanned five times, and its newest fetches were worked out twice.
Evidence: On 0.04 GB, five of 18 stages each read the 94 MB cached batch: for hot keys, a count, a sample, the fetches again and the rows. One more re-ranked 3.86 million rows and kept 3.84 million.
Fix: One pass stores each scope's newest fetch and row count. These figures replace the count and the sample, and let scopes that are not hot be ranked across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 596 s, shuffle 3.48 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.41 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3277 -> 3015 s, shuffle 21.52 -> 21.34 GB, spill 0.00 -> 0.00 GB, read 30.64 -> 14.59 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 804 -> 571 s, shuffle 3.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 3.20 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -26,33 +26,52 @@ def fetch_sizes(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*FETCH).agg(F.count("*").alias("rows"))
 
 
-def newest_fetches(responses: DataFrame) -> DataFrame:
-    """The ``fetch_sizes`` row of each scope's newest fetch."""
+def newest_fetches(responses: DataFrame, **figures: Column) -> DataFrame:
+    """The ``fetch_sizes`` row of each scope's newest fetch.
+
+    Any ``figures`` are added as columns. They are aggregates over all of a scope's ``fetch_sizes``.
+    """
     newest = F.max(F.struct(*FETCH_ORDER, "rows")).alias("newest")
-    return fetch_sizes(responses).groupBy("scope_id").agg(newest).select("scope_id", "newest.*")
+    named = (figure.alias(name) for name, figure in figures.items())
+    scopes = fetch_sizes(responses).groupBy("scope_id").agg(newest, *named)
+    return scopes.select("scope_id", "newest.*", *figures)
 
 
-def newest_fetch_rows(responses: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+def newest_fetch_rows(
+    responses: DataFrame,
+    fetches: DataFrame | None = None,
+    count: int | None = None,
+    hot_scopes: Sequence[int] | None = None,
+) -> DataFrame:
     """All rows of each scope's newest fetch.
 
     Given ``fetches`` as a stored table, Spark knows their size beforehand. While that is small
     enough to broadcast, the responses are filtered where they are read and never shuffled. Beyond
     that, each task passes on only the newest fetch that it has read of a scope, unless it reads
     too many rows to sort. The join itself holds only the fetches in memory.
+
+    A known ``count`` of the responses spares a pass over them. ``hot_scopes`` are the hashes of
+    all scopes with more rows than a task holds. If they are known, fewer rows reach the join.
     """
     fetches = newest_fetches(responses) if fetches is None else fetches
     if will_broadcast(fetches):
         return skew_join(responses, fetches, FETCH, "left_semi")
     hot = hot_keys(fetches, FETCH)
-    if has_small_tasks(responses):
-        responses = _newest_in_tasks(responses)
+    if has_small_tasks(responses, count):
+        responses = _newest_in_tasks(responses, hot_scopes)
     return skew_join(responses, as_lookup(fetches), FETCH, "left_semi", hot)
 
 
-def _newest_in_tasks(responses: DataFrame) -> DataFrame:
-    """Spark applies this rank limit before the shuffle, and no window outgrows a task's input."""
+def _newest_in_tasks(responses: DataFrame, hot_scopes: Sequence[int] | None) -> DataFrame:
+    """Spark applies this rank limit before the shuffle, and no window outgrows a task's input.
+
+    It ranks again after the shuffle. There, scopes known not to be hot are ranked across tasks.
+    """
+    task = F.spark_partition_id()
+    if hot_scopes is not None:
+        task = F.when(F.xxhash64("scope_id").isin(*hot_scopes), task)
     in_task = Window.partitionBy("scope_id", "_task").orderBy(*map(F.desc, FETCH_ORDER))
-    marked = responses.withColumn("_task", F.spark_partition_id())
+    marked = responses.withColumn("_task", task)
     ranked = marked.withColumn("_age", F.rank().over(in_task))
     return ranked.where(F.col("_age") == 1).drop("_task", "_age")
 

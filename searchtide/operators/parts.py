@@ -28,19 +28,22 @@ def reduce_in_parts(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
     among: DataFrame | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """``reduce(rows)``, for an aggregation that combines only rows with equal ``keys``.
 
     Rows are dealt out first, so that no task aggregates all that it has read. Keys that would fill
     a task alone are left to be combined where they are read. Both are judged at once from a sample,
     which cannot change the result. If ``rows`` are costly, name a table that they lie ``among``.
+    Where no key can fill a task, a known ``count`` of the rows spares the sample's pass over them.
     """
-    share = min(1000 / ROWS_PER_TASK, 1.0)
-    sample = (rows if among is None else among).sample(share, seed=0)
-    key, size = F.xxhash64(*keys), F.col("count") / share
-    sizes = sample.groupBy(key.alias("key")).count()
-    heavy = F.when(size > ROWS_PER_TASK, F.col("key"))
-    count, hot = sizes.agg(F.sum(size), F.collect_list(heavy)).first()
+    key, hot = F.xxhash64(*keys), []
+    if count is None:
+        share = min(1000 / ROWS_PER_TASK, 1.0)
+        sample = (rows if among is None else among).sample(share, seed=0)
+        sizes, size = sample.groupBy(key.alias("key")).count(), F.col("count") / share
+        heavy = F.when(size > ROWS_PER_TASK, F.col("key"))
+        count, hot = sizes.agg(F.sum(size), F.collect_list(heavy)).first()
     if (count or 0) <= ROWS_PER_TASK:
         return reduce(rows)
     if not hot:
@@ -49,11 +52,14 @@ def reduce_in_parts(
     return reduce(dealt).union(reduce(rows.where(key.isin(hot))))
 
 
-def distinct_in_parts(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def distinct_in_parts(
+    rows: DataFrame, among: DataFrame | None = None, count: int | None = None
+) -> DataFrame:
     """The distinct ``rows``, by way of ``reduce_in_parts``."""
-    return reduce_in_parts(rows, rows.columns, lambda part: part.distinct(), among)
+    return reduce_in_parts(rows, rows.columns, lambda part: part.distinct(), among, count)
 
 
-def has_small_tasks(rows: DataFrame) -> bool:
+def has_small_tasks(rows: DataFrame, count: int | None = None) -> bool:
     """Whether the tasks of a scan read few enough rows, on average, to hold them all."""
-    return rows.count() <= ROWS_PER_TASK * rows.rdd.getNumPartitions()
+    count = rows.count() if count is None else count
+    return count <= ROWS_PER_TASK * rows.rdd.getNumPartitions()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from contextlib import ExitStack
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from searchtide.functions.scores import (
     top_keyword,
     total_interest,
 )
+from searchtide.operators import parts
 from searchtide.operators.clean import ENRICHED_SCHEMA, drop_incomplete, enrich
-from searchtide.operators.ingest import FETCH, name_time_column, newest_fetch_rows
+from searchtide.operators.ingest import FETCH, name_time_column, newest_fetch_rows, newest_fetches
 from searchtide.operators.joins import skew_join
-from searchtide.operators.parts import distinct_in_parts
 from searchtide.plans.audit import TOO_FEW_ROWS
+from searchtide.scratch import discard, materialize_with
 from searchtide.sources.landed import read_table, score_schema
 from searchtide.sources.tables import AppendTable, KeyedAppendTable, MergeTable
 from searchtide.streaming.job import StreamJob, read_once
@@ -55,8 +57,7 @@ class GoldSnapshot(StreamJob):
 
     @cached_property
     def gold(self) -> MergeTable:
-        schema = f"{_FETCH_SCHEMA}, week date, {score_schema(self.keywords)}, {ENRICHED_SCHEMA}"
-        return MergeTable(self.spark, f"{self.root}/gold", schema, _newest_distinct_rows)
+        return self._gold()
 
     def stream(self) -> DataFrame:
         # Incomplete rows are blanked, not dropped: a fetch with only those still replaces the last.
@@ -66,12 +67,17 @@ class GoldSnapshot(StreamJob):
         return enrich(landed.select(*FETCH, *blanked), self.keywords)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with read_once(batch):
-            self.gold.upsert(batch, batch_id)
+        with read_once(batch), ExitStack() as cleanup:
+            self._gold(cleanup).upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.gold.read().where(F.col("week").isNotNull()).drop("fetched_at")
 
+    def _gold(self, cleanup: ExitStack | None = None) -> MergeTable:
+        schema = f"{_FETCH_SCHEMA}, week date, {score_schema(self.keywords)}, {ENRICHED_SCHEMA}"
+        merge = partial(_newest_distinct_rows, cleanup=cleanup)
+        return MergeTable(self.spark, f"{self.root}/gold", schema, merge)
+
 
 class FetchChecks(StreamJob):
     """Keeps a verdict on every request, revised whenever more of its rows land."""
@@ -162,8 +168,27 @@ class TopKeywordCounts(StreamJob):
         return self.counts.read()
 
 
-def _newest_distinct_rows(rows: DataFrame) -> DataFrame:
-    return distinct_in_parts(newest_fetch_rows(rows), among=rows)
+def _newest_distinct_rows(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    """One pass over ``rows`` counts them and finds the newest fetches, and a second keeps those.
+
+    The fetches stay in a scratch table until ``cleanup`` closes, or else the application ends.
+    """
+    hot = F.when(F.col("scope_rows") > parts.ROWS_PER_TASK, F.xxhash64("scope_id"))
+    fetches, sizes = materialize_with(
+        newest_fetches(rows, scope_rows=F.sum("rows")),
+        "fetches",
+        count=F.sum("scope_rows"),
+        largest=F.max("rows"),
+        hot_scopes=F.collect_list(hot),
+    )
+    if cleanup is not None:
+        cleanup.callback(discard, fetches)
+    count, largest = sizes["count"] or 0, sizes["largest"] or 0
+    kept = newest_fetch_rows(rows, fetches.drop("scope_rows"), count, sizes["hot_scopes"])
+    if largest > parts.ROWS_PER_TASK:
+        # So large a fetch may be masses of one row, which takes a sample to tell.
+        return parts.distinct_in_parts(kept, among=rows)
+    return parts.distinct_in_parts(kept, count=count)
 
 
 def _latest_verdicts(verdicts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide.analytics import centrality
+from searchtide.operators import ingest
 from searchtide.operators.clean import to_silver
 from searchtide.operators.ingest import newest_fetch_rows, newest_fetches
 from searchtide.operators.joins import hot_keys, skew_join
@@ -134,6 +135,22 @@ def test_superseded_fetches_are_dropped_before_the_first_shuffle(spark, small_di
     assert_same_rows(newest, rows_of(newest_fetch_rows(responses, fetches)))
 
 
+def test_only_hot_scopes_bring_superseded_fetches_to_the_join(spark, monkeypatch):
+    joined = []
+
+    def watched(rows, *arguments):
+        joined.extend(row.request_id for row in rows.collect())
+        return skew_join(rows, *arguments)
+
+    requests = spark.range(16, numPartitions=4)
+    responses = requests.selectExpr("id % 2 scope_id", "id fetched_at", "id request_id")
+    hot = list(responses.where("scope_id = 0").select(F.xxhash64("scope_id")).first())
+    monkeypatch.setattr(ingest, "skew_join", watched)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(newest_fetch_rows(responses, hot_scopes=hot), [(0, 14, 14), (1, 15, 15)])
+    assert sorted(joined) == [2, 6, 10, 14, 15]
+
+
 def test_a_hop_of_the_walk_shuffles_no_edges(spark):
     edges = spark.range(500).selectExpr("id % 7 scope_id", "id query_id", "1 weight")
     ranks = spark.range(7).selectExpr("id scope_id", "1D rank", "72L strength", "72L edges")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from searchtide import streaming
 from searchtide.operators import parts
 from searchtide.queries import streams
+from searchtide.scratch import shared_root
+from searchtide.sources.filesystem import Location
 from searchtide.sources.tables import KeyedAppendTable
 from searchtide.sources.versioned import VersionedFolder
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
 
 STREAMED = ("fetch_log", "interest_responses", "related_responses")
 JOBS = {
@@ -112,6 +114,56 @@ def test_gold_follows_the_newest_fetch_even_if_it_has_no_clean_row(landing, resu
     assert gold_after(response(4, 2, 2, 20), response(4, 2, 2, 20)) == [(4, 20)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_gold_passes_over_a_batch_only_twice(spark, landing, resume, monkeypatch, broadcast_limit):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    class CountingGold(streaming.GoldSnapshot):
+        def store(self, batch, batch_id):
+            super().store(spark.createDataFrame(batch.rdd.map(counted), batch.schema), batch_id)
+
+    # Without the cache, every pass reaches the counter.
+    monkeypatch.setattr(streaming.interest, "read_once", nullcontext)
+    landing.land("interest_responses", [response(n, n, 1, 5) for n in range(7)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(resume(CountingGold).select("request_id")) == [(6,)]
+    assert read.value == 2 * 7
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_gold_takes_empty_batches_null_keys_and_masses_of_one_row(
+    spark, landing, resume, monkeypatch, broadcast_limit
+):
+    def gold_after(*rows):
+        landing.land("interest_responses", rows)
+        return resume(streaming.GoldSnapshot).select("scope_id", "request_id", "seo")
+
+    def in_scope(scope, row):
+        return row[0], scope, *row[2:]
+
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 10)
+    unscoped = [in_scope(None, response(n, n, 1, n)) for n in (1, 2, 2)]
+    unnumbered = [in_scope(2, response(None, 0, 1, seo)) for seo in (7, 8, None)]
+    expected = [(None, 2, 2), (2, None, 7), (2, None, 8)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert gold_after().isEmpty()
+        assert_same_rows(gold_after(*unscoped, *unnumbered), expected)
+        assert_same_rows(gold_after(*[response(2, 0, 1, 5)] * 30), [*expected, (1, 2, 5)])
+
+
+def test_gold_batches_leave_no_scratch_tables(spark, landing, resume):
+    scratch = Location(spark, shared_root(spark))
+    before = scratch.names()
+    for request in range(2):
+        landing.land("interest_responses", [response(request, request, 1, 5)])
+    assert resume(streaming.GoldSnapshot, files_per_batch=1).count() == 1
+    assert scratch.names() == before
+
+
 def test_a_late_request_bridges_two_episodes(landing, resume):
     def limited(request, hours):
         return request, 1, MORNING + dt.timedelta(hours=hours), 1, 429, None
