consensus_daily_share: shuffle the readings once

Symptom: The query shuffled eleven times as many bytes as it read.
Evidence: On 0.04 GB, dropping repeats, counting equal shares and sorting each day had a shuffle each, of 213, 120 and 108 MB, while the rows only fell from 8.3 to 6.5 million.
Fix: Readings are dealt out once by scope and day, to as many tasks as their number needs, and the median is read straight off the sorted shares. A day too large for one task is still reduced in steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 675 s, shuffle 4.82 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.43 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 4123 -> 2666 s, shuffle 29.30 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 4.91 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 833 -> 700 s, shuffle 4.60 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.53 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 772 -> 638 MB.

@@ -37,6 +37,9 @@ RETRY_WINDOW = dt.timedelta(hours=1)
 # together, so strips form before the shuffle and move far fewer rows than single days would.
 _STRIP_DAYS = 16
 
+# On its way to a median, a reading is held in two hash tables as a row, two as a share, and a sort.
+_COPIES_OF_A_READING = 5
+
 
 def finished_days(responses: DataFrame, keywords: Keywords = MARKETING) -> DataFrame:
     """The complete response rows that are not flagged as partial, with their ``total``."""
@@ -277,17 +280,26 @@ def partial_day_revisions(responses: DataFrame, keywords: Keywords = MARKETING)
 def consensus_daily_share(
     responses: DataFrame, keywords: Keywords = MARKETING, focus: str | None = None
 ) -> DataFrame:
-    """The median and range, over all fetches, of the focus keyword's share of each day."""
+    """The median and range, over all fetches, of the focus keyword's share of each day.
+
+    One shuffle by scope and day serves to drop repeats, to count equal shares and to sort them.
+    """
+    day = ["scope_id", "week"]
+    share = F.col(keywords.focus(focus).column) / total_interest(keywords)
     readings = (
         name_time_column(finished_days(responses, keywords))
         .where(F.col("total") > 0)
         .select("scope_id", "request_id", "week", *keywords.columns)
-        .distinct()
-        .withColumn("share", F.col(keywords.focus(focus).column) / total_interest(keywords))
     )
-    return exact_spread(readings, ["scope_id", "week"], "share").select(
-        "scope_id",
-        "week",
+
+    def spread(part: DataFrame) -> DataFrame:
+        return exact_spread(part.distinct().withColumn("share", share), day, "share")
+
+    days = reduce_in_parts(
+        readings, day, spread, among=name_time_column(responses), copies=_COPIES_OF_A_READING
+    )
+    return days.select(
+        *day,
         F.col("count").alias("readings"),
         *(F.col(figure).alias(f"{figure}_share") for figure in ("median", "min", "max")),
     )

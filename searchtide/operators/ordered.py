@@ -83,19 +83,22 @@ def exact_spread(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(value)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumns({"_up_to": F.sum("_n").over(so_far), "_all": F.sum("_n").over(whole)})
-    )
-    below, up_to = F.col("_up_to") - F.col("_n"), F.col("_up_to")
-    in_middle = F.col("_all").between(2 * below, 2 * up_to)
-    return histogram.groupBy(*by).agg(
-        F.sum("_n").alias("count"),
-        F.min(value).alias("min"),
-        F.avg(F.when(in_middle, F.col(value))).alias("median"),
-        F.max(value).alias("max"),
+    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("_n"))
+    ranked = histogram.select(
+        *by,
+        "_n",
+        F.col(value).cast("double").alias("_value"),
+        F.lead(value).over(group).alias("_next"),
+        F.sum("_n").over(so_far).alias("_up_to"),
+        F.sum("_n").over(whole).alias("count"),
+        F.min(value).over(whole).alias("min"),
+        F.max(value).over(whole).alias("max"),
     )
+    own, up_to, count = F.col("_value"), F.col("_up_to"), F.col("count")
+    # One value of a group reaches the half. If it does so exactly, the next shares the middle.
+    reaches_half = (2 * (up_to - F.col("_n")) < count) & (count <= 2 * up_to)
+    median = F.when(count == 2 * up_to, (own + F.col("_next")) / 2).otherwise(own)
+    return ranked.where(reaches_half).select(*by, "count", "min", median.alias("median"), "max")
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -29,6 +29,7 @@ def reduce_in_parts(
     reduce: Callable[[DataFrame], DataFrame],
     among: DataFrame | None = None,
     count: int | None = None,
+    copies: int = 1,
 ) -> DataFrame:
     """``reduce(rows)``, for an aggregation that combines only rows with equal ``keys``.
 
@@ -36,19 +37,20 @@ def reduce_in_parts(
     a task alone are left to be combined where they are read. Both are judged at once from a sample,
     which cannot change the result. If ``rows`` are costly, name a table that they lie ``among``.
     Where no key can fill a task, a known ``count`` of the rows spares the sample's pass over them.
+    A ``reduce`` that holds several ``copies`` of each row gets that many times fewer rows a task.
     """
-    key, hot = F.xxhash64(*keys), []
+    key, hot, room = F.xxhash64(*keys), [], ROWS_PER_TASK / copies
     if count is None:
         share = min(1000 / ROWS_PER_TASK, 1.0)
         sample = (rows if among is None else among).sample(share, seed=0)
         sizes, size = sample.groupBy(key.alias("key")).count(), F.col("count") / share
-        heavy = F.when(size > ROWS_PER_TASK, F.col("key"))
+        heavy = F.when(size > room, F.col("key"))
         count, hot = sizes.agg(F.sum(size), F.collect_list(heavy)).first()
-    if (count or 0) <= ROWS_PER_TASK:
+    if (count or 0) <= room:
         return reduce(rows)
     if not hot:
-        return reduce(in_parts(rows, keys, count))
-    dealt = in_parts(rows.where(~key.isin(hot)), keys, count)
+        return reduce(in_parts(rows, keys, count * copies))
+    dealt = in_parts(rows.where(~key.isin(hot)), keys, count * copies)
     return reduce(dealt).union(reduce(rows.where(key.isin(hot))))
 
 

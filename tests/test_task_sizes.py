@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from searchtide.analytics import fetches
 from searchtide.operators import ingest, parts
 from searchtide.queries import catalog, sql_of
 from searchtide.streaming import related
@@ -133,6 +134,52 @@ def test_changes_are_found_in_small_tasks_and_never_sorted(spark, many_scopes):
     assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan
 
 
+def test_daily_shares_take_one_shuffle_into_small_tasks(spark, many_scopes):
+    shares = checked(spark, "consensus_daily_share", many_scopes)
+    assert final_plan(shares).count("Exchange") == 1
+    assert fullest(shares, F.spark_partition_id()) <= LIMIT / 5
+
+
+def test_a_hot_day_is_made_distinct_in_many_tasks(spark, tmp_path, monkeypatch):
+    exact_spread, sizes = fetches.exact_spread, []
+
+    def watched(readings, *arguments):
+        sizes.append(fullest(readings, F.spark_partition_id()))
+        return exact_spread(readings, *arguments)
+
+    at, day = dt.datetime(2026, 4, 1, 6), dt.date(2026, 3, 1)
+    responses = [(n, max(n, 1500), at, at, day, n % 9, 5, 1, 1, 1, False) for n in range(2000)]
+    data_dir = awkward.write_tables(tmp_path, {"interest_responses": responses + responses[::7]})
+    monkeypatch.setattr(fetches, "exact_spread", watched)
+    many_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_tasks):
+        checked(spark, "consensus_daily_share", data_dir)
+    assert max(sizes) <= LIMIT
+
+
+@pytest.mark.parametrize("deliveries", [1, 10, 30])
+def test_odd_readings_count_alike_whether_few_dealt_out_or_hot(spark, tmp_path, deliveries):
+    at, day = dt.datetime(2026, 4, 1, 6), dt.date(2026, 3, 1)
+    responses = [
+        (1, 1, at, at, day, 1, 3, 0, 0, 0, False),
+        (1, 1, at, at, day, 1, 3, 0, 0, 0, None),
+        (1, 1, at, at, day, 1, 0, 3, 0, 0, False),
+        (2, 1, at, at, day, 3, 1, 0, 0, 0, False),
+        (None, 1, at, at, day, 4, 0, 0, 0, 0, False),
+        (3, 1, at, at, day, 9, 0, 0, 0, 0, True),
+        (4, 1, at, at, day, 0, 0, 0, 0, 0, False),
+        (5, 1, at, at, day, 9, None, 0, 0, 0, False),
+        (6, 1, at, at, None, 9, 0, 0, 0, 0, False),
+        (1, 2, at, at, day, -1, 3, 0, 0, 0, False),
+        (1, None, at, at, day, 1, 1, 0, 0, 0, False),
+    ]
+    data_dir = awkward.write_tables(tmp_path, {"interest_responses": responses * deliveries})
+    assert_same_rows(
+        checked(spark, "consensus_daily_share", data_dir),
+        [(1, day, 4, 0.5, 0.25, 1.0), (2, day, 1, -0.5, -0.5, -0.5), (None, day, 1, 0.5, 0.5, 0.5)],
+    )
+
+
 def test_archiving_sorts_no_responses(spark, many_scopes, monkeypatch):
     write, plans, open_files = DataFrameWriter.parquet, [], []
 
